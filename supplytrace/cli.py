@@ -1,0 +1,185 @@
+"""Operate a warehouse from a shell or a scheduler. The exit status is 1 if a check fails.
+
+Secrets come from the environment: PSEUDONYMIZE and PSEUDONYM_PEPPER for chart numbers, and
+SOURCE_USER and SOURCE_PASSWORD for a source database.
+"""
+
+from __future__ import annotations
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from supplytrace.functions.privacy import Privacy
+from supplytrace.ingest.incremental import LoadOptions, catch_up
+from supplytrace.ingest.repair import repair_table
+from supplytrace.jobs import all_jobs
+from supplytrace.marts.publishing import Marts
+from supplytrace.plans.nightly import run_nightly
+from supplytrace.plans.verification import check_sizes, verdict
+from supplytrace.recovery.audits import audit_archive
+from supplytrace.recovery.backups import Backups
+from supplytrace.recovery.compaction import compact
+from supplytrace.recovery.replay import replay_archive, replay_day
+from supplytrace.schema import STAGES, Stage
+from supplytrace.session import open_session
+from supplytrace.sources.database import FETCH_ROWS, SourceDatabase
+from supplytrace.sources.dataset import Dataset
+from supplytrace.sources.warehouse import Warehouse
+
+# A command returns False if it found a fault.
+Command = Callable[[SparkSession, Namespace], bool | None]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("supplytrace").setLevel(logging.INFO)
+    return 1 if options.command(open_session(), options) is False else 0
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> bool:
+    """Count the sources, load their deltas, check raw, and rebuild the marts."""
+    privacy = Privacy.from_settings(os.environ.get("PSEUDONYMIZE"), os.environ.get("PSEUDONYM_PEPPER"))
+    loading = LoadOptions(timedelta(hours=options.lookback_hours), recheck=options.recheck, attempts=options.attempts)
+    report = run_nightly(Warehouse(spark, options.warehouse), _sources(spark, options, STAGES), privacy, loading)
+    print(report)
+    return report.succeeded
+
+
+def _catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Load a long history in separately committed spans."""
+    warehouse = Warehouse(spark, options.warehouse)
+    loading = LoadOptions(span=timedelta(days=options.span_days), recheck=options.recheck, attempts=options.attempts)
+    for stage, source in _sources(spark, options, _stages(options)).items():
+        for load in catch_up(warehouse, stage, source, loading):
+            print(load)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Load the rows behind the watermark that raw lacks or has wrong."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for stage, source in _sources(spark, options, _stages(options)).items():
+        print(repair_table(warehouse, stage, source))
+
+
+def _verify(spark: SparkSession, options: Namespace) -> bool:
+    """Check that every table has rows, and that every batch of raw is in the archive."""
+    warehouse = Warehouse(spark, options.warehouse)
+    checks = check_sizes(warehouse, {table: int(rows) for table, rows in options.expect})
+    print(verdict(checks))
+    unarchived = 0
+    for stage in STAGES:
+        audit = audit_archive(warehouse.archive(stage), warehouse.raw(stage).read())
+        unarchived += audit.where("archive_rows < raw_rows").count()
+    print(f"{unarchived} batches are not fully archived.")
+    return not unarchived and all(check.ok for check in checks)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite raw histories into sorted files of bounded size."""
+    for stage in _stages(options):
+        compact(Warehouse(spark, options.warehouse).raw(stage))
+
+
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild raw histories, or one ingest day of them, from the archive."""
+    warehouse, target = Warehouse(spark, options.warehouse), Warehouse(spark, options.into)
+    for stage in _stages(options):
+        if options.day:
+            replay_day(warehouse.archive(stage), target.raw(stage), options.day)
+        else:
+            replay_archive(warehouse.archive(stage), target.raw(stage))
+
+
+def _backup(spark: SparkSession, options: Namespace) -> None:
+    """Back up raw histories, in full or since the last backup."""
+    for stage in _stages(options):
+        backups = Backups(spark, options.vault, stage)
+        take = backups.take_full if options.full else backups.take_increment
+        take(Warehouse(spark, options.warehouse).raw(stage).read())
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Replace the raw histories of a warehouse by their newest backups."""
+    for stage in _stages(options):
+        Backups(spark, options.vault, stage).restore(Warehouse(spark, options.warehouse).raw(stage), options.month)
+
+
+def _leftovers(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of earlier runs that are no longer read. Nothing is removed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in (*map(warehouse.raw, STAGES), *Marts(warehouse).tables.values()):
+        for folder in table.leftovers():
+            print(folder)
+
+
+def _job(spark: SparkSession, options: Namespace) -> None:
+    """Run a report, an analysis or a trial on a folder of tables."""
+    result = options.job(spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _stages(options: Namespace) -> list[Stage]:
+    return [stage for stage in STAGES if not options.table or stage.name in options.table]
+
+
+def _sources(spark: SparkSession, options: Namespace, stages: Sequence[Stage]) -> dict[Stage, DataFrame]:
+    if not options.source.startswith("jdbc:"):
+        return Dataset(spark, options.source).sources(*stages)
+    login = {"user": os.environ.get("SOURCE_USER"), "password": os.environ.get("SOURCE_PASSWORD")}
+    properties = {name: value for name, value in login.items() if value}
+    database = SourceDatabase(options.source, properties, options.readers, options.fetch_rows)
+    return {stage: database.read(spark, stage) for stage in stages}
+
+
+def _parser() -> ArgumentParser:
+    warehouse, tables, source, retries, vault = (ArgumentParser(add_help=False) for _ in range(5))
+    warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    tables.add_argument("--table", action="append", choices=list(map(str, STAGES)), help="default: all four")
+    source.add_argument("--source", required=True, help="a JDBC URL, or a folder of Parquet tables")
+    source.add_argument("--readers", type=int, default=8, help="parallel connections per table")
+    source.add_argument("--fetch-rows", type=int, default=FETCH_ROWS, help="rows per database fetch")
+    retries.add_argument("--attempts", type=int, default=3, help="tries per table")
+    retries.add_argument("--recheck", action="store_true", help="verify each extract against a changing source")
+    vault.add_argument("--vault", required=True, help="folder of the backups")
+
+    parser = ArgumentParser(prog="supplytrace", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+        added.set_defaults(command=command)
+        return added
+
+    nightly = add("nightly", _nightly, warehouse, source, retries)
+    nightly.add_argument("--lookback-hours", type=float, default=0, help="overlap behind the watermark")
+    catching_up = add("catch-up", _catch_up, warehouse, source, retries, tables)
+    catching_up.add_argument("--span-days", type=float, default=90, help="change time covered by one load")
+    add("repair", _repair, warehouse, source, tables)
+    verify = add("verify", _verify, warehouse)
+    verify.add_argument("--expect", nargs=2, action="append", default=[], metavar=("TABLE", "ROWS"))
+    add("compact", _compact, warehouse, tables)
+    replay = add("replay", _replay, warehouse, tables)
+    replay.add_argument("--into", required=True, help="the warehouse to write: the same one, or a scratch one")
+    replay.add_argument("--day", type=date.fromisoformat, help="only the batches ingested on this day")
+    add("backup", _backup, warehouse, vault, tables).add_argument("--full", action="store_true")
+    restore = add("restore", _restore, warehouse, vault, tables)
+    restore.add_argument("--month", type=int, help="only this month, such as 202603, for a drill")
+    add("leftovers", _leftovers, warehouse)
+
+    jobs = add("job", _job).add_subparsers(required=True, metavar="name")
+    for name, job in sorted(all_jobs().items()):
+        described = jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        described.add_argument("--data", required=True, help="a folder of Parquet tables, or a warehouse")
+        described.add_argument("--output", help="new folder for the whole result; default: show the first rows")
+        described.set_defaults(job=job)
+    return parser

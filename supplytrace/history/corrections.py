@@ -92,3 +92,19 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field-level correction in the four raw histories, with the old and the new value."""
     content = list(dict.fromkeys(name for stage in STAGES for name in stage.content))
     return field_corrections(Dataset(spark, data_dir).history(), content)
+
+
+def overwritten_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source column, how often it is overwritten in place, and how often without a new change time.
+
+    A column with silent corrections cannot be followed by the watermark alone, so its table needs a
+    lookback, a regular repair or full snapshots.
+    """
+    columns = [(stage.name, name) for stage in STAGES for name in stage.content]
+    counts = correction_audit(spark, data_dir).groupBy("table_name", "column_name").agg(
+        F.count_distinct("id").alias("corrected_ids"),
+        F.count("*").alias("corrections"),
+        F.count_if("silent").alias("silent_corrections"),
+    )
+    listed = small_frame(spark, columns, "table_name string, column_name string")
+    return listed.join(counts, listed.columns, "left").fillna(0)

@@ -71,6 +71,9 @@ class Load:
     batch: Batch | None = None
     attempts: int = 1
 
+    def __str__(self) -> str:
+        return f"{self.spec}: loaded {self.rows} rows, watermark {self.watermark.isoformat()}"
+
 
 def ingest_table(
     warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD
@@ -111,18 +114,23 @@ def land_delta(
     warehouse: Warehouse, spec: TableSpec, source: DataFrame, options: LoadOptions = PLAIN_LOAD
 ) -> Load:
     """Archive the delta and append it to raw, leaving the watermark to :func:`commit_load`."""
-    watermark, ingested_at = _position(warehouse, spec)
+    watermark, ingested_at = load_position(warehouse, spec)
     delta = _closed_delta(source, spec, watermark - options.lookback, options.span)
     if delta is None:
         return Load(spec, watermark, watermark)
-    batch = Batch(ingested_at)
-    with warehouse.archive(spec).filing(delta, batch) as archived:
-        rows, newest = archived.agg(F.count("*"), F.unix_micros(F.max(spec.cursor))).first()
-        version = [spec.key, spec.cursor]
-        if not rows or (options.recheck and not delta.join(archived, version, "left_anti").isEmpty()):
+    return land_batch(warehouse, spec, delta, Batch(ingested_at), watermark, options.recheck)
+
+
+def land_batch(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch: Batch, watermark: datetime, recheck: bool = False
+) -> Load:
+    """Archive source rows, of which there must be some, and append what was archived to raw."""
+    with warehouse.archive(spec).filing(rows, batch) as archived:
+        count, newest = archived.agg(F.count("*"), F.unix_micros(F.max(spec.cursor))).first()
+        if not count or (recheck and not rows.join(archived, [spec.key, spec.cursor], "left_anti").isEmpty()):
             raise IncompleteExtract(f"{spec} changed behind the watermark while it was being read")
     warehouse.raw(spec).append(archived)
-    return Load(spec, watermark, max(watermark, from_micros(newest)), rows, batch)
+    return Load(spec, watermark, max(watermark, from_micros(newest)), count, batch)
 
 
 def commit_load(warehouse: Warehouse, load: Load) -> None:
@@ -130,10 +138,10 @@ def commit_load(warehouse: Warehouse, load: Load) -> None:
     if load.batch:
         entry = (load.spec.name, load.watermark, load.batch.id, load.batch.ingested_at, load.rows)
         warehouse.state.append(small_frame(warehouse.spark, [entry], STATE_SCHEMA))
-    log.info("Loaded %d rows of %s; the watermark is %s", load.rows, load.spec, load.watermark)
+    log.info("%s", load)
 
 
-def _position(warehouse: Warehouse, spec: TableSpec) -> tuple[datetime, datetime]:
+def load_position(warehouse: Warehouse, spec: TableSpec) -> tuple[datetime, datetime]:
     """The stored watermark, and the ingest time for a new batch.
 
     That time decides between versions and between state rows, so it must come after all stored ones

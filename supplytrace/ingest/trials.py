@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplytrace.ingest.incremental import Load, LoadOptions, catch_up, ingest_table, ingest_tables, land_delta
+from supplytrace.ingest.incremental import LoadOptions, catch_up, ingest_table, ingest_tables, land_delta
+from supplytrace.ingest.outcomes import load_effects
 from supplytrace.operators.tables import stack, union_all
-from supplytrace.operators.versions import latest_version, latest_version_of
-from supplytrace.schema import DELIVERIES, STAGES, TableSpec
-from supplytrace.session import in_parallel, small_frame
+from supplytrace.operators.versions import latest_version
+from supplytrace.schema import DELIVERIES, STAGES
+from supplytrace.session import small_frame
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
 
@@ -60,56 +60,13 @@ def ingest_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version(raw).select(*DELIVERIES.columns).join(stored, "id")
 
 
-def audit_loads(warehouse: Warehouse, sources: Mapping[TableSpec, DataFrame], loads: Sequence[Load]) -> DataFrame:
-    """One row per load. ``rows_missed`` counts source versions that its watermark passed but raw lacks."""
-
-    def audit(load: Load) -> DataFrame:
-        spec, cursor = load.spec, F.col(load.spec.cursor)
-        passed = (cursor > load.previous_watermark) & (cursor <= load.watermark)
-        stored = warehouse.raw(spec).read().where(passed).select(spec.key, spec.cursor).distinct()
-        return sources[spec].where(passed).join(stored, stored.columns, "left_anti").agg(
-            F.lit(load.attempts).alias("attempts"),
-            F.lit(load.previous_watermark).alias("previous_watermark"),
-            F.lit(load.watermark).alias("watermark"),
-            F.lit(load.rows).cast("long").alias("rows_inserted"),
-            F.count("*").alias("rows_missed"),
-        )
-
-    return stack({load.spec: audit(load) for load in loads})
-
-
-def load_effects(warehouse: Warehouse, load: Load) -> DataFrame:
-    """For each row of a load, what it did to its id's current row: new, ignored, same or changed."""
-    spec = load.spec
-    raw = warehouse.raw(spec).read()
-    ingested_at = F.lit(load.batch.ingested_at if load.batch else None)
-    loaded = raw.where(F.col("_ingested_at") == ingested_at)
-    earlier = latest_version_of(
-        raw.where(F.col("_ingested_at") < ingested_at), loaded, [spec.key], [spec.cursor, "_ingested_at"]
-    )
-    row, before = F.struct(*spec.columns), F.col("before")
-    effect = (
-        F.when(before.isNull(), "new")
-        .when(before[spec.cursor] > F.col(spec.cursor), "ignored")
-        .when(before == row, "same")
-        .otherwise("changed")
-    )
-    return loaded.join(earlier.select(spec.key, row.alias("before")), spec.key, "left").select(
-        spec.key,
-        spec.cursor,
-        (F.col(spec.cursor) <= load.previous_watermark).alias("in_overlap"),
-        effect.alias("effect"),
-    )
-
-
 def ingest_with_lookback(
     spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=72)
 ) -> DataFrame:
     """Load with an overlap behind the watermark, and show which of the loaded rows raw lacked or had wrong."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.working_copy(data)
-    loads = ingest_tables(warehouse, data.sources(), LoadOptions(lookback=lookback))
-    return stack(dict(in_parallel(spark, lambda load: (load.spec, load_effects(warehouse, load)), loads)))
+    return load_effects(warehouse, ingest_tables(warehouse, data.sources(), LoadOptions(lookback=lookback)))
 
 
 def ingest_catch_up(spark: SparkSession, data_dir: str, span: timedelta = timedelta(days=90)) -> DataFrame:

@@ -42,7 +42,7 @@ class RunReport:
         return marts_allowed(self.checks)
 
     def __str__(self) -> str:
-        lines = [f"{load.spec}: loaded {load.rows} rows up to {load.watermark}" for load in self.loads]
+        lines = [str(load) for load in self.loads]
         lines += [f"{check.severity} {check}" for check in self.checks if check.severity]
         lines += [f"{mart}: published {rows} rows" for mart, rows in self.published.items()]
         return "\n".join([*lines, "The run succeeded." if self.succeeded else "The run failed."])
