@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import month_index, period
-from supplytrace.functions.quantities import as_doubles, exact, ratio
+from supplytrace.functions.quantities import as_doubles, ratio
 from supplytrace.marts.gaps import CAPTURE_STAGES, gap_reason, item_month_totals, stage_sums
 from supplytrace.marts.indicators import with_coverage
-from supplytrace.operators.skew import lookup_join
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, ITEM_MONTH
-from supplytrace.session import materialize
 from supplytrace.sources.dataset import Dataset
 
 # The levels of a cube over family and month, in the order of their grouping ids.
@@ -46,8 +43,8 @@ def most_unrecorded(totals: DataFrame, items: int) -> DataFrame:
     largest_first = Window.partitionBy("periodo").orderBy(F.desc("unrecorded"), "insumo_codigo")
     leaders = short.withColumn("position", F.row_number().over(largest_first)).where(F.col("position") <= items)
     monthly = short.groupBy("periodo").agg(F.sum("unrecorded").alias("month_total"))
-    share = ratio("unrecorded", "month_total").alias("share")
-    return as_doubles(leaders.join(monthly, "periodo").select("periodo", "position", "insumo_codigo", "unrecorded", share))
+    shares = leaders.join(monthly, "periodo").withColumn("share", ratio("unrecorded", "month_total"))
+    return as_doubles(shares.select("periodo", "position", "insumo_codigo", "unrecorded", "share"))
 
 
 def top_unrecorded_items(spark: SparkSession, data_dir: str, items: int = 10) -> DataFrame:
@@ -99,21 +96,36 @@ def gap_reason_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_transitions(item_month_totals(Dataset(spark, data_dir).current()))
 
 
+def ward_receipts(movements: DataFrame) -> DataFrame:
+    """Per item, month and ward: what it was ``delivered``, and the item-month's totals over all wards.
+
+    ``movements`` stacks deliveries and clinical records with quantities above 0. The totals are
+    ``item_delivered`` and ``item_recorded``, and the window that adds them holds one row per ward.
+    """
+    wards = Window.partitionBy(*ITEM_MONTH)
+    return (
+        movements.groupBy("insumo_codigo", period(), "sector_destino")
+        .agg(*stage_sums((DELIVERIES, CLINICAL)))
+        .select(
+            *ITEM_MONTH,
+            "sector_destino",
+            F.col("qty_entrega").alias("delivered"),
+            F.sum("qty_entrega").over(wards).alias("item_delivered"),
+            F.sum("qty_hc").over(wards).alias("item_recorded"),
+        )
+        .where("delivered > 0")
+    )
+
+
 def ward_gaps(current: DataFrame) -> DataFrame:
     """Per ward and month, its part of each item's clinical gap, in proportion to what it received."""
-    received = materialize(
-        current.where("cantidad > 0")
-        .groupBy("insumo_codigo", period(), "sector_destino")
-        .agg(*stage_sums((DELIVERIES, CLINICAL), exact()))
-    )
-    gap = F.greatest(F.sum("qty_entrega") - F.sum("qty_hc"), F.lit(0))
-    rates = received.groupBy(*ITEM_MONTH).agg(ratio(gap, F.sum("qty_entrega")).alias("unrecorded_rate"))
+    gap = F.greatest(F.col("item_delivered") - F.col("item_recorded"), F.lit(0))
     return (
-        lookup_join(received.where("qty_entrega > 0"), rates, ITEM_MONTH)
+        ward_receipts(current.where("cantidad > 0"))
         .groupBy("sector_destino", "periodo")
         .agg(
-            F.sum("qty_entrega").cast("double").alias("delivered"),
-            F.sum(F.col("qty_entrega") * F.col("unrecorded_rate")).alias("unrecorded"),
+            F.sum("delivered").cast("double").alias("delivered"),
+            F.sum(F.col("delivered") * ratio(gap, "item_delivered")).alias("unrecorded"),
         )
         .withColumn("unrecorded_share", ratio("unrecorded", "delivered"))
     )

@@ -5,31 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplytrace.functions.quantities import total
+from supplytrace.operators.calendars import business_days, calendar_spine
 from supplytrace.operators.groups import frequent_sets
 from supplytrace.operators.ordering import Ordering, row_number
-from supplytrace.operators.tables import calendar_spine
 from supplytrace.schema import DELIVERIES
 from supplytrace.sources.dataset import Dataset
 
-FRIDAY = 5
-
 
 def business_day_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries dated Monday (1) to Friday (5). Holidays count as business days."""
-    weekday = (F.weekday("fecha") + 1).alias("iso_weekday")
-    deliveries = Dataset(spark, data_dir).source(DELIVERIES)
-    dated = deliveries.select("id", "insumo_codigo", "fecha", weekday, "cantidad", "sector_destino")
-    return dated.where(F.col("iso_weekday") <= FRIDAY)
+    """List the deliveries dated Monday (1) to Friday (5). Holidays count as business days."""
+    deliveries = business_days(Dataset(spark, data_dir).source(DELIVERIES), "fecha")
+    return deliveries.select("id", "insumo_codigo", "fecha", "iso_weekday", "cantidad", "sector_destino")
 
 
 def weekly_deliveries(catalog: DataFrame, deliveries: DataFrame, first_week: date, last_week: date) -> DataFrame:
     """Count and quantity of deliveries for every catalog item and week, with zeros where there were none."""
     week_start = F.date_sub("fecha", F.pmod(F.datediff("fecha", F.lit(first_week)), F.lit(7)))
     weekly = deliveries.groupBy("insumo_codigo", week_start.alias("week_start")).agg(
-        F.count("*").alias("deliveries"), F.sum("cantidad").cast("double").alias("cantidad")
+        F.count("*").alias("deliveries"), total().cast("double").alias("cantidad")
     )
     return (
         calendar_spine(catalog.select("insumo_codigo"), "week_start", first_week, last_week, step_days=7)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import period
 from supplytrace.functions.privacy import TRIAL_PEPPER, Privacy
-from supplytrace.functions.quantities import exact
+from supplytrace.functions.quantities import total
 from supplytrace.operators.skew import lookup_join
 from supplytrace.schema import CLINICAL
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 # 2 ** 14 registers give a standard error of 0.8 %.
@@ -24,12 +23,16 @@ def supply_episodes(records: DataFrame, pepper: str, max_pause_days: int = 7) ->
     uses = materialize(
         records.where(F.col(chart) != "")
         .groupBy(chart, "fecha", "insumo_codigo")
-        .agg(F.count("*").alias("records"), F.sum(exact()).alias("cantidad"))
+        .agg(F.count("*").alias("records"), total().alias("cantidad"))
     )
     # Episodes are cut on a patient's distinct days, which the calendar bounds.
     by_day = Window.partitionBy(chart).orderBy("fecha")
-    pauses = uses.select(chart, "fecha").distinct().withColumn("pause", F.datediff("fecha", F.lag("fecha").over(by_day)))
-    days = pauses.withColumn("episode", 1 + F.count_if(F.col("pause") > max_pause_days).over(by_day))
+    days = (
+        uses.select(chart, "fecha")
+        .distinct()
+        .withColumn("pause", F.datediff("fecha", F.lag("fecha").over(by_day)))
+        .select(chart, "fecha", (1 + F.count_if(F.col("pause") > max_pause_days).over(by_day)).alias("episode"))
+    )
     episodes = (
         lookup_join(uses, days, [chart, "fecha"])
         .groupBy(chart, "episode")

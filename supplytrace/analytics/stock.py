@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import seconds_between
-from supplytrace.functions.quantities import as_doubles, exact, ratio
+from supplytrace.functions.quantities import as_doubles, ratio
 from supplytrace.marts.gaps import stage_sums
 from supplytrace.operators.ordering import Ordering, following
 from supplytrace.schema import DELIVERIES, PURCHASES, STOCK
@@ -19,7 +18,7 @@ def daily_balance(current: DataFrame) -> DataFrame:
     """Per item and day with a movement: the running balance, the recent use, and how long the stock lasts."""
     daily = (
         current.groupBy("insumo_codigo", "fecha")
-        .agg(*stage_sums((PURCHASES, DELIVERIES), exact()))
+        .agg(*stage_sums((PURCHASES, DELIVERIES)))
         .withColumnsRenamed({PURCHASES.quantity: "purchased", DELIVERIES.quantity: "delivered"})
     )
     # An item has one row per day here, however many movements it has.
@@ -46,9 +45,10 @@ def empty_spells(captures: DataFrame) -> DataFrame:
     """
     counted = captures.dropna(subset="cantidad").select("id", "captured_at", "insumo_codigo", "cantidad")
     in_stock = F.col("cantidad") > 0
+    ordering = Ordering.measure(counted, ["id"], ["captured_at"])
+    next_in_stock = following(F.when(in_stock, F.col("captured_at")))
     return (
-        Ordering.measure(counted, ["id"], ["captured_at"])
-        .annotate(counted.distinct(), restocked_at=following(F.when(in_stock, F.col("captured_at"))))
+        ordering.annotate(ordering.colocate(counted).distinct(), restocked_at=next_in_stock)
         .where(~in_stock)
         .groupBy("id", "restocked_at")
         .agg(

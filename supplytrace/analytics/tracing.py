@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.operators.ordering import Ordering, following, previous, row_number, running_total
 from supplytrace.operators.proximity import as_of_join, flag_answered
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import union_all
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, PURCHASES, QUANTITY, SAME_SUPPLY
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 
 def _with_deliveries(deliveries: DataFrame, others: DataFrame) -> DataFrame:
-    return union_all([others.withColumn("is_delivery", F.lit(False)), deliveries.withColumn("is_delivery", F.lit(True))])
+    sides = {False: others, True: deliveries}
+    return union_all(rows.withColumn("is_delivery", F.lit(side)) for side, rows in sides.items())
 
 
 def allocate_fifo(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import period
-from supplytrace.functions.quantities import as_doubles, exact, ratio
-from supplytrace.operators.tables import stack
+from supplytrace.functions.quantities import as_doubles, ratio, total
 from supplytrace.schema import ROW_KEY, STAGES, Stage
-from supplytrace.session import in_parallel, small_frame
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 # A frequent-items sketch of this size is off by less than 0.03 % of the rows it has seen.
 SKETCH_ITEMS = 12_000
+SKETCH_MERGERS = 1000
 
 
-def party_shares(current: DataFrame, stages: list[Stage]) -> DataFrame:
+def party_shares(current: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """Monthly events, quantity, share and rank per counterparty. Case and outer spaces do not matter."""
     role = F.coalesce(*[F.when(F.col("table_name") == stage.name, stage.counterparty) for stage in stages])
     party = F.lower(F.trim(F.coalesce(*[stage.counterparty for stage in stages])))
     monthly = current.groupBy(role.alias("role"), party.alias("party"), period()).agg(
-        F.count("*").alias("events"), F.sum(exact()).alias("cantidad")
+        F.count("*").alias("events"), total().alias("cantidad")
     )
     # The window holds one row per supplier, ward or insurer, however many rows each of them has.
     peers = Window.partitionBy("role", "periodo")
@@ -42,33 +41,40 @@ def counterparty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_shares(Dataset(spark, data_dir).current(*stages), stages)
 
 
-def commonest_items(rows: DataFrame, items: int, sketch_items: int = SKETCH_ITEMS) -> DataFrame:
-    """The item codes with the most rows, from one pass of a fixed-size sketch.
+def heavy_items(rows: DataFrame, items: int, sketch_items: int = SKETCH_ITEMS) -> DataFrame:
+    """Per ``table_name``, the item codes with the most rows, from one pass of a fixed-size sketch.
 
-    The sketch names only codes that stand out from its own error. If too few do, they are counted exactly.
+    The tasks' sketches are merged in two steps, so that no task receives all of them. A sketch names only
+    codes that stand out from its own error; a table in which too few do is counted exactly instead.
     """
-    sketch = F.call_function("approx_top_k", F.col("insumo_codigo"), F.lit(items), F.lit(sketch_items))
-    table_rows, leaders = rows.agg(F.count("*"), sketch).first()
-    if len(leaders) < items and sum(count for _, count in leaders) != table_rows:
-        leaders = rows.groupBy("insumo_codigo").count().orderBy(F.desc("count"), "insumo_codigo").take(items)
-    ranked = sorted(leaders, key=lambda leader: (-leader[1], leader[0]))
-    return small_frame(
-        rows.sparkSession,
-        [(position, *leader, table_rows) for position, leader in enumerate(ranked, start=1)],
-        "position int, insumo_codigo string, estimated_rows long, table_rows long",
+    sketch = F.call_function("approx_top_k_accumulate", F.col("insumo_codigo"), F.lit(sketch_items))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(sketch_items))
+    tables = materialize(
+        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("table_name", "merger")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("table_rows"), merged.alias("sketch"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(items)))
+        .drop("sketch")
+    )
+    too_even = [name for (name,) in tables.where(F.size("leaders") < items).select("table_name").collect()]
+    needs_counting = F.col("table_name").isin(too_even)
+    estimated = tables.where(~needs_counting).select("table_name", F.inline("leaders").alias("insumo_codigo", "count"))
+    counted = rows.where(needs_counting).groupBy("table_name", "insumo_codigo").count()
+    commonest_first = Window.partitionBy("table_name").orderBy(F.desc("count"), "insumo_codigo")
+    return (
+        estimated.unionByName(counted)
+        .withColumn("position", F.row_number().over(commonest_first))
+        .where(F.col("position") <= items)
+        .join(tables.select("table_name", "table_rows"), "table_name")
+        .select("table_name", "position", "insumo_codigo", F.col("count").alias("estimated_rows"), "table_rows")
     )
-
-
-def heavy_items(tables: Mapping[Stage, DataFrame], items: int) -> DataFrame:
-    """:func:`commonest_items` of several tables."""
-    spark = next(iter(tables.values())).sparkSession
-    found = in_parallel(spark, lambda rows: commonest_items(rows, items), tables.values())
-    return stack(dict(zip(tables, found, strict=True)))
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str, items: int = 20) -> DataFrame:
     """Find the twenty items that dominate each raw table, with estimated row counts."""
-    return heavy_items(Dataset(spark, data_dir).raws(), items)
+    return heavy_items(Dataset(spark, data_dir).history(), items)
 
 
 def stratified_sample(current: DataFrame, size: int, seed: int) -> DataFrame:

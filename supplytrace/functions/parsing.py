@@ -5,8 +5,7 @@ Spark's casts alone are too lenient for a backfill: they trim spaces, and accept
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 from supplytrace.schema import QUANTITY
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import EPOCH, micros_between, period
 from supplytrace.operators.skew import lookup_join
 from supplytrace.schema import ROW_KEY
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -22,11 +21,8 @@ def batch_stats(history: DataFrame) -> DataFrame:
     batch = ["table_name", "batch_id"]
     rows = history.withColumnRenamed("_batch_id", "batch_id")
     # The window runs over one row per batch.
-    earlier_batches = (
-        Window.partitionBy("table_name")
-        .orderBy("ingested_at", "batch_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_load_order = Window.partitionBy("table_name").orderBy("ingested_at", "batch_id")
+    earlier_batches = in_load_order.rowsBetween(Window.unboundedPreceding, -1)
     batches = materialize(
         rows.groupBy(*batch)
         .agg(F.min("_ingested_at").alias("ingested_at"), F.max("updated_at").alias("max_updated_at"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.dates import month_start
+from supplytrace.functions.dates import period
 from supplytrace.functions.quantities import exact
-from supplytrace.operators.ordering import Ordering, following, row_number
+from supplytrace.operators.ordering import Ordering, following, previous, row_number
 from supplytrace.operators.versions import VERSION_ORDER, content_changes, latest_version
 from supplytrace.schema import DELIVERIES, ROW_KEY, STAGES, TableSpec
 from supplytrace.session import small_frame
@@ -17,14 +16,24 @@ from supplytrace.sources.dataset import Dataset
 
 
 def count_versions(history: DataFrame) -> DataFrame:
-    """Per row: all that is stored of it, the loads that read it, and its real updates."""
-    return history.groupBy(*ROW_KEY).agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("_ingested_at").alias("extracts"),
-        F.count_distinct("updated_at").alias("versions"),
-        F.min("updated_at").alias("first_updated_at"),
-        F.max("updated_at").alias("last_updated_at"),
-        F.count_distinct(month_start()).alias("months"),
+    """Per row: all that is stored of it, the loads that read it, its real updates, and the months it lies in.
+
+    Three distinct counts in one aggregation would make Spark shuffle every row four times. Instead the
+    copies are folded first, and a change time is counted where it differs from the one before.
+    """
+    ordering = Ordering.measure(history, ROW_KEY, VERSION_ORDER)
+    extracts = ordering.colocate(history).groupBy(*ROW_KEY, *VERSION_ORDER, period()).agg(F.count("*").alias("copies"))
+    return (
+        ordering.annotate(extracts, changed_before=previous(F.col("updated_at")))
+        .groupBy("table_name", "id")
+        .agg(
+            F.sum("copies").alias("stored_rows"),
+            F.count("*").alias("extracts"),
+            F.count_if(~F.col("updated_at").eqNullSafe(F.col("changed_before"))).alias("versions"),
+            F.min("updated_at").alias("first_updated_at"),
+            F.max("updated_at").alias("last_updated_at"),
+            F.count_distinct("periodo").alias("months"),
+        )
     )
 
 
@@ -39,7 +48,7 @@ def validity_intervals(raw: DataFrame, spec: TableSpec) -> DataFrame:
     Of several loads of one change time the last counts. A return to older content is a change.
     """
     ordering = Ordering.measure(raw, [spec.key], [spec.cursor])
-    versions = latest_version(raw, [spec.key, spec.cursor], ["_ingested_at"])
+    versions = latest_version(ordering.colocate(raw), [spec.key, spec.cursor], ["_ingested_at"])
     changes = content_changes(versions, ordering, spec.content)
     return ordering.annotate(changes, version=row_number(), valid_to=following(F.col(spec.cursor))).select(
         spec.key,
@@ -62,13 +71,17 @@ def field_corrections(history: DataFrame, content: Sequence[str]) -> DataFrame:
     A correction is ``silent`` if it left the change time alone, so that only a reload could notice it.
     """
     ordering = Ordering.measure(history, ROW_KEY, VERSION_ORDER)
-    versions = history.withColumn("cantidad", exact()).select(*ROW_KEY, *VERSION_ORDER, *content).distinct()
+    versions = ordering.colocate(history).select(*ROW_KEY, *VERSION_ORDER, *content).distinct()
     before = F.col("before")
+
+    def as_text(name: str, value: Column) -> Column:
+        return (exact(value) if name == "cantidad" else value).cast("string")
+
     values = [
         F.struct(
             F.lit(name).alias("column_name"),
-            before[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
+            as_text(name, before[name]).alias("old_value"),
+            as_text(name, F.col(name)).alias("new_value"),
         )
         for name in content
     ]
@@ -78,7 +91,8 @@ def field_corrections(history: DataFrame, content: Sequence[str]) -> DataFrame:
         .select("*", F.inline(F.array(*values)))
         .where("old_value IS DISTINCT FROM new_value")
         .select(
-            *ROW_KEY,
+            "table_name",
+            "id",
             F.col("_ingested_at").alias("ingested_at"),
             "column_name",
             "updated_at",

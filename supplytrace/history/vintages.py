@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import month_start, period, utc
-from supplytrace.functions.quantities import as_doubles, exact, total
+from supplytrace.functions.quantities import as_doubles, total
 from supplytrace.marts.gaps import CAPTURE_STAGES, gap_reason, stage_sums
 from supplytrace.marts.indicators import with_coverage
+from supplytrace.operators.skew import colocate
 from supplytrace.operators.versions import VERSION_ORDER
 from supplytrace.schema import ROW_KEY
 from supplytrace.sources.dataset import Dataset
@@ -26,20 +26,13 @@ def restatements(history: DataFrame, closed_at: datetime) -> DataFrame:
     both = history.groupBy(*ROW_KEY).agg(
         F.array(*[F.max(known).withField("state", F.lit(state)) for state, known in states.items()]).alias("states")
     )
-    totals = (
-        both.select("table_name", F.inline("states"))
-        .where(month_start() < closed_at)
-        .groupBy("insumo_codigo", period())
-        .agg(
-            *[
-                total(exact(), (F.col("table_name") == stage.name) & (F.col("state") == state)).alias(
-                    f"{state}_{stage.prefix}"
-                )
-                for stage in CAPTURE_STAGES
-                for state in states
-            ]
-        )
-    )
+    sums = [
+        total(where=(F.col("table_name") == stage.name) & (F.col("state") == state)).alias(f"{state}_{stage.prefix}")
+        for stage in CAPTURE_STAGES
+        for state in states
+    ]
+    closed = both.select("table_name", F.inline("states")).where(month_start() < closed_at)
+    totals = closed.groupBy("insumo_codigo", period()).agg(*sums)
     restated = F.greatest(*[F.col(f"old_{s.prefix}") != F.col(f"new_{s.prefix}") for s in CAPTURE_STAGES])
     return as_doubles(totals.where(restated).withColumns({f"{state}_motivo": gap_reason(state) for state in states}))
 
@@ -57,14 +50,16 @@ def monthly_vintages(history: DataFrame) -> DataFrame:
     """
     known_from = F.add_months(month_start("_ingested_at"), 1)
     # After this aggregation a row has at most one version per calendar month.
-    per_month = history.groupBy(*ROW_KEY, known_from.alias("since")).agg(
-        F.max(F.struct(*VERSION_ORDER, "fecha", "cantidad")).alias("version")
+    per_month = (
+        colocate(history, ROW_KEY)
+        .groupBy(*ROW_KEY, known_from.alias("since"))
+        .agg(F.max(F.struct(*VERSION_ORDER, "fecha", "cantidad")).alias("version"))
     )
     in_time = Window.partitionBy(*ROW_KEY).orderBy("since")
     spans = (
         per_month.withColumns({"version": F.max("version").over(in_time), "until": F.lead("since").over(in_time)})
         .groupBy("since", "until", month_start("version.fecha").alias("periodo"))
-        .agg(*stage_sums(CAPTURE_STAGES, exact("version.cantidad")))
+        .agg(*stage_sums(CAPTURE_STAGES, "version.cantidad"))
     )
     month_ends = history.agg(F.collect_set(known_from)).scalar()
     totals = (

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import month_start, period
 from supplytrace.functions.parsing import parse_date, parse_instant, parse_quantity
 from supplytrace.functions.quantities import TOLERANCE, as_doubles, exact
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import union_all
-from supplytrace.schema import DELIVERIES, EXPORT_SCHEMA, ITEM_MONTH, TEXT
-from supplytrace.session import materialize
+from supplytrace.schema import DELIVERIES, EXPORT_SCHEMA, ITEM_MONTH, TEXT, extended
+from supplytrace.scratch import materialize
 from supplytrace.sources.archive import Batch
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
@@ -41,23 +39,22 @@ def find_problems(export: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse) -> StoredTable:
     """The exported rows that could not be loaded, in their original text."""
-    schema = StructType([*EXPORT_SCHEMA.fields, StructField("problem", TEXT), StructField("_batch_id", TEXT)])
-    return warehouse.table(f"quarantine_{DELIVERIES}", schema)
+    return warehouse.table(f"quarantine_{DELIVERIES}", extended(EXPORT_SCHEMA, problem=TEXT, _batch_id=TEXT))
 
 
-def load_export(warehouse: Warehouse, export: DataFrame, catalog: DataFrame) -> Batch:
+def load_export(warehouse: Warehouse, export: DataFrame, catalog: DataFrame) -> tuple[int, int]:
     """Archive the good rows as one batch and append them to raw; put all others in quarantine.
 
-    The watermark stays where it is, because a backfill says nothing about recent changes.
+    Returns how many rows went each way. The watermark stays where it is, because a backfill says nothing
+    about recent changes.
     """
     checked = materialize(find_problems(export, catalog))
+    good, rejected = checked.where(F.col("problem").isNull()), checked.where(F.col("problem").isNotNull())
     batch = Batch(datetime.now(timezone.utc))
-    good = parse_export(checked.where(F.col("problem").isNull()))
-    with warehouse.archive(DELIVERIES).filing(good, batch) as archived:
-        rejected = checked.where(F.col("problem").isNotNull())
+    with warehouse.archive(DELIVERIES).writing_batch(parse_export(good), batch) as archived:
         quarantine(warehouse).append(rejected.withColumn("_batch_id", F.lit(batch.id)))
     warehouse.raw(DELIVERIES).append(archived)
-    return batch
+    return archived.count(), rejected.count()
 
 
 def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,18 +14,18 @@ from datetime import datetime, timedelta, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from supplytrace.functions.dates import EPOCH, MICROSECOND, from_micros
-from supplytrace.schema import STATE_SCHEMA, TableSpec
-from supplytrace.session import in_parallel, small_frame
+from supplytrace.functions.dates import from_micros, micros
+from supplytrace.ingest.watermarks import commit_watermark, load_position
+from supplytrace.schema import TableSpec
+from supplytrace.session import in_parallel
 from supplytrace.sources.archive import Batch
 from supplytrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A table, or a function that connects to it. A function is called anew for every attempt.
+# A table, or a function that connects to it and gives the table as it is at that moment.
 Source = DataFrame | Callable[[], DataFrame]
 
 
@@ -38,20 +38,22 @@ class LoadOptions:
     """How a table is loaded.
 
     ``lookback`` also reads that far behind the watermark, for rows that were committed late.
+    ``settle`` leaves changes younger than that to the next load, so that open transactions can finish.
     ``span`` limits one load to changes within that time of the oldest pending one.
     ``recheck`` asks the source for its keys once more after the extract, for sources that keep changing.
     ``attempts`` and ``pause`` govern retries; the pause doubles each time.
     """
 
     lookback: timedelta = timedelta(0)
+    settle: timedelta = timedelta(0)
     span: timedelta | None = None
     recheck: bool = False
     attempts: int = 1
     pause: timedelta = timedelta(seconds=30)
 
     def __post_init__(self) -> None:
-        if self.attempts < 1 or self.lookback < timedelta(0):
-            raise ValueError("attempts must be at least 1, and lookback must not be negative")
+        if self.attempts < 1 or min(self.lookback, self.settle, self.pause) < timedelta(0):
+            raise ValueError("attempts must be at least 1, and no duration may be negative")
         if self.span is not None and (self.span <= timedelta(0) or self.lookback):
             raise ValueError("span must be positive, and cannot be combined with a lookback")
 
@@ -75,18 +77,25 @@ class Load:
         return f"{self.spec}: loaded {self.rows} rows, watermark {self.watermark.isoformat()}"
 
 
-def ingest_table(
-    warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD
-) -> Load:
-    """Load the delta of one table and commit its watermark. An empty delta writes nothing."""
+def connect(source: Source) -> DataFrame:
+    """The rows that a source has now."""
+    return source if isinstance(source, DataFrame) else source()
+
+
+def ingest_table(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
+    """Load the delta of one table and commit its watermark. An empty delta writes nothing.
+
+    Lost connections and incomplete extracts are retried. A missing table or column is not.
+    """
     attempt = 1
     while True:
         try:
-            load = land_delta(warehouse, spec, source() if callable(source) else source, options)
+            load = land_delta(warehouse, spec, source, options)
             break
         except (IncompleteExtract, Py4JJavaError, PySparkException, OSError) as error:
             if attempt == options.attempts or isinstance(error, AnalysisException):
                 raise
+            # A database's message may quote a row, so only the kind of failure is logged.
             log.warning("Attempt %d to load %s failed with %s", attempt, spec, type(error).__name__)
             time.sleep(options.pause.total_seconds() * 2 ** (attempt - 1))
             attempt += 1
@@ -98,7 +107,8 @@ def ingest_tables(
     warehouse: Warehouse, sources: Mapping[TableSpec, Source], options: LoadOptions = PLAIN_LOAD
 ) -> list[Load]:
     """Load several tables side by side. Each commits by itself, so one failure does not undo the others."""
-    return in_parallel(warehouse.spark, lambda spec: ingest_table(warehouse, spec, sources[spec], options), sources)
+    loads = in_parallel(warehouse.spark, lambda spec: ingest_table(warehouse, spec, sources[spec], options), sources)
+    return list(loads.values())
 
 
 def catch_up(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions) -> Iterator[Load]:
@@ -106,74 +116,64 @@ def catch_up(warehouse: Warehouse, spec: TableSpec, source: Source, options: Loa
 
     A stop then costs one span rather than the whole history.
     """
+    if options.span is None:
+        raise ValueError("Catching up needs a span")
     while (load := ingest_table(warehouse, spec, source, options)).batch:
         yield load
 
 
-def land_delta(
-    warehouse: Warehouse, spec: TableSpec, source: DataFrame, options: LoadOptions = PLAIN_LOAD
-) -> Load:
+def land_delta(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
     """Archive the delta and append it to raw, leaving the watermark to :func:`commit_load`."""
+    rows = connect(source)
     watermark, ingested_at = load_position(warehouse, spec)
-    delta = _closed_delta(source, spec, watermark - options.lookback, options.span)
-    if delta is None:
+    in_delta = _delta_range(rows, spec, watermark, options)
+    if in_delta is None:
         return Load(spec, watermark, watermark)
-    return land_batch(warehouse, spec, delta, Batch(ingested_at), watermark, options.recheck)
+    read_again = (lambda: connect(source).where(in_delta)) if options.recheck else None
+    return land_batch(warehouse, spec, rows.where(in_delta), Batch(ingested_at), watermark, read_again)
 
 
 def land_batch(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, batch: Batch, watermark: datetime, recheck: bool = False
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    batch: Batch,
+    watermark: datetime,
+    read_again: Callable[[], DataFrame] | None = None,
 ) -> Load:
-    """Archive source rows, of which there must be some, and append what was archived to raw."""
-    with warehouse.archive(spec).filing(rows, batch) as archived:
+    """Archive source rows, of which there must be some, and append what was archived to raw.
+
+    If ``read_again`` shows a version that was not archived, the batch is withdrawn before it reaches raw.
+    """
+    with warehouse.archive(spec).writing_batch(rows, batch) as archived:
         count, newest = archived.agg(F.count("*"), F.unix_micros(F.max(spec.cursor))).first()
-        if not count or (recheck and not rows.join(archived, [spec.key, spec.cursor], "left_anti").isEmpty()):
+        missed = read_again and not read_again().join(archived, [spec.key, spec.cursor], "left_anti").isEmpty()
+        if missed or not count:
             raise IncompleteExtract(f"{spec} changed behind the watermark while it was being read")
     warehouse.raw(spec).append(archived)
     return Load(spec, watermark, max(watermark, from_micros(newest)), count, batch)
 
 
 def commit_load(warehouse: Warehouse, load: Load) -> None:
-    """Append the state row of a batch that has landed in both archive and raw."""
+    """Move the watermark past a batch that has landed in both archive and raw."""
     if load.batch:
-        entry = (load.spec.name, load.watermark, load.batch.id, load.batch.ingested_at, load.rows)
-        warehouse.state.append(small_frame(warehouse.spark, [entry], STATE_SCHEMA))
+        commit_watermark(warehouse, load.spec, load.watermark, load.batch, load.rows)
     log.info("%s", load)
 
 
-def load_position(warehouse: Warehouse, spec: TableSpec) -> tuple[datetime, datetime]:
-    """The stored watermark, and the ingest time for a new batch.
+def _delta_range(source: DataFrame, spec: TableSpec, watermark: datetime, options: LoadOptions) -> Column | None:
+    """The condition on the cursor that selects this load's rows, or None if there are none.
 
-    That time decides between versions and between state rows, so it must come after all stored ones
-    even if this machine's clock is behind. File statistics answer the question for raw without a scan.
-    """
-    now = datetime.now(timezone.utc)
-    logged = warehouse.state.read().where(F.col("table_name") == spec.name)
-    ahead = warehouse.raw(spec).read().where(F.col("_ingested_at") >= now).select("_ingested_at")
-    mark, newest = (
-        logged.unionByName(ahead, allowMissingColumns=True)
-        .agg(
-            F.unix_micros(F.max_by("watermark", "last_ingested_at")),
-            F.unix_micros(F.max(F.coalesce("last_ingested_at", "_ingested_at"))),
-        )
-        .first()
-    )
-    watermark = EPOCH if mark is None else from_micros(mark)
-    return watermark, now if newest is None else max(now, from_micros(newest) + MICROSECOND)
-
-
-def _closed_delta(source: DataFrame, spec: TableSpec, after: datetime, span: timedelta | None) -> DataFrame | None:
-    """The rows changed since ``after`` up to an end that is fixed now, or None if there are none.
-
-    Parallel readers share no snapshot. With an open end, a slow reader could see a change newer than
-    one that a fast reader missed, and the watermark would pass the missed row for good.
+    Its end is fixed before anything is read, because parallel readers share no snapshot. With an open end,
+    a slow reader could see a change newer than one that a fast reader missed, and the watermark would
+    pass the missed row for good.
     """
     cursor = F.col(spec.cursor).cast("timestamp")
-    pending = source.where(cursor > after)
-    oldest, newest = pending.agg(F.unix_micros(F.min(cursor)), F.unix_micros(F.max(cursor))).first()
+    pending = cursor > watermark - options.lookback
+    if options.settle:
+        pending &= cursor <= datetime.now(timezone.utc) - options.settle
+    oldest, newest = source.where(pending).agg(F.unix_micros(F.min(cursor)), F.unix_micros(F.max(cursor))).first()
     if newest is None:
         return None
-    end = from_micros(newest)
-    if span and end - from_micros(oldest) >= span:
-        end = from_micros(oldest) + span - MICROSECOND
-    return pending.where(cursor <= end)
+    end = min(newest, oldest + micros(options.span) - 1) if options.span else newest
+    return pending & (cursor <= from_micros(end))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.ingest.incremental import Load
 from supplytrace.operators.tables import stack
 from supplytrace.operators.versions import latest_version_of
 from supplytrace.schema import TableSpec
-from supplytrace.session import in_parallel
+from supplytrace.session import in_parallel, small_frame
 from supplytrace.sources.warehouse import Warehouse
 
 
@@ -35,17 +35,17 @@ def audit_loads(warehouse: Warehouse, sources: Mapping[TableSpec, DataFrame], lo
 
 def load_effects(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     """For each loaded row, its ``effect`` on its id's current row: new, ignored, same or changed."""
-    return stack(dict(in_parallel(warehouse.spark, lambda load: (load.spec, _effects(warehouse, load)), loads)))
+    effects = in_parallel(warehouse.spark, partial(_effects, warehouse), loads)
+    return stack({load.spec: rows for load, rows in effects.items()})
 
 
 def _effects(warehouse: Warehouse, load: Load) -> DataFrame:
     spec = load.spec
-    raw = warehouse.raw(spec).read()
-    ingested_at = F.lit(load.batch.ingested_at if load.batch else None)
-    loaded = raw.where(F.col("_ingested_at") == ingested_at)
-    earlier = latest_version_of(
-        raw.where(F.col("_ingested_at") < ingested_at), loaded, [spec.key], [spec.cursor, "_ingested_at"]
-    )
+    loaded = older = small_frame(warehouse.spark, [], spec.raw_schema)
+    if load.batch:
+        loaded = warehouse.archive(spec).read_batch(load.batch)
+        older = warehouse.raw(spec).read().where(F.col("_ingested_at") < load.batch.ingested_at)
+    earlier = latest_version_of(older, loaded, [spec.key], spec.version_order)
     row, before = F.struct(*spec.columns), F.col("before")
     effect = (
         F.when(before.isNull(), "new")

@@ -6,15 +6,16 @@ night from then on. A repair loads exactly such rows, where a rewind would load
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.ingest.incremental import Load, commit_load, land_batch, load_position
+from supplytrace.ingest.incremental import Load, commit_load, land_batch
 from supplytrace.ingest.outcomes import load_effects
+from supplytrace.ingest.watermarks import load_position
 from supplytrace.operators.tables import conform
 from supplytrace.operators.versions import latest_version
 from supplytrace.schema import STAGES, TableSpec
-from supplytrace.session import in_parallel, materialize
+from supplytrace.scratch import materialize
+from supplytrace.session import in_parallel
 from supplytrace.sources.archive import Batch
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def repair_table(warehouse: Warehouse, spec: TableSpec, source: DataFrame) -> Lo
     """
     watermark, ingested_at = load_position(warehouse, spec)
     row, stored, cursor = F.struct(*spec.columns), F.col("stored"), F.col(spec.cursor)
-    current = latest_version(warehouse.raw(spec).read(), [spec.key], [spec.cursor, "_ingested_at"])
+    current = latest_version(warehouse.raw(spec).read(), [spec.key], spec.version_order)
     wrong = materialize(
         conform(source.where(cursor <= watermark), spec.schema)
         .join(conform(current, spec.schema).select(spec.key, row.alias("stored")), spec.key, "left")
@@ -47,4 +48,4 @@ def raw_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.working_copy(data)
     loads = in_parallel(spark, lambda stage: repair_table(warehouse, stage, data.source(stage)), STAGES)
-    return load_effects(warehouse, loads).drop("in_overlap")
+    return load_effects(warehouse, list(loads.values())).drop("in_overlap")

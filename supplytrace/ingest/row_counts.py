@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.operators.tables import count_rows
 from supplytrace.schema import ROW_KEY, TableSpec
@@ -28,7 +27,7 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_from_raw(history: DataFrame) -> DataFrame:
-    """A row-count history worked out from raw: the ids known after each load.
+    """A row-count history for a warehouse that has recorded none: the ids that raw knew after each load.
 
     An id counts from its first load on, which turns a distinct count per load into a running sum.
     """
@@ -51,5 +50,7 @@ def newest_counts(counts: DataFrame, entries: int) -> DataFrame:
 
 
 def recent_row_counts(spark: SparkSession, data_dir: str, entries: int = 10) -> DataFrame:
-    """The ten newest row counts, worked out from raw."""
-    return newest_counts(counts_from_raw(Dataset(spark, data_dir).history()), entries)
+    """Show the ten newest row counts: the recorded ones if there are any, otherwise those that raw implies."""
+    data = Dataset(spark, data_dir)
+    recorded = data.row_counts()
+    return newest_counts(counts_from_raw(data.history()) if recorded is None else recorded, entries)

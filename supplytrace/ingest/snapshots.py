@@ -10,15 +10,16 @@ from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.functions.dates import from_micros
-from supplytrace.functions.quantities import exact, total
+from supplytrace.functions.quantities import total
 from supplytrace.operators.ordering import Ordering, previous, row_number
+from supplytrace.operators.skew import lookup_join
+from supplytrace.operators.tables import union_all
 from supplytrace.operators.versions import content_changes, latest_version
-from supplytrace.schema import STOCK, WHOLE, TableSpec
+from supplytrace.schema import STOCK, WHOLE, TableSpec, extended
+from supplytrace.scratch import materialize
 from supplytrace.sources.archive import Batch
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
@@ -30,8 +31,7 @@ RETENTION = {"daily": ("day", 7), "weekly": ("week", 4), "monthly": ("month", 6)
 
 def change_history(warehouse: Warehouse, spec: TableSpec) -> StoredTable:
     """The table that :func:`append_changes` fills: the captured columns and a ``version`` per key."""
-    schema = StructType([*spec.schema.fields, StructField("version", WHOLE)])
-    return warehouse.table(f"{spec.name}_changes", schema)
+    return warehouse.table(f"{spec.name}_changes", extended(spec.schema, version=WHOLE))
 
 
 def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -> None:
@@ -43,16 +43,13 @@ def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -
     key, captured_at = spec.key, spec.cursor
     stored = latest_version(history.read(), [key], ["version"])
     reached = stored.select(key, F.col(captured_at).alias("stored_at"), F.col("version").alias("stored_version"))
-    fresh = (
-        captures.select(*spec.columns)
-        .distinct()
-        .join(reached, key, "left")
-        .where(F.col("stored_at").isNull() | (F.col(captured_at) > F.col("stored_at")))
+    fresh = lookup_join(captures.select(*spec.columns), reached, [key], "left").where(
+        F.col("stored_at").isNull() | (F.col(captured_at) > F.col("stored_at"))
     )
     ordering = Ordering.measure(captures, [key], [captured_at])
-    changes = content_changes(fresh.unionByName(stored, allowMissingColumns=True), ordering, spec.content)
+    changes = content_changes(ordering.colocate(union_all([fresh, stored])).distinct(), ordering, spec.content)
     numbered = ordering.annotate(changes.where(F.col("version").isNull()), number=row_number())
-    version = F.coalesce("stored_version", F.lit(0)) + F.col("number")
+    version = F.zeroifnull("stored_version") + F.col("number")
     history.append(numbered.select(*spec.columns, version.alias("version")))
 
 
@@ -72,21 +69,17 @@ def load_snapshots(warehouse: Warehouse, spec: TableSpec, captures: DataFrame) -
     run = Batch(datetime.now(timezone.utc))
     own_batch = F.md5(F.concat_ws("/", F.lit(run.id), F.unix_micros(spec.cursor)))
     stamped = run.stamp(captures, spec).withColumn("_batch_id", own_batch)
-    warehouse.raw(spec).append(warehouse.archive(spec).file_batches(stamped))
+    warehouse.raw(spec).append(warehouse.archive(spec).write_batches(stamped))
 
 
 def snapshot_turnover(snapshots: DataFrame) -> DataFrame:
     """Per stock snapshot: its size, its quantity, and the ids that came and went since the one before."""
-    positions = snapshots.groupBy("id", "captured_at", "cantidad").agg(F.count("*").alias("copies"))
     ordering = Ordering.measure(snapshots, ["id"], ["captured_at"])
+    positions = ordering.colocate(snapshots).groupBy("id", "captured_at", "cantidad").agg(F.count("*").alias("copies"))
     by_last_sighting = (
         ordering.annotate(positions, last_seen=previous(F.col("captured_at")))
         .groupBy("captured_at", "last_seen")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("ids"),
-            total(exact()).alias("cantidad"),
-        )
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("ids"), total().alias("cantidad"))
     )
     per_snapshot = by_last_sighting.groupBy("captured_at").agg(
         F.sum("copies").alias("rows_loaded"),
@@ -136,7 +129,8 @@ def thin_snapshots(
     snapshots: DataFrame, store: StoredTable, captured_at: str, rules: Mapping[str, tuple[str, int]] = RETENTION
 ) -> DataFrame:
     """Publish in ``store`` exactly the snapshots that the rules keep, and return the plan."""
-    plan = retention_plan(snapshots, captured_at, rules)
+    plan = materialize(retention_plan(snapshots, captured_at, rules))
+    # The rules keep one snapshot per period at most, so this list is as short as they are.
     kept = [from_micros(at) for (at,) in plan.where("kept").select(F.unix_micros(captured_at)).collect()]
     store.publish(snapshots.where(F.col(captured_at).isin(kept)))
     return plan

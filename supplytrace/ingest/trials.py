@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from supplytrace.ingest.incremental import LoadOptions, catch_up, ingest_table, ingest_tables, land_delta
 from supplytrace.ingest.outcomes import load_effects
 from supplytrace.operators.tables import stack, union_all
-from supplytrace.operators.versions import latest_version
+from supplytrace.operators.versions import newest_row
 from supplytrace.schema import DELIVERIES, STAGES
 from supplytrace.session import small_frame
 from supplytrace.sources.dataset import Dataset
@@ -28,8 +27,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             (load.spec.name, load.previous_watermark, load.rows, rerun.watermark, rerun.rows)
             for load, rerun in zip(loads, reruns, strict=True)
         ],
-        "table_name string, previous_watermark timestamp, rows_inserted long, watermark timestamp,"
-        " rerun_rows long",
+        "table_name string, previous_watermark timestamp, rows_inserted long, watermark timestamp, rerun_rows long",
     )
     places = {
         "archive_rows": stack({stage: warehouse.archive(stage).read() for stage in STAGES}),
@@ -55,14 +53,12 @@ def ingest_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Warehouse(spark, stopped.root, base=data)
     ingest_table(restarted, DELIVERIES, data.source(DELIVERIES))
-    raw = restarted.raw(DELIVERIES).read()
-    stored = raw.groupBy("id").agg(F.count("*").alias("stored_rows"))
-    return latest_version(raw).select(*DELIVERIES.columns).join(stored, "id")
+    by_id = restarted.raw(DELIVERIES).read().groupBy("id")
+    current = by_id.agg(newest_row(DELIVERIES.columns).alias("row"), F.count("*").alias("stored_rows"))
+    return current.select("row.*", "stored_rows")
 
 
-def ingest_with_lookback(
-    spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=72)
-) -> DataFrame:
+def ingest_with_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=72)) -> DataFrame:
     """Load with an overlap behind the watermark, and show which of the loaded rows raw lacked or had wrong."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.working_copy(data)

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from supplytrace.functions.dates import EPOCH, from_micros
-from supplytrace.operators.tables import conform
-from supplytrace.schema import TableSpec
+from supplytrace.functions.dates import EPOCH, MICROSECOND, from_micros
+from supplytrace.operators.tables import conform, union_all
+from supplytrace.schema import STATE_SCHEMA, TableSpec
+from supplytrace.session import small_frame
+from supplytrace.sources.archive import Batch
+from supplytrace.sources.warehouse import Warehouse
 
 
 def newest_state(state: DataFrame, specs: Iterable[TableSpec]) -> dict[TableSpec, tuple[datetime, datetime]]:
     """Watermark and time of the last load, for each of ``specs`` that has been loaded at all.
 
-    The newest row of the log counts, not its greatest watermark. That lets an operator rewind a
-    table by appending a row with an earlier one.
+    The newest row of the log counts, not its greatest watermark. That is what lets :func:`rewind` work.
     """
     by_name = {spec.name: spec for spec in specs}
     newest = (
@@ -34,6 +35,41 @@ def watermarks(state: DataFrame, specs: Iterable[TableSpec]) -> dict[TableSpec,
     return marks | {spec: mark for spec, (mark, _) in newest_state(state, marks).items()}
 
 
+def load_position(warehouse: Warehouse, spec: TableSpec) -> tuple[datetime, datetime]:
+    """The stored watermark, and the ingest time for a new batch.
+
+    That time decides between versions and between state rows, so it must come after all stored ones
+    even if this machine's clock is behind. File statistics answer the question for raw without a scan.
+    """
+    now = datetime.now(timezone.utc)
+    logged = warehouse.state.read().where(F.col("table_name") == spec.name)
+    ahead = warehouse.raw(spec).read().where(F.col("_ingested_at") >= now).select("_ingested_at")
+    mark, newest = (
+        union_all([logged, ahead])
+        .agg(
+            F.unix_micros(F.max_by("watermark", "last_ingested_at")),
+            F.unix_micros(F.max(F.coalesce("last_ingested_at", "_ingested_at"))),
+        )
+        .first()
+    )
+    watermark = EPOCH if mark is None else from_micros(mark)
+    return watermark, now if newest is None else max(now, from_micros(newest) + MICROSECOND)
+
+
+def commit_watermark(warehouse: Warehouse, spec: TableSpec, watermark: datetime, batch: Batch, rows: int) -> None:
+    """Append one row to the state log."""
+    entry = (spec.name, watermark, batch.id, batch.ingested_at, rows)
+    warehouse.state.append(small_frame(warehouse.spark, [entry], STATE_SCHEMA))
+
+
+def rewind(warehouse: Warehouse, spec: TableSpec, to: datetime) -> None:
+    """Set a table's watermark back, so that the next load reads everything after ``to`` once more."""
+    watermark, logged_at = load_position(warehouse, spec)
+    if to > watermark:
+        raise ValueError(f"{spec} is loaded up to {watermark.isoformat()}; a later watermark would skip rows")
+    commit_watermark(warehouse, spec, to, Batch(logged_at, id=""), rows=0)
+
+
 def loaded_parts(
     sources: Mapping[TableSpec, DataFrame], marks: Mapping[TableSpec, datetime]
 ) -> dict[TableSpec, DataFrame]:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import period
-from supplytrace.functions.quantities import TOLERANCE, as_doubles, exact, total
+from supplytrace.functions.quantities import TOLERANCE, as_doubles, total
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, PURCHASES, STAGES, Stage
 
+QUANTITIES = tuple(stage.quantity for stage in STAGES)
+
 # The stages whose totals are subtracted, the later from the earlier.
 DELTAS = ((PURCHASES, DELIVERIES), (DELIVERIES, CLINICAL), (DELIVERIES, BILLING))
 
@@ -18,17 +19,27 @@ DELTAS = ((PURCHASES, DELIVERIES), (DELIVERIES, CLINICAL), (DELIVERIES, BILLING)
 CAPTURE_STAGES = (DELIVERIES, CLINICAL, BILLING)
 
 
-def stage_sums(stages: Sequence[Stage], amount: Column, table: str = "table_name") -> list[Column]:
+def stage_sums(stages: Sequence[Stage], quantity: Column | str = "cantidad", table: str = "table_name") -> list[Column]:
     """One exact sum per stage, so that a single aggregation lines the stages up without any join."""
-    return [total(amount, F.col(table) == stage.name).alias(stage.quantity) for stage in stages]
+    return [total(quantity, F.col(table) == stage.name).alias(stage.quantity) for stage in stages]
 
 
 def item_month_totals(current: DataFrame, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """The decimal total of each stage per item and month, from stacked current rows."""
-    return current.groupBy("insumo_codigo", period()).agg(*stage_sums(stages, exact()))
+    return current.groupBy("insumo_codigo", period()).agg(*stage_sums(stages))
+
+
+def month_totals(current: DataFrame) -> DataFrame:
+    """The decimal total of each stage per month, which is all that the indicators need."""
+    return current.groupBy(period()).agg(*stage_sums(STAGES))
 
 
-def gap_reason(prefix: str = "qty") -> Column:
+def stage_deltas(pairs: Sequence[tuple[Stage, Stage]] = DELTAS) -> list[Column]:
+    """The signed difference between the totals of each pair of stages."""
+    return [(F.col(a.quantity) - F.col(b.quantity)).alias(f"delta_{a.prefix}_{b.prefix}") for a, b in pairs]
+
+
+def gap_reason(prefix: str = "qty", tolerance: float = TOLERANCE) -> Column:
     """The ``motivo`` for the exact totals in ``<prefix>_entrega``, ``_hc`` and ``_facturacion``.
 
     It tells a stage that recorded nothing at all from one that recorded a different quantity.
@@ -40,7 +51,7 @@ def gap_reason(prefix: str = "qty") -> Column:
         .when((clinical == 0) & (billed == 0), "no_registrado_hc_ni_facturacion")
         .when(clinical == 0, "no_registrado_hc")
         .when(billed == 0, "no_registrado_facturacion")
-        .when(largest_difference > TOLERANCE, "discrepancia")
+        .when(largest_difference > tolerance, "discrepancia")
         .otherwise("completo")
     )
 
@@ -51,10 +62,7 @@ def build_gaps(events: DataFrame) -> DataFrame:
     Of an item's spellings the smallest is shown, so that a rebuild shows the same one.
     """
     totals = events.groupBy("insumo_codigo", period()).agg(
-        F.min("insumo_nombre").alias("insumo_nombre"), *stage_sums(STAGES, exact(), "origen_tabla")
-    )
-    deltas = [(F.col(a.quantity) - F.col(b.quantity)).alias(f"delta_{a.prefix}_{b.prefix}") for a, b in DELTAS]
-    quantities = [stage.quantity for stage in STAGES]
-    return as_doubles(
-        totals.select("insumo_codigo", "insumo_nombre", "periodo", *quantities, *deltas, gap_reason().alias("motivo"))
+        F.min("insumo_nombre").alias("insumo_nombre"), *stage_sums(STAGES, table="origen_tabla")
     )
+    columns = ("insumo_codigo", "insumo_nombre", "periodo", *QUANTITIES)
+    return as_doubles(totals.select(*columns, *stage_deltas(), gap_reason().alias("motivo")))

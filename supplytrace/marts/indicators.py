@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.quantities import TOTAL, ratio
-from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, STAGES, Stage
+from supplytrace.marts.gaps import QUANTITIES
+from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, Stage
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,10 @@ def with_coverage(totals: DataFrame) -> DataFrame:
     return totals.withColumns({indicator.name: indicator.value for indicator in INDICATORS})
 
 
-def build_indicators(gaps: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
-    """One row per indicator and month, from a single pass over the gap mart."""
-    monthly = gaps.groupBy("periodo").agg(
-        *[F.sum(F.col(stage.quantity).cast(TOTAL)).cast("double").alias(stage.quantity) for stage in STAGES]
+def build_indicators(totals: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
+    """One row per indicator and month, from a single pass over the gap mart or any other monthly totals."""
+    monthly = totals.groupBy("periodo").agg(
+        *[F.sum(F.col(name).cast(TOTAL)).cast("double").alias(name) for name in QUANTITIES]
     )
     rows = [
         F.struct(

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.privacy import PLAIN_CHARTS, TRIAL_PEPPER, Privacy
 from supplytrace.marts.events import build_events
-from supplytrace.marts.gaps import build_gaps
+from supplytrace.marts.gaps import build_gaps, month_totals
 from supplytrace.marts.indicators import build_indicators
 from supplytrace.schema import Stage
 from supplytrace.sources.dataset import Dataset
-from supplytrace.sources.table import Layout, StoredTable
+from supplytrace.sources.table import Layout
 from supplytrace.sources.warehouse import Warehouse
 
 EVENT_MART = "insumo_evento"
@@ -45,12 +44,7 @@ class Marts:
     """The marts of a warehouse. Each is replaced atomically, and a failed build leaves the old one."""
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.tables = {
-            name: StoredTable(self.spark, f"{warehouse.root}/marts/{name}", layout=layout)
-            for name, layout in LAYOUTS.items()
-        }
-        self._offered = False
+        self.tables = {name: warehouse.table(f"marts/{name}", layout=layout) for name, layout in LAYOUTS.items()}
 
     def read(self, name: str) -> DataFrame:
         """A mart as last published, with its build time ``_built_at``."""
@@ -58,10 +52,7 @@ class Marts:
 
     def publish(self, name: str, rows: DataFrame) -> int:
         """Replace one mart and return its row count."""
-        count = self.tables[name].publish(rows.withColumn("_built_at", F.lit(datetime.now(timezone.utc))))
-        if self._offered:
-            self.read(name).createOrReplaceTempView(name)
-        return count
+        return self.tables[name].publish(rows.withColumn("_built_at", F.lit(datetime.now(timezone.utc))))
 
     def rebuild(self, raws: Mapping[Stage, DataFrame], privacy: Privacy = PLAIN_CHARTS) -> dict[str, int]:
         """Publish all three marts and return their row counts. Each is built from the stored one before."""
@@ -71,11 +62,13 @@ class Marts:
             INDICATOR_MART: self.publish(INDICATOR_MART, build_indicators(self.read(GAP_MART))),
         }
 
-    def offer_to_sql(self) -> None:
-        """Name the marts, and nothing else, as views of the session. Later publishes move the views along."""
-        self._offered = True
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
+    def offer_to_sql(self, database: str | None = None) -> None:
+        """Name the marts, and nothing else, in SQL. The names follow every later publish of this warehouse.
+
+        They are views of this session or, given an existing ``database``, views that all its users see.
+        """
+        for name, table in self.tables.items():
+            table.offer_as(f"{database}.{name}" if database else name)
 
 
 def _published(name: str, rows: DataFrame) -> DataFrame:
@@ -106,8 +99,7 @@ def mart_trazabilidad_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_indicador_cobertura(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the indicator mart from raw, and return it as read back."""
-    gaps = build_gaps(build_events(Dataset(spark, data_dir).raws()))
-    return _published(INDICATOR_MART, build_indicators(gaps))
+    return _published(INDICATOR_MART, build_indicators(month_totals(Dataset(spark, data_dir).current())))
 
 
 def marts_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,65 +8,64 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType
 
 from supplytrace.functions.dates import from_micros, period, utc
-from supplytrace.functions.quantities import TOTAL, as_doubles, exact, total
-from supplytrace.marts.gaps import stage_sums
+from supplytrace.functions.quantities import TOTAL, as_doubles
+from supplytrace.marts.gaps import QUANTITIES, stage_sums
 from supplytrace.operators.tables import union_all
 from supplytrace.operators.versions import VERSION_ORDER, latest_version, latest_version_of
-from supplytrace.schema import ITEM_MONTH, ROW_KEY, STAGES, TEXT, WHOLE, fields
+from supplytrace.schema import ITEM_MONTH, ROW_KEY, STAGES, TEXT, WHOLE, extended, fields
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
 from supplytrace.sources.warehouse import Warehouse
 
-QUANTITIES = [stage.quantity for stage in STAGES]
-TOTALS_SCHEMA = fields(
-    insumo_codigo=TEXT, periodo=DateType(), **dict.fromkeys(QUANTITIES, TOTAL), events=WHOLE, action=TEXT
-)
+# The columns of totals, and of the signed adjustments to them.
+TOTALS_SCHEMA = fields(insumo_codigo=TEXT, periodo=DateType(), **dict.fromkeys(QUANTITIES, TOTAL), events=WHOLE)
 
 # All that the totals need to know about a version.
 VERSION_COLUMNS = (*VERSION_ORDER, "insumo_codigo", "fecha", "cantidad")
 
 
-def adjustments(earlier: DataFrame | None, arrived: DataFrame) -> DataFrame:
+def adjustments(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """What new versions add to and take from each item-month, in quantity per stage and in ``events``.
 
     ``arrived`` has one version per row. One that is not newer than its row's version in ``earlier``
     has no effect, so versions may come in any order and any number of times.
     """
     version = F.struct(*VERSION_COLUMNS)
-    paired = arrived.select(*ROW_KEY, version.alias("new"))
-    moves = [F.col("new").withField("sign", F.lit(1))]
-    if earlier is not None:
-        replaced = latest_version_of(earlier, arrived, ROW_KEY).select(*ROW_KEY, version.alias("old"))
-        paired = paired.join(replaced, list(ROW_KEY), "left").where("old IS NULL OR old < new")
-        moves.append(F.col("old").withField("sign", F.lit(-1)))
+    replaced = latest_version_of(earlier, arrived, ROW_KEY).select(*ROW_KEY, version.alias("old"))
+    moves = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
     return (
-        paired.select("table_name", F.inline(F.array(*moves)))
+        arrived.select(*ROW_KEY, version.alias("new"))
+        .join(replaced, list(ROW_KEY), "left")
+        .where("old IS NULL OR old < new")
+        .select("table_name", F.inline(moves))
         .where(F.col("sign").isNotNull())
         .groupBy("insumo_codigo", period())
-        .agg(*stage_sums(STAGES, exact(F.col("cantidad") * F.col("sign"))), F.sum("sign").alias("events"))
+        .agg(*stage_sums(STAGES, F.col("cantidad") * F.col("sign")), F.sum("sign").alias("events"))
     )
 
 
+def add_up(parts: DataFrame, *extra: Column) -> DataFrame:
+    """The sum of totals and adjustments per item-month that still has events, with any ``extra`` aggregates."""
+    quantities = [F.sum(name).cast(TOTAL).alias(name) for name in QUANTITIES]
+    return parts.groupBy(*ITEM_MONTH).agg(*quantities, F.sum("events").alias("events"), *extra).where("events > 0")
+
+
 def apply_adjustments(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """The totals after ``changes``. ``action`` says whether a row was inserted, updated or is unchanged."""
-    is_change = F.col("action").isNull()
-    moved = F.greatest(*[total(F.col(name), is_change) != 0 for name in QUANTITIES])
-    action = F.when(F.every(is_change), "inserted").when(moved, "updated").otherwise("unchanged")
-    return (
-        union_all([totals, changes])
-        .groupBy(*ITEM_MONTH)
-        .agg(
-            *[F.sum(name).cast(TOTAL).alias(name) for name in QUANTITIES],
-            F.sum("events").alias("events"),
-            action.alias("action"),
-        )
-        .where("events > 0")
-    )
+    moves_quantity = F.greatest(*[F.col(name) != 0 for name in QUANTITIES])
+    parts = union_all([totals.withColumn("stored", F.lit(True)), changes.withColumn("moved", moves_quantity)])
+    action = F.when(F.count("stored") == 0, "inserted").when(F.some("moved"), "updated").otherwise("unchanged")
+    return add_up(parts, action.alias("action"))
+
+
+def stored_totals(warehouse: Warehouse) -> StoredTable:
+    """The table that :func:`refresh_totals` keeps: the totals, and what the last refresh did to each."""
+    return warehouse.table("item_month_totals", extended(TOTALS_SCHEMA, action=TEXT))
 
 
 def refresh_totals(totals: StoredTable, history: DataFrame) -> bool:
@@ -75,24 +74,23 @@ def refresh_totals(totals: StoredTable, history: DataFrame) -> bool:
     The totals note the newest ingest they include, in the same commit as their rows. Run this between
     loads, when no batch is half appended.
     """
-    ingested_at, included = F.col("_ingested_at"), totals.note().get("included_up_to")
-    earlier = None if included is None else history.where(ingested_at <= from_micros(included))
-    new = history if included is None else history.where(ingested_at > from_micros(included))
-    (newest,) = new.agg(F.unix_micros(F.max(ingested_at))).first()
+    included = totals.note().get("included_up_to")
+    is_new = F.lit(True) if included is None else F.col("_ingested_at") > from_micros(included)
+    (newest,) = history.where(is_new).agg(F.unix_micros(F.max("_ingested_at"))).first()
     if newest is None:
         return False
-    changes = adjustments(earlier, latest_version(new, ROW_KEY))
+    arrived = latest_version(history.where(is_new), ROW_KEY).select(*ROW_KEY, *VERSION_COLUMNS)
+    if included is not None:
+        # Once Spark knows how few ids a refresh brings, it finds their old versions without shuffling raw.
+        arrived = materialize(arrived)
+    changes = adjustments(history.where(~is_new), arrived)
     totals.publish(apply_adjustments(totals.read(), changes), included_up_to=newest)
     return True
 
 
-def gap_incremental_refresh(
-    spark: SparkSession, data_dir: str, stored_before: datetime = utc(2026, 3, 1)
-) -> DataFrame:
+def gap_incremental_refresh(spark: SparkSession, data_dir: str, stored_before: datetime = utc(2026, 3, 1)) -> DataFrame:
     """Store the item-month totals as of an earlier time, merge in the loads since, and return the result."""
-    history = Dataset(spark, data_dir).history()
-    totals = Warehouse.scratch(spark).table("item_month_totals", TOTALS_SCHEMA)
+    history, totals = Dataset(spark, data_dir).history(), stored_totals(Warehouse.scratch(spark))
     refresh_totals(totals, history.where(F.col("_ingested_at") < stored_before))
-    if refresh_totals(totals, history):
-        return as_doubles(totals.read().drop("events"))
-    return as_doubles(totals.read().drop("events").withColumn("action", F.lit("unchanged")))
+    action = F.col("action") if refresh_totals(totals, history) else F.lit("unchanged")
+    return as_doubles(totals.read().select(*ITEM_MONTH, *QUANTITIES, action.alias("action")))

@@ -1,47 +1,66 @@
-"""Everyday listings and control totals. They are computed from raw, and read only the columns they show."""
+"""Everyday listings and control totals.
+
+Each listing takes a mart, published or not. The jobs build that mart from raw on the fly, and Spark then
+reads only the columns that the listing needs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.quantities import exact, total
+from supplytrace.functions.quantities import total
 from supplytrace.marts.events import build_events
-from supplytrace.marts.gaps import gap_reason, item_month_totals
+from supplytrace.marts.gaps import build_gaps, month_totals
 from supplytrace.marts.indicators import build_indicators
-from supplytrace.operators.tables import slice_rows, stack
-from supplytrace.schema import CLINICAL, DELIVERIES, PURCHASES, Stage
+from supplytrace.operators.calendars import slice_rows
+from supplytrace.operators.tables import union_all
+from supplytrace.schema import CLINICAL, DELIVERIES, PURCHASES, STAGES, Stage
 from supplytrace.sources.dataset import Dataset
 
 
+def list_gaps(gaps: DataFrame) -> DataFrame:
+    """Item, gap reason, delivered and clinically recorded quantity of every row of the gap mart."""
+    return gaps.select("insumo_codigo", "motivo", DELIVERIES.quantity, CLINICAL.quantity)
+
+
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item, gap reason, delivered and clinically recorded quantity, once for every item and month."""
-    return item_month_totals(Dataset(spark, data_dir).current()).select(
-        "insumo_codigo",
-        gap_reason().alias("motivo"),
-        F.col(DELIVERIES.quantity).cast("double"),
-        F.col(CLINICAL.quantity).cast("double"),
-    )
+    """List the reason and the delivered and recorded quantity of every item and month."""
+    return list_gaps(build_gaps(build_events(Dataset(spark, data_dir).raws())))
+
+
+def count_by_reason(gaps: DataFrame) -> DataFrame:
+    """How many rows of the gap mart have each reason."""
+    return gaps.groupBy("motivo").agg(F.count("*").alias("item_months"))
 
 
 def gaps_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many item-months have each gap reason."""
-    return gap_report(spark, data_dir).groupBy("motivo").agg(F.count("*").alias("item_months"))
+    """Count the item-months of each gap reason."""
+    return count_by_reason(build_gaps(build_events(Dataset(spark, data_dir).raws())))
 
 
-def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coverage indicator's monthly value next to its written definition."""
-    indicators = build_indicators(item_month_totals(Dataset(spark, data_dir).current()))
+def list_indicators(indicators: DataFrame) -> DataFrame:
+    """Name, month, value and written definition of every row of the indicator mart."""
     return indicators.select("indicador", "periodo", "valor", "definicion")
 
 
+def indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each coverage indicator's monthly value next to its written definition."""
+    return list_indicators(build_indicators(month_totals(Dataset(spark, data_dir).current())))
+
+
+def count_by_stage(events: DataFrame) -> DataFrame:
+    """How many rows of the event mart belong to each stage."""
+    return events.groupBy("stage").agg(F.count("*").alias("events"))
+
+
 def events_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of events of each stage. Every id is one event, so no version needs to be chosen."""
-    ids = stack({stage.label: raw.select("id") for stage, raw in Dataset(spark, data_dir).raws().items()})
-    return ids.groupBy(F.col("table_name").alias("stage")).agg(F.count_distinct("id").alias("events"))
+    """Count the events of each stage. Every id is one event, so no version needs to be chosen."""
+    raws = Dataset(spark, data_dir).raws()
+    ids = [raw.select("id").distinct().withColumn("stage", F.lit(stage.label)) for stage, raw in raws.items()]
+    return count_by_stage(union_all(ids))
 
 
 def control_total(events: DataFrame, stage: Stage) -> DataFrame:
@@ -49,25 +68,28 @@ def control_total(events: DataFrame, stage: Stage) -> DataFrame:
     return events.where(F.col("stage") == stage.label).agg(
         F.lit(stage.label).alias("stage"),
         F.count("*").alias("events"),
-        total(exact()).cast("double").alias("cantidad"),
+        total().cast("double").alias("cantidad"),
     )
 
 
 def purchase_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control total of purchases, which shows that corrected and reloaded rows count once."""
+    """Add up all purchases, which shows that corrected and reloaded rows count once."""
     return control_total(build_events(Dataset(spark, data_dir).raws(PURCHASES)), PURCHASES)
 
 
 def event_slice(
     spark: SparkSession,
     data_dir: str,
-    stages: Sequence[Stage] = (DELIVERIES, CLINICAL),
-    units: Collection[str] = ("pieza", "vial", "blíster"),
+    stages: Sequence[str] = (DELIVERIES.label, CLINICAL.label),
+    units: Sequence[str] = ("pieza", "vial", "blíster"),
     first: date = date(2025, 10, 15),
     last: date = date(2026, 1, 31),
 ) -> DataFrame:
-    """The events of some stages and units within a range of dates, as a dashboard filter selects them."""
-    events = build_events(Dataset(spark, data_dir).raws(*stages))
-    return slice_rows(events, {"unidad": units}, "fecha", first, last).select(
+    """Select the events of some stages and units within a range of dates, as a dashboard filter does.
+
+    The raw tables of the other stages are not read at all.
+    """
+    events = build_events(Dataset(spark, data_dir).raws(*[stage for stage in STAGES if stage.label in stages]))
+    return slice_rows(events, {"stage": stages, "unidad": units}, "fecha", first, last).select(
         "stage", "origen_id", "insumo_codigo", "fecha", "cantidad", "unidad"
     )

@@ -13,8 +13,7 @@ The ``score`` combines how many standard deviations each signal lies above the i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import period
 from supplytrace.functions.quantities import ratio
@@ -23,7 +22,7 @@ from supplytrace.operators.ordering import Ordering, row_number
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.versions import VERSION_ORDER, latest_version
 from supplytrace.schema import BILLING, ITEM_MONTH, ROW_KEY
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 SIGNALS = ("rare_item", "odd_quantity", "corrections", "undelivered", "unrecorded")

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.dates import period
+from supplytrace.analytics.coverage import ward_receipts
 from supplytrace.functions.quantities import ratio
 from supplytrace.marts.gaps import CAPTURE_STAGES, stage_sums
 from supplytrace.operators.least_squares import bounded_least_squares
-from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import stack
 from supplytrace.schema import CLINICAL, DELIVERIES, ITEM_MONTH
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 RATIOS = {"hc_ratio": "qty_hc", "billing_ratio": "qty_facturacion"}
@@ -30,25 +28,16 @@ def capture_rates(movements: DataFrame) -> DataFrame:
     An item-month's coverage is modelled as the mix of the rates of the wards that received it,
     and the rates are those that fit all item-months best.
     """
-    received = materialize(
-        movements.groupBy("insumo_codigo", period(), "sector_destino").agg(
-            *stage_sums((DELIVERIES, CLINICAL), F.col("cantidad"))
-        )
-    )
-    observed = received.groupBy(*ITEM_MONTH).agg(
-        F.sum("qty_entrega").alias("all_wards"),
-        F.least(ratio(F.sum("qty_hc"), F.sum("qty_entrega")), F.lit(1.0)).alias("target"),
-    )
-    shares = received.where("qty_entrega > 0")
-    design = lookup_join(shares, observed, ITEM_MONTH).select(
+    receipts = materialize(ward_receipts(movements))
+    design = receipts.select(
         F.struct(*ITEM_MONTH).alias("observation"),
         F.col("sector_destino").alias("variable"),
-        ratio("qty_entrega", "all_wards").alias("weight"),
-        "target",
+        ratio("delivered", "item_delivered").alias("weight"),
+        F.least(ratio("item_recorded", "item_delivered"), F.lit(1.0)).alias("target"),
     )
-    rates = bounded_least_squares(materialize(design)).toDF("sector_destino", "capture_rate")
-    wards = shares.groupBy("sector_destino").agg(
-        F.sum("qty_entrega").cast("double").alias("delivered"), F.count("*").alias("observations")
+    rates = bounded_least_squares(design).toDF("sector_destino", "capture_rate")
+    wards = receipts.groupBy("sector_destino").agg(
+        F.sum("delivered").cast("double").alias("delivered"), F.count("*").alias("observations")
     )
     return wards.join(rates, "sector_destino")
 
@@ -63,7 +52,7 @@ def capture_clusters(movements: DataFrame, clusters: int) -> DataFrame:
     """Each delivered item's recorded and billed share, and the k-means ``cluster`` of that pair."""
     items = materialize(
         movements.groupBy("insumo_codigo")
-        .agg(*stage_sums(CAPTURE_STAGES, F.col("cantidad")))
+        .agg(*stage_sums(CAPTURE_STAGES))
         .where("qty_entrega > 0")
         .select(
             "insumo_codigo",

@@ -9,12 +9,12 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import month_index
+from supplytrace.functions.quantities import total
 from supplytrace.schema import DELIVERIES
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> Da
     offset = (month_index("fecha") - month_index(F.lit(first_month))).alias("offset")
     items = materialize(
         deliveries.groupBy("insumo_codigo", offset)
-        .agg(F.sum("cantidad").cast("double").alias("demand"))
+        .agg(total().cast("double").alias("demand"))
         .groupBy("insumo_codigo")
         .agg(
             F.min("offset").alias("since"),

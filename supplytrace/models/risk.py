@@ -7,13 +7,12 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from supplytrace.operators.proximity import flag_answered
 from supplytrace.operators.skew import lookup_join
 from supplytrace.schema import CLINICAL, DELIVERIES, SAME_SUPPLY
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 # Each feature is the past rate of unrecorded deliveries among similar ones: the columns that make
@@ -46,18 +45,19 @@ def predict_unrecorded(deliveries: DataFrame, records: DataFrame, since: date, d
     if 0 < positives < known:
         for name, (keys, broader) in RATES.items():
             rated = _with_rate(rated, labelled, name, keys, F.col(broader))
-        log_odds = F.array(*[F.log(F.col(name) / (1 - F.col(name))) for name in RATES])
-        rated = materialize(rated.select("id", "fecha", "answered", "label", array_to_vector(log_odds).alias("features")))
+        log_odds = array_to_vector(F.array(*[F.log(F.col(name) / (1 - F.col(name))) for name in RATES]))
+        rated = materialize(rated.select("id", "fecha", "answered", "label", *RATES)).withColumn("features", log_odds)
         model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=30).fit(rated.dropna(subset="label"))
         rated, risk = model.transform(rated), vector_to_array(F.col("probability"))[1]
+    # Six decimals hide the last bits of the fit, which depend on the order of addition.
     return rated.where(F.col("fecha") >= since).select(
-        F.col("id").alias("entrega_id"), unrecorded.alias("unrecorded"), risk.alias("risk")
+        F.col("id").alias("entrega_id"), unrecorded.alias("unrecorded"), F.round(risk, 6).alias("risk")
     )
 
 
 def _with_rate(rows: DataFrame, labelled: DataFrame, name: str, keys: Sequence[str], broader: Column) -> DataFrame:
     """Add the smoothed rate among deliveries with equal ``keys``. A row's own label is left out of it."""
-    tallies = labelled.groupBy(*keys).agg(F.count("label").alias("seen"), F.sum("label").alias("missed"))
+    tallies = materialize(labelled.groupBy(*keys).agg(F.count("label").alias("seen"), F.sum("label").alias("missed")))
     others = F.col("seen") - F.col("label").isNotNull().cast("int")
     missed = F.zeroifnull("missed") - F.zeroifnull("label")
     rate = (missed + PRIOR_DELIVERIES * broader) / (others + PRIOR_DELIVERIES)

@@ -6,11 +6,10 @@ its longest chain, and the number of links never grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.operators.skew import lookup_join
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

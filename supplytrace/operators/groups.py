@@ -7,12 +7,11 @@ its members, and whether members share such a group is then read from the masks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import union_all
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 
 MASK_BITS = 63
 ORDINARY_WIDTH = 16

@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.operators.skew import lookup_join
-from supplytrace.session import materialize, small_frame
+from supplytrace.scratch import materialize
+from supplytrace.session import small_frame
 
 # Up to this many variables, one pass reduces the data to a Gram matrix of at most 2 MB.
 GRAM_VARIABLES = 500

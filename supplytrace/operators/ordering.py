@@ -12,8 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 from pyspark.sql.types import ArrayType, DateType, TimestampType
 
 from supplytrace.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, key_hash, sample_shares
@@ -114,6 +113,10 @@ class Ordering:
         """Whether any group is hot. If so, :meth:`annotate` reads the rows of those groups twice."""
         return self.block is not None
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Unless a group is hot, shuffle by the keys now, so that removing copies takes no shuffle of its own."""
+        return rows if self.splits_groups else rows.repartition(*self.keys)
+
     def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, named by its keyword."""
         if not self.splits_groups:

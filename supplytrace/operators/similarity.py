@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from supplytrace.operators.skew import lookup_join
+from supplytrace.operators.skew import lookup_join, task_count
 
 TILE_RECORDS = 256
 
@@ -33,7 +32,7 @@ def pairs_within_one_edit(rows: DataFrame, text: str, record: str, within: str)
     left = (
         entries.join(neighbours.join(tiles, "other"), "name")
         .select("other", F.pmod(F.xxhash64("entry"), "tiles").alias("tile"), F.col("entry").alias("a"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "other", "tile")
+        .repartition(task_count(rows), "other", "tile")
     )
     right = lookup_join(entries.withColumnRenamed("name", "other"), tiles, ["other"]).select(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("entry").alias("b")

@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, functions as F
 
 SAMPLES_PER_SHARE = 64
-MAX_SHARES = 2048
+MAX_SHARES = 4096
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,14 +20,19 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *[F.col(name).cast(rows.schema[name].dataType) for name in keys])
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a large table."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def sample_shares(rows: DataFrame) -> list[Row]:
     """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one task's share of ``rows``."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     count = rows.count()
     if count <= SAMPLES_PER_SHARE:
         return []
-    return rows.sample(min(1.0, SAMPLES_PER_SHARE * min(tasks, MAX_SHARES) / count), seed=0).collect()
+    wanted = SAMPLES_PER_SHARE * min(task_count(rows), MAX_SHARES)
+    return rows.sample(min(1.0, wanted / count), seed=0).collect()
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list[int]:
@@ -37,6 +41,20 @@ def hot_keys(rows: DataFrame, key: Column) -> list[int]:
     return [value for value, times in seen.most_common(MAX_SHARES) if times > SAMPLES_PER_SHARE]
 
 
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` once, so that later groupings and windows within those keys need no shuffle.
+
+    If a key is hot, the rows are left where they are for the first grouping to reduce.
+    """
+    return rows if hot_keys(rows, key_hash(rows, keys)) else rows.repartition(*keys)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -46,15 +64,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size that has at most one row per key.
 
-    Facts of hot keys stay where they are and get their lookup rows by broadcast, which is bounded by
-    ``MAX_SHARES`` rows. The others take an ordinary join. Adaptive execution cannot do this job: it
-    does not split a join whose other side comes straight out of an aggregation.
+    Spark broadcasts a small lookup by itself. With a larger one, the facts of hot keys stay where they
+    are and get their lookup rows by a broadcast of at most ``MAX_SHARES`` rows, and only the others are
+    shuffled. Adaptive execution cannot do this job: it does not split a join whose other side comes
+    straight out of an aggregation.
 
     ``how`` is inner, left, left_semi or left_anti. If ``facts`` is costly to compute, pass as ``like``
     a cheaper table whose keys are distributed alike.
     """
     keys, key = list(keys), key_hash(facts, keys)
-    hot = hot_keys(facts if like is None else like, key)
+    hot = [] if fits_broadcast(lookup) else hot_keys(facts if like is None else like, key)
     if not hot:
         return facts.join(lookup, keys, how)
     is_hot = key.isin(hot)

@@ -1,13 +1,11 @@
-"""Putting tables together, slicing them, and comparing them row by row."""
+"""Putting tables together, and comparing them row by row."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField
 
 
@@ -31,20 +29,6 @@ def count_rows(tables: Mapping[object, DataFrame]) -> DataFrame:
     return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
 
 
-def slice_rows(
-    rows: DataFrame, allowed: Mapping[str, Collection], day: str, first: date, last: date
-) -> DataFrame:
-    """The rows dated from ``first`` to ``last``, both included, that hold an allowed value in each column."""
-    conditions = [F.col(name).isin(*values) for name, values in allowed.items()]
-    return rows.where(reduce(lambda a, b: a & b, conditions, F.col(day).between(first, last)))
-
-
-def calendar_spine(keys: DataFrame, name: str, first: date, last: date, step_days: int = 1) -> DataFrame:
-    """Repeat every row for each date from ``first`` to ``last``. The dates are generated in place."""
-    dates = F.sequence(F.lit(first), F.lit(last), F.make_dt_interval(F.lit(step_days)))
-    return keys.withColumn(name, F.explode(dates))
-
-
 def differing_columns(left: Column, right: Column, columns: Sequence[str]) -> Column:
     """The names of the fields in which two structs differ, joined by commas. Null equals only null."""
     return F.concat_ws(",", *[F.when(~left[name].eqNullSafe(right[name]), name) for name in columns])

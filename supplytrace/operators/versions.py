@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from supplytrace.operators.ordering import Ordering, previous
 from supplytrace.operators.skew import lookup_join
@@ -26,6 +25,11 @@ def latest_version(
     return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def newest_row(columns: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> Column:
+    """:func:`latest_version` as an aggregate, for streams and for use next to other aggregates."""
+    return F.max_by(F.struct(*columns), F.struct(*order))
+
+
 def latest_version_of(
     history: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from supplytrace.functions.privacy import PLAIN_CHARTS, Privacy
-from supplytrace.ingest.incremental import PLAIN_LOAD, Load, LoadOptions, ingest_tables
+from supplytrace.ingest.incremental import PLAIN_LOAD, Load, LoadOptions, Source, connect, ingest_tables
 from supplytrace.ingest.row_counts import record_row_counts
 from supplytrace.marts.events import build_events
 from supplytrace.marts.gaps import build_gaps
@@ -61,14 +61,18 @@ def rebuild_if_complete(
 
 def run_nightly(
     warehouse: Warehouse,
-    sources: Mapping[Stage, DataFrame],
+    sources: Mapping[Stage, Source],
     privacy: Privacy = PLAIN_CHARTS,
     options: LoadOptions = PLAIN_LOAD,
 ) -> RunReport:
     """Run all steps. The marts are rebuilt even if nothing was loaded, so changed logic takes effect."""
-    record_row_counts(warehouse, sources)
+    record_row_counts(warehouse, _connected(sources))
     loads = ingest_tables(warehouse, sources, options)
-    return replace(rebuild_if_complete(warehouse, sources, privacy), loads=loads)
+    return replace(rebuild_if_complete(warehouse, _connected(sources), privacy), loads=loads)
+
+
+def _connected(sources: Mapping[Stage, Source]) -> dict[Stage, DataFrame]:
+    return {stage: connect(source) for stage, source in sources.items()}
 
 
 def nightly_ingest_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.quantities import total
 from supplytrace.functions.text import digits, plain_name, tidy_label
 from supplytrace.operators.graphs import connected_components
 from supplytrace.operators.groups import count_companions
@@ -13,7 +11,7 @@ from supplytrace.operators.similarity import pairs_within_one_edit
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import stack
 from supplytrace.schema import ROW_KEY
-from supplytrace.session import in_parallel, materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 
@@ -22,19 +20,22 @@ def label_drift(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A name is cosmetic if only case, spaces or Unicode form differ, and renamed otherwise.
     """
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     spellings = rows.groupBy("insumo_codigo", "insumo_nombre", "unidad").agg(F.count("*").alias("rows"))
     official = catalog.select("insumo_codigo", "nombre", F.col("unidad").alias("catalog_unit"))
-    typed, listed, count = F.col("insumo_nombre"), F.col("nombre"), F.col("rows")
-    compared = lookup_join(spellings, official, ["insumo_codigo"], like=rows).withColumn(
-        "alike", tidy_label(typed) == tidy_label(listed)
-    )
+    typed, listed = F.col("insumo_nombre"), F.col("nombre")
     return (
-        compared.groupBy("insumo_codigo")
+        lookup_join(spellings, official, ["insumo_codigo"], like=rows)
+        .withColumn("alike", tidy_label(typed) == tidy_label(listed))
+        .groupBy("insumo_codigo")
         .agg(
-            total(count).alias("total_rows"),
-            total(count, F.col("alike") & (typed != listed)).alias("cosmetic_rows"),
-            total(count, ~F.col("alike")).alias("renamed_rows"),
-            total(count, F.col("unidad") != F.col("catalog_unit")).alias("other_unit_rows"),
+            F.sum("rows").alias("total_rows"),
+            rows_where(F.col("alike") & (typed != listed)).alias("cosmetic_rows"),
+            rows_where(~F.col("alike")).alias("renamed_rows"),
+            rows_where(F.col("unidad") != F.col("catalog_unit")).alias("other_unit_rows"),
             F.count_distinct(typed).alias("spellings"),
         )
         .where("cosmetic_rows + renamed_rows + other_unit_rows > 0")
@@ -75,16 +76,19 @@ def miscoded_groups(history: DataFrame) -> DataFrame:
 
     Each code is tied to the smallest code of its row only, which connects the same codes as all pairs would.
     """
-    coded = history.select(F.struct(*ROW_KEY).alias("group"), F.col("insumo_codigo").alias("member"))
-    codes = coded.distinct()
-    recoded = codes.groupBy("group").agg(F.min("member").alias("smallest"), F.count("*").alias("codes"))
-    links = materialize(lookup_join(codes, recoded.where("codes > 1"), ["group"], like=coded))
-    groups, companions = in_parallel(
-        history.sparkSession,
-        lambda analyse: analyse(links),
-        [lambda edges: connected_components(edges, "member", "smallest"), count_companions],
+    recoded = materialize(
+        history.groupBy(*ROW_KEY)
+        .agg(F.min("insumo_codigo").alias("smallest"), F.max("insumo_codigo").alias("greatest"))
+        .where("smallest <> greatest")
+        .drop("greatest")
+    )
+    links = materialize(
+        lookup_join(history, recoded, ROW_KEY)
+        .select(F.struct(*ROW_KEY).alias("group"), F.col("insumo_codigo").alias("member"), "smallest")
+        .distinct()
     )
-    return groups.join(companions.withColumnRenamed("member", "node"), "node").select(
+    groups = connected_components(links, "member", "smallest")
+    return groups.join(count_companions(links).withColumnRenamed("member", "node"), "node").select(
         F.col("node").alias("insumo_codigo"),
         F.col("component").alias("group_code"),
         F.col("size").alias("group_size"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import stack
@@ -37,11 +36,16 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_constraints(Dataset(spark, data_dir).export(), "id")
 
 
+def orphan_rows(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` the dimension lacks. Keys compare exactly, and a null key is no orphan."""
+    return lookup_join(facts.dropna(subset=key), dimension.select(key), [key], "left_anti")
+
+
 def orphan_codes(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
-    """Per table, the item codes that the catalog lacks. Codes compare exactly; a null code is no orphan."""
+    """Per table, the item codes that the catalog lacks, with how many rows and ids use each."""
     coded = stack({name: rows.select("id", "insumo_codigo") for name, rows in tables.items()})
     return (
-        lookup_join(coded.dropna(subset="insumo_codigo"), catalog, ["insumo_codigo"], "left_anti")
+        orphan_rows(coded, catalog, "insumo_codigo")
         .groupBy("table_name", "insumo_codigo")
         .agg(
             F.count("*").alias("orphan_rows"),

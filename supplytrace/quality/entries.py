@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.quantities import exact
+from supplytrace.functions.quantities import exact, hundredths
 from supplytrace.operators.medians import doubled_median
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.versions import latest_version
 from supplytrace.schema import BILLING, DELIVERIES
-from supplytrace.session import materialize
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
 
@@ -44,7 +43,7 @@ def outlying_quantities(rows: DataFrame, deviations: int = 6, min_rows: int = 10
     quarter-hundredths, the finest step that halving twice can give, so the threshold is exact as well.
     """
     item = ["insumo_codigo"]
-    measured = rows.withColumn("hundredths", (F.col("cantidad") * 100).cast("long"))
+    measured = rows.withColumn("hundredths", hundredths())
     counts = materialize(measured.groupBy(*item, "hundredths").agg(F.count("*").alias("rows")))
     centres = doubled_median(counts, item, "hundredths", "rows").where(F.col("weight") >= min_rows)
     centres = materialize(centres.select(*item, F.col("doubled_median").alias("centre")))

@@ -6,13 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.ingest.watermarks import loaded_parts, watermarks
-from supplytrace.operators.tables import stack
+from supplytrace.operators.tables import stack, union_all
 from supplytrace.schema import TableSpec
-from supplytrace.session import in_parallel, small_frame
+from supplytrace.session import small_frame
 from supplytrace.sources.dataset import Dataset
 
 ERROR = "ERROR"
@@ -58,14 +57,14 @@ def check_counts(
     """
     marks = watermarks(state, sources)
     source_rows = stack({spec: rows.select() for spec, rows in loaded_parts(sources, marks).items()})
-    raw_ids = stack({spec: raws[spec].select(F.col(spec.key).alias("id")) for spec in sources}).distinct()
-    expected, found = in_parallel(
-        state.sparkSession, lambda rows: dict(rows.groupBy("table_name").count().collect()), [source_rows, raw_ids]
+    raw_ids = stack({spec: raws[spec].select(spec.key).distinct().select() for spec in sources})
+    per_table = (
+        union_all([source_rows.withColumn("at_source", F.lit(True)), raw_ids.withColumn("in_raw", F.lit(True))])
+        .groupBy("table_name")
+        .agg(F.count("at_source"), F.count("in_raw"))
     )
-    return [
-        CountCheck(spec.name, mark, expected.get(spec.name, 0), found.get(spec.name, 0))
-        for spec, mark in marks.items()
-    ]
+    counts = {name: (at_source, in_raw) for name, at_source, in_raw in per_table.collect()}
+    return [CountCheck(spec.name, mark, *counts.get(spec.name, (0, 0))) for spec, mark in marks.items()]
 
 
 def marts_allowed(checks: Sequence[CountCheck]) -> bool:

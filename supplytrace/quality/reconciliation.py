@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import period
 from supplytrace.functions.quantities import as_doubles, exact, ratio, total
@@ -38,7 +37,8 @@ def key_findings(
     )
     deleted = F.col("due").isNull()
     return ids.where(deleted | (F.col("due") & F.col("stored").isNull())).select(
-        *ROW_KEY,
+        "table_name",
+        "id",
         F.when(deleted, "deleted_at_source").otherwise("missing_in_raw").alias("finding"),
         F.when(deleted, WARN).otherwise(ERROR).alias("severity"),
         "updated_at",
@@ -73,18 +73,18 @@ def stale_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({stage: drifted_rows(stage, rows, data.raw(stage)) for stage, rows in loaded.items()})
 
 
-def deleted_share(current: DataFrame, source_rows: DataFrame) -> DataFrame:
+def deleted_share(sources: Mapping[Stage, DataFrame], raws: Mapping[Stage, DataFrame]) -> DataFrame:
     """Per table and month, how much of the current rows' quantity belongs to ids that the source lacks."""
-    alive = source_rows.select(*ROW_KEY, F.lit(True).alias("alive"))
+    alive = {stage: rows.select("id", F.lit(True).alias("alive")) for stage, rows in sources.items()}
     deleted = F.col("alive").isNull()
     monthly = (
-        current.join(alive, list(ROW_KEY), "left")
+        stack({stage: latest_version(raw).join(alive[stage], "id", "left") for stage, raw in raws.items()})
         .groupBy("table_name", period())
         .agg(
             F.count("*").alias("events"),
-            total(exact()).alias("cantidad"),
+            total().alias("cantidad"),
             F.count_if(deleted).alias("deleted_events"),
-            total(exact(), deleted).alias("deleted_cantidad"),
+            total(where=deleted).alias("deleted_cantidad"),
         )
     )
     return as_doubles(monthly.withColumn("deleted_share", ratio("deleted_cantidad", "cantidad")))
@@ -93,4 +93,4 @@ def deleted_share(current: DataFrame, source_rows: DataFrame) -> DataFrame:
 def deleted_rows_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the marts are inflated by rows that the source has deleted and raw still keeps."""
     data = Dataset(spark, data_dir)
-    return deleted_share(data.current(), stack(data.sources()))
+    return deleted_share(data.sources(), data.raws())

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import from_micros, period, utc
-from supplytrace.functions.quantities import exact, total
+from supplytrace.functions.quantities import total
 from supplytrace.operators.tables import stack, union_all
 from supplytrace.schema import STAGES, Stage, TableSpec
-from supplytrace.session import in_parallel, scratch_path
+from supplytrace.scratch import scratch_path
+from supplytrace.session import in_parallel
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.files import Commits
 from supplytrace.sources.table import RAW_MONTH, StoredTable, raw_layout
@@ -54,7 +54,7 @@ class Backups:
     def restore(self, target: StoredTable, month: int | None = None) -> int:
         """Replace ``target`` by the backed-up table, or by just one ``month`` of it, such as 202603."""
         rows = self.read() if month is None else self.read().where(F.col(RAW_MONTH) == month)
-        return target.publish(rows.select(*self._spec.raw_schema.names))
+        return target.publish(rows.drop("in_full"))
 
     def _take(self, raw: DataFrame, full: bool, after: int | None) -> None:
         rows = raw if after is None else raw.where(F.col("_ingested_at") > from_micros(after))
@@ -67,22 +67,20 @@ class Backups:
         return self._spark.read.schema(self._layout.stored_schema(self._spec.raw_schema)).parquet(path)
 
 
-def raw_backup_and_restore(
-    spark: SparkSession, data_dir: str, full_at: datetime = utc(2026, 3, 22)
-) -> DataFrame:
+def raw_backup_and_restore(spark: SparkSession, data_dir: str, full_at: datetime = utc(2026, 3, 22)) -> DataFrame:
     """Back up raw in full as of ``full_at`` and incrementally since, restore both, and count by month."""
     data, restored = Dataset(spark, data_dir), Warehouse.scratch(spark)
     vault = scratch_path(spark, "backups")
 
-    def back_up_and_restore(stage: Stage) -> tuple[Stage, DataFrame]:
+    def back_up_and_restore(stage: Stage) -> DataFrame:
         backups, raw = Backups(spark, vault, stage), data.raw(stage)
         backups.take_full(raw.where(F.col("_ingested_at") < full_at))
         backups.take_increment(raw)
         backups.restore(restored.raw(stage))
-        return stage, backups.read()
+        return backups.read()
 
     saved = (
-        stack(dict(in_parallel(spark, back_up_and_restore, STAGES)))
+        stack(in_parallel(spark, back_up_and_restore, STAGES))
         .groupBy("table_name", period())
         .agg(F.count_if("in_full").alias("full_rows"), F.count_if(~F.col("in_full")).alias("incremental_rows"))
     )
@@ -92,7 +90,7 @@ def raw_backup_and_restore(
         .agg(
             F.count("*").alias("restored_rows"),
             F.count_distinct("id").alias("restored_ids"),
-            total(exact()).cast("double").alias("restored_cantidad"),
+            total().cast("double").alias("restored_cantidad"),
         )
     )
     return saved.join(recovered, ["table_name", "periodo"], "full").fillna(0)

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.quantities import exact, total
+from supplytrace.functions.quantities import total
 from supplytrace.schema import DELIVERIES
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import RAW_MONTH, StoredTable
 from supplytrace.sources.warehouse import Warehouse
 
 
-def compact(raw: StoredTable) -> DataFrame:
-    """Rewrite a raw history into sorted files of bounded size, and describe its partitions as read back.
+def compact(raw: StoredTable) -> int:
+    """Rewrite a raw history into sorted files of bounded size, and return its row count.
 
     Every version and copy is kept. Readers see the old files until the new ones are complete.
     """
-    raw.publish(raw.read())
-    return (
-        raw.scan()
+    return raw.publish(raw.read())
+
+
+def describe_partitions(raw: StoredTable) -> DataFrame:
+    """What each month's folder of a raw history holds, as read from its files."""
+    rows = raw.scan()
+    contents = rows.groupBy(RAW_MONTH).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        total().cast("double").alias("cantidad"),
+    )
+    # Batches and files are few, so they are counted apart from the ids rather than shuffled with each of them.
+    origins = (
+        rows.select(RAW_MONTH, "_batch_id", F.input_file_name().alias("file"))
+        .distinct()
         .groupBy(RAW_MONTH)
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count_distinct("_batch_id").alias("batches"),
-            F.min("id").alias("min_id"),
-            F.max("id").alias("max_id"),
-            total(exact()).cast("double").alias("cantidad"),
-            F.count_distinct("_metadata.file_path").alias("files"),
-        )
+        .agg(F.count_distinct("_batch_id").alias("batches"), F.count_distinct("file").alias("files"))
+    )
+    return contents.join(origins, RAW_MONTH).select(
+        RAW_MONTH, "stored_rows", "distinct_ids", "batches", "min_id", "max_id", "cantidad", "files"
     )
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw history of deliveries on a working copy, and describe each month's partition."""
-    return compact(Warehouse.working_copy(Dataset(spark, data_dir)).raw(DELIVERIES))
+    raw = Warehouse.working_copy(Dataset(spark, data_dir)).raw(DELIVERIES)
+    compact(raw)
+    return describe_partitions(raw)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import utc
 from supplytrace.operators.tables import surplus_rows
@@ -36,6 +35,6 @@ def replay_day(archive: Archive, raw: StoredTable, day: date) -> None:
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw deliveries batch by batch, rebuild the table from the archive alone, and return it."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.archive(DELIVERIES).file_batches(Dataset(spark, data_dir).raw(DELIVERIES))
+    warehouse.archive(DELIVERIES).write_batches(Dataset(spark, data_dir).raw(DELIVERIES))
     replay_archive(warehouse.archive(DELIVERIES), warehouse.raw(DELIVERIES))
     return warehouse.raw(DELIVERIES).scan()

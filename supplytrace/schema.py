@@ -27,6 +27,11 @@ def fields(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """``schema`` followed by more columns."""
+    return StructType([*schema, *fields(**columns)])
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """A source table that is loaded into the warehouse.
@@ -54,6 +59,11 @@ class TableSpec:
         """The columns that a correction can change: all but the key and the cursor."""
         return [name for name in self.columns if name not in (self.key, self.cursor)]
 
+    @property
+    def version_order(self) -> tuple[str, str]:
+        """The columns of the raw history that put the versions of a row in order."""
+        return self.cursor, "_ingested_at"
+
     @property
     def raw_name(self) -> str:
         """The name of the table's raw history."""
@@ -153,7 +163,8 @@ STATE_SCHEMA = fields(
 ROW_COUNT_SCHEMA = fields(captured_at=INSTANT, table_name=TEXT, row_count=WHOLE)
 
 # Ids are unique within a table only, so stacked tables need both columns to identify a row.
-ROW_KEY = ("table_name", "id")
+# The id comes first because Spark sorts fastest when the first column tells rows apart.
+ROW_KEY = ("id", "table_name")
 ITEM_MONTH = ("insumo_codigo", "periodo")
 
 # Rows of two stages can describe the same supply only if they agree in these.

@@ -1,13 +1,10 @@
-"""Session settings, the shared scratch area, and small helpers around a Spark session."""
+"""Starting a Spark session, and small helpers around one."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
+Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 # Days and months are cut in UTC, stored instants keep their microseconds and Parquet statistics,
@@ -30,8 +27,6 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -49,34 +44,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="supplytrace-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/supplytrace/{label}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few bookkeeping rows as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -84,11 +51,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit the Spark jobs of independent tables side by side, so that none leaves the cluster idle.
 
-    All items finish before the first failure, if any, is raised.
+    Returns each item's result. All items finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

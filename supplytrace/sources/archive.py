@@ -8,8 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.operators.tables import conform
 from supplytrace.schema import TableSpec
@@ -46,8 +45,8 @@ class Archive:
         self._files = Files(spark, root)
 
     @contextmanager
-    def filing(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
-        """File source rows as ``batch`` and give them as read back. If the block fails, they are withdrawn.
+    def writing_batch(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """Write source rows as ``batch`` and give them as read back. If the block fails, they are withdrawn.
 
         Spark reads a source anew for every action, and a live source answers differently each time.
         Whatever follows an extract must therefore work on the archived rows.
@@ -56,13 +55,13 @@ class Archive:
         try:
             ordered = batch.stamp(rows, self.spec).sortWithinPartitions(self.spec.cursor, self.spec.key)
             parquet_writer(ordered, self._file_rows).parquet(folder)
-            yield self._scan([folder]).drop("archive_file")
+            yield self.read_batch(batch)
         except BaseException:
             self._files.discard(folder)
             raise
 
-    def file_batches(self, stamped: DataFrame) -> DataFrame:
-        """File rows that already carry their stamps, each under its own batch, and give them as read back.
+    def write_batches(self, stamped: DataFrame) -> DataFrame:
+        """Write rows that already carry their stamps, each under its own batch, and give them as read back.
 
         One Spark job writes all batches, and a large batch is split over many tasks.
         """
@@ -94,6 +93,10 @@ class Archive:
         """All archived rows, or those ingested on ``day``, in the columns of the raw history."""
         return self.scan(day).drop("archive_file")
 
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that :meth:`writing_batch` stored for one batch."""
+        return self._scan([self._folder(batch.ingested_at.date(), batch.id)]).drop("archive_file")
+
     def stream(self) -> DataFrame:
         """The archive as a stream that delivers the rows of each file when it appears."""
         reader = self.spark.readStream.schema(self.spec.raw_schema).option("recursiveFileLookup", True)

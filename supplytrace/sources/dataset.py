@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from supplytrace.operators.tables import stack
 from supplytrace.operators.versions import latest_version
-from supplytrace.schema import CATALOG_SCHEMA, EXPORT_SCHEMA, ROW_KEY, STAGES, STATE_SCHEMA, Stage, TableSpec
+from supplytrace.schema import CATALOG_SCHEMA, EXPORT_SCHEMA, ROW_COUNT_SCHEMA, STAGES, STATE_SCHEMA, Stage, TableSpec
 from supplytrace.session import prepare
 from supplytrace.sources.files import Files
 from supplytrace.sources.table import UNORDERED, Layout, StoredTable, raw_layout
@@ -50,12 +50,17 @@ class Dataset:
 
     def current(self, *stages: Stage) -> DataFrame:
         """The current version of every row of :meth:`history`."""
-        return latest_version(self.history(*stages), ROW_KEY)
+        return stack({stage: latest_version(raw) for stage, raw in self.raws(*stages).items()})
 
     def state(self) -> DataFrame:
         """The log of committed loads."""
         return self._read("ingest_state", STATE_SCHEMA)
 
+    def row_counts(self) -> DataFrame | None:
+        """The recorded row counts of the sources, if the folder has any."""
+        recorded = self._files.matching(f"{self.folder}/source_row_counts{{,.parquet}}")
+        return self._read("source_row_counts", ROW_COUNT_SCHEMA) if recorded else None
+
     def catalog(self) -> DataFrame:
         """The item catalog, with its key named ``insumo_codigo`` as in the other tables."""
         return self._read("insumos", CATALOG_SCHEMA).withColumnRenamed("codigo", "insumo_codigo")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from supplytrace.functions.dates import month_number
-from supplytrace.schema import TableSpec
+from supplytrace.schema import TableSpec, extended
 from supplytrace.session import small_frame
 from supplytrace.sources.files import Commits, Files
 
@@ -36,14 +36,17 @@ class Layout:
 
     def stored_schema(self, schema: StructType) -> StructType:
         """``schema`` with the partition column."""
-        month = [StructField(self.month_column, IntegerType())] if self.month_of else []
-        return StructType([*schema.fields, *month])
+        return extended(schema, **{self.month_column: IntegerType()}) if self.month_of else schema
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Add ``rows`` to the folder. Rebalancing splits a large month over tasks and merges small ones."""
+        """Add ``rows`` to the folder. Rebalancing splits a large month over tasks and merges small ones.
+
+        Rows that bring the month column along were read from this same layout, and are not shuffled again.
+        """
         if self.month_of:
             month = self.month_column
-            rows = rows.withColumn(month, month_number(self.month_of)).hint("rebalance", month)
+            if month not in rows.columns:
+                rows = rows.withColumn(month, month_number(self.month_of)).hint("rebalance", month)
             rows = rows.sortWithinPartitions(month, *self.sort_by)
             parquet_writer(rows, self.file_rows).partitionBy(month).parquet(path)
         else:
@@ -82,6 +85,7 @@ class StoredTable:
         self._inherited = inherited
         self._versions = Commits(spark, path)
         self._before_first_publish = f"{path}/initial"
+        self._views: set[str] = set()
         # Two Spark jobs that append to one folder at the same time would share its staging area.
         self._appending = Lock()
 
@@ -113,34 +117,59 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current version, in the table's own columns."""
         rows = self.scan()
-        if self._schema is not None:
-            return rows.select(*self._schema.names)
-        return rows.drop(self._layout.month_column) if self._layout.month_of else rows
+        return self._without_month(rows) if self._schema is None else rows.select(*self._schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version. Nothing that is stored changes."""
         with self._appending:
             self._layout.write(rows, self.location())
 
-    def publish(self, rows: DataFrame, **note) -> int:
+    def publish(self, rows: DataFrame, **note: object) -> int:
         """Replace the table atomically and return its row count. If the write fails, nothing changes.
 
+        A ``note`` is committed together with the rows, and :meth:`note` gives it back.
         The version before stays for queries that are still reading it. Older ones are removed if this
         object wrote them, and are otherwise listed by :meth:`leftovers`.
         """
+        schema = self._without_month(rows).schema
         with self._versions.writing() as version:
             self._layout.write(rows, version.path)
-            count = self._read_folder(version.path, rows.schema).count()
-            version.note.update(note, schema=rows.schema.jsonValue(), rows=count)
+            count = self._read_folder(version.path, schema).count()
+            version.note.update(note, schema=schema.jsonValue(), rows=count)
+        for view in self._views:
+            self._define_view(view)
         self._versions.discard_own(keep=2)
         log.info("Published %d rows at %s", count, self.path)
         return count
 
+    def offer_as(self, view: str) -> None:
+        """Name the published table in SQL, and move the name along with every later :meth:`publish`.
+
+        A plain name is a view of this session. A name such as ``marts.gaps`` is kept in the catalog.
+        """
+        self._define_view(view)
+        self._views.add(view)
+
     def leftovers(self) -> list[str]:
         """Folders of earlier runs that no reader uses any more, for whoever looks after the storage."""
         versions = list(self._versions.paths().values())
         initial = Files(self.spark, self.path).matching(self._before_first_publish)
         return [*initial, *versions][:-2] + self._versions.unfinished()
 
+    def _define_view(self, view: str) -> None:
+        rows = self.read()
+        if "." not in view:
+            rows.createOrReplaceTempView(view)
+            return
+        if self.note()["rows"]:
+            query = f"SELECT {', '.join(rows.columns)} FROM parquet.`{self.location()}`"
+        else:
+            # An empty version has no file from which the catalog could take the columns.
+            query = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{rows.schema.toDDL()}>>))"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _without_month(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self._layout.month_column) if self._layout.month_of else rows
+
     def _read_folder(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(self._layout.stored_schema(schema)).parquet(path)

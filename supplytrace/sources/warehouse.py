@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from supplytrace.schema import ROW_COUNT_SCHEMA, STAGES, STATE_SCHEMA, Stage, TableSpec
-from supplytrace.session import prepare, scratch_path
+from supplytrace.scratch import scratch_path
+from supplytrace.session import prepare
 from supplytrace.sources.archive import Archive
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import FILE_ROWS, UNORDERED, Layout, StoredTable, raw_layout
@@ -22,9 +23,7 @@ class Warehouse:
     read where it lies and never changed. One run at a time may write to a warehouse.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, base: Dataset | None = None, file_rows: int = FILE_ROWS
-    ):
+    def __init__(self, spark: SparkSession, root: str, base: Dataset | None = None, file_rows: int = FILE_ROWS):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self._base = base
@@ -65,9 +64,9 @@ class Warehouse:
         """The row count of every source table at every run."""
         return self._table("source_row_counts", ROW_COUNT_SCHEMA)
 
-    def table(self, name: str, schema: StructType | None = None) -> StoredTable:
-        """Any other table kept in the warehouse, such as a quarantine."""
-        return self._table(name, schema)
+    def table(self, name: str, schema: StructType | None = None, layout: Layout = UNORDERED) -> StoredTable:
+        """Any other table kept in the warehouse, such as a mart or a quarantine."""
+        return self._table(name, schema, layout)
 
     def _table(
         self,

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrace.functions.quantities import as_doubles
-from supplytrace.marts.gaps import gap_reason
-from supplytrace.marts.refresh import QUANTITIES, TOTALS_SCHEMA, VERSION_COLUMNS, adjustments, apply_adjustments
+from supplytrace.marts.gaps import QUANTITIES, gap_reason
+from supplytrace.marts.refresh import TOTALS_SCHEMA, VERSION_COLUMNS, add_up, adjustments
 from supplytrace.operators.tables import stack
 from supplytrace.operators.versions import latest_version
 from supplytrace.schema import DELIVERIES, ITEM_MONTH, ROW_KEY, TEXT, WHOLE, Stage, fields
-from supplytrace.session import materialize, scratch_path
+from supplytrace.scratch import scratch_path
 from supplytrace.sources.dataset import Dataset
-from supplytrace.sources.table import StoredTable
 from supplytrace.streaming.playback import play_back
-from supplytrace.streaming.runtime import PortionLog, for_each_portion
+from supplytrace.streaming.runtime import MERGE_EVERY, PortionLog, for_each_portion
 
 VERSIONS_SCHEMA = fields(
     table_name=TEXT, id=WHOLE, **{name: DELIVERIES.raw_schema[name].dataType for name in VERSION_COLUMNS}
@@ -25,32 +25,27 @@ VERSIONS_SCHEMA = fields(
 
 
 class LiveGapMart:
-    """Applies each portion of raw versions to the item-month totals, and publishes them whole.
+    """Turns each portion of raw versions into signed adjustments of the item-month totals.
 
     A streaming sum would count a corrected row twice. So the job also remembers where each row's
-    quantity stands, and takes it out of there when a newer version comes.
+    quantity stands, and takes it out of there when a newer version comes. A portion writes only its own
+    versions and the item-months that they touch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY):
+        newest = partial(latest_version, keys=ROW_KEY)
         self._folder = folder
-        self._totals = StoredTable(spark, f"{folder}/totals", TOTALS_SCHEMA)
-        self._counted = PortionLog(
-            spark, f"{folder}/counted", VERSIONS_SCHEMA, lambda rows: latest_version(rows, ROW_KEY)
-        )
+        self._versions = PortionLog(spark, f"{folder}/versions", VERSIONS_SCHEMA, newest, merge_every)
+        self._totals = PortionLog(spark, f"{folder}/totals", TOTALS_SCHEMA, add_up, merge_every)
 
     def start(self, raws: Mapping[Stage, DataFrame], every: str | None = None) -> StreamingQuery:
         """Follow one stream of raw rows per stage."""
         return for_each_portion(stack(raws).select(*VERSIONS_SCHEMA.names), self.apply, self._folder, every)
 
     def apply(self, versions: DataFrame, number: int) -> None:
-        """Apply one portion. The totals are published last and note its number, so it never counts twice."""
-        applied = self._totals.note().get("portion", -1)
-        if number <= applied:
-            return
-        arrived = materialize(latest_version(versions, ROW_KEY))
-        self._counted.add(arrived, number)
-        changes = adjustments(self._counted.entries(before=number) if applied >= 0 else None, arrived)
-        self._totals.publish(apply_adjustments(self._totals.read(), changes), portion=number)
+        """Apply one portion. Both logs take a portion once, so applying it again changes nothing."""
+        self._versions.add(latest_version(versions, ROW_KEY), number)
+        self._totals.add(adjustments(self._versions.entries(before=number), self._versions.portion(number)), number)
 
     def read(self) -> DataFrame:
         """The complete mart as of the last applied portion."""

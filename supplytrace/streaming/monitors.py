@@ -5,32 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType
 
 from supplytrace.functions.dates import micros
 from supplytrace.operators.proximity import flag_answered
 from supplytrace.operators.tables import stack
-from supplytrace.schema import (
-    CLINICAL,
-    DELIVERIES,
-    INSTANT,
-    QUANTITY,
-    ROW_KEY,
-    SAME_SUPPLY,
-    TEXT,
-    WHOLE,
-    Stage,
-    fields,
-)
-from supplytrace.session import materialize, scratch_path
+from supplytrace.schema import CLINICAL, DELIVERIES, INSTANT, QUANTITY, ROW_KEY, SAME_SUPPLY, TEXT, WHOLE, Stage, fields
+from supplytrace.scratch import materialize, scratch_path
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
 from supplytrace.streaming.playback import in_time_order, play_back
 from supplytrace.streaming.runtime import PortionLog, first_arrivals, for_each_portion
 
-ACTIVITY_SCHEMA = "table_name string, window_start timestamp, changes long, backdated long, oldest_fecha date"
+ACTIVITY_SCHEMA = fields(table_name=TEXT, window_start=INSTANT, changes=WHOLE, backdated=WHOLE, oldest_fecha=DateType())
 ALERT_SCHEMA = fields(entrega_id=WHOLE, insumo_codigo=TEXT, sector_destino=TEXT, cantidad=QUANTITY, due_at=INSTANT)
 WAITING_SCHEMA = fields(
     table_name=TEXT, id=WHOLE, insumo_codigo=TEXT, sector_destino=TEXT, cantidad=QUANTITY, updated_at=INSTANT

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrace.schema import TableSpec
-from supplytrace.session import in_parallel, scratch_path
+from supplytrace.scratch import scratch_path
+from supplytrace.session import in_parallel
 from supplytrace.sources.files import Files
 from supplytrace.sources.table import parquet_writer
 
@@ -44,16 +44,16 @@ def play_back(
     root = scratch_path(spark, "playback")
     files = Files(spark, root)
 
-    def hold_back(spec: TableSpec) -> tuple[TableSpec, DataFrame]:
+    def hold_back(spec: TableSpec) -> DataFrame:
         rows = tables[spec]
         portioned = rows.withColumn("portion", split(spec, rows, portions))
         parquet_writer(portioned).partitionBy("portion").parquet(f"{root}/held/{spec}")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return spec, reader.parquet(files.create_folder(f"{root}/arrived/{spec}"))
+        return reader.parquet(files.create_folder(f"{root}/arrived/{spec}"))
 
     files.create_folder(root)
     try:
-        streams = dict(in_parallel(spark, hold_back, tables))
+        streams = in_parallel(spark, hold_back, tables)
         for number in range(portions):
             for spec in tables:
                 for folder in files.matching(f"{root}/held/{spec}/portion={number}"):

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from supplytrace.functions.dates import month_number
-from supplytrace.operators.versions import latest_version
+from supplytrace.operators.versions import latest_version, newest_row
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, TableSpec
-from supplytrace.session import scratch_path
+from supplytrace.scratch import scratch_path
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import FILE_ROWS, RAW_MONTH, raw_layout
 from supplytrace.streaming.playback import play_back
@@ -54,16 +55,14 @@ class CurrentRows:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        newest = partial(latest_version, keys=[spec.key], order=spec.version_order)
         self._folder = folder
         self._spec = spec
-        self._order = [spec.cursor, "_ingested_at"]
-        self._table = PortionLog(
-            spark, f"{folder}/current", spec.raw_schema, lambda rows: latest_version(rows, [spec.key], self._order)
-        )
+        self._table = PortionLog(spark, f"{folder}/current", spec.raw_schema, newest)
 
     def start(self, versions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw rows. Each portion stores the current rows of the ids that it touches."""
-        newest = F.max_by(F.struct(*self._spec.raw_schema.names), F.struct(*self._order))
+        newest = newest_row(self._spec.raw_schema.names, self._spec.version_order)
         current = versions.groupBy(self._spec.key).agg(newest.alias("row")).select("row.*")
         return for_each_portion(current, self._table.add, self._folder, every)
 

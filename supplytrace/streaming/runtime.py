@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MERGE_EVERY = 24
+
 
 def stream_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that checkpoints in ``folder``.
@@ -65,41 +68,52 @@ class PortionLog:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        merge_every: int = 24,
+        merge_every: int = MERGE_EVERY,
     ):
         self._spark = prepare(spark)
         self._schema = schema
         self._merge = merge
         self._merge_every = merge_every
-        self._portions = Commits(spark, path)
+        self._portions = Commits(spark, f"{path}/portions")
+        self._merged = Commits(spark, f"{path}/merged")
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store a portion, unless it is stored already."""
-        if number in self._portions.paths():
+        if number <= max(self._portions.paths(), default=-1):
+            # The rows are computed all the same, because that is what commits the state of a stateful stream.
+            rows.write.format("noop").mode("append").save()
             return
-        merged = self._merge is not None and len(self._folders()) >= self._merge_every
         with self._portions.writing(number) as portion:
-            parquet_writer(self._merge(self.entries().unionByName(rows)) if merged else rows).parquet(portion.path)
-            portion.note["merged"] = merged
-
-    def entries(self, before: int | None = None) -> DataFrame:
+            parquet_writer(rows).parquet(portion.path)
+        if self._merge and len(self._folders()) > self._merge_every:
+            with self._merged.writing(number) as merged:
+                parquet_writer(self.read()).parquet(merged.path)
+            # What the merged table replaces stays until the next merge, for queries that are still reading it.
+            self._merged.discard_own(keep=2)
+            self._portions.discard_own(keep=self._merge_every + 1)
+
+    def portion(self, number: int) -> DataFrame:
+        """The stored rows of one recent portion."""
+        return self._read([self._portions.paths()[number]])
+
+    def entries(self, before: float = math.inf) -> DataFrame:
         """The stored rows without merging them: all, or those of the portions ``before`` a given one."""
-        folders = self._folders(before)
-        if not folders:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._read(self._folders(before))
 
     def read(self) -> DataFrame:
         """The table as of its last complete portion."""
         return self._merge(self.entries()) if self._merge else self.entries()
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        folders = []
-        for portion in self._portions.newest_first():
-            if before is None or portion.number < before:
-                folders.append(portion.path)
-                if portion.note["merged"]:
-                    break
-        return folders
+    def _folders(self, before: float = math.inf) -> list[str]:
+        """The newest merged table, if there is one, and the portions since."""
+        merged = {number: path for number, path in self._merged.paths().items() if number < before}
+        newest = max(merged, default=-1)
+        since = [path for number, path in self._portions.paths().items() if newest < number < before]
+        return [merged[newest], *since] if merged else since
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrace.operators.ordering import Ordering, previous
 from supplytrace.operators.tables import union_all
 from supplytrace.operators.versions import content_changes, latest_version
-from supplytrace.schema import STOCK
-from supplytrace.session import materialize, scratch_path
+from supplytrace.schema import INSTANT, QUANTITY, STOCK, TEXT, WHOLE, fields
+from supplytrace.scratch import materialize, scratch_path
 from supplytrace.sources.dataset import Dataset
+from supplytrace.sources.table import StoredTable
 from supplytrace.streaming.playback import in_time_order, play_back
 from supplytrace.streaming.runtime import PortionLog, for_each_portion
 
-FEED_SCHEMA = (
-    "id long, changed_at timestamp, old_estado string, new_estado string, old_since timestamp,"
-    " cantidad decimal(12,2)"
+FEED_SCHEMA = fields(
+    id=WHOLE, changed_at=INSTANT, old_estado=TEXT, new_estado=TEXT, old_since=INSTANT, cantidad=QUANTITY
 )
-
-
-def _open_runs(starts: DataFrame) -> DataFrame:
-    return latest_version(starts, ["id"], ["captured_at"])
+PRESENT_SCHEMA = fields(id=WHOLE, captured_at=INSTANT, estado=TEXT)
 
 
 class StockChangeFeed:
@@ -35,7 +31,7 @@ class StockChangeFeed:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._feed = PortionLog(spark, f"{folder}/feed", FEED_SCHEMA)
-        self._runs = PortionLog(spark, f"{folder}/runs", "id long, captured_at timestamp, estado string", _open_runs)
+        self._present = StoredTable(spark, f"{folder}/present", PRESENT_SCHEMA)
 
     def start(self, captures: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of captured stock rows."""
@@ -44,12 +40,14 @@ class StockChangeFeed:
 
     def apply(self, captures: DataFrame, number: int) -> None:
         """Handle one portion, which may hold several captures or a part of one."""
+        if number <= self._present.note().get("portion", -1):
+            return
+        ordering = Ordering.measure(captures, ["id"], ["captured_at"])
         sightings = (
-            union_all([_open_runs(self._runs.entries(before=number)), captures])
-            .groupBy("id", "captured_at", "estado")
+            ordering.colocate(union_all([self._present.read(), captures]))
+            .groupBy(*PRESENT_SCHEMA.names)
             .agg(F.max("cantidad").alias("cantidad"))
         )
-        ordering = Ordering.measure(captures, ["id"], ["captured_at"])
         starts = content_changes(sightings, ordering, ["estado"]).drop("before")
         runs = materialize(ordering.annotate(starts, ended=previous(F.struct("estado", "captured_at"))))
         changes = runs.where(F.col("ended").isNotNull()).select(
@@ -61,7 +59,8 @@ class StockChangeFeed:
             "cantidad",
         )
         self._feed.add(changes, number)
-        self._runs.add(runs.select("id", "captured_at", "estado"), number)
+        present = latest_version(runs, ["id"], ["captured_at"]).select(*PRESENT_SCHEMA.names)
+        self._present.publish(present, portion=number)
 
     def read(self) -> DataFrame:
         """All changes emitted so far."""

@@ -61,6 +61,11 @@ def assert_same_rows(found: Iterable[Sequence], wanted: Iterable[Sequence]) -> N
         assert len(one) == len(other) and all(map(_agree, one, other)), f"{one} instead of {other}"
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    doubles_last = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in doubles_last])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the columns and rows that DuckDB computes from the tables in ``data_dir``."""
     with duckdb.connect() as database:
@@ -70,4 +75,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         wanted = database.sql(sql).to_arrow_table()
     assert result.columns == wanted.column_names
-    assert_same_rows(rows_of(result), _tuples(wanted))
+    found = result.toArrow()
+    assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"
+    found, wanted = _sorted(found), _sorted(wanted)
+    for name, ours, theirs in zip(found.column_names, found.columns, wanted.columns, strict=True):
+        if not ours.equals(theirs.cast(ours.type)):
+            for one, other in zip(ours.to_pylist(), theirs.to_pylist(), strict=True):
+                assert _agree(one, other), f"{name} is {one!r} instead of {other!r}"
