@@ -2,7 +2,7 @@
 
 import sys
 
-from supplytrace.cli import main
+from supplytrace.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

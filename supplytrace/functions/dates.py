@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, functions as F
 
@@ -48,6 +48,12 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def on_day(instant: str, day: date) -> Column:
+    """Whether an instant falls on a UTC day, as a range that file statistics can answer."""
+    start = utc(day.year, day.month, day.day)
+    return (F.col(instant) >= start) & (F.col(instant) < start + timedelta(days=1))
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """Whole-number division that goes down for negative values too, without passing through a double."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -6,11 +6,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from supplytrace.marts.publishing import Marts
-from supplytrace.operators.tables import count_rows
-from supplytrace.schema import DELIVERIES, PURCHASES
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from supplytrace.functions.dates import period
+from supplytrace.marts.gaps import stage_sums
+from supplytrace.marts.indicators import build_indicators
+from supplytrace.marts.publishing import EVENT_MART, GAP_MART, INDICATOR_MART, Marts
+from supplytrace.operators.tables import count_rows, stack, union_all
+from supplytrace.recovery.audits import audit_archive
+from supplytrace.schema import DELIVERIES, PURCHASES, STAGES
 from supplytrace.session import small_frame
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
@@ -47,6 +51,29 @@ def verdict(checks: Sequence[SizeCheck]) -> str:
     return f"Unexpected row counts in {', '.join(failed)}" if failed else "All tables have their rows."
 
 
+def disagreeing_months(marts: Marts) -> DataFrame:
+    """The months whose indicators are not the same when worked out from each of the three marts.
+
+    The marts are replaced one after the other, so a run that stopped between two of them leaves such months.
+    """
+    from_events = marts.read(EVENT_MART).groupBy(period()).agg(*stage_sums(STAGES, table="origen_tabla"))
+    versions = [build_indicators(from_events), build_indicators(marts.read(GAP_MART)), marts.read(INDICATOR_MART)]
+    agreeing = union_all(versions).groupBy("periodo", "indicador", "numerador", "denominador").count()
+    return agreeing.where(F.col("count") != len(versions)).select("periodo").distinct()
+
+
+def find_faults(warehouse: Warehouse, expected: Mapping[str, int]) -> list[str]:
+    """Everything wrong with a warehouse's row counts, its archive and its marts, a sentence for each."""
+    sizes, marts = check_sizes(warehouse, expected), Marts(warehouse)
+    faults = [] if all(check.ok for check in sizes) else [verdict(sizes)]
+    audits = stack({stage: audit_archive(warehouse.archive(stage), raw) for stage, raw in warehouse.raws().items()})
+    for table, batches in sorted(audits.where("archive_rows < raw_rows").groupBy("table_name").count().collect()):
+        faults.append(f"{batches} batches of raw.{table} are not fully archived")
+    if all(table.note() for table in marts.tables.values()) and (months := disagreeing_months(marts).count()):
+        faults.append(f"The marts disagree on {months} months")
+    return faults
+
+
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts from raw and check all row counts.
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import from_micros, period, utc
 from supplytrace.functions.quantities import total
-from supplytrace.operators.tables import stack, union_all
+from supplytrace.operators.tables import stack, surplus_rows, union_all
 from supplytrace.schema import STAGES, Stage, TableSpec
 from supplytrace.scratch import scratch_path
 from supplytrace.session import in_parallel
 from supplytrace.sources.dataset import Dataset
-from supplytrace.sources.files import Commits
+from supplytrace.sources.files import Commit, Commits
 from supplytrace.sources.table import RAW_MONTH, StoredTable, raw_layout
 from supplytrace.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ class Backups:
     """The backups of one raw table under ``root``: full copies, each followed by its increments.
 
     Raw only grows, so an increment is simply what was ingested after the backup before it.
-    Take backups between loads, when no batch is half appended.
+    Take backups between loads, when no batch is half appended, and take a full one after a replay.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -33,35 +33,48 @@ class Backups:
 
     def take_full(self, raw: DataFrame) -> None:
         """Start a new chain with a copy of all rows."""
-        self._take(raw, full=True, after=None)
+        self._take(raw, full=True)
 
     def take_increment(self, raw: DataFrame) -> None:
         """Add to the chain the rows that none of its backups holds."""
-        last = self._taken.newest()
-        if last is None:
-            raise FileNotFoundError(f"An increment of {self._spec} needs a full backup before it")
-        self._take(raw, full=False, after=last.note["up_to"])
+        reach = self.reach()
+        self._take(raw.where(F.col("_ingested_at") > reach) if reach else raw, full=False)
+
+    def reach(self) -> datetime | None:
+        """The newest ingest time in the chain, or None if the chain holds no row."""
+        ends = [backup.note["newest"] for backup in self._chain()]
+        return max((from_micros(end) for end in ends if end is not None), default=None)
 
     def read(self) -> DataFrame:
-        """The rows of the newest chain. ``in_full`` tells those of its full backup from the increments."""
+        """The rows of the chain. ``in_full`` tells those of its full backup from those of the increments."""
+        return union_all(
+            self._read(backup.path).withColumn("in_full", F.lit(backup.note["full"])) for backup in self._chain()
+        )
+
+    def restore(self, target: StoredTable) -> int:
+        """Replace ``target`` by the backed-up table, and return its row count. No row is shuffled."""
+        return target.publish(self.read().drop("in_full"))
+
+    def restore_month(self, target: StoredTable, month: int) -> None:
+        """Append what ``target`` lacks of one month, such as 202603. Only that month's files are read."""
+        in_month, columns = F.col(RAW_MONTH) == month, self._spec.raw_schema.names
+        saved, present = (rows.where(in_month).select(*columns) for rows in (self.read(), target.scan()))
+        target.append(surplus_rows(saved, present))
+
+    def _chain(self) -> list[Commit]:
+        """The newest full backup and the increments after it."""
         chain = []
         for backup in self._taken.newest_first():
-            chain.append(self._read(backup.path).withColumn("in_full", F.lit(backup.note["full"])))
+            chain.append(backup)
             if backup.note["full"]:
-                return union_all(chain)
-        raise FileNotFoundError(f"There is no backup of {self._spec}")
-
-    def restore(self, target: StoredTable, month: int | None = None) -> int:
-        """Replace ``target`` by the backed-up table, or by just one ``month`` of it, such as 202603."""
-        rows = self.read() if month is None else self.read().where(F.col(RAW_MONTH) == month)
-        return target.publish(rows.drop("in_full"))
+                return chain
+        raise FileNotFoundError(f"There is no full backup of {self._spec}")
 
-    def _take(self, raw: DataFrame, full: bool, after: int | None) -> None:
-        rows = raw if after is None else raw.where(F.col("_ingested_at") > from_micros(after))
+    def _take(self, rows: DataFrame, full: bool) -> None:
         with self._taken.writing() as backup:
             self._layout.write(rows, backup.path)
             (newest,) = self._read(backup.path).agg(F.unix_micros(F.max("_ingested_at"))).first()
-            backup.note.update(full=full, up_to=after if newest is None else newest)
+            backup.note.update(full=full, newest=newest)
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._layout.stored_schema(self._spec.raw_schema)).parquet(path)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.dates import utc
+from supplytrace.functions.dates import on_day
 from supplytrace.operators.tables import surplus_rows
 from supplytrace.schema import DELIVERIES
 from supplytrace.sources.archive import Archive
@@ -27,9 +27,7 @@ def replay_archive(archive: Archive, raw: StoredTable) -> int:
 
 def replay_day(archive: Archive, raw: StoredTable, day: date) -> None:
     """Append the rows ingested on ``day`` that ``raw`` lacks, so that a second replay adds nothing."""
-    start = utc(day.year, day.month, day.day)
-    that_day = (F.col("_ingested_at") >= start) & (F.col("_ingested_at") < start + timedelta(days=1))
-    raw.append(surplus_rows(archive.read(day), raw.read().where(that_day)))
+    raw.append(surplus_rows(archive.read(day), raw.read().where(on_day("_ingested_at", day))))
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,9 +98,14 @@ class Archive:
         return self._scan([self._folder(batch.ingested_at.date(), batch.id)]).drop("archive_file")
 
     def stream(self) -> DataFrame:
-        """The archive as a stream that delivers the rows of each file when it appears."""
-        reader = self.spark.readStream.schema(self.spec.raw_schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        """The archive as a stream that delivers the rows of each file when it appears.
+
+        A file that has gone again belongs to a withdrawn batch, whose rows come with the next attempt.
+        """
+        if not self._files.exists(self.path):
+            self._files.create_folder(self.path)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.schema(self.spec.raw_schema).parquet(self.path)
 
     def _folder(self, day: date, name: str) -> str:
         return f"{self.path}/{day.year:04d}/{day.month:02d}/{day.isoformat()}_{name}"

@@ -19,7 +19,7 @@ NAMES = ["Gasa 10 cm", "gasa  10cm", " GASA 10 CM ", "Gása 10 cm", "Gása 10 c
 NAMES += ["", " ", "x", "\U0001f489", "asa 10 cm", "Gsaa 10 cm", 'línea\n"dos"', "x" * 300, "x" * 299 + "y"]
 UNITS = ["pieza", "vial", "blíster", "blíster", "Pieza", ""]
 PARTIES = ["Norte", "Norte", " norte ", "NORTE", "Súr", "\tSúr", ""]
-QUANTITIES = ["1", "1", "1", "2", "2", "3", "0.10", "0.20", "-0.30", "0", "-1", "45.55", "9999999999.99"]
+AMOUNTS = ["1", "1", "1", "2", "2", "3", "0.10", "0.20", "-0.30", "0", "-1", "45.55", "9999999999.99"]
 DATES = [day(n) for n in range(-8, 8)] + [day(30 * n) for n in range(-4, 4)]
 DATES += [date(1969, 12, 31), date(2024, 2, 29), date(2025, 10, 15), date(2026, 1, 31)]
 LOADS = [utc(2025, 11, 30), utc(2026, 1, 1) - MICROSECOND, utc(2026, 1, 1), utc(2026, 3, 1), utc(2026, 3, 22)]
@@ -66,7 +66,7 @@ def _movement(random: Random, stage: Stage, number: int) -> dict:
         "insumo_codigo": random.choice(random.choice([CODES[:1], CODES[:5], CODES])),
         "insumo_nombre": random.choice(NAMES),
         "fecha": random.choice(DATES),
-        "cantidad": random.choice(QUANTITIES),
+        "cantidad": random.choice(AMOUNTS),
         "unidad": random.choice(UNITS),
         party: random.choice(PARTIES),
         document: random.choice(["BULK", "BULK", "BULK", "", *[f"DOC-{random.randrange(8)}"] * 4]),

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,3 +68,13 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(_arrow(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def failing(rows: DataFrame, where: str) -> DataFrame:
+    """The same rows, except that the task that computes one that meets ``where`` dies."""
+    return rows.withColumn("unidad", F.when(F.expr(where), F.raise_error("made to fail")).otherwise(F.col("unidad")))
+
+
+def crash(*arguments: object, **keywords: object) -> None:
+    """Stands in for a step during which the process is lost."""
+    raise SystemExit("made to crash")

@@ -82,3 +82,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         if not ours.equals(theirs.cast(ours.type)):
             for one, other in zip(ours.to_pylist(), theirs.to_pylist(), strict=True):
                 assert _agree(one, other), f"{name} is {one!r} instead of {other!r}"
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with every pushed filter and read column in full."""
+    return result.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {result}", result=result).first()[0]
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The Parquet files anywhere under a local folder."""
+    return sorted(path for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet") if path.is_file())
+
+
+def assert_files_sorted(folder: Path | str, *columns: str) -> None:
+    """There are files under ``folder``, and each holds its rows in the order of ``columns``."""
+    assert data_files(folder)
+    for path in data_files(folder):
+        rows = _tuples(pq.ParquetFile(path).read(columns))
+        assert rows == sorted(rows), path

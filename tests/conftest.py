@@ -1,4 +1,4 @@
-"""The Spark session and the datasets that the tests share."""
+"""The Spark sessions and the datasets that the tests share."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from supplytrace.session import open_session
+from supplytrace.scratch import clear_scratch
+from supplytrace.session import open_session, prepare
 from supplytrace.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
 from tests.building import write_dataset
@@ -15,6 +16,8 @@ from tests.building import write_dataset
 # The tests run thousands of tiny jobs, for which small buffers and a quick start matter most.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -22,9 +25,18 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = open_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    session = open_session("local[*]", {**TEST_SETTINGS, "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog")})
     session.sparkContext.setLogLevel("FATAL")
+    yield session
+    clear_scratch()
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which no table counts as small, so that tiny inputs take the paths of large ones."""
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
@@ -43,7 +55,7 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward", *[pytest.param(name, marks=pytest.mark.slow) for name in ("sample", "empty")]])
+@pytest.fixture(params=["awkward", "sample", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 

@@ -1,17 +1,44 @@
 """Every job that has a statement in plain SQL returns exactly what DuckDB computes from it."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from supplytrace.jobs import PACKAGE, all_jobs, plain_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
+DATASETS = ["awkward", *[pytest.param(name, marks=pytest.mark.slow) for name in ("sample", "empty")]]
+
+
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, plain_sql(job), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, large_spark):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["dataset"], case["name"]): pool.submit(
+            compare,
+            large_spark if case["dataset"] == "awkward" else spark,
+            STATED[case["name"]],
+            request.getfixturevalue(f"{case['dataset']}_dir"),
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, data_dir, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_job_matches_its_statement(comparisons, dataset, name):
+    comparisons[dataset, name].result()
 
 
 def test_every_statement_belongs_to_a_job():
