@@ -71,7 +71,7 @@ def field_corrections(history: DataFrame, content: Sequence[str]) -> DataFrame:
     A correction is ``silent`` if it left the change time alone, so that only a reload could notice it.
     """
     ordering = Ordering.measure(history, ROW_KEY, VERSION_ORDER)
-    versions = ordering.colocate(history).select(*ROW_KEY, *VERSION_ORDER, *content).distinct()
+    versions = history.select(*ROW_KEY, *VERSION_ORDER, *content)
     before = F.col("before")
 
     def as_text(name: str, value: Column) -> Column:

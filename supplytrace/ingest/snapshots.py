@@ -47,7 +47,7 @@ def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -
         F.col("stored_at").isNull() | (F.col(captured_at) > F.col("stored_at"))
     )
     ordering = Ordering.measure(captures, [key], [captured_at])
-    changes = content_changes(ordering.colocate(union_all([fresh, stored])).distinct(), ordering, spec.content)
+    changes = content_changes(union_all([fresh, stored]), ordering, spec.content)
     numbered = ordering.annotate(changes.where(F.col("version").isNull()), number=row_number())
     version = F.zeroifnull("stored_version") + F.col("number")
     history.append(numbered.select(*spec.columns, version.alias("version")))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.operators.skew import lookup_join
@@ -44,14 +42,7 @@ def bounded_least_squares(
 
 
 def _from_gram(design: DataFrame, variables: int) -> Objective:
-    observations = design.groupBy("observation", "target").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "weight"))).alias("weights")
-    )
-    slots = F.sequence(F.lit(0), F.lit(variables - 1))
-    dense = F.transform(slots, lambda slot: F.coalesce(F.col("weights")[slot], F.lit(0.0)))
-    vectors = observations.select(array_to_vector(F.array_append(dense, F.col("target"))).alias("row"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=variables + 1)
-    gram = matrix.computeGramianMatrix().toArray()
+    gram = _gram_matrix(design, variables + 1)
 
     def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
         extended = np.append(coefficients, -1.0)
@@ -61,6 +52,32 @@ def _from_gram(design: DataFrame, variables: int) -> Objective:
     return objective
 
 
+def _gram_matrix(design: DataFrame, width: int) -> np.ndarray:
+    """The products of all columns of the design, the target being the last. Each task adds up its own part."""
+
+    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            slots, weights = batch["slots"], batch["weights"]
+            dense = np.zeros((len(batch), width))
+            dense[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = weights.flatten().to_numpy()
+            dense[:, -1] = batch["target"].to_numpy()
+            products += dense.T @ dense
+        cells = np.flatnonzero(products)
+        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
+
+    # An observation has one entry per variable at most, so these lists are shorter than ``width``.
+    observations = (
+        design.groupBy("observation", "target")
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
+        .select("target", F.col("entries.slot").alias("slots"), F.col("entries.weight").alias("weights"))
+    )
+    sums = observations.mapInArrow(partial_gram, "cell long, product double").groupBy("cell").sum("product").toArrow()
+    gram = np.zeros((width, width))
+    gram.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return gram
+
+
 def _from_passes(design: DataFrame, variables: int) -> Objective:
     design = materialize(design.select("observation", "slot", "weight", "target"))
     weight, error = F.col("weight"), F.col("error")

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+"""Finding the keys that hold too many rows for one task, and sorting and joining in spite of them.
 
 A key is *hot* if it holds more than one task's fair share of a table. Hot keys are found in a sample
 whose size does not depend on the table. The sample decides only how work is divided, never a result.
@@ -49,6 +49,16 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if hot_keys(rows, key_hash(rows, keys)) else rows.repartition(*keys)
 
 
+def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in order, cut into ranges of about equal size however common some values are.
+
+    Rows that are equal in all ``columns`` are told apart by the task that they come from, so that even the
+    copies of a single row are shared out.
+    """
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*columns, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

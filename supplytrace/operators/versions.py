@@ -43,6 +43,9 @@ def content_changes(versions: DataFrame, ordering: Ordering, content: Sequence[s
     The earlier version's content and place in the order come along as the struct ``before``. Values are
     compared directly, with null equal to null only, so no hash collision can hide a change.
     """
+    # A copy never differs from the row before it, so copies matter only when they would overfill a block.
+    if ordering.splits_groups:
+        versions = versions.distinct()
     remembered = list(dict.fromkeys([*content, *ordering.order]))
     paired = ordering.annotate(versions, before=previous(F.struct(*remembered)))
     before = F.col("before")

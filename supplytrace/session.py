@@ -16,7 +16,7 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 # Days and months are cut in UTC, stored instants keep their microseconds and Parquet statistics,
-# and adaptive execution splits an oversized month when a table is written.
+# and adaptive execution merges small shuffle partitions and splits skewed joins.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

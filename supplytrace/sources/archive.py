@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplytrace.operators.skew import sort_evenly
 from supplytrace.operators.tables import conform
 from supplytrace.schema import TableSpec
 from supplytrace.session import small_frame
@@ -67,12 +68,9 @@ class Archive:
         """
         batch_id = F.col("_batch_id")
         safe_id = F.when(batch_id.rlike(r"\A[\w-]{1,64}\z"), batch_id).otherwise(F.sha2(batch_id, 256))
-        ordered = (
-            stamped.select(*self.spec.raw_schema.names)
-            .withColumn("folder", F.concat_ws("_", F.date_format("_ingested_at", "yyyy-MM-dd"), safe_id))
-            .hint("rebalance", "folder")
-            .sortWithinPartitions("folder", self.spec.cursor, self.spec.key)
-        )
+        folder = F.concat_ws("_", F.date_format("_ingested_at", "yyyy-MM-dd"), safe_id).alias("folder")
+        addressed = stamped.select(*self.spec.raw_schema.names, folder)
+        ordered = sort_evenly(addressed, ["folder", self.spec.cursor, self.spec.key])
         incoming = self._files.create_folder(f"{self._root}/incoming-{uuid4().hex}")
         try:
             parquet_writer(ordered, self._file_rows).partitionBy("folder").parquet(incoming)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from supplytrace.functions.dates import month_number
+from supplytrace.operators.skew import sort_evenly
 from supplytrace.schema import TableSpec, extended
 from supplytrace.session import small_frame
 from supplytrace.sources.files import Commits, Files
@@ -38,20 +39,28 @@ class Layout:
         """``schema`` with the partition column."""
         return extended(schema, **{self.month_column: IntegerType()}) if self.month_of else schema
 
+    def with_month(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column."""
+        return rows.withColumn(self.month_column, month_number(self.month_of)) if self.month_of else rows
+
+    def without_month(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the partition column."""
+        return rows.drop(self.month_column) if self.month_of else rows
+
     def write(self, rows: DataFrame, path: str) -> None:
-        """Add ``rows`` to the folder. Rebalancing splits a large month over tasks and merges small ones.
+        """Add ``rows`` to the folder. A large month is split over many tasks, and small ones share a task.
 
+        Each file covers a narrow range of ``sort_by``, so that readers can skip files by their statistics.
         Rows that bring the month column along were read from this same layout, and are not shuffled again.
         """
-        if self.month_of:
-            month = self.month_column
-            if month not in rows.columns:
-                rows = rows.withColumn(month, month_number(self.month_of)).hint("rebalance", month)
-            rows = rows.sortWithinPartitions(month, *self.sort_by)
-            parquet_writer(rows, self.file_rows).partitionBy(month).parquet(path)
-        else:
-            rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
-            parquet_writer(rows, self.file_rows).parquet(path)
+        folders = [self.month_column] if self.month_of else []
+        order = [*folders, *self.sort_by]
+        if self.month_of and self.month_column in rows.columns:
+            rows = rows.sortWithinPartitions(*order)
+        elif order:
+            rows = sort_evenly(self.with_month(rows), order)
+        writer = parquet_writer(rows, self.file_rows)
+        (writer.partitionBy(*folders) if folders else writer).parquet(path)
 
 
 UNORDERED = Layout()
@@ -105,11 +114,8 @@ class StoredTable:
             return self._read_folder(version.path, StructType.fromJson(version.note["schema"]))
         if self._schema is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        rows = self._inherited
-        if rows is None:
-            rows = small_frame(self.spark, [], self._schema)
-        if self._layout.month_of:
-            rows = rows.withColumn(self._layout.month_column, month_number(self._layout.month_of))
+        inherited = small_frame(self.spark, [], self._schema) if self._inherited is None else self._inherited
+        rows = self._layout.with_month(inherited)
         if Files(self.spark, self.path).exists(self._before_first_publish):
             rows = rows.unionByName(self._read_folder(self._before_first_publish, self._schema))
         return rows
@@ -117,7 +123,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current version, in the table's own columns."""
         rows = self.scan()
-        return self._without_month(rows) if self._schema is None else rows.select(*self._schema.names)
+        return self._layout.without_month(rows) if self._schema is None else rows.select(*self._schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version. Nothing that is stored changes."""
@@ -131,7 +137,7 @@ class StoredTable:
         The version before stays for queries that are still reading it. Older ones are removed if this
         object wrote them, and are otherwise listed by :meth:`leftovers`.
         """
-        schema = self._without_month(rows).schema
+        schema = self._layout.without_month(rows).schema
         with self._versions.writing() as version:
             self._layout.write(rows, version.path)
             count = self._read_folder(version.path, schema).count()
@@ -168,8 +174,5 @@ class StoredTable:
             query = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{rows.schema.toDDL()}>>))"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
-    def _without_month(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(self._layout.month_column) if self._layout.month_of else rows
-
     def _read_folder(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(self._layout.stored_schema(schema)).parquet(path)

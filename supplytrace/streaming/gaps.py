@@ -55,5 +55,5 @@ class LiveGapMart:
 def stream_gap_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four raw histories in scattered order, and return the gap mart that results."""
     mart = LiveGapMart(spark, scratch_path(spark, "live-gap-mart"))
-    play_back(Dataset(spark, data_dir).raws(), mart.start)
+    play_back(Dataset(spark, data_dir).raws(), mart.start, columns=VERSIONS_SCHEMA.names)
     return mart.read()

@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType
 from supplytrace.functions.dates import micros
 from supplytrace.operators.proximity import flag_answered
 from supplytrace.operators.tables import stack
+from supplytrace.operators.versions import VERSION_ORDER
 from supplytrace.schema import CLINICAL, DELIVERIES, INSTANT, QUANTITY, ROW_KEY, SAME_SUPPLY, TEXT, WHOLE, Stage, fields
 from supplytrace.scratch import materialize, scratch_path
 from supplytrace.sources.dataset import Dataset
@@ -69,7 +70,7 @@ class ChangeActivity:
 def stream_daily_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four raw histories, and return change volume and backdated entries per table and day."""
     activity = ChangeActivity(spark, scratch_path(spark, "change-activity"))
-    play_back(Dataset(spark, data_dir).raws(), activity.start)
+    play_back(Dataset(spark, data_dir).raws(), activity.start, columns=("id", "fecha", *VERSION_ORDER))
     return activity.read()
 
 
@@ -141,6 +142,7 @@ class UnrecordedAlerts:
 def stream_unrecorded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream deliveries and clinical records in time order, and return the alerts on unrecorded deliveries."""
     alerts = UnrecordedAlerts(spark, scratch_path(spark, "unrecorded-alerts"))
-    play_back(Dataset(spark, data_dir).sources(DELIVERIES, CLINICAL), alerts.start, in_time_order)
+    sources = Dataset(spark, data_dir).sources(DELIVERIES, CLINICAL)
+    play_back(sources, alerts.start, in_time_order, WAITING_SCHEMA.names)
     alerts.close()
     return alerts.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +33,10 @@ def play_back(
     tables: Mapping[TableSpec, DataFrame],
     start: Callable[[dict[TableSpec, DataFrame]], StreamingQuery],
     split: Split = in_any_order,
+    columns: Collection[str] | None = None,
     portions: int = 3,
 ) -> None:
-    """Let all rows of ``tables`` arrive as files, a portion at a time.
+    """Let all rows of ``tables`` arrive as files, a portion at a time, in just the ``columns`` if given.
 
     After each arrival ``start`` is given one stream per table and must run until it has caught up. So the
     job is stopped and resumed from its checkpoint between any two portions.
@@ -45,7 +46,7 @@ def play_back(
     files = Files(spark, root)
 
     def hold_back(spec: TableSpec) -> DataFrame:
-        rows = tables[spec]
+        rows = tables[spec].select(*[name for name in tables[spec].columns if columns is None or name in columns])
         portioned = rows.withColumn("portion", split(spec, rows, portions))
         parquet_writer(portioned).partitionBy("portion").parquet(f"{root}/held/{spec}")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from supplytrace.functions.dates import month_number
 from supplytrace.operators.versions import latest_version, newest_row
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, TableSpec
 from supplytrace.scratch import scratch_path
@@ -31,7 +30,7 @@ class RawLoader:
 
     def start(self, archived: DataFrame, every: str | None = None) -> StreamingQuery:
         """Load the files of a stream such as ``Archive.stream()`` that have not been loaded yet."""
-        rows = archived.withColumn(RAW_MONTH, month_number(self._spec.date))
+        rows = raw_layout(self._spec).with_month(archived)
         writer = stream_writer(rows, self._folder, every).options(compression="zstd", maxRecordsPerFile=FILE_ROWS)
         return writer.format("parquet").partitionBy(RAW_MONTH).start(f"{self._folder}/raw")
 

@@ -43,12 +43,7 @@ class StockChangeFeed:
         if number <= self._present.note().get("portion", -1):
             return
         ordering = Ordering.measure(captures, ["id"], ["captured_at"])
-        sightings = (
-            ordering.colocate(union_all([self._present.read(), captures]))
-            .groupBy(*PRESENT_SCHEMA.names)
-            .agg(F.max("cantidad").alias("cantidad"))
-        )
-        starts = content_changes(sightings, ordering, ["estado"]).drop("before")
+        starts = content_changes(union_all([self._present.read(), captures]), ordering, ["estado"]).drop("before")
         runs = materialize(ordering.annotate(starts, ended=previous(F.struct("estado", "captured_at"))))
         changes = runs.where(F.col("ended").isNotNull()).select(
             "id",
