@@ -1,17 +1,25 @@
 """Monthly demand per item, a few months ahead.
 
-Most items move rarely and irregularly, which is too little to fit a model to each. The forecast is
-therefore a level, and the way to estimate it is chosen by a backtest over all items together.
+Most items move rarely and irregularly, which is too little to fit a model to each. An item's demand is
+therefore taken as its own level times the activity of the whole hospital, which follows the length of
+the month and a steady growth. The way to estimate a level is chosen by a backtest over all items.
+
+Months are given as offsets from the first one to be forecast, and only negative ones are learnt from.
 """
 
 from __future__ import annotations
 
 import logging
+import statistics
+from calendar import monthrange
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from supplytrace.functions.dates import month_index
+from supplytrace.functions.dates import month_index, month_start
 from supplytrace.functions.quantities import total
 from supplytrace.schema import DELIVERIES
 from supplytrace.scratch import materialize
@@ -21,76 +29,99 @@ log = logging.getLogger(__name__)
 
 MEMORY_MONTHS = 12
 
+# With fewer months of history than this, no growth is assumed.
+MIN_TREND_MONTHS = 6
+
 
-def _mean(series: Column) -> Column:
-    return F.aggregate(series, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(series)
+def _mean(series: Sequence[Column]) -> Column:
+    return sum(series) / len(series)
 
 
-def _median(series: Column) -> Column:
-    ordered, length = F.sort_array(series), F.size(series)
-    return (ordered[F.shiftright(length - 1, 1)] + ordered[F.shiftright(length, 1)]) / 2
+def _median(series: Sequence[Column]) -> Column:
+    ordered = F.sort_array(F.array(*series))
+    return (ordered[(len(series) - 1) // 2] + ordered[len(series) // 2]) / 2
 
 
-# Ways to estimate the level of a series that starts with its newest month. The first is the default.
+# Ways to estimate the level of a series that ends with its newest month. The first is the default.
 LEVELS = {
     "mean and median": lambda series: (_mean(series) + _median(series)) / 2,
     "mean": _mean,
     "median": _median,
-    "mean of six months": lambda series: _mean(F.slice(series, 1, 6)),
-    "mean of three months": lambda series: _mean(F.slice(series, 1, 3)),
+    "mean of six months": lambda series: _mean(series[-6:]),
+    "mean of three months": lambda series: _mean(series[-3:]),
 }
 
 
-def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Forecast and actual demand for ``months`` from ``first_month``, for each item delivered before it.
+@dataclass(frozen=True)
+class Activity:
+    """How busy each month is expected to be, as learnt from the ``known`` months."""
+
+    first_month: date
+    known: range
+    growth: float = 1.0
+
+    @classmethod
+    def fit(cls, first_month: date, overall: Mapping[int, float], before: int) -> Activity:
+        """Take the median growth between any two months of ``overall`` demand, so that no odd month decides."""
+        flat = cls(first_month, range(max(min(overall, default=-1), before - MEMORY_MONTHS), before))
+        daily = {month: overall[month] / flat.expected(month) for month in flat.known if month in overall}
+        if len(daily) < MIN_TREND_MONTHS:
+            return flat
+        rates = [(daily[end] / daily[start]) ** (1 / (end - start)) for start, end in combinations(daily, 2)]
+        return replace(flat, growth=statistics.median(rates))
+
+    def expected(self, offset: int) -> float:
+        """A number proportional to the demand expected in a month."""
+        years, month = divmod(self.first_month.month - 1 + offset, 12)
+        return monthrange(self.first_month.year + years, month + 1)[1] * self.growth**offset
+
+    def level(self, method: str) -> Column:
+        """An item's demand per unit of activity, by one of the ``LEVELS``."""
+        return LEVELS[method]([_demand(offset) / self.expected(offset) for offset in self.known])
 
-    Months are counted from ``first_month`` as 0, and only negative ones are learnt from.
-    """
-    offset = (month_index("fecha") - month_index(F.lit(first_month))).alias("offset")
+
+def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> DataFrame:
+    """Forecast and actual demand for ``months`` from ``first_month``, for each item delivered before it."""
+    # Months too old even for the backtest are folded into one, which only shows that an item has a past.
+    offset = F.greatest(month_index("fecha") - month_index(F.lit(first_month)), F.lit(-MEMORY_MONTHS - months - 1))
     items = materialize(
-        deliveries.groupBy("insumo_codigo", offset)
-        .agg(total().cast("double").alias("demand"))
+        deliveries.where(offset < months)
+        .groupBy("insumo_codigo", offset.alias("offset"))
+        .agg(total().alias("demand"))
         .groupBy("insumo_codigo")
-        .agg(
-            F.min("offset").alias("since"),
-            F.map_from_entries(F.collect_list(F.struct("offset", "demand"))).alias("demand"),
-        )
-        .where("since < 0")
+        .agg(F.map_from_entries(F.collect_list(F.struct("offset", "demand"))).alias("demand"))
+        .where(F.array_min(F.map_keys("demand")) < 0)
     )
-    start = items.agg(F.min("since")).first()[0] or -1
-    method = _best_level(items, start, months)
-    log.info("Forecasting demand by its %s", method)
-    return (
-        items.withColumn("forecast", LEVELS[method](_series_before(0, start)))
-        .withColumn("offset", F.explode(F.lit(list(range(months)))))
-        .select(
-            "insumo_codigo",
-            F.add_months(F.lit(first_month.replace(day=1)), "offset").alias("periodo"),
-            _demand(F.col("offset")).alias("actual"),
-            "forecast",
+    past = items.select(F.explode("demand")).where("key < 0").groupBy("key").agg(F.sum("value").cast("double"))
+    overall = dict(past.collect())
+    activity, method = Activity.fit(first_month, overall, before=0), next(iter(LEVELS))
+    if min(overall, default=0) < -months:
+        method = _best_level(items, Activity.fit(first_month, overall, before=-months), months)
+    log.info("Forecasting demand by its %s, with a monthly growth of %.1f %%", method, 100 * (activity.growth - 1))
+    ahead = [
+        F.struct(
+            F.add_months(month_start(F.lit(first_month)), month).alias("periodo"),
+            _demand(month).alias("actual"),
+            (F.col("level") * activity.expected(month)).alias("forecast"),
         )
-    )
+        for month in range(months)
+    ]
+    return items.withColumn("level", activity.level(method)).select("insumo_codigo", F.inline(F.array(*ahead)))
 
 
-def _demand(offset: Column) -> Column:
-    return F.coalesce(F.col("demand")[offset], F.lit(0.0))
+def _demand(offset: int) -> Column:
+    return F.zeroifnull(F.col("demand")[offset].cast("double"))
 
 
-def _series_before(origin: int, start: int) -> Column:
-    """The demand of the months before ``origin``, newest first, but of none before the data's ``start``."""
-    return F.transform(F.sequence(F.lit(origin - 1), F.lit(max(start, origin - MEMORY_MONTHS))), _demand)
+def _best_level(items: DataFrame, earlier: Activity, months: int) -> str:
+    """The level that would have forecast the last known ``months`` with the least absolute error."""
+    levels = items.withColumns({method: earlier.level(method) for method in LEVELS})
 
+    def error(method: str) -> Column:
+        return sum(F.abs(F.col(method) * earlier.expected(month) - _demand(month)) for month in range(-months, 0))
 
-def _best_level(items: DataFrame, start: int, months: int) -> str:
-    """The level that would have forecast the last known ``months`` with the least absolute error."""
-    if start >= -months:
-        return next(iter(LEVELS))
-    trials = items.withColumn("series", _series_before(-months, start)).select(
-        "demand", *[level(F.col("series")).alias(name) for name, level in LEVELS.items()]
-    )
-    held_out = trials.withColumn("offset", F.explode(F.lit(list(range(-months, 0)))))
-    errors = held_out.agg(*[F.sum(F.abs(F.col(name) - _demand(F.col("offset")))).alias(name) for name in LEVELS])
-    return min(LEVELS, key=errors.first().__getitem__)
+    errors = levels.agg(*[F.sum(error(method)).alias(method) for method in LEVELS]).first()
+    return min(LEVELS, key=lambda method: errors[method])
 
 
 def demand_forecast(

@@ -2,25 +2,31 @@
 
 A window function sends each group to one task. Here a hot group is cut into consecutive blocks at
 sampled points of its order. The window runs within each block, and what a block inherits from the
-others comes from a summary of one row per block. Without hot groups the plan is a plain window.
+others comes from a summary of one row per block. Without hot groups the plan is a plain window::
+
+    by_date = Ordering.measure(rows, ["item"], ["day", "id"])
+    by_date.annotate(rows, number=row_number(), last_day=previous(F.col("day")))
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 from pyspark.sql.types import ArrayType, DateType, TimestampType
 
-from supplytrace.operators.skew import MAX_SHARES, SAMPLES_PER_SHARE, key_hash, sample_shares
+from supplytrace.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_shares
+
+# Blocks are dealt out to tasks by hash, which evens out only if a task gets several of them.
+SAMPLES_PER_BLOCK = SAMPLES_PER_SHARE // 4
 
 
 @dataclass(frozen=True)
-class Scan:
-    """A value that is accumulated along an order.
+class Accumulation:
+    """A value that is carried along an order.
 
     ``gather`` accumulates values over a window, ``summarize`` does the same for a whole block given
     the rows' positions, and ``combine`` joins a row's result within its block to what the block inherits.
@@ -38,9 +44,9 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def running_total(amount: Column, backwards: bool = False) -> Scan:
+def running_total(amount: Column, backwards: bool = False) -> Accumulation:
     """The sum of ``amount``, which is never null, up to and including each row, or from it to the end."""
-    return Scan(
+    return Accumulation(
         amount,
         gather=F.sum,
         summarize=lambda value, position: F.sum(value),
@@ -50,14 +56,14 @@ def running_total(amount: Column, backwards: bool = False) -> Scan:
     )
 
 
-def row_number() -> Scan:
+def row_number() -> Accumulation:
     """Consecutive 64-bit numbers from 1."""
     return running_total(F.lit(1))
 
 
-def previous(value: Column) -> Scan:
+def previous(value: Column) -> Accumulation:
     """The nearest non-null ``value`` before each row. Wrap it in a struct to get nulls as well."""
-    return Scan(
+    return Accumulation(
         value,
         gather=_last_known,
         summarize=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
@@ -65,9 +71,9 @@ def previous(value: Column) -> Scan:
     )
 
 
-def following(value: Column) -> Scan:
+def following(value: Column) -> Accumulation:
     """The nearest non-null ``value`` after each row."""
-    return Scan(
+    return Accumulation(
         value,
         gather=_last_known,
         summarize=lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),
@@ -96,17 +102,17 @@ class Ordering:
         """
         group = key_hash(rows, keys)
         point = [group.alias("_group"), *[_portable(rows, name).alias(name) for name in order]]
-        points = rows.select(*point)
-        cuts = []
-        for _, members in groupby(sorted(sample_shares(points)), key=lambda sampled: sampled[0]):
-            cuts += list(members)[SAMPLES_PER_SHARE::SAMPLES_PER_SHARE]
-        cuts = cuts[:MAX_SHARES]
+        points, cuts = rows.select(*point), []
+        for _, sampled in groupby(sorted(sample_shares(points)), key=lambda row: row["_group"]):
+            members = [row.asDict() for row in sampled]
+            if len(members) > SAMPLES_PER_SHARE:
+                cuts += members[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
         if not cuts:
             return cls(keys, order)
-        text = json.dumps([cut.asDict() for cut in cuts], default=str)
-        passed = _count_up_to(F.from_json(F.lit(text), ArrayType(points.schema)), len(cuts), F.struct(*point))
-        is_hot = group.isin(sorted({cut[0] for cut in cuts}))
-        return cls(keys, order, is_hot, F.when(is_hot, passed).otherwise(0))
+        cut_points = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(points.schema))
+        is_hot = group.isin(sorted({cut["_group"] for cut in cuts}))
+        block = F.when(is_hot, _count_up_to(cut_points, len(cuts), F.struct(*point))).otherwise(0)
+        return cls(keys, order, is_hot, block)
 
     @property
     def splits_groups(self) -> bool:
@@ -117,34 +123,33 @@ class Ordering:
         """Unless a group is hot, shuffle by the keys now, so that removing copies takes no shuffle of its own."""
         return rows if self.splits_groups else rows.repartition(*self.keys)
 
-    def annotate(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan, named by its keyword."""
+    def annotate(self, rows: DataFrame, **wanted: Accumulation) -> DataFrame:
+        """Add one column per accumulation, named by its keyword."""
         if not self.splits_groups:
-            return rows.withColumns({name: self._within(self.keys, scan) for name, scan in scans.items()})
-        block = [*self.keys, "_block"]
-        blocked = rows.withColumn("_block", self.block)
-        own = blocked.withColumns({name: self._within(block, scan) for name, scan in scans.items()})
-        # One row per block of a hot group: at most twice as many as there are cut points.
-        inherited = F.broadcast(self._inherited(blocked.where(self.is_hot), scans))
-        whole = {name: scan.combine(F.col(name), F.col(f"_inherited_{name}")) for name, scan in scans.items()}
+            return rows.withColumns({name: self._within(self.keys, each) for name, each in wanted.items()})
+        block, blocked = [*self.keys, "_block"], rows.withColumn("_block", self.block)
+        own = blocked.withColumns({name: self._within(block, each) for name, each in wanted.items()})
+        # One row per block of a hot group, which the size of the sample bounds.
+        inherited = F.broadcast(self._inherited(blocked.where(self.is_hot), wanted))
+        whole = {name: each.combine(F.col(name), F.col(f"_inherited_{name}")) for name, each in wanted.items()}
         joined = own.withColumn("_part", F.struct(*block)).join(inherited, "_part", "left")
-        return joined.withColumns(whole).select(*dict.fromkeys([*rows.columns, *scans]))
+        return joined.withColumns(whole).select(*dict.fromkeys([*rows.columns, *wanted]))
 
-    def _within(self, group: Sequence[str], scan: Scan) -> Column:
-        return scan.gather(scan.value).over(_frame(group, self.order, scan.backwards, scan.includes_own_row))
+    def _within(self, group: Sequence[str], wanted: Accumulation) -> Column:
+        return wanted.gather(wanted.value).over(_frame(group, self.order, wanted.backwards, wanted.includes_own_row))
 
-    def _inherited(self, blocked: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    def _inherited(self, blocked: DataFrame, wanted: Mapping[str, Accumulation]) -> DataFrame:
         position = F.struct(*self.order)
         summary = blocked.groupBy(*self.keys, "_block").agg(
-            *[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()]
+            *[each.summarize(each.value, position).alias(name) for name, each in wanted.items()]
         )
         return summary.select(
             F.struct(*self.keys, "_block").alias("_part"),
             *[
-                scan.gather(F.col(name))
-                .over(_frame(self.keys, ["_block"], scan.backwards, includes_own_row=False))
+                each.gather(F.col(name))
+                .over(_frame(self.keys, ["_block"], each.backwards, includes_own_row=False))
                 .alias(f"_inherited_{name}")
-                for name, scan in scans.items()
+                for name, each in wanted.items()
             ],
         )
 

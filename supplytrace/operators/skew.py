@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, functions as F
 
 SAMPLES_PER_SHARE = 64
-MAX_SHARES = 4096
+MAX_SHARES = 2048
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:

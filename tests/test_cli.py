@@ -1,10 +1,13 @@
 """The command line, as an operator would use it."""
 
+import re
+
 import pytest
 
 from supplytrace.cli.main import main
 from supplytrace.cli.options import duration, instant
 from supplytrace.ingest.snapshots import change_history
+from supplytrace.jobs import PACKAGE, all_jobs
 from supplytrace.marts.publishing import LAYOUTS
 from supplytrace.schema import PURCHASES, STOCK
 from supplytrace.sources.dataset import Dataset
@@ -113,6 +116,11 @@ def test_a_job_never_falls_back_on_the_trial_pepper(root, monkeypatch):
         run(f"job patient_supply_episodes --data {root}")
 
 
+def test_every_job_is_documented():
+    documented = (PACKAGE.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE)) == set(all_jobs())
+
+
 def test_times_and_durations_are_read_from_text():
     assert instant("2026-01-01") == instant("2025-12-31T21:00-03:00") == hour(0)
     assert duration("1.5d") == duration("36h")

@@ -66,6 +66,17 @@ def test_no_block_holds_much_more_than_one_tasks_share(spark):
     assert max(rows_of(blocks, "count"))[0] < 1.6 * 20_000 / task_count(rows)
 
 
+@pytest.mark.slow
+def test_rows_are_numbered_across_as_many_blocks_as_a_large_cluster_uses(spark, monkeypatch):
+    monkeypatch.setattr("supplytrace.operators.skew.task_count", lambda rows: 8000)
+    rows = spark.range(300_000).selectExpr("id * 7 % 300000 AS place")
+    ordering = Ordering.measure(rows, [], ["place"])
+    numbered = ordering.annotate(rows, number=row_number())
+    twice = ordering.annotate(numbered.where("number > 0"), before=previous(F.col("number")))
+    assert rows.select(ordering.block).distinct().count() > 8000
+    assert twice.where("number = place + 1 AND zeroifnull(before) = place").count() == 300_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(large_spark, how):
     facts = small_frame(large_spark, skewed_rows(2000), SKEWED)
