@@ -28,6 +28,8 @@ def allocate_fifo(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     item, is_delivery = "insumo_codigo", F.col("is_delivery")
     moves = _with_deliveries(deliveries, purchases).select(item, "is_delivery", "fecha", "id", "cantidad", "proveedor")
     by_date = Ordering.measure(moves, [item, "is_delivery"], ["fecha", "id"])
+    # Without a hot item, one shuffle by item serves both orders.
+    moves = moves if by_date.splits_groups else moves.repartition(item)
     placed = by_date.annotate(moves, end=running_total(F.col("cantidad")))
     placed = placed.withColumn("start", F.col("end") - F.col("cantidad"))
     along_axis = Ordering([item], ["start", "is_delivery"])
@@ -77,7 +79,7 @@ def fifo_purchase_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_purchases(deliveries: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each delivery with its item's latest purchase up to that day; of several that day, the greatest id."""
     rows = deliveries.select("id", "insumo_codigo", "fecha")
-    return as_of_join(rows, purchases, ["insumo_codigo"], "fecha", F.struct("id", "fecha", "proveedor")).select(
+    return as_of_join(rows, purchases.select(*rows.columns, "proveedor"), ["insumo_codigo"], "fecha", "id").select(
         F.col("id").alias("entrega_id"),
         "insumo_codigo",
         "fecha",

@@ -14,6 +14,8 @@ from supplytrace.sources.dataset import Dataset
 
 # A frequent-items sketch of this size is off by less than 0.03 % of the rows it has seen.
 SKETCH_ITEMS = 12_000
+
+# The most sketches of one table that reach the final merge.
 SKETCH_MERGERS = 1000
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from supplytrace.cli.options import job_arguments
 from supplytrace.functions.privacy import Privacy
 from supplytrace.ingest.backfill import load_export
-from supplytrace.ingest.incremental import LoadOptions, Source, catch_up, connect
+from supplytrace.ingest.incremental import LoadOptions, Source, catch_up, connect, connect_all
 from supplytrace.ingest.repair import repair_table
+from supplytrace.ingest.retries import Retries
 from supplytrace.ingest.snapshots import append_changes, change_history, load_snapshots
 from supplytrace.ingest.watermarks import rewind
 from supplytrace.marts.publishing import Marts
@@ -100,7 +101,7 @@ def verify(spark: SparkSession, options: Namespace) -> bool:
 
 def check_freshness(spark: SparkSession, options: Namespace) -> bool:
     """Show how far each table lags, and fail if a nightly load is overdue."""
-    sources = {stage: connect(source) for stage, source in _sources(spark, options, STAGES).items()}
+    sources = connect_all(_sources(spark, options, STAGES))
     tables = freshness(sources, Warehouse(spark, options.warehouse).state.read(), datetime.now(timezone.utc)).collect()
     for table in tables:
         print(f"{table.table_name}: {table.pending_rows} rows pending, {'overdue' if table.stale else 'on time'}")
@@ -121,7 +122,8 @@ def run_job(spark: SparkSession, options: Namespace) -> None:
 def compact_tables(spark: SparkSession, options: Namespace) -> None:
     """Rewrite raw histories into sorted files of bounded size."""
     for stage in _stages(options):
-        print(f"{stage}: compacted {compact(Warehouse(spark, options.warehouse).raw(stage))} rows")
+        rows = compact(Warehouse(spark, options.warehouse).raw(stage))
+        print(f"{stage}: compacted {rows} rows")
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
@@ -131,7 +133,8 @@ def replay(spark: SparkSession, options: Namespace) -> None:
         if options.day:
             replay_day(warehouse.archive(stage), target.raw(stage), options.day)
         else:
-            replay_archive(warehouse.archive(stage), target.raw(stage))
+            rows = replay_archive(warehouse.archive(stage), target.raw(stage))
+            print(f"{stage}: replayed {rows} rows")
 
 
 def back_up(spark: SparkSession, options: Namespace) -> None:
@@ -149,7 +152,8 @@ def restore(spark: SparkSession, options: Namespace) -> None:
         if options.month:
             backups.restore_month(raw, options.month)
         else:
-            backups.restore(raw)
+            rows = backups.restore(raw)
+            print(f"{stage}: restored {rows} rows")
 
 
 def drill(spark: SparkSession, options: Namespace) -> bool:
@@ -182,7 +186,7 @@ def _stages(options: Namespace) -> list[Stage]:
 
 
 def _load_options(options: Namespace, **window: timedelta) -> LoadOptions:
-    return LoadOptions(settle=options.settle, recheck=options.recheck, attempts=options.attempts, **window)
+    return LoadOptions(settle=options.settle, recheck=options.recheck, retries=Retries(options.attempts), **window)
 
 
 def _database(options: Namespace) -> SourceDatabase | None:

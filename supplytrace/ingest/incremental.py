@@ -7,16 +7,15 @@ and rows that reached raw twice count once, because readers take one version per
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import from_micros, micros
+from supplytrace.ingest.retries import NO_RETRIES, IncompleteExtract, Retries
 from supplytrace.ingest.watermarks import commit_watermark, load_position
 from supplytrace.schema import TableSpec
 from supplytrace.session import in_parallel
@@ -29,10 +28,6 @@ log = logging.getLogger(__name__)
 Source = DataFrame | Callable[[], DataFrame]
 
 
-class IncompleteExtract(Exception):
-    """The source has rows behind the new watermark that the extract did not see."""
-
-
 @dataclass(frozen=True)
 class LoadOptions:
     """How a table is loaded.
@@ -41,25 +36,24 @@ class LoadOptions:
     ``settle`` leaves changes younger than that to the next load, so that open transactions can finish.
     ``span`` limits one load to changes within that time of the oldest pending one.
     ``recheck`` asks the source for its keys once more after the extract, for sources that keep changing.
-    ``attempts`` and ``pause`` govern retries; the pause doubles each time.
+    ``retries`` says how often a lost connection or a failed recheck is answered by a new extract.
     """
 
     lookback: timedelta = timedelta(0)
     settle: timedelta = timedelta(0)
     span: timedelta | None = None
     recheck: bool = False
-    attempts: int = 1
-    pause: timedelta = timedelta(seconds=30)
+    retries: Retries = NO_RETRIES
 
     def __post_init__(self) -> None:
-        if self.attempts < 1 or min(self.lookback, self.settle, self.pause) < timedelta(0):
-            raise ValueError("attempts must be at least 1, and no duration may be negative")
+        if min(self.lookback, self.settle) < timedelta(0):
+            raise ValueError("lookback and settle must not be negative")
         if self.span is not None and (self.span <= timedelta(0) or self.lookback):
             raise ValueError("span must be positive, and cannot be combined with a lookback")
 
 
 PLAIN_LOAD = LoadOptions()
-LIVE_LOAD = LoadOptions(recheck=True, attempts=5)
+LIVE_LOAD = LoadOptions(recheck=True, retries=Retries(attempts=5))
 
 
 @dataclass(frozen=True)
@@ -82,25 +76,16 @@ def connect(source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else source()
 
 
-def ingest_table(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
-    """Load the delta of one table and commit its watermark. An empty delta writes nothing.
+def connect_all(sources: Mapping[TableSpec, Source]) -> dict[TableSpec, DataFrame]:
+    """The rows that each of several sources has now."""
+    return {spec: connect(source) for spec, source in sources.items()}
 
-    Lost connections and incomplete extracts are retried. A missing table or column is not.
-    """
-    attempt = 1
-    while True:
-        try:
-            load = land_delta(warehouse, spec, source, options)
-            break
-        except (IncompleteExtract, Py4JJavaError, PySparkException, OSError) as error:
-            if attempt == options.attempts or isinstance(error, AnalysisException):
-                raise
-            # A database's message may quote a row, so only the kind of failure is logged.
-            log.warning("Attempt %d to load %s failed with %s", attempt, spec, type(error).__name__)
-            time.sleep(options.pause.total_seconds() * 2 ** (attempt - 1))
-            attempt += 1
+
+def ingest_table(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
+    """Load the delta of one table and commit its watermark. An empty delta writes nothing."""
+    load, attempts = options.retries.run(f"load {spec}", partial(land_delta, warehouse, spec, source, options))
     commit_load(warehouse, load)
-    return replace(load, attempts=attempt)
+    return replace(load, attempts=attempts)
 
 
 def ingest_tables(

@@ -7,8 +7,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from supplytrace.operators.tables import count_rows
+from supplytrace.operators.ordering import Ordering, running_total
+from supplytrace.operators.tables import count_rows, union_all
 from supplytrace.schema import ROW_KEY, TableSpec
+from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
 
@@ -31,15 +33,16 @@ def counts_from_raw(history: DataFrame) -> DataFrame:
 
     An id counts from its first load on, which turns a distinct count per load into a running sum.
     """
-    first_loads = history.groupBy(*ROW_KEY).agg(F.min("_ingested_at").alias("_ingested_at"))
-    new_ids = first_loads.groupBy("table_name", "_ingested_at").agg(F.count("*").alias("new_ids"))
-    loads = history.select("table_name", "_ingested_at").distinct()
-    so_far = Window.partitionBy("table_name").orderBy("_ingested_at")
-    return loads.join(new_ids, ["table_name", "_ingested_at"], "left").select(
-        F.col("_ingested_at").alias("captured_at"),
-        "table_name",
-        F.sum("new_ids").over(so_far).alias("row_count"),
+    loaded = history.withColumnRenamed("_ingested_at", "captured_at")
+    first_loads = loaded.groupBy(*ROW_KEY).agg(F.min("captured_at").alias("captured_at"))
+    # All rows take part without their id, so that a load that brought no new id still gets an entry.
+    loads = materialize(
+        union_all([first_loads, loaded.select("table_name", "captured_at")])
+        .groupBy("captured_at", "table_name")
+        .agg(F.count("id").alias("new_ids"))
     )
+    in_load_order = Ordering.measure(loads, ["table_name"], ["captured_at"])
+    return in_load_order.annotate(loads, row_count=running_total(F.col("new_ids"))).drop("new_ids")
 
 
 def newest_counts(counts: DataFrame, entries: int) -> DataFrame:

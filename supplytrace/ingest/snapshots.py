@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import from_micros
 from supplytrace.functions.quantities import total
@@ -64,12 +63,18 @@ def stock_hash_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+class SnapshotBatches(Batch):
+    """The captures of one run. They share a folder of the archive, but each is a batch with an id of its own."""
+
+    def stamp(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        own_id = F.md5(F.concat_ws("/", F.lit(self.id), F.unix_micros(spec.cursor)))
+        return super().stamp(rows, spec).withColumn("_batch_id", own_id)
+
+
 def load_snapshots(warehouse: Warehouse, spec: TableSpec, captures: DataFrame) -> None:
-    """Archive every capture in full as a batch of its own, then append them all to raw."""
-    run = Batch(datetime.now(timezone.utc))
-    own_batch = F.md5(F.concat_ws("/", F.lit(run.id), F.unix_micros(spec.cursor)))
-    stamped = run.stamp(captures, spec).withColumn("_batch_id", own_batch)
-    warehouse.raw(spec).append(warehouse.archive(spec).write_batches(stamped))
+    """Archive every capture in full, unchanged rows included, then append them all to raw."""
+    archived = warehouse.archive(spec).write_batch(captures, SnapshotBatches(datetime.now(timezone.utc)))
+    warehouse.raw(spec).append(archived)
 
 
 def snapshot_turnover(snapshots: DataFrame) -> DataFrame:
@@ -81,22 +86,24 @@ def snapshot_turnover(snapshots: DataFrame) -> DataFrame:
         .groupBy("captured_at", "last_seen")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("ids"), total().alias("cantidad"))
     )
-    per_snapshot = by_last_sighting.groupBy("captured_at").agg(
-        F.sum("copies").alias("rows_loaded"),
-        F.sum("ids").alias("distinct_ids"),
-        F.sum("cantidad").cast("double").alias("cantidad"),
-        F.max(F.struct("last_seen", "ids")).alias("most_recent"),
+    sizes = materialize(
+        by_last_sighting.groupBy("captured_at").agg(
+            F.sum("copies").alias("rows_loaded"),
+            F.sum("ids").alias("distinct_ids"),
+            F.sum("cantidad").cast("double").alias("cantidad"),
+            F.max(F.struct("last_seen", "ids")).alias("most_recent"),
+        )
     )
-    # From here on there is one row per snapshot.
-    in_time = Window.orderBy("captured_at")
-    was_in_previous = F.col("most_recent.last_seen") == F.lag("captured_at").over(in_time)
+    # The ids that stayed are those last seen in the snapshot just before.
+    was_in_previous = F.col("most_recent.last_seen") == F.col("before.captured_at")
     stayed = F.when(was_in_previous, F.col("most_recent.ids")).otherwise(0)
-    return per_snapshot.select(
+    in_time = Ordering.measure(sizes, [], ["captured_at"])
+    return in_time.annotate(sizes, before=previous(F.struct("captured_at", "distinct_ids"))).select(
         "captured_at",
         "rows_loaded",
         "distinct_ids",
         (F.col("distinct_ids") - stayed).alias("ids_added"),
-        (F.lag("distinct_ids", default=0).over(in_time) - stayed).alias("ids_gone"),
+        (F.zeroifnull("before.distinct_ids") - stayed).alias("ids_gone"),
         "cantidad",
     )
 
@@ -108,32 +115,25 @@ def stock_full_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_turnover(warehouse.raw(STOCK).read())
 
 
-def retention_plan(
-    snapshots: DataFrame, captured_at: str, rules: Mapping[str, tuple[str, int]] = RETENTION
-) -> DataFrame:
-    """One row per snapshot, with a flag for each rule that keeps it, and ``kept`` if any does.
-
-    A rule keeps the last snapshot of each of its latest periods. Periods without a snapshot do not count.
-    """
-    newest_first = Window.orderBy(F.desc(captured_at))
-    flags = {}
-    for rule, (unit, periods) in rules.items():
-        start = F.date_trunc(unit, captured_at)
-        ends_period = ~start.eqNullSafe(F.lag(start).over(newest_first))
-        flags[rule] = ends_period & (F.dense_rank().over(Window.orderBy(start.desc())) <= periods)
-    per_snapshot = snapshots.groupBy(captured_at).agg(F.count("*").alias("row_count"))
-    return per_snapshot.withColumns(flags).withColumn("kept", reduce(lambda a, b: a | b, map(F.col, rules)))
+def last_of_periods(snapshots: DataFrame, captured_at: str, unit: str, periods: int) -> list[datetime]:
+    """The last capture time in each of the latest ``periods``. Periods without a snapshot do not count."""
+    last = snapshots.groupBy(F.date_trunc(unit, captured_at)).agg(F.unix_micros(F.max(captured_at)).alias("at"))
+    return [from_micros(row.at) for row in last.orderBy(F.desc("at")).take(periods)]
 
 
 def thin_snapshots(
     snapshots: DataFrame, store: StoredTable, captured_at: str, rules: Mapping[str, tuple[str, int]] = RETENTION
 ) -> DataFrame:
-    """Publish in ``store`` exactly the snapshots that the rules keep, and return the plan."""
-    plan = materialize(retention_plan(snapshots, captured_at, rules))
-    # The rules keep one snapshot per period at most, so this list is as short as they are.
-    kept = [from_micros(at) for (at,) in plan.where("kept").select(F.unix_micros(captured_at)).collect()]
-    store.publish(snapshots.where(F.col(captured_at).isin(kept)))
-    return plan
+    """Publish in ``store`` exactly the snapshots that the rules keep.
+
+    Returns one row per snapshot, with a flag for each rule that keeps it, and ``kept`` if any does.
+    """
+    sizes = materialize(snapshots.groupBy(captured_at).agg(F.count("*").alias("row_count")))
+    times = {rule: last_of_periods(sizes, captured_at, unit, periods) for rule, (unit, periods) in rules.items()}
+    times["kept"] = sorted(set().union(*times.values()))
+    flags = {name: F.col(captured_at).isin(kept) for name, kept in times.items()}
+    store.publish(snapshots.where(flags["kept"]))
+    return sizes.withColumns(flags)
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:

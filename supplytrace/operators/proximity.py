@@ -1,12 +1,13 @@
-"""Joins by nearness in time. Both reduce one side to a lookup, so no pairs are formed within a key."""
+"""Joins by nearness in time that form no pairs within a key, however many rows it has."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import floor_divide
+from supplytrace.operators.ordering import Ordering, previous
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import union_all
 
@@ -37,16 +38,14 @@ def flag_answered(
     return joined.select(*questions.columns, F.coalesce(reached, F.lit(False)).alias("answered"))
 
 
-def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], day: str, event: Column) -> DataFrame:
-    """Add ``latest``: the greatest ``event`` value of the key's last ``day`` on or before the row's own.
+def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, unique: str) -> DataFrame:
+    """Add ``latest``: the last event with equal keys at or before the row's ``time``, as a struct.
 
-    The search runs over one row per key and day, so the calendar bounds it however busy a key is.
+    ``unique`` identifies a row on each side, and of simultaneous events the one where it is greatest counts.
+    Both sides are merged into one order, in which each event is carried forward until the next.
     """
-    days = (
-        union_all([rows.select(*keys, day), events.select(*keys, day, event.alias("latest"))])
-        .groupBy(*keys, day)
-        .agg(F.max("latest").alias("latest"))
-    )
-    so_far = Window.partitionBy(*keys).orderBy(day)
-    filled = days.withColumn("latest", F.last("latest", ignorenulls=True).over(so_far))
-    return lookup_join(rows, filled, [*keys, day], "left")
+    event = F.struct(*[name for name in events.columns if name not in keys])
+    merged = union_all([rows, events.select(*keys, time, unique, event.alias("_event"))])
+    merged = merged.withColumn("_is_row", F.isnull("_event"))
+    ordering = Ordering.measure(merged, keys, [time, "_is_row", unique])
+    return ordering.annotate(merged, latest=previous(F.col("_event"))).where("_is_row").select(*rows.columns, "latest")

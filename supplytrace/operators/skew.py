@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, functions as F
 
 SAMPLES_PER_SHARE = 64
+MIN_SHARES = 8
 MAX_SHARES = 2048
 
 
@@ -31,8 +32,8 @@ def sample_shares(rows: DataFrame) -> list[Row]:
     count = rows.count()
     if count <= SAMPLES_PER_SHARE:
         return []
-    wanted = SAMPLES_PER_SHARE * min(task_count(rows), MAX_SHARES)
-    return rows.sample(min(1.0, wanted / count), seed=0).collect()
+    shares = min(max(task_count(rows), MIN_SHARES), MAX_SHARES)
+    return rows.sample(min(1.0, SAMPLES_PER_SHARE * shares / count), seed=0).collect()
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list[int]:

@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from supplytrace.functions.privacy import PLAIN_CHARTS, Privacy
-from supplytrace.ingest.incremental import PLAIN_LOAD, Load, LoadOptions, Source, connect, ingest_tables
+from supplytrace.ingest.incremental import PLAIN_LOAD, Load, LoadOptions, Source, connect_all, ingest_tables
+from supplytrace.ingest.retries import NO_RETRIES, Retries
 from supplytrace.ingest.row_counts import record_row_counts
 from supplytrace.marts.events import build_events
 from supplytrace.marts.gaps import build_gaps
@@ -49,11 +50,14 @@ class RunReport:
 
 
 def rebuild_if_complete(
-    warehouse: Warehouse, sources: Mapping[Stage, DataFrame], privacy: Privacy = PLAIN_CHARTS
+    warehouse: Warehouse,
+    sources: Mapping[Stage, Source],
+    privacy: Privacy = PLAIN_CHARTS,
+    retries: Retries = NO_RETRIES,
 ) -> RunReport:
     """Check all raw tables against their sources, and rebuild the marts only if none has lost rows."""
-    raws = warehouse.raws()
-    checks = check_counts(sources, raws, warehouse.state.read())
+    raws, state = warehouse.raws(), warehouse.state.read()
+    checks, _ = retries.run("check raw", lambda: check_counts(connect_all(sources), raws, state))
     for check in checks:
         log.log(LOG_LEVELS[check.severity], "%s", check)
     return RunReport(checks, Marts(warehouse).rebuild(raws, privacy) if marts_allowed(checks) else {})
@@ -66,13 +70,9 @@ def run_nightly(
     options: LoadOptions = PLAIN_LOAD,
 ) -> RunReport:
     """Run all steps. The marts are rebuilt even if nothing was loaded, so changed logic takes effect."""
-    record_row_counts(warehouse, _connected(sources))
+    options.retries.run("count the sources", lambda: record_row_counts(warehouse, connect_all(sources)))
     loads = ingest_tables(warehouse, sources, options)
-    return replace(rebuild_if_complete(warehouse, _connected(sources), privacy), loads=loads)
-
-
-def _connected(sources: Mapping[Stage, Source]) -> dict[Stage, DataFrame]:
-    return {stage: connect(source) for stage, source in sources.items()}
+    return replace(rebuild_if_complete(warehouse, sources, privacy, options.retries), loads=loads)
 
 
 def nightly_ingest_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplytrace.operators.skew import colocate
 from supplytrace.operators.tables import conform, stack, union_all
 from supplytrace.schema import STAGES, TEXT, TableSpec
 from supplytrace.sources.dataset import Dataset
@@ -24,7 +25,8 @@ def table_inventory(spec: TableSpec, source: DataFrame, raw: DataFrame) -> DataF
     seen = (spec.key, spec.cursor, F.xxhash64(*spec.content).alias("content"))
     sightings = union_all([source.select(*seen, size.alias("bytes")), conform(raw, spec.schema).select(*seen)])
     ids = (
-        sightings.groupBy(spec.key, spec.cursor)
+        colocate(sightings, [spec.key])
+        .groupBy(spec.key, spec.cursor)
         .agg(F.max("bytes").alias("bytes"), (F.min("content") != F.max("content")).alias("silent"))
         .groupBy(spec.key)
         .agg(F.max("bytes").alias("bytes"), F.some("silent").alias("silent"), (F.count("*") > 1).alias("updated"))

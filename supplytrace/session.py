@@ -15,12 +15,10 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-# Days and months are cut in UTC, stored instants keep their microseconds and Parquet statistics,
-# and adaptive execution merges small shuffle partitions and splits skewed joins.
+# Days and months are cut in UTC, and stored instants keep their microseconds and Parquet statistics.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.enabled": "true",
 }
 
 # Settings that can only be chosen before the session starts.

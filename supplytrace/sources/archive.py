@@ -61,6 +61,11 @@ class Archive:
             self._files.discard(folder)
             raise
 
+    def write_batch(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Write source rows as ``batch`` for good, and give them as read back."""
+        with self.writing_batch(rows, batch) as archived:
+            return archived
+
     def write_batches(self, stamped: DataFrame) -> DataFrame:
         """Write rows that already carry their stamps, each under its own batch, and give them as read back.
 

@@ -13,6 +13,7 @@ from supplytrace.functions.dates import EPOCH, MICROSECOND, utc
 from supplytrace.ingest.backfill import load_export, quarantine
 from supplytrace.ingest.incremental import LIVE_LOAD, LoadOptions, catch_up, ingest_table, ingest_tables
 from supplytrace.ingest.outcomes import audit_loads
+from supplytrace.ingest.retries import Retries
 from supplytrace.ingest.row_counts import source_row_counts
 from supplytrace.ingest.watermarks import rewind, watermarks
 from supplytrace.operators.versions import latest_version
@@ -23,7 +24,7 @@ from supplytrace.sources.warehouse import Warehouse
 from tests.building import crash, failing, frame, hour
 from tests.comparing import assert_files_sorted, assert_same_rows, data_files, rows_of, stored_records
 
-NO_PAUSE = replace(LIVE_LOAD, pause=timedelta(0))
+NO_PAUSE = replace(LIVE_LOAD, retries=Retries(attempts=5, pause=timedelta(0)))
 
 
 @pytest.fixture
@@ -155,7 +156,7 @@ def test_retries_end_and_a_wrong_schema_is_not_retried(warehouse, source, caplog
         ingest_table(warehouse, DELIVERIES, refuse, NO_PAUSE)
     with pytest.raises(AnalysisException):
         ingest_table(warehouse, DELIVERIES, source(1).drop("updated_at", "unidad"), NO_PAUSE)
-    assert caplog.text.count("Attempt") == NO_PAUSE.attempts - 1
+    assert caplog.text.count("Attempt") == NO_PAUSE.retries.attempts - 1
     assert watermark_of(warehouse) == EPOCH
 
 
@@ -169,7 +170,7 @@ def test_one_failing_table_does_not_undo_the_others(spark, warehouse, source):
 @pytest.mark.parametrize(
     "options",
     [
-        {"attempts": 0},
+        {"settle": -MICROSECOND},
         {"lookback": -MICROSECOND},
         {"span": timedelta(0)},
         {"span": MICROSECOND, "lookback": MICROSECOND},
@@ -180,6 +181,11 @@ def test_senseless_options_are_refused(options):
         LoadOptions(**options)
 
 
+def test_a_step_is_tried_at_least_once():
+    with pytest.raises(ValueError):
+        Retries(attempts=0)
+
+
 def test_all_sources_are_counted_under_one_time(spark, data_dir):
     counts = rows_of(source_row_counts(spark, data_dir))
     (captured_at,) = {row[0] for row in counts}

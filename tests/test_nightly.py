@@ -1,12 +1,16 @@
 """Whole nights: the first run, and what later runs make of updates, deletes, losses and crashes."""
 
 import shutil
+from datetime import timedelta
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
 
 from supplytrace.functions.dates import utc
+from supplytrace.ingest.incremental import LoadOptions
 from supplytrace.ingest.repair import repair_table
+from supplytrace.ingest.retries import Retries
 from supplytrace.marts.gaps import QUANTITIES
 from supplytrace.marts.publishing import EVENT_MART, GAP_MART, INDICATOR_MART, LAYOUTS, Marts
 from supplytrace.marts.reports import control_total, count_by_reason, count_by_stage, list_indicators
@@ -98,6 +102,18 @@ def test_a_night_without_changes_loads_nothing_and_still_rebuilds(spark, loaded)
     assert loaded.row_counts.read().count() == 8 and loaded.state.read().count() == 4
 
 
+def test_a_source_that_refuses_every_other_connection_does_not_fail_the_night(spark, loaded):
+    sources, refusals = as_sources(spark, clinic_tables()), cycle([True, False])
+
+    def billing():
+        if next(refusals):
+            raise ConnectionRefusedError
+        return sources[BILLING]
+
+    twice = LoadOptions(retries=Retries(attempts=2, pause=timedelta(0)))
+    assert run_nightly(loaded, sources | {BILLING: billing}, options=twice).published == MART_SIZES
+
+
 def test_an_update_counts_once_and_a_delete_only_warns(spark, loaded):
     tables = clinic_tables()
     tables[PURCHASES][0] |= {"cantidad": 201, "updated_at": utc(2026, 9, 1)}

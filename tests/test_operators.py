@@ -14,7 +14,7 @@ from supplytrace.operators.groups import count_companions, frequent_sets
 from supplytrace.operators.least_squares import GRAM_VARIABLES, bounded_least_squares
 from supplytrace.operators.medians import doubled_median
 from supplytrace.operators.ordering import Ordering, following, previous, row_number, running_total
-from supplytrace.operators.proximity import flag_answered
+from supplytrace.operators.proximity import as_of_join, flag_answered
 from supplytrace.operators.similarity import pairs_within_one_edit
 from supplytrace.operators.skew import colocate, fits_broadcast, lookup_join, task_count
 from supplytrace.operators.tables import surplus_rows
@@ -106,6 +106,18 @@ def test_answers_are_found_within_the_span_and_only_there(spark, before, after):
     assert_same_rows(rows_of(flag_answered(questions, answers, ["key"], F.col("time"), before, after)), wanted)
 
 
+def test_an_as_of_join_finds_the_last_event_so_far(spark):
+    random = Random(0)
+    asked, known = ([(random.choice("aabc"), random.randrange(40), n) for n in range(size)] for size in (900, 30))
+    rows, events = (small_frame(spark, records, "key string, time long, id long") for records in (asked, known))
+    found = as_of_join(rows, events, ["key"], "time", "id")
+    wanted = [
+        (number, *max((event[1:] for event in known if event[0] == key and event[1] <= at), default=(None, None)))
+        for key, at, number in asked
+    ]
+    assert_same_rows(rows_of(found, "id", "latest.time", "latest.id"), wanted)
+
+
 def test_medians_are_exact(spark):
     random = Random(0)
     counts = [(key, place, random.randrange(1, 4)) for key, place, _ in skewed_rows(1500)]

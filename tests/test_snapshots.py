@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 
 from supplytrace.ingest.merge import merge_snapshot
 from supplytrace.ingest.snapshots import append_changes, change_history, load_snapshots, thin_snapshots
+from supplytrace.recovery.audits import audit_archive
 from supplytrace.schema import BILLING, STOCK
 from tests.building import failing, frame, hour
-from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def captures(spark, *records):
@@ -36,7 +37,7 @@ def test_each_snapshot_is_a_batch_of_its_own_and_earlier_ones_stay(spark, wareho
     load_snapshots(warehouse, STOCK, captures(spark, (2, {})))
     raw = warehouse.raw(STOCK).read()
     assert sorted(Counter(rows_of(raw, "_batch_id")).values()) == [1, 1, 2]
-    assert len({path.parent for path in data_files(warehouse.archive(STOCK).path)}) == 3
+    assert rows_of(audit_archive(warehouse.archive(STOCK), raw), "status") == [("ok",)] * 3
     assert_same_rows(rows_of(warehouse.archive(STOCK).read()), rows_of(raw))
 
 
