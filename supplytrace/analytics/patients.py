@@ -9,7 +9,6 @@ from supplytrace.functions.privacy import TRIAL_PEPPER, Privacy
 from supplytrace.functions.quantities import total
 from supplytrace.operators.ordering import Ordering, previous, running_total
 from supplytrace.operators.skew import lookup_join
-from supplytrace.operators.versions import latest_version
 from supplytrace.schema import CLINICAL
 from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
@@ -18,32 +17,34 @@ from supplytrace.sources.dataset import Dataset
 SKETCH_PRECISION = 14
 
 
-def supply_episodes(raw_records: DataFrame, pepper: str, max_pause_days: int = 7) -> DataFrame:
+def supply_episodes(records: DataFrame, pepper: str, max_pause_days: int = 7) -> DataFrame:
     """One row per patient and run of current records without a pause of more than ``max_pause_days``."""
     chart, order = "nro_historia", ["fecha", "id"]
-    pseudonym = Privacy(pseudonymize=True, pepper=pepper).patient_ref(raw_records.sparkSession, F.col(chart))
-    charted = F.col(chart) != ""
-    records = materialize(latest_version(raw_records).where(charted).select(chart, *order, "insumo_codigo", "cantidad"))
-    by_date = Ordering.measure(records, [chart], order)
-    paused = by_date.annotate(records, day_before=previous(F.col("fecha")))
-    starts_episode = F.when(F.datediff("fecha", "day_before") <= max_pause_days, 0).otherwise(1)
-    episodes = (
-        by_date.annotate(paused, episode=running_total(starts_episode))
-        .groupBy(chart, "episode")
-        .agg(
-            F.min("fecha").alias("first_fecha"),
-            F.max("fecha").alias("last_fecha"),
-            F.count("*").alias("records"),
-            F.count_distinct("insumo_codigo").alias("item_count"),
-            total().cast("double").alias("cantidad"),
+    pseudonym = Privacy(pseudonymize=True, pepper=pepper).patient_ref(records.sparkSession, F.col(chart))
+
+    def episodes(rows: DataFrame, by_date: Ordering) -> DataFrame:
+        paused = by_date.annotate(rows, day_before=previous(F.col("fecha")))
+        starts_episode = F.when(F.datediff("fecha", "day_before") <= max_pause_days, 0).otherwise(1)
+        return (
+            by_date.annotate(paused, episode=running_total(starts_episode))
+            .groupBy(chart, "episode")
+            .agg(
+                F.min("fecha").alias("first_fecha"),
+                F.max("fecha").alias("last_fecha"),
+                F.count("*").alias("records"),
+                F.count_distinct("insumo_codigo").alias("item_count"),
+                total().cast("double").alias("cantidad"),
+            )
         )
-    )
-    return episodes.select(pseudonym.alias("paciente_ref"), "*").drop(chart)
+
+    charted = materialize(records.where(F.col(chart) != "").select(chart, *order, "insumo_codigo", "cantidad"))
+    found = Ordering.measure(charted, [chart], order).per_group(charted, episodes)
+    return found.select(pseudonym.alias("paciente_ref"), "*").drop(chart)
 
 
 def patient_supply_episodes(spark: SparkSession, data_dir: str, pepper: str = TRIAL_PEPPER) -> DataFrame:
     """Group each patient's clinical records into episodes of supply use, under a pseudonym."""
-    return supply_episodes(Dataset(spark, data_dir).raw(CLINICAL), pepper)
+    return supply_episodes(Dataset(spark, data_dir).current(CLINICAL), pepper)
 
 
 def patients_per_family(records: DataFrame, catalog: DataFrame) -> DataFrame:

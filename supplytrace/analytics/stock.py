@@ -43,20 +43,25 @@ def empty_spells(captures: DataFrame) -> DataFrame:
 
     The captures of one spell are those that wait for the same restocking, so that moment names the spell.
     """
+
+    def spells(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        in_stock = F.col("cantidad") > 0
+        return (
+            ordering.annotate(rows.distinct(), restocked_at=following(F.when(in_stock, F.col("captured_at"))))
+            .where(~in_stock)
+            .groupBy("id", "restocked_at")
+            .agg(
+                F.min("captured_at").alias("started_at"),
+                F.min_by("insumo_codigo", "captured_at").alias("insumo_codigo"),
+                F.count("*").alias("captures"),
+                F.min("cantidad").alias("lowest"),
+            )
+        )
+
     counted = captures.dropna(subset="cantidad").select("id", "captured_at", "insumo_codigo", "cantidad")
-    in_stock = F.col("cantidad") > 0
-    ordering = Ordering.measure(counted, ["id"], ["captured_at"])
-    next_in_stock = following(F.when(in_stock, F.col("captured_at")))
     return (
-        ordering.annotate(ordering.colocate(counted).distinct(), restocked_at=next_in_stock)
-        .where(~in_stock)
-        .groupBy("id", "restocked_at")
-        .agg(
-            F.min("captured_at").alias("started_at"),
-            F.min_by("insumo_codigo", "captured_at").alias("insumo_codigo"),
-            F.count("*").alias("captures"),
-            F.min("cantidad").alias("lowest"),
-        )
+        Ordering.measure(counted, ["id"], ["captured_at"])
+        .per_group(counted, spells)
         .select("id", "started_at", "insumo_codigo", "captures", "lowest", "restocked_at")
         .withColumn("duration_seconds", seconds_between("started_at", "restocked_at"))
     )

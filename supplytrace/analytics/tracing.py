@@ -25,30 +25,8 @@ def allocate_fifo(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     A purchase and a delivery share what they overlap in, and each overlap is found at the one of the two
     that starts later. What lies beyond the last purchase gets a row without a purchase.
     """
-    item, is_delivery = "insumo_codigo", F.col("is_delivery")
-    moves = _with_deliveries(deliveries, purchases).select(item, "is_delivery", "fecha", "id", "cantidad", "proveedor")
-    by_date = Ordering.measure(moves, [item, "is_delivery"], ["fecha", "id"])
-    # Without a hot item, one shuffle by item serves both orders.
-    moves = moves if by_date.splits_groups else moves.repartition(item)
-    placed = by_date.annotate(moves, end=running_total(F.col("cantidad")))
-    placed = placed.withColumn("start", F.col("end") - F.col("cantidad"))
-    along_axis = Ordering([item], ["start", "is_delivery"])
-    if by_date.splits_groups:
-        placed = materialize(placed)
-        along_axis = Ordering.measure(placed, along_axis.keys, along_axis.order)
-
-    own = F.struct("id", "fecha", "proveedor", "end")
-    met = along_axis.annotate(
-        placed,
-        purchase=previous(F.when(~is_delivery, own)),
-        delivery=previous(F.when(is_delivery, own)),
-        more_to_come=following(F.when(~is_delivery, True)),
-    ).withColumns(
-        {
-            "purchase": F.when(is_delivery, F.col("purchase")).otherwise(own),
-            "delivery": F.when(is_delivery, own).otherwise(F.col("delivery")),
-        }
-    )
+    order = ["fecha", "id", "is_delivery"]
+    moves = _with_deliveries(deliveries, purchases).select("insumo_codigo", *order, "cantidad", "proveedor")
     covered = F.least("purchase.end", "delivery.end") - F.col("start")
     uncovered = F.col("delivery.end") - F.greatest("start", "purchase.end")
     shares = F.array(
@@ -56,13 +34,15 @@ def allocate_fifo(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.when(F.col("more_to_come").isNull(), F.struct(F.lit(None).alias("lot"), uncovered.alias("share"))),
     )
     return (
-        met.where(F.col("delivery").isNotNull())
-        .select(item, "delivery", F.inline(shares))
+        Ordering.measure(moves, ["insumo_codigo"], order)
+        .per_group(moves, _meet_along_axis)
+        .where(F.col("delivery").isNotNull())
+        .select("insumo_codigo", "delivery", F.inline(shares))
         .where("share > 0")
         .select(
             F.col("delivery.id").alias("entrega_id"),
             F.col("lot.id").alias("compra_id"),
-            item,
+            "insumo_codigo",
             "lot.proveedor",
             F.col("share").cast(QUANTITY).alias("cantidad"),
             F.datediff("delivery.fecha", "lot.fecha").alias("days_held"),
@@ -70,6 +50,35 @@ def allocate_fifo(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _meet_along_axis(moves: DataFrame, by_date: Ordering) -> DataFrame:
+    """Each move's ``start`` on the axis, with the ``purchase`` and the ``delivery`` that last began by then.
+
+    ``more_to_come`` is null once the item's last purchase has begun.
+    """
+    is_delivery, quantity = F.col("is_delivery"), F.col("cantidad")
+    totals = by_date.annotate(
+        moves,
+        delivered=running_total(F.when(is_delivery, quantity).otherwise(0)),
+        purchased=running_total(F.when(is_delivery, 0).otherwise(quantity)),
+    )
+    end = F.when(is_delivery, F.col("delivered")).otherwise(F.col("purchased"))
+    placed = totals.select(*moves.columns, (end - quantity).alias("start"), end.alias("end"))
+    along_axis = Ordering(by_date.keys, ["start", "is_delivery"])
+    if by_date.splits_groups:
+        placed = materialize(placed)
+        along_axis = Ordering.measure(placed, along_axis.keys, along_axis.order)
+
+    own = F.struct("id", "fecha", "proveedor", "end")
+    purchase, delivery = F.when(~is_delivery, own), F.when(is_delivery, own)
+    met = along_axis.annotate(
+        placed,
+        purchase=previous(purchase),
+        delivery=previous(delivery),
+        more_to_come=following(F.when(~is_delivery, True)),
+    )
+    return met.withColumns({"purchase": F.coalesce(purchase, "purchase"), "delivery": F.coalesce(delivery, "delivery")})
+
+
 def fifo_purchase_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each delivered quantity back to the purchases and suppliers that it came from."""
     data = Dataset(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -21,20 +22,23 @@ def count_versions(history: DataFrame) -> DataFrame:
     Three distinct counts in one aggregation would make Spark shuffle every row four times. Instead the
     copies are folded first, and a change time is counted where it differs from the one before.
     """
-    ordering = Ordering.measure(history, ROW_KEY, VERSION_ORDER)
-    extracts = ordering.colocate(history).groupBy(*ROW_KEY, *VERSION_ORDER, period()).agg(F.count("*").alias("copies"))
-    return (
-        ordering.annotate(extracts, changed_before=previous(F.col("updated_at")))
-        .groupBy("table_name", "id")
-        .agg(
-            F.sum("copies").alias("stored_rows"),
-            F.count("*").alias("extracts"),
-            F.count_if(~F.col("updated_at").eqNullSafe(F.col("changed_before"))).alias("versions"),
-            F.min("updated_at").alias("first_updated_at"),
-            F.max("updated_at").alias("last_updated_at"),
-            F.count_distinct("periodo").alias("months"),
+
+    def count(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        extracts = rows.groupBy(*ROW_KEY, *VERSION_ORDER, period()).agg(F.count("*").alias("copies"))
+        return (
+            ordering.annotate(extracts, changed_before=previous(F.col("updated_at")))
+            .groupBy("table_name", "id")
+            .agg(
+                F.sum("copies").alias("stored_rows"),
+                F.count("*").alias("extracts"),
+                F.count_if(~F.col("updated_at").eqNullSafe(F.col("changed_before"))).alias("versions"),
+                F.min("updated_at").alias("first_updated_at"),
+                F.max("updated_at").alias("last_updated_at"),
+                F.count_distinct("periodo").alias("months"),
+            )
         )
-    )
+
+    return Ordering.measure(history, ROW_KEY, VERSION_ORDER).per_group(history, count)
 
 
 def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +51,14 @@ def validity_intervals(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
     Of several loads of one change time the last counts. A return to older content is a change.
     """
-    ordering = Ordering.measure(raw, [spec.key], [spec.cursor])
-    versions = latest_version(ordering.colocate(raw), [spec.key, spec.cursor], ["_ingested_at"])
-    changes = content_changes(versions, ordering, spec.content)
-    return ordering.annotate(changes, version=row_number(), valid_to=following(F.col(spec.cursor))).select(
+
+    def intervals(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        versions = latest_version(rows, [spec.key, spec.cursor], ["_ingested_at"]).select(*spec.columns)
+        changes = content_changes(versions, ordering, spec.content)
+        return ordering.annotate(changes, version=row_number(), valid_to=following(F.col(spec.cursor)))
+
+    in_time = Ordering.measure(raw, [spec.key], [spec.cursor])
+    return in_time.per_group(raw, intervals).select(
         spec.key,
         "version",
         *spec.content,
@@ -86,7 +94,7 @@ def field_corrections(history: DataFrame, content: Sequence[str]) -> DataFrame:
         for name in content
     ]
     return (
-        content_changes(versions, ordering, content)
+        ordering.per_group(versions, partial(content_changes, content=content))
         .where(before.isNotNull())
         .select("*", F.inline(F.array(*values)))
         .where("old_value IS DISTINCT FROM new_value")

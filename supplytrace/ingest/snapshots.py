@@ -45,9 +45,12 @@ def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -
     fresh = lookup_join(captures.select(*spec.columns), reached, [key], "left").where(
         F.col("stored_at").isNull() | (F.col(captured_at) > F.col("stored_at"))
     )
-    ordering = Ordering.measure(captures, [key], [captured_at])
-    changes = content_changes(union_all([fresh, stored]), ordering, spec.content)
-    numbered = ordering.annotate(changes.where(F.col("version").isNull()), number=row_number())
+
+    def new_changes(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        changes = content_changes(rows, ordering, spec.content)
+        return ordering.annotate(changes.where(F.col("version").isNull()), number=row_number())
+
+    numbered = Ordering.measure(captures, [key], [captured_at]).per_group(union_all([fresh, stored]), new_changes)
     version = F.zeroifnull("stored_version") + F.col("number")
     history.append(numbered.select(*spec.columns, version.alias("version")))
 
@@ -79,10 +82,14 @@ def load_snapshots(warehouse: Warehouse, spec: TableSpec, captures: DataFrame) -
 
 def snapshot_turnover(snapshots: DataFrame) -> DataFrame:
     """Per stock snapshot: its size, its quantity, and the ids that came and went since the one before."""
-    ordering = Ordering.measure(snapshots, ["id"], ["captured_at"])
-    positions = ordering.colocate(snapshots).groupBy("id", "captured_at", "cantidad").agg(F.count("*").alias("copies"))
+
+    def sightings(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        positions = rows.groupBy("id", "captured_at", "cantidad").agg(F.count("*").alias("copies"))
+        return ordering.annotate(positions, last_seen=previous(F.col("captured_at")))
+
     by_last_sighting = (
-        ordering.annotate(positions, last_seen=previous(F.col("captured_at")))
+        Ordering.measure(snapshots, ["id"], ["captured_at"])
+        .per_group(snapshots, sightings)
         .groupBy("captured_at", "last_seen")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("ids"), total().alias("cantidad"))
     )

@@ -49,7 +49,10 @@ def ward_capture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_clusters(movements: DataFrame, clusters: int) -> DataFrame:
-    """Each delivered item's recorded and billed share, and the k-means ``cluster`` of that pair."""
+    """Each delivered item's recorded and billed share, and the k-means ``cluster`` of that pair.
+
+    Clusters are numbered by their centres, from the least recorded to the most.
+    """
     items = materialize(
         movements.groupBy("insumo_codigo")
         .agg(*stage_sums(CAPTURE_STAGES))
@@ -67,7 +70,10 @@ def capture_clusters(movements: DataFrame, clusters: int) -> DataFrame:
         return items.withColumn("cluster", own_cluster.cast("int"))
     (scatter,) = items.agg(F.count("*") * sum(map(F.var_pop, RATIOS))).first()
     model = _best_clustering(points.withColumn("features", array_to_vector("point")), clusters, scatter)
-    return model.transform(items.withColumn("features", array_to_vector(point))).drop("features")
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
+    assigned = model.transform(items.withColumn("features", array_to_vector(point)))
+    return assigned.select(*items.columns, F.get(ranks, "cluster").alias("cluster"))
 
 
 def _best_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeansModel:

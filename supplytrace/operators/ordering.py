@@ -18,7 +18,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 from pyspark.sql.types import ArrayType, DateType, TimestampType
 
-from supplytrace.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_shares
+from supplytrace.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_shares, task_count
 
 # Blocks are dealt out to tasks by hash, which evens out only if a task gets several of them.
 SAMPLES_PER_BLOCK = SAMPLES_PER_SHARE // 4
@@ -119,16 +119,26 @@ class Ordering:
         """Whether any group is hot. If so, :meth:`annotate` reads the rows of those groups twice."""
         return self.block is not None
 
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Unless a group is hot, shuffle by the keys now, so that removing copies takes no shuffle of its own."""
-        return rows if self.splits_groups else rows.repartition(*self.keys)
+    def per_group(self, rows: DataFrame, steps: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+        """Apply several ``steps`` that stay within a group, to the ordinary and the hot groups apart.
+
+        Ordinary groups are shuffled by their keys once, after which no window or grouping moves them again.
+        Only the rows of hot groups pay for being aggregated early and cut into blocks.
+        """
+        plain = Ordering(self.keys, self.order)
+        if not self.splits_groups:
+            return steps(rows.repartition(*self.keys), plain)
+        ordinary = steps(rows.where(~self.is_hot).repartition(*self.keys), plain)
+        return ordinary.unionByName(steps(rows.where(self.is_hot), self))
 
     def annotate(self, rows: DataFrame, **wanted: Accumulation) -> DataFrame:
         """Add one column per accumulation, named by its keyword."""
         if not self.splits_groups:
             return rows.withColumns({name: self._within(self.keys, each) for name, each in wanted.items()})
         block, blocked = [*self.keys, "_block"], rows.withColumn("_block", self.block)
-        own = blocked.withColumns({name: self._within(block, each) for name, each in wanted.items()})
+        # With a stated number of tasks, adaptive execution does not merge the blocks back into one.
+        spread = blocked.repartition(task_count(rows), *block)
+        own = spread.withColumns({name: self._within(block, each) for name, each in wanted.items()})
         # One row per block of a hot group, which the size of the sample bounds.
         inherited = F.broadcast(self._inherited(blocked.where(self.is_hot), wanted))
         whole = {name: each.combine(F.col(name), F.col(f"_inherited_{name}")) for name, each in wanted.items()}
@@ -169,7 +179,11 @@ def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
+    def search(wanted: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.try_element_at(ascending, found + stride) <= wanted, found + stride).otherwise(found)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    # Passing the value through an array of one computes it once, rather than at every step.
+    return F.transform(F.array(value), search)[0]

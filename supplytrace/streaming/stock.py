@@ -21,6 +21,12 @@ FEED_SCHEMA = fields(
 PRESENT_SCHEMA = fields(id=WHOLE, captured_at=INSTANT, estado=TEXT)
 
 
+def _state_runs(captures: DataFrame, ordering: Ordering) -> DataFrame:
+    """The captures at which a state began, each with the state that ``ended`` there and its own beginning."""
+    starts = content_changes(captures, ordering, ["estado"]).drop("before")
+    return ordering.annotate(starts, ended=previous(F.struct("estado", "captured_at")))
+
+
 class StockChangeFeed:
     """Emits a row whenever a position's ``estado`` differs from that in its capture before.
 
@@ -43,8 +49,7 @@ class StockChangeFeed:
         if number <= self._present.note().get("portion", -1):
             return
         ordering = Ordering.measure(captures, ["id"], ["captured_at"])
-        starts = content_changes(union_all([self._present.read(), captures]), ordering, ["estado"]).drop("before")
-        runs = materialize(ordering.annotate(starts, ended=previous(F.struct("estado", "captured_at"))))
+        runs = materialize(ordering.per_group(union_all([self._present.read(), captures]), _state_runs))
         changes = runs.where(F.col("ended").isNotNull()).select(
             "id",
             F.col("captured_at").alias("changed_at"),

@@ -7,6 +7,7 @@ from itertools import pairwise, product
 from operator import itemgetter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from supplytrace.marts.gaps import CAPTURE_STAGES
@@ -54,6 +55,12 @@ def test_the_forecast_beats_simple_rules_without_seeing_the_future(spark, sample
     assert_same_rows(blind, [(item, month, forecast) for item, month, _, forecast in found])
 
 
+def test_the_forecast_follows_steady_growth_and_the_length_of_the_month(spark):
+    rows = [{"fecha": day(number), "cantidad": round(1000 * 1.002**number, 2)} for number in range(-365, 90)]
+    for *_, actual, forecast in rows_of(forecast_demand(frame(spark, DELIVERIES.schema, rows), NEW_YEAR, 3)):
+        assert forecast == pytest.approx(actual, rel=0.01)
+
+
 def test_every_recent_delivery_gets_its_label_and_a_probability(spark, data_dir):
     recorded = {(row["insumo_codigo"], row["cantidad"], row["fecha"]) for row in moved(data_dir, CLINICAL)}
 
@@ -118,6 +125,7 @@ def test_the_clusters_explain_three_quarters_of_the_variance(spark, sample_dir):
     clusters = [found[found[:, 2] == label, :2] for label in range(5)]
     within = sum(len(points) * points.var(axis=0).sum() for points in clusters)
     assert within <= len(found) * found[:, :2].var(axis=0).sum() / 4
+    assert clusters[0][:, 0].mean() < clusters[2][:, 0].mean() < clusters[4][:, 0].mean()
 
 
 def test_every_invoice_has_one_place_in_the_audit_queue(spark, data_dir):

@@ -35,7 +35,7 @@ SKEWED = "key string, place long, value long"
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "overall"])
 @pytest.mark.parametrize("count", [50, 3000])
-def test_scans_equal_a_walk_through_each_sorted_group(spark, keys, count):
+def test_accumulations_equal_a_walk_through_each_sorted_group(spark, keys, count):
     records = skewed_rows(count)
     rows, value = small_frame(spark, records, SKEWED), F.col("value")
     ordering = Ordering.measure(rows, keys, ["place"])
@@ -60,6 +60,17 @@ def test_scans_equal_a_walk_through_each_sorted_group(spark, keys, count):
     assert_same_rows(rows_of(found), wanted)
 
 
+def test_steps_within_ordinary_groups_share_one_shuffle_and_hot_groups_lose_no_row(spark):
+    def count_distinct_places(rows, ordering):
+        return ordering.annotate(rows.distinct(), number=row_number()).groupBy("key").agg(F.max("number"))
+
+    records = skewed_rows(1000)
+    rows = small_frame(spark, records * 2, SKEWED)
+    found = Ordering.measure(rows, ["key"], ["place"]).per_group(rows, count_distinct_places)
+    assert_same_rows(rows_of(found), Counter(key for key, *_ in records).items())
+    assert plan_of(Ordering(["key"], ["place"]).per_group(rows, count_distinct_places)).count("hashpartitioning") == 1
+
+
 def test_no_block_holds_much_more_than_one_tasks_share(spark):
     rows = small_frame(spark, skewed_rows(20_000), SKEWED)
     blocks = rows.groupBy("key", Ordering.measure(rows, ["key"], ["place"]).block).count()
