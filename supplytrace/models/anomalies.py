@@ -50,10 +50,8 @@ def score_invoices(history: DataFrame) -> DataFrame:
         F.struct(*[F.avg(name).alias(name) for name in SIGNALS]).alias("mean"),
         F.struct(*[(F.stddev_pop(name) + MIN_SPREAD).alias(name) for name in SIGNALS]).alias("spread"),
     )
-    excess = {
-        name: F.greatest((F.col(name) - F.col("mean")[name]) / F.col("spread")[name], F.lit(0.0))
-        for name in SIGNALS
-    }
+    mean, spread = F.col("mean"), F.col("spread")
+    excess = {name: F.greatest((F.col(name) - mean[name]) / spread[name], F.lit(0.0)) for name in SIGNALS}
     # Six decimals hide the last bits of the means, which depend on the order of addition.
     score = F.round(F.sqrt(sum(value * value for value in excess.values())), 6)
     strongest = F.greatest(*[F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excess.items()])
@@ -83,17 +81,23 @@ def _line_signals(history: DataFrame) -> DataFrame:
         .where(F.col("nro_factura") != "")
         .select(*INVOICE, "insumo_codigo", period(), magnitude.alias("magnitude"), "corrections")
     )
+    with_habits = lookup_join(lines, _billing_habits(lines), ["obra_social", "insumo_codigo"])
+    return (
+        lookup_join(with_habits, _unsupported_shares(history), ITEM_MONTH, "left", like=lines)
+        .withColumn("odd_quantity", F.abs(F.col("magnitude") - F.col("usual_magnitude")) / F.col("item_spread"))
+        .fillna(0.0, ["undelivered", "unrecorded"])
+    )
+
+
+def _unsupported_shares(history: DataFrame) -> DataFrame:
+    """The item-months that were billed above their deliveries or their records, and by what share."""
     billed = F.col("qty_facturacion")
-    support = item_month_totals(latest_version(history, ROW_KEY).where("cantidad > 0"), CAPTURE_STAGES).select(
+    shares = item_month_totals(latest_version(history, ROW_KEY).where("cantidad > 0"), CAPTURE_STAGES).select(
         *ITEM_MONTH,
         ratio(F.greatest(billed - F.col("qty_entrega"), F.lit(0)), billed).alias("undelivered"),
         ratio(F.greatest(billed - F.col("qty_hc"), F.lit(0)), billed).alias("unrecorded"),
     )
-    judged = lookup_join(lines, _billing_habits(lines), ["obra_social", "insumo_codigo"])
-    odd_quantity = F.abs(F.col("magnitude") - F.col("usual_magnitude")) / F.col("item_spread")
-    return lookup_join(judged, support, ITEM_MONTH, "left", like=lines).withColumn(
-        "odd_quantity", odd_quantity
-    ).fillna(0.0, ["undelivered", "unrecorded"])
+    return materialize(shares.where("undelivered > 0 OR unrecorded > 0"))
 
 
 def _billing_habits(lines: DataFrame) -> DataFrame:
@@ -109,15 +113,16 @@ def _billing_habits(lines: DataFrame) -> DataFrame:
     items = pairs.groupBy("insumo_codigo").agg(
         F.sum(count).alias("item_lines"), mean.alias("item_mean"), (F.sqrt(variance) + MIN_SPREAD).alias("item_spread")
     )
-    insurers = pairs.groupBy("obra_social").agg(F.sum(count).alias("insurer_lines"))
+    insurers = materialize(pairs.groupBy("obra_social").agg(F.sum(count).alias("insurer_lines")))
     expected = F.col("item_lines") * (F.col("insurer_lines") / pairs.agg(F.sum(count)).scalar())
-    return lookup_join(lookup_join(pairs, items, ["insumo_codigo"]), insurers, ["obra_social"], like=pairs).select(
+    habits = lookup_join(lookup_join(pairs, items, ["insumo_codigo"]), insurers, ["obra_social"], like=pairs).select(
         "obra_social",
         "insumo_codigo",
         F.greatest(F.log((expected + 1) / (count + 1)), F.lit(0.0)).alias("rare_item"),
         ((F.col("sizes") + PRIOR_LINES * F.col("item_mean")) / (count + PRIOR_LINES)).alias("usual_magnitude"),
         "item_spread",
     )
+    return materialize(habits)
 
 
 def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
