@@ -38,9 +38,10 @@ Command = Callable[[SparkSession, Namespace], bool | None]
 def nightly(spark: SparkSession, options: Namespace) -> bool:
     """Count the sources, load their deltas, check raw, and rebuild the marts."""
     privacy = Privacy.from_settings(os.environ.get("PSEUDONYMIZE"), os.environ.get("PSEUDONYM_PEPPER"))
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse, database = Warehouse(spark, options.warehouse), _source_database(options)
     loading = _load_options(options, lookback=options.lookback)
-    report = run_nightly(warehouse, _sources(spark, options, STAGES), privacy, loading)
+    counted = {stage: partial(database.read_for_counting, spark, stage) for stage in STAGES} if database else None
+    report = run_nightly(warehouse, _sources(spark, options, STAGES), privacy, loading, counted)
     if report.succeeded and options.database:
         Marts(warehouse).offer_to_sql(options.database)
     print(report)
@@ -77,7 +78,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def capture(spark: SparkSession, options: Namespace) -> None:
     """Keep the stock table's changes since its last capture, or a full snapshot of it."""
-    warehouse, database = Warehouse(spark, options.warehouse), _database(options)
+    warehouse, database = Warehouse(spark, options.warehouse), _source_database(options)
     captures = database.capture(spark, STOCK) if database else Dataset(spark, options.source).source(STOCK)
     if options.full:
         load_snapshots(warehouse, STOCK, captures)
@@ -189,7 +190,7 @@ def _load_options(options: Namespace, **window: timedelta) -> LoadOptions:
     return LoadOptions(settle=options.settle, recheck=options.recheck, retries=Retries(options.attempts), **window)
 
 
-def _database(options: Namespace) -> SourceDatabase | None:
+def _source_database(options: Namespace) -> SourceDatabase | None:
     if not options.source.startswith("jdbc:"):
         return None
     login = {"user": os.environ.get("SOURCE_USER"), "password": os.environ.get("SOURCE_PASSWORD")}
@@ -198,6 +199,6 @@ def _database(options: Namespace) -> SourceDatabase | None:
 
 
 def _sources(spark: SparkSession, options: Namespace, stages: Sequence[Stage]) -> dict[Stage, Source]:
-    database = _database(options)
+    database = _source_database(options)
     read = partial(database.read, spark) if database else Dataset(spark, options.source).source
     return {stage: partial(read, stage) for stage in stages}

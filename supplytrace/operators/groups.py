@@ -17,23 +17,23 @@ MASK_BITS = 63
 ORDINARY_WIDTH = 16
 
 
-def mark_widest(memberships: DataFrame, at_most: int) -> DataFrame:
-    """Add ``bit``: a power of two of its own for each of the widest groups, and 0 for all others."""
+def mark_widest(memberships: DataFrame) -> DataFrame:
+    """Add ``bit``: 0 for an ordinary group, and for each of the widest a power of two that grows with its width."""
     widest = (
         memberships.groupBy("group")
         .count()
         .where(F.col("count") > ORDINARY_WIDTH)
         .orderBy(F.desc("count"), "group")
-        .limit(min(at_most, MASK_BITS))
-        .select(F.posexplode(F.sort_array(F.collect_list("group"))).alias("place", "group"))
-        .select("group", F.expr("shiftleft(1L, place)").alias("bit"))
+        .limit(MASK_BITS)
+        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("count", "group")))).alias("place", "wide"))
+        .select("wide.group", F.expr("shiftleft(1L, place)").alias("bit"))
     )
     return memberships.select("group", "member").join(F.broadcast(widest), "group", "left").fillna({"bit": 0})
 
 
 def count_companions(memberships: DataFrame) -> DataFrame:
     """Per ``member`` that has any, the number of ``companions``: other members it shares a group with."""
-    marked = mark_widest(memberships, MASK_BITS)
+    marked = mark_widest(memberships)
     masks = materialize(marked.groupBy("member").agg(F.bit_or("bit").alias("mask")))
 
     # Members with equal masks have the same companions in the wide groups, so they are counted as a class.
@@ -69,22 +69,27 @@ def frequent_sets(memberships: DataFrame, min_groups: int, max_size: int) -> Dat
     Returns the sorted ``members``, their ``support``, and the ``top_support`` of the commonest single one.
 
     Sets grow a member at a time, and only two frequent sets with a common beginning are joined (Agrawal
-    and Srikant, 1994). Fewer than ``min_groups`` groups are set aside, so every frequent set also turns
-    up in an ordinary group, and the wide ones merely add to its support.
+    and Srikant, 1994). A set's support in the wide groups is read from the masks. If it occurs in no other
+    group, it is found in the narrowest of them, where just those members take part that have enough wider ones.
     """
-    marked = materialize(mark_widest(memberships, min_groups - 1))
+    marked = materialize(mark_widest(memberships))
     singles = (
         marked.groupBy("member")
         .agg(F.count("*").alias("top_support"), F.bit_or("bit").alias("mask"))
         .where(F.col("top_support") >= min_groups)
     )
-    occurrences = lookup_join(marked.where("bit = 0"), singles, ["member"]).withColumn("members", F.array("member"))
+    ordinary, groups_as_wide = F.col("bit") == 0, F.expr("bit_count(mask & -bit)")
+    occurrences = (
+        lookup_join(marked, singles, ["member"])
+        .where(ordinary | (groups_as_wide >= min_groups))
+        .withColumn("members", F.array("member"))
+    )
     levels = []
     for size in range(2, max_size + 1):
         candidates = materialize(_extend(occurrences, size))
         levels.append(
             candidates.groupBy("members", "top_support", "mask")
-            .agg((F.count("*") + F.bit_count("mask")).alias("support"))
+            .agg((F.count_if(ordinary) + F.bit_count("mask")).alias("support"))
             .where(F.col("support") >= min_groups)
         )
         if size < max_size:
@@ -96,6 +101,7 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Within each group, the sets of ``size`` made of two sets that differ in their last member only."""
     parts = occurrences.select(
         "group",
+        "bit",
         F.slice("members", 1, size - 2).alias("common"),
         F.element_at("members", -1).alias("last"),
         "top_support",
@@ -107,6 +113,7 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
         .where("a.last < b.last")
         .select(
             "group",
+            "a.bit",
             F.concat("common", F.array("a.last", "b.last")).alias("members"),
             F.greatest("a.top_support", "b.top_support").alias("top_support"),
             F.expr("a.mask & b.mask").alias("mask"),

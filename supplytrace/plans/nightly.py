@@ -68,11 +68,16 @@ def run_nightly(
     sources: Mapping[Stage, Source],
     privacy: Privacy = PLAIN_CHARTS,
     options: LoadOptions = PLAIN_LOAD,
+    for_counting: Mapping[Stage, Source] | None = None,
 ) -> RunReport:
-    """Run all steps. The marts are rebuilt even if nothing was loaded, so changed logic takes effect."""
-    options.retries.run("count the sources", lambda: record_row_counts(warehouse, connect_all(sources)))
+    """Run all steps. The marts are rebuilt even if nothing was loaded, so changed logic takes effect.
+
+    ``for_counting`` may give the same sources in a form that is cheaper to count, as a database offers.
+    """
+    counted = for_counting or sources
+    options.retries.run("count the sources", lambda: record_row_counts(warehouse, connect_all(counted)))
     loads = ingest_tables(warehouse, sources, options)
-    return replace(rebuild_if_complete(warehouse, sources, privacy, options.retries), loads=loads)
+    return replace(rebuild_if_complete(warehouse, counted, privacy, options.retries), loads=loads)
 
 
 def nightly_ingest_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from supplytrace.ingest.watermarks import loaded_parts, watermarks
-from supplytrace.operators.tables import stack, union_all
+from supplytrace.operators.tables import count_rows
 from supplytrace.schema import TableSpec
 from supplytrace.session import small_frame
 from supplytrace.sources.dataset import Dataset
@@ -56,15 +56,9 @@ def check_counts(
     A lost id and a deleted one cancel out here; ``reconcile_keys`` tells them apart.
     """
     marks = watermarks(state, sources)
-    source_rows = stack({spec: rows.select() for spec, rows in loaded_parts(sources, marks).items()})
-    raw_ids = stack({spec: raws[spec].select(spec.key).distinct().select() for spec in sources})
-    per_table = (
-        union_all([source_rows.withColumn("at_source", F.lit(True)), raw_ids.withColumn("in_raw", F.lit(True))])
-        .groupBy("table_name")
-        .agg(F.count("at_source"), F.count("in_raw"))
-    )
-    counts = {name: (at_source, in_raw) for name, at_source, in_raw in per_table.collect()}
-    return [CountCheck(spec.name, mark, *counts.get(spec.name, (0, 0))) for spec, mark in marks.items()]
+    at_source = dict(count_rows(loaded_parts(sources, marks)).collect())
+    in_raw = dict(count_rows({spec: raws[spec].select(spec.key).distinct() for spec in sources}).collect())
+    return [CountCheck(spec.name, mark, at_source[spec.name], in_raw[spec.name]) for spec, mark in marks.items()]
 
 
 def marts_allowed(checks: Sequence[CountCheck]) -> bool:

@@ -5,12 +5,15 @@ from uuid import uuid4
 
 import pytest
 
+from supplytrace.cli.main import main
 from supplytrace.functions.dates import MICROSECOND
 from supplytrace.ingest.incremental import LIVE_LOAD, ingest_table
-from supplytrace.ingest.watermarks import pending_rows
+from supplytrace.ingest.watermarks import loaded_parts, pending_rows
+from supplytrace.operators.tables import count_rows
 from supplytrace.schema import BILLING, STATE_SCHEMA, STOCK
 from supplytrace.sources.database import FETCH_ROWS, SourceDatabase
 from tests.building import frame, hour
+from tests.clinic import as_sources, clinic_tables
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 # The texts are made up, and deliberately awkward.
@@ -24,8 +27,12 @@ LINES = [
 def url(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     address = f"jdbc:derby:memory:{uuid4().hex}"
-    frame(spark, BILLING.schema, LINES).write.jdbc(f"{address};create=true", "lines")
-    frame(spark, STOCK.schema, [{"captured_at": hour(0)}] * 3).drop("captured_at").write.jdbc(address, STOCK.name)
+    tables = as_sources(spark, clinic_tables()) | {
+        "lines": frame(spark, BILLING.schema, LINES),
+        STOCK: frame(spark, STOCK.schema, [{"captured_at": hour(0)}] * 3).drop("captured_at"),
+    }
+    for name, rows in tables.items():
+        rows.write.jdbc(f"{address};create=true", f'"{name}"')
     return address
 
 
@@ -49,6 +56,19 @@ def test_a_database_can_feed_the_incremental_load(spark, url, warehouse):
     assert (load.rows, load.watermark) == (4, LINES[-1]["updated_at"])
 
 
+def test_the_database_does_the_counting_and_its_address_stays_out_of_the_settings(spark, url):
+    lines = SourceDatabase(url).read_for_counting(spark, BILLING, "APP.lines")
+    counts = count_rows(loaded_parts({BILLING: lines}, {BILLING: LINES[2]["updated_at"]}))
+    assert "PushedAggregates: [COUNT(*)]" in plan_of(counts)
+    assert rows_of(counts) == [(BILLING.name, 3)]
+    assert url not in spark.conf.getAll.values()
+
+
+def test_a_whole_night_runs_from_a_database(url, tmp_path, capsys):
+    assert main(["nightly", "--source", url, "--warehouse", str(tmp_path), "--readers", "2", "--recheck"]) == 0
+    assert "insumo_evento: published 124 rows" in capsys.readouterr().out
+
+
 def test_a_capture_stamps_all_rows_with_one_time(spark, url):
     times = rows_of(SourceDatabase(url).capture(spark, STOCK), "captured_at")
     assert len(times) == 3 and len(set(times)) == 1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplytrace.operators.graphs import connected_components
-from supplytrace.operators.groups import count_companions, frequent_sets
+from supplytrace.operators.groups import MASK_BITS, count_companions, frequent_sets
 from supplytrace.operators.least_squares import GRAM_VARIABLES, bounded_least_squares
 from supplytrace.operators.medians import doubled_median
 from supplytrace.operators.ordering import Ordering, following, previous, row_number, running_total
@@ -159,7 +159,9 @@ def memberships(spark, baskets):
     return small_frame(spark, rows, "group long, member long")
 
 
-def test_companions_equal_those_of_all_pairs(large_spark, baskets):
+@pytest.mark.parametrize("mask_bits", [2, MASK_BITS])
+def test_companions_equal_those_of_all_pairs(large_spark, baskets, monkeypatch, mask_bits):
+    monkeypatch.setattr("supplytrace.operators.groups.MASK_BITS", mask_bits)
     companions = defaultdict(set)
     for members in baskets:
         for member in members:
@@ -179,6 +181,15 @@ def test_frequent_sets_equal_those_of_all_subsets(large_spark, baskets):
     assert_same_rows(rows_of(found, "members", "support", "top_support"), wanted)
 
 
+def test_a_set_that_only_huge_groups_hold_is_found_without_pairing_their_members(spark):
+    # Each member of the crowd is in three of nine huge groups, and in two that hold nothing else.
+    groups = "array(id % 9, (id + 1) % 9, (id + 2) % 9, 10 + 2 * id, 11 + 2 * id)"
+    crowd = spark.range(200_000).selectExpr(f"explode({groups}) AS group", "id AS member")
+    pair = spark.range(9).selectExpr("id AS group", "explode(array(-2L, -1L)) AS member")
+    found = frequent_sets(crowd.unionByName(pair), min_groups=5, max_size=3)
+    assert rows_of(found, "members", "support") == [([-2, -1], 9)]
+
+
 def one_edit_apart(one, other):
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
