@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -54,6 +56,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless stream piles up no tables."""
+    with scratch_folder(rows.sparkSession, "rows") as folder:
+        yield _write_and_read(rows, f"{folder}/table")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the scratch area, which is removed when the block ends."""
+    path = scratch_path(spark, label)
+    files = Files(spark, path)
+    files.create_folder(path)
+    try:
+        yield path
+    finally:
+        files.discard(path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

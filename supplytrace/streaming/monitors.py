@@ -14,7 +14,7 @@ from supplytrace.operators.proximity import flag_answered
 from supplytrace.operators.tables import stack
 from supplytrace.operators.versions import VERSION_ORDER
 from supplytrace.schema import CLINICAL, DELIVERIES, INSTANT, QUANTITY, ROW_KEY, SAME_SUPPLY, TEXT, WHOLE, Stage, fields
-from supplytrace.scratch import materialize, scratch_path
+from supplytrace.scratch import materialized, scratch_path
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
 from supplytrace.streaming.playback import in_time_order, play_back
@@ -117,10 +117,10 @@ class UnrecordedAlerts:
         rows = self._waiting.read().unionByName(arrived.where("cantidad > 0"))
         records = rows.where(~is_delivery)
         flagged = flag_answered(rows.where(is_delivery), records, SAME_SUPPLY, time, self._early, self._late)
-        unanswered = materialize(flagged.where(~F.col("answered")).drop("answered"))
-        self._alerts.add(self._as_alerts(unanswered.where(overdue)), number)
-        still_needed = unanswered.where(~overdue).unionByName(records.where(~outdated))
-        self._waiting.publish(still_needed, portion=number, reached=reached)
+        with materialized(flagged.where(~F.col("answered")).drop("answered")) as unanswered:
+            self._alerts.add(self._as_alerts(unanswered.where(overdue)), number)
+            still_needed = unanswered.where(~overdue).unionByName(records.where(~outdated))
+            self._waiting.publish(still_needed, portion=number, reached=reached)
 
     def close(self) -> None:
         """Declare that the input has ended, and alert on the deliveries that are still waiting."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrace.schema import TableSpec
-from supplytrace.scratch import scratch_path
+from supplytrace.scratch import scratch_folder
 from supplytrace.session import in_parallel
 from supplytrace.sources.files import Files
 from supplytrace.sources.table import parquet_writer
@@ -42,23 +42,19 @@ def play_back(
     job is stopped and resumed from its checkpoint between any two portions.
     """
     spark = next(iter(tables.values())).sparkSession
-    root = scratch_path(spark, "playback")
-    files = Files(spark, root)
+    with scratch_folder(spark, "playback") as root:
+        files = Files(spark, root)
 
-    def hold_back(spec: TableSpec) -> DataFrame:
-        rows = tables[spec].select(*[name for name in tables[spec].columns if columns is None or name in columns])
-        portioned = rows.withColumn("portion", split(spec, rows, portions))
-        parquet_writer(portioned).partitionBy("portion").parquet(f"{root}/held/{spec}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return reader.parquet(files.create_folder(f"{root}/arrived/{spec}"))
+        def hold_back(spec: TableSpec) -> DataFrame:
+            rows = tables[spec].select(*[name for name in tables[spec].columns if columns is None or name in columns])
+            portioned = rows.withColumn("portion", split(spec, rows, portions))
+            parquet_writer(portioned).partitionBy("portion").parquet(f"{root}/held/{spec}")
+            reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+            return reader.parquet(files.create_folder(f"{root}/arrived/{spec}"))
 
-    files.create_folder(root)
-    try:
         streams = in_parallel(spark, hold_back, tables)
         for number in range(portions):
             for spec in tables:
                 for folder in files.matching(f"{root}/held/{spec}/portion={number}"):
                     files.move(folder, f"{root}/arrived/{spec}/{number}")
             start(streams).awaitTermination()
-    finally:
-        files.discard(root)

@@ -9,7 +9,7 @@ from supplytrace.operators.ordering import Ordering, previous
 from supplytrace.operators.tables import union_all
 from supplytrace.operators.versions import content_changes, latest_version
 from supplytrace.schema import INSTANT, QUANTITY, STOCK, TEXT, WHOLE, fields
-from supplytrace.scratch import materialize, scratch_path
+from supplytrace.scratch import materialized, scratch_path
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
 from supplytrace.streaming.playback import in_time_order, play_back
@@ -27,6 +27,17 @@ def _state_runs(captures: DataFrame, ordering: Ordering) -> DataFrame:
     return ordering.annotate(starts, ended=previous(F.struct("estado", "captured_at")))
 
 
+def _as_changes(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("ended").isNotNull()).select(
+        "id",
+        F.col("captured_at").alias("changed_at"),
+        F.col("ended.estado").alias("old_estado"),
+        F.col("estado").alias("new_estado"),
+        F.col("ended.captured_at").alias("old_since"),
+        "cantidad",
+    )
+
+
 class StockChangeFeed:
     """Emits a row whenever a position's ``estado`` differs from that in its capture before.
 
@@ -49,18 +60,10 @@ class StockChangeFeed:
         if number <= self._present.note().get("portion", -1):
             return
         ordering = Ordering.measure(captures, ["id"], ["captured_at"])
-        runs = materialize(ordering.per_group(union_all([self._present.read(), captures]), _state_runs))
-        changes = runs.where(F.col("ended").isNotNull()).select(
-            "id",
-            F.col("captured_at").alias("changed_at"),
-            F.col("ended.estado").alias("old_estado"),
-            F.col("estado").alias("new_estado"),
-            F.col("ended.captured_at").alias("old_since"),
-            "cantidad",
-        )
-        self._feed.add(changes, number)
-        present = latest_version(runs, ["id"], ["captured_at"]).select(*PRESENT_SCHEMA.names)
-        self._present.publish(present, portion=number)
+        with materialized(ordering.per_group(union_all([self._present.read(), captures]), _state_runs)) as runs:
+            self._feed.add(_as_changes(runs), number)
+            present = latest_version(runs, ["id"], ["captured_at"]).select(*PRESENT_SCHEMA.names)
+            self._present.publish(present, portion=number)
 
     def read(self) -> DataFrame:
         """All changes emitted so far."""

@@ -9,10 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from supplytrace.schema import STAGES, STOCK
 
+# The datasets on which whole jobs are compared. Each has a fixture named ``<dataset>_dir``.
+DATASETS = ["awkward", *[pytest.param(name, marks=pytest.mark.slow) for name in ("sample", "empty")]]
+
 TABLES = (
     *[stage.name for stage in STAGES],
     *[stage.raw_name for stage in STAGES],

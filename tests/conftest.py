@@ -12,6 +12,7 @@ from supplytrace.session import open_session, prepare
 from supplytrace.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
 from tests.building import write_dataset
+from tests.comparing import DATASETS
 
 # The tests run thousands of tiny jobs, for which small buffers and a quick start matter most.
 TEST_SETTINGS = {
@@ -55,7 +56,7 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward", "sample", "empty"])
+@pytest.fixture(params=DATASETS)
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 

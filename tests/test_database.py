@@ -64,6 +64,7 @@ def test_the_database_does_the_counting_and_its_address_stays_out_of_the_setting
     assert url not in spark.conf.getAll.values()
 
 
+@pytest.mark.slow
 def test_a_whole_night_runs_from_a_database(url, tmp_path, capsys):
     assert main(["nightly", "--source", url, "--warehouse", str(tmp_path), "--readers", "2", "--recheck"]) == 0
     assert "insumo_evento: published 124 rows" in capsys.readouterr().out

@@ -72,6 +72,7 @@ def test_heavy_items_are_the_commonest(spark, data_dir):
         assert_leaders([row for row in found if row["table_name"] == stage.name], counts, 20)
 
 
+@pytest.mark.slow
 def test_heavy_items_stay_accurate_with_more_codes_than_the_sketch_holds(spark):
     numbers = spark.range(300_000, numPartitions=3)
     tables = {

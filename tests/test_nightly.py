@@ -102,6 +102,7 @@ def test_a_night_without_changes_loads_nothing_and_still_rebuilds(spark, loaded)
     assert loaded.row_counts.read().count() == 8 and loaded.state.read().count() == 4
 
 
+@pytest.mark.slow
 def test_a_source_that_refuses_every_other_connection_does_not_fail_the_night(spark, loaded):
     sources, refusals = as_sources(spark, clinic_tables()), cycle([True, False])
 

@@ -181,6 +181,7 @@ def test_frequent_sets_equal_those_of_all_subsets(large_spark, baskets):
     assert_same_rows(rows_of(found, "members", "support", "top_support"), wanted)
 
 
+@pytest.mark.slow
 def test_a_set_that_only_huge_groups_hold_is_found_without_pairing_their_members(spark):
     # Each member of the crowd is in three of nine huge groups, and in two that hold nothing else.
     groups = "array(id % 9, (id + 1) % 9, (id + 2) % 9, 10 + 2 * id, 11 + 2 * id)"

@@ -6,10 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from supplytrace.jobs import PACKAGE, all_jobs, plain_sql
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import DATASETS, assert_matches_sql, plan_of
 
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
-DATASETS = ["awkward", *[pytest.param(name, marks=pytest.mark.slow) for name in ("sample", "empty")]]
 
 
 def compare(spark, job, data_dir):

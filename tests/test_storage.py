@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from supplytrace.schema import DELIVERIES, PURCHASES
-from supplytrace.scratch import clear_scratch, materialize
+from supplytrace.scratch import clear_scratch, materialize, materialized
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.files import Commits, Files
 from supplytrace.sources.table import Layout, StoredTable
@@ -106,3 +106,10 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path
     assert materialize(session.range(5)).count() == 5 and data_files(tmp_path)
     clear_scratch()
     assert [path.name for path in tmp_path.iterdir()] == ["unrelated"]
+
+
+def test_a_table_materialized_for_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(5)) as rows:
+        files = [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
+        assert rows.count() == 5 and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
