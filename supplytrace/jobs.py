@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 PACKAGE = Path(__file__).parent
+JOB_PACKAGES = ("analytics", "history", "ingest", "marts", "models", "plans", "quality", "recovery", "streaming")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    modules = [import_module(found.name) for found in pkgutil.walk_packages([str(PACKAGE)], f"{__package__}.")]
+    """Every job of the warehouse, by name."""
+    modules = [
+        import_module(found.name)
+        for package in JOB_PACKAGES
+        for found in pkgutil.iter_modules([str(PACKAGE / package)], f"{__package__}.{package}.")
+    ]
     return {
         name: function
         for module in modules

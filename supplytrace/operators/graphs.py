@@ -6,21 +6,34 @@ its longest chain, and the number of links never grows.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.operators.skew import lookup_join
-from supplytrace.scratch import materialize
+from supplytrace.scratch import Store, materialize, materialized
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """For every ``node`` linked to another: the smallest node of its ``component``, and that one's ``size``."""
+    links = component_roots(edges, left, right)
+    sizes = links.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    nodes = lookup_join(links, sizes, ["component"]).unionByName(sizes.withColumn("node", F.col("component")))
+    return nodes.select("node", "component", "size")
+
+
+def component_roots(edges: DataFrame, left: str, right: str, store: Store = materialize) -> DataFrame:
+    """For every ``node`` that can reach a smaller one: the smallest, as its ``component``.
+
+    The result is written by ``store``. The table of each pass is removed as soon as the next is written.
+    """
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(links.where("high <> low").distinct())
-    while not _all_stars(links):
-        links = materialize(_contract(links))
-    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    nodes = lookup_join(links, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
-    return nodes.select(F.col("high").alias("node"), F.col("low").alias("component"), "size")
+    with ExitStack() as current:
+        links = current.enter_context(materialized(links.where("high <> low").distinct()))
+        while not _all_stars(links):
+            with current.pop_all():
+                links = current.enter_context(materialized(_contract(links)))
+        return store(links.toDF("node", "component"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplytrace.sources.files import Files
 
+Store = Callable[[DataFrame], DataFrame]
+
 # The folder that this process has made under each shared folder, and the handle that may remove it.
 _areas: dict[str, tuple[str, Files]] = {}
 _areas_lock = Lock()
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="supplytrace-"))
         folder = context.getCheckpointDir()
@@ -66,6 +68,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, f"{folder}/table")
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """Give a :func:`materialize` whose tables are all removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder in the scratch area, which is removed when the block ends."""

@@ -46,14 +46,18 @@ class Files:
         if not self._system.rename(self._path(path), self._path(target)):
             raise OSError(f"Could not move {path} to {target}")
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(path).decode()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears with all of its content at once."""
         stream = self._system.create(self._path(f"{path}.draft"), False)

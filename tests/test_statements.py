@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from supplytrace.jobs import PACKAGE, all_jobs, plain_sql
+from supplytrace.jobs import JOB_PACKAGES, PACKAGE, all_jobs, plain_sql
 from tests.comparing import DATASETS, assert_matches_sql, plan_of
 
 STATED = {name: job for name, job in all_jobs().items() if plain_sql(job)}
@@ -41,4 +41,4 @@ def test_job_matches_its_statement(comparisons, dataset, name):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in PACKAGE.glob("*/*.sql")} == set(STATED)
+    assert {path.stem for package in JOB_PACKAGES for path in (PACKAGE / package).glob("*.sql")} == set(STATED)
