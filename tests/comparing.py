@@ -70,8 +70,15 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(column.name, "ascending") for column in doubles_last])
 
 
+def _kind(column: pa.DataType) -> str:
+    """A type without its width. DuckDB widens sums of whole numbers to decimals without a fraction."""
+    if pa.types.is_integer(column) or (pa.types.is_decimal(column) and not column.scale):
+        return "whole number"
+    return "decimal" if pa.types.is_decimal(column) else str(column)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the columns and rows that DuckDB computes from the tables in ``data_dir``."""
+    """``result`` has the columns, types and rows that DuckDB computes from the tables in ``data_dir``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
@@ -83,6 +90,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"
     found, wanted = _sorted(found), _sorted(wanted)
     for name, ours, theirs in zip(found.column_names, found.columns, wanted.columns, strict=True):
+        assert _kind(ours.type) == _kind(theirs.type), f"{name} is a {ours.type} instead of a {theirs.type}"
         if not ours.equals(theirs.cast(ours.type)):
             for one, other in zip(ours.to_pylist(), theirs.to_pylist(), strict=True):
                 assert _agree(one, other), f"{name} is {one!r} instead of {other!r}"
@@ -93,6 +101,21 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {result}", result=result).first()[0]
 
 
+def rows_through(collected: DataFrame, operator: str, metric: str = "shuffleRecordsWritten") -> int:
+    """One metric, summed over all operators of one kind in the plan of a result that has been collected."""
+    total, waiting = 0, [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName().startswith(operator):
+            total += node.metrics().apply(metric).value()
+        waiting += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The Parquet files anywhere under a local folder."""
     return sorted(path for path in Path(str(folder).removeprefix("file:")).rglob("*.parquet") if path.is_file())
