@@ -22,22 +22,11 @@ from xxhash import xxh3_128_digest
 
 from supplytrace.llm.arrays import list_array
 from supplytrace.llm.near_cells import ANY_BAND, Comparison
-from supplytrace.llm.rows import (
-    ROW_KEY,
-    column,
-    likely_in,
-    numbers_below,
-    one_per_key,
-    row_key,
-    select,
-    share,
-    unwrap,
-    utf8,
-    wrap,
-)
+from supplytrace.llm.rows import ROW_KEY, column, numbers_below, one_per_key, row_key, select, share, unwrap, utf8, wrap
 from supplytrace.llm.sketches import Sketching, shingle_set
 from supplytrace.llm.workers import map_groups, map_texts
 from supplytrace.operators.graphs import component_roots
+from supplytrace.operators.pruning import likely_in
 from supplytrace.operators.skew import lookup_join
 from supplytrace.scratch import Store, materialize, working_tables
 

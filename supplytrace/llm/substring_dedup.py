@@ -26,9 +26,10 @@ from xxhash import xxh3_128_digest
 from supplytrace.llm.anchors import cut_passages
 from supplytrace.llm.arrays import bytes_of, owners
 from supplytrace.llm.bwt import repeated_ranges
-from supplytrace.llm.rows import ROW_KEY, column, likely_in, one_per_key, row_key, select, unwrap, utf8, wrap
+from supplytrace.llm.rows import ROW_KEY, column, one_per_key, row_key, select, unwrap, utf8, wrap
 from supplytrace.llm.spans import merge_spans, without_spans
 from supplytrace.llm.workers import batches_of, map_groups, map_texts
+from supplytrace.operators.pruning import likely_in
 from supplytrace.operators.skew import lookup_join
 from supplytrace.scratch import Store, materialize, working_tables
 
