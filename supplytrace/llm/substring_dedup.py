@@ -65,8 +65,7 @@ def find_repeats(
     anchor_lengths = sorted({max(1, int(width * part)) for part in ANCHOR_SHARES})
     with working_tables() as store:
         covered = _Search(width, merge_bytes, store).covered_ranges(texts, anchor_lengths)
-        by_document = covered.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        spans = materialize(by_document.withColumn("spans", merge_spans(F.col("spans"))))
+        spans = materialize(_spans_by(covered, ROW_KEY))
     return unwrap(wrap(documents, **key).join(spans, list(ROW_KEY), "left"), spans=F.coalesce("spans", F.array()))
 
 
@@ -105,8 +104,8 @@ class _Search:
             found = found.union(self.covered_ranges(as_texts, longer))
         found = found.union(passages.where("copies > 1").select(*DIGEST, F.lit(0), "length"))
 
-        by_passage = self.store(found.groupBy(*DIGEST).agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-        placed = lookup_join(cuts, by_passage, DIGEST).select(*ROW_KEY, "start", F.explode("ranges").alias("inside"))
+        by_passage = self.store(_spans_by(found, DIGEST))
+        placed = lookup_join(cuts, by_passage, DIGEST).select(*ROW_KEY, "start", F.explode("spans").alias("inside"))
         return placed.selectExpr(*ROW_KEY, "start + inside.start AS start", "start + inside.end AS end")
 
     def _cuts_with_shared_anchors(self, texts: DataFrame, anchor_length: int) -> DataFrame:
@@ -132,6 +131,11 @@ class _Search:
         return map_groups(shards, ["anchor"], partial(_merge_anchors, width=self.width), schema)
 
 
+def _spans_by(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    collected = ranges.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return collected.withColumn("spans", merge_spans(F.col("spans")))
+
+
 def _with_bodies(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the bytes of each passage from one text that holds it."""
     fields = ["anchor", "anchor_bytes", *DIGEST, "copies"]
