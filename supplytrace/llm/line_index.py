@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.llm.perfect_hash import NO_SLOT, PerfectHash
-from supplytrace.llm.workers import expose_library
+from supplytrace.llm.workers import prepare_workers
 from supplytrace.scratch import materialize, working_tables
 
 HASH = ("hash_a", "hash_b")
@@ -78,7 +78,7 @@ def hashes_in(table: pa.Table) -> np.ndarray:
 
 def build_line_index(holdings: DataFrame, lines_per_shard: int = LINES_PER_SHARD) -> LineIndex:
     """Index ``holdings``, which have one row of ``HASH`` and ``id`` for each document that holds a line."""
-    expose_library(holdings.sparkSession)
+    prepare_workers(holdings.sparkSession)
     with working_tables() as store:
         totals = holdings.groupBy(*HASH).agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
         recurring = store(totals.where("documents > 1"))

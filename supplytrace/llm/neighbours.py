@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from supplytrace.llm.projected_tree import ProjectedTree
 from supplytrace.llm.rows import column, numbers_below, select, share
-from supplytrace.llm.workers import arrow_schema, expose_library
+from supplytrace.llm.workers import arrow_schema, prepare_workers
 from supplytrace.operators.skew import task_count
 from supplytrace.scratch import materialize
 
@@ -54,7 +54,7 @@ class NeighbourIndex:
             tree = ProjectedTree.build(*_ids_and_vectors(shard), dimensions, seed=shard["shard"][0].as_py())
             return shard.select(["length", "shard"])[:1].append_column("tree", pa.array([tree.to_bytes()]))
 
-        expose_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         shards = rows.count() // shard_rows + 1
         vectors = usable_vectors(rows, id_column, vector_column).withColumn("shard", share(shards, "id"))
         trees = vectors.groupBy("length", "shard").applyInArrow(pack, "length int, shard long, tree binary")

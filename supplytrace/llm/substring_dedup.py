@@ -40,7 +40,7 @@ CUT_SCHEMA = (
 # The lengths of anchors as shares of the window, from the first cut to the last.
 ANCHOR_SHARES = (1 / 4, 7 / 8, 63 / 64, 1)
 # Small anchors are merged side by side until they hold this many bytes together.
-BATCH_BYTES = 1 << 18
+BATCH_BYTES = 1 << 17
 
 
 def find_repeats(
@@ -48,7 +48,7 @@ def find_repeats(
     width: int = 400,
     id_column: str = "doc_id",
     text_column: str = "text",
-    merge_bytes: int = 1 << 20,
+    merge_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add ``spans``: the maximal byte ranges covered by ``width``-byte strings that also start somewhere else.
 

@@ -20,13 +20,16 @@ from supplytrace.llm.arrays import offsets_of, run_starts
 
 PORTION_BYTES = 4 << 20
 ROWS_PER_STEP = 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from a checkout.
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches that Python workers get, unless the session has, and let them import this checkout.
 
-    Executors on other machines need it installed, or given with ``--py-files``.
+    Executors on other machines need the library installed, or given with ``--py-files``.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, PORTION_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -61,7 +64,7 @@ def map_column(
     spark: SparkSession, work: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = PORTION_BYTES
 ) -> Column:
     """The column that ``work`` computes from Arrow arrays, given about ``size`` bytes of the first at a time."""
-    expose_library(spark)
+    prepare_workers(spark)
 
     def in_portions(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(*(array[part] for array in arrays)) for part in portions(arrays[0], size)])
@@ -72,7 +75,7 @@ def map_column(
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """The rows whose columns ``work`` computes from portions of ``rows``, measured by their column ``body``."""
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +97,7 @@ def map_groups(
 
     Unlike ``applyInArrow`` this costs next to nothing per group, which matters when most hold two rows.
     """
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields, names = arrow_schema(schema), rows.columns
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
