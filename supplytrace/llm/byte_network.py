@@ -51,24 +51,24 @@ def _padded_after(windows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """All filters are columns of one matrix, in which ``shape`` zeroes the rows beyond each filter's width."""
+    """All filters are columns of one matrix, in which ``mask`` zeroes the rows beyond each filter's width."""
 
     weights: Weights
-    shape: np.ndarray
+    mask: np.ndarray
 
     @classmethod
     def untrained(cls, classes: int, filters_per_width: int, random: np.random.Generator) -> ByteNetwork:
         """A network with random weights."""
         widths = np.repeat(FILTER_WIDTHS, filters_per_width)
-        shape = np.arange(REACH * EMBEDDING_SIZE)[:, None] < widths * EMBEDDING_SIZE
+        mask = np.arange(REACH * EMBEDDING_SIZE)[:, None] < widths * EMBEDDING_SIZE
         weights = {
             "embedding": random_weights(random, 0.5, 256, EMBEDDING_SIZE),
-            "filters": random_weights(random, 0.2, *shape.shape) * shape,
+            "filters": random_weights(random, 0.2, *mask.shape) * mask,
             "filter_bias": np.zeros(len(widths), np.float32),
             "output": random_weights(random, 0.1, len(widths), classes),
             "output_bias": np.zeros(classes, np.float32),
         }
-        return cls(weights, shape)
+        return cls(weights, mask)
 
     def train(self, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
         """Lower the cross entropy on batches in which all classes are equally likely."""
@@ -84,7 +84,7 @@ class ByteNetwork:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One row of class probabilities per window."""
-        pooled = np.empty((len(windows), self.shape.shape[1]), np.float32)
+        pooled = np.empty((len(windows), self.mask.shape[1]), self.weights["filters"].dtype)
         for start in range(0, len(windows), WINDOWS_PER_BATCH):
             batch = slice(start, start + WINDOWS_PER_BATCH)
             pooled[batch] = self._convolve(windows[batch])[2].max(axis=0)
@@ -102,7 +102,7 @@ class ByteNetwork:
         winning_bytes = grams[winners].ravel()
         return {
             "embedding": np.column_stack([np.bincount(winning_bytes, part, 256) for part in at_bytes.T]),
-            "filters": np.einsum("wfp,wf->pf", patches[winners], at_features) * self.shape,
+            "filters": np.einsum("wfp,wf->pf", patches[winners], at_features) * self.mask,
             "filter_bias": at_features.sum(axis=0),
             "output": features.T @ errors,
             "output_bias": errors.sum(axis=0),

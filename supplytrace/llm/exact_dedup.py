@@ -17,6 +17,8 @@ ColumnFunction = Callable[[Column], Column]
 
 # Every run of white space that is not already one blank.
 UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Lanes are hashed to tasks, so it takes several each to load them evenly.
+LANES_PER_TASK = 8
 
 
 def collapse_space(text: Column) -> Column:
@@ -56,7 +58,7 @@ def _mark(
 ) -> DataFrame:
     content = normalize(F.col("row")[text_column])
     rows = wrap(documents, id=column(id_column)).withColumn("hash", content_hash(content))
-    lanes = task_count(rows)
+    lanes = LANES_PER_TASK * task_count(rows)
     hot = hot_keys(rows, F.xxhash64("hash"))
     is_hot = F.xxhash64("hash").isin(hot)
     dealt = rows.withColumn("lane", F.when(is_hot, share(lanes, "id")).otherwise(0)).repartition("hash", "lane")

@@ -92,7 +92,8 @@ def _excerpts(documents: DataFrame, label_column: str, text_column: str, limit:
     excerpt = body.substr(start + 1, F.lit(EXCERPT_BYTES))
     quota = limit // max(len(counts), 1)
     chance = F.create_map(*(F.lit(value) for label, count in counts for value in (label, OVERSAMPLING * quota / count)))
-    drawn = rows.where((draw("text") < chance[F.col("label")].cast("double")) & F.col("text").rlike(LETTER))
+    chance = chance.cast("map<string, double>")[F.col("label")]
+    drawn = rows.where((draw("text") < chance) & F.col("text").rlike(LETTER))
     drawn = select(drawn, label=F.col("label"), lot=draw("text"), excerpt=excerpt).distinct()
     number = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     chosen = drawn.withColumn("number", number).where(F.col("number") <= quota)
