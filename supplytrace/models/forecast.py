@@ -2,7 +2,8 @@
 
 Most items move rarely and irregularly, which is too little to fit a model to each. An item's demand is
 therefore taken as its own level times the activity of the whole hospital, which follows the length of
-the month and a steady growth. The way to estimate a level is chosen by a backtest over all items.
+the month and a steady growth. A level is learnt from all of an item's past, the recent months weighing
+most. How fast the weights fade, and whether a mean or a median serves better, is chosen by a backtest.
 
 Months are given as offsets from the first one to be forecast, and only negative ones are learnt from.
 """
@@ -10,9 +11,10 @@ Months are given as offsets from the first one to be forecast, and only negative
 from __future__ import annotations
 
 import logging
+import math
 import statistics
 from calendar import monthrange
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import combinations
@@ -27,63 +29,79 @@ from supplytrace.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
-MEMORY_MONTHS = 12
+# So many votes for no growth join those of the pairs of months, which keeps a short history from showing a trend.
+NO_GROWTH_VOTES = 10
 
-# With fewer months of history than this, no growth is assumed.
-MIN_TREND_MONTHS = 6
+# Growth compounded over centuries would leave the range of floating point.
+LARGEST_EXPONENT = 100
 
 
-def _mean(series: Sequence[Column]) -> Column:
-    return sum(series) / len(series)
-
+@dataclass(frozen=True)
+class Level:
+    """A way to estimate a level: the months after which a weight has halved, and the median's part in it."""
 
-def _median(series: Sequence[Column]) -> Column:
-    ordered = F.sort_array(F.array(*series))
-    return (ordered[(len(series) - 1) // 2] + ordered[len(series) // 2]) / 2
+    half_life: float
+    median_share: float
 
 
-# Ways to estimate the level of a series that ends with its newest month. The first is the default.
-LEVELS = {
-    "mean and median": lambda series: (_mean(series) + _median(series)) / 2,
-    "mean": _mean,
-    "median": _median,
-    "mean of six months": lambda series: _mean(series[-6:]),
-    "mean of three months": lambda series: _mean(series[-3:]),
-}
+# Each gives the mean a part, so that every month counts. The first wins where the backtest cannot tell them apart.
+LEVELS = (Level(12, 0.5), Level(12, 0), Level(12, 0.9), Level(48, 0.5), Level(3, 0), Level(1.5, 0))
 
 
 @dataclass(frozen=True)
 class Activity:
-    """How busy each month is expected to be, as learnt from the ``known`` months."""
+    """How busy each month is expected to be, as learnt from the ``busy`` months ``before`` a given one."""
 
     first_month: date
-    known: range
+    busy: tuple[int, ...]
+    before: int
     growth: float = 1.0
 
     @classmethod
     def fit(cls, first_month: date, overall: Mapping[int, float], before: int) -> Activity:
         """Take the median growth between any two months of ``overall`` demand, so that no odd month decides."""
-        flat = cls(first_month, range(max(min(overall, default=-1), before - MEMORY_MONTHS), before))
-        daily = {month: overall[month] / flat.expected(month) for month in flat.known if month in overall}
-        if len(daily) < MIN_TREND_MONTHS:
-            return flat
+        flat = cls(first_month, tuple(sorted(month for month in overall if month < before)), before)
+        daily = {month: overall[month] / flat.expected(month) for month in flat.busy}
         rates = [(daily[end] / daily[start]) ** (1 / (end - start)) for start, end in combinations(daily, 2)]
-        return replace(flat, growth=statistics.median(rates))
+        return replace(flat, growth=statistics.median([*rates, *[1.0] * NO_GROWTH_VOTES]))
 
     def expected(self, offset: int) -> float:
         """A number proportional to the demand expected in a month."""
         years, month = divmod(self.first_month.month - 1 + offset, 12)
-        return monthrange(self.first_month.year + years, month + 1)[1] * self.growth**offset
+        exponent = max(-LARGEST_EXPONENT, min(offset * math.log(self.growth), LARGEST_EXPONENT))
+        return monthrange(self.first_month.year + years, month + 1)[1] * math.exp(exponent)
 
-    def level(self, method: str) -> Column:
-        """An item's demand per unit of activity, by one of the ``LEVELS``."""
-        return LEVELS[method]([_demand(offset) / self.expected(offset) for offset in self.known])
+    def rates(self) -> Column:
+        """Each known month in which an item moved: its ``rate`` of demand and its ``age``, highest rate first."""
+        expected = F.map_from_arrays(
+            F.lit(list(self.busy)).cast("array<int>"), F.lit(list(map(self.expected, self.busy))).cast("array<double>")
+        )
+        known = F.map_filter("demand", lambda month, _: month < self.before)
+        rates = F.transform_values(
+            known,
+            lambda month, used: F.struct((used / expected[month]).alias("rate"), (self.before - month).alias("age")),
+        )
+        return F.sort_array(F.map_values(rates), asc=False)
+
+    def level(self, method: Level) -> Column:
+        """The level of the item whose :meth:`rates` are in ``rates``. Its months without demand count as 0."""
+        fading = 0.5 ** (1 / method.half_life)
+        whole = sum(fading**age for age in range(1, self.before - min(self.busy, default=self.before - 1) + 1))
+        weight = f"power({fading}D, month.age) / {whole}D"
+        mean = F.expr(f"aggregate(rates, 0D, (total, month) -> total + month.rate * {weight})")
+        median = F.expr(
+            f"""aggregate(
+                rates,
+                struct(0D AS passed, 0D AS rate),
+                (at, month) -> if(at.passed < 0.5, struct(at.passed + {weight} AS passed, month.rate AS rate), at),
+                at -> if(at.passed < 0.5, 0D, at.rate))"""
+        )
+        return (1 - method.median_share) * mean + method.median_share * median
 
 
 def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> DataFrame:
     """Forecast and actual demand for ``months`` from ``first_month``, for each item delivered before it."""
-    # Months too old even for the backtest are folded into one, which only shows that an item has a past.
-    offset = F.greatest(month_index("fecha") - month_index(F.lit(first_month)), F.lit(-MEMORY_MONTHS - months - 1))
+    offset = month_index("fecha") - month_index(F.lit(first_month))
     items = materialize(
         deliveries.where(offset < months)
         .groupBy("insumo_codigo", offset.alias("offset"))
@@ -94,10 +112,9 @@ def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> Da
     )
     past = items.select(F.explode("demand")).where("key < 0").groupBy("key").agg(F.sum("value").cast("double"))
     overall = dict(past.collect())
-    activity, method = Activity.fit(first_month, overall, before=0), next(iter(LEVELS))
-    if min(overall, default=0) < -months:
-        method = _best_level(items, Activity.fit(first_month, overall, before=-months), months)
-    log.info("Forecasting demand by its %s, with a monthly growth of %.1f %%", method, 100 * (activity.growth - 1))
+    activity = Activity.fit(first_month, overall, before=0)
+    method = _best_level(items, Activity.fit(first_month, overall, before=-months), months)
+    log.info("Forecasting demand by %s, with a monthly growth of %.1f %%", method, 100 * (activity.growth - 1))
     ahead = [
         F.struct(
             F.add_months(month_start(F.lit(first_month)), month).alias("periodo"),
@@ -106,22 +123,22 @@ def forecast_demand(deliveries: DataFrame, first_month: date, months: int) -> Da
         )
         for month in range(months)
     ]
-    return items.withColumn("level", activity.level(method)).select("insumo_codigo", F.inline(F.array(*ahead)))
+    levels = items.withColumn("rates", activity.rates()).withColumn("level", activity.level(method))
+    return levels.select("insumo_codigo", F.inline(F.array(*ahead)))
 
 
 def _demand(offset: int) -> Column:
     return F.zeroifnull(F.col("demand")[offset].cast("double"))
 
 
-def _best_level(items: DataFrame, earlier: Activity, months: int) -> str:
+def _best_level(items: DataFrame, earlier: Activity, months: int) -> Level:
     """The level that would have forecast the last known ``months`` with the least absolute error."""
-    levels = items.withColumns({method: earlier.level(method) for method in LEVELS})
-
-    def error(method: str) -> Column:
-        return sum(F.abs(F.col(method) * earlier.expected(month) - _demand(month)) for month in range(-months, 0))
-
-    errors = levels.agg(*[F.sum(error(method)).alias(method) for method in LEVELS]).first()
-    return min(LEVELS, key=lambda method: errors[method])
+    tried = items.withColumn("rates", earlier.rates()).select(
+        "demand", F.posexplode(F.array(*map(earlier.level, LEVELS))).alias("method", "level")
+    )
+    error = sum(F.abs(F.col("level") * earlier.expected(month) - _demand(month)) for month in range(-months, 0))
+    best = tried.groupBy("method").agg(F.sum(error).alias("error")).orderBy("error", "method").first()
+    return LEVELS[best.method if best else 0]
 
 
 def demand_forecast(

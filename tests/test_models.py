@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise, product
 from operator import itemgetter
 
@@ -61,6 +61,20 @@ def test_the_forecast_follows_steady_growth_and_the_length_of_the_month(spark):
         assert forecast == pytest.approx(actual, rel=0.01)
 
 
+def test_the_forecast_learns_from_all_of_three_years(spark):
+    def forecast(oldest_year):
+        rows = [
+            {"insumo_codigo": item, "fecha": date(year, month, 1), "cantidad": amount if year == 2023 else 100}
+            for item, amount in (("GAUZE", oldest_year), ("SWAB", 200 - oldest_year))
+            for year, month in product((2023, 2024, 2025), range(1, 13))
+        ]
+        found = forecast_demand(frame(spark, DELIVERIES.schema, rows), NEW_YEAR, 1)
+        return dict(rows_of(found, "insumo_codigo", "forecast"))
+
+    even, uneven = forecast(100), forecast(190)
+    assert uneven["GAUZE"] > even["GAUZE"] == even["SWAB"] > uneven["SWAB"]
+
+
 def test_every_recent_delivery_gets_its_label_and_a_probability(spark, data_dir):
     recorded = {(row["insumo_codigo"], row["cantidad"], row["fecha"]) for row in moved(data_dir, CLINICAL)}
 
