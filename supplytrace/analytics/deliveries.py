@@ -66,13 +66,15 @@ def number_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_kits(deliveries: DataFrame, min_notes: int, max_items: int) -> DataFrame:
     """The sets of items that at least ``min_notes`` delivery notes contain.
 
+    ``kit`` joins the codes with plus signs. One inside a code gets a backslash before it, as does a backslash.
     ``confidence`` is the share of notes with the set's commonest item that hold the whole set.
     """
     lines = deliveries.where(F.col("nro_remito") != "").select(
         F.col("nro_remito").alias("group"), F.col("insumo_codigo").alias("member")
     )
+    escaped = F.transform("members", lambda code: F.regexp_replace(code, r"[+\\]", r"\\$0"))
     return frequent_sets(lines.distinct(), min_notes, max_items).select(
-        F.array_join("members", "+").alias("kit"),
+        F.array_join(escaped, "+").alias("kit"),
         F.size("members").alias("kit_size"),
         F.col("support").alias("notes"),
         (F.col("support") / F.col("top_support")).alias("confidence"),

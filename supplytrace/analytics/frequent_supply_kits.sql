@@ -12,6 +12,7 @@ WITH RECURSIVE lines AS (
     SELECT nro_remito, list_append(items, item), greatest(top_notes, item_notes)
     FROM subsets JOIN lines USING (nro_remito) WHERE item > items[-1] AND len(items) < 4
 )
-SELECT array_to_string(items, '+') AS kit, len(items)::INT AS kit_size, count(*) AS notes,
+SELECT array_to_string([replace(replace(code, '\', '\\'), '+', '\+') FOR code IN items], '+') AS kit,
+       len(items)::INT AS kit_size, count(*) AS notes,
        count(*) / top_notes AS confidence
 FROM subsets WHERE len(items) > 1 GROUP BY items, top_notes HAVING count(*) >= 5

@@ -1,121 +1,114 @@
-"""Which members occur together in groups, without pairing up the members of the widest groups.
+"""Which members occur together in groups, pairing up as few of them as possible.
 
-The input of every function here has one row per ``group`` and distinct ``member``. Pairs grow with
-the square of a group's width, so the widest groups are set aside: each becomes one bit of a mask on
-its members, and whether members share such a group is then read from the masks. Results are exact.
+The input of every function here has one row per ``group`` and distinct ``member``. Pairs grow with the square
+of a group's width, so members are pruned or pooled first, and what remains of a wide group is paired in tiles
+of bounded size. Results are exact however many groups are wide.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from supplytrace.operators.skew import lookup_join
 from supplytrace.operators.tables import union_all
-from supplytrace.scratch import materialize
+from supplytrace.scratch import Store, materialize, working_tables
 
-MASK_BITS = 63
+TILE_WIDTH = 64
+# In a wider group, members are pooled before they are paired.
 ORDINARY_WIDTH = 16
 
 
-def mark_widest(memberships: DataFrame) -> DataFrame:
-    """Add ``bit``: 0 for an ordinary group, and for each of the widest a power of two that grows with its width."""
-    widest = (
-        memberships.groupBy("group")
-        .count()
-        .where(F.col("count") > ORDINARY_WIDTH)
-        .orderBy(F.desc("count"), "group")
-        .limit(MASK_BITS)
-        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("count", "group")))).alias("place", "wide"))
-        .select("wide.group", F.expr("shiftleft(1L, place)").alias("bit"))
-    )
-    return memberships.select("group", "member").join(F.broadcast(widest), "group", "left").fillna({"bit": 0})
+def pairs_in_tiles(rows: DataFrame, keys: Sequence[str], store: Store = materialize) -> DataFrame:
+    """Every two rows with equal ``keys`` once, with their other columns as the structs ``a`` < ``b``."""
+    own = F.struct(*[name for name in rows.columns if name not in keys])
+    widths = rows.groupBy(*keys).count().where("count > 1")
+    blocks = store(widths.select(*keys, F.ceil(F.col("count") / TILE_WIDTH).alias("blocks")))
+    dealt = lookup_join(rows, blocks, keys).withColumn("block", F.pmod(F.xxhash64(own), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select(*keys, F.col("block").alias("across"), every_block.alias("down"), own.alias("a"))
+    right = dealt.select(*keys, every_block.alias("across"), F.col("block").alias("down"), own.alias("b"))
+    return left.join(right, [*keys, "across", "down"]).where("a < b").select(*keys, "a", "b")
 
 
 def count_companions(memberships: DataFrame) -> DataFrame:
-    """Per ``member`` that has any, the number of ``companions``: other members it shares a group with."""
-    marked = mark_widest(memberships)
-    masks = materialize(marked.groupBy("member").agg(F.bit_or("bit").alias("mask")))
-
-    # Members with equal masks have the same companions in the wide groups, so they are counted as a class.
-    classes = (
-        masks.groupBy("mask")
-        .count()
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
-        .where(F.getbit("mask", "place") == 1)
-    )
-    in_wide = (
-        classes.select("place", "mask")
-        .join(classes.withColumnRenamed("mask", "other_mask"), "place")
-        .dropDuplicates(["mask", "other_mask"])
-        .groupBy("mask")
-        .agg((F.sum("count") - 1).alias("in_wide"))
-    )
+    """Per ``member`` that has any, the number of ``companions``: other members it shares a group with.
 
-    ordinary = lookup_join(marked.where("bit = 0"), masks, ["member"], like=memberships)
-    others = ordinary.select("group", F.col("member").alias("other"), F.col("mask").alias("other_mask"))
-    only_in_ordinary = (
-        ordinary.join(others, "group")
-        .where("member <> other AND mask & other_mask = 0")
-        .groupBy("member")
-        .agg(F.count_distinct("other").alias("in_ordinary"))
-    )
-    counted = lookup_join(masks.where("mask <> 0"), in_wide, ["mask"]).join(only_in_ordinary, "member", "full")
-    return counted.select("member", (F.zeroifnull("in_wide") + F.zeroifnull("in_ordinary")).alias("companions"))
+    Members that are in exactly the same wide groups form a pool, named by a 128-bit hash of those groups.
+    In wide groups only pools are paired, so that a few huge groups make just a few pairs.
+    """
+    with working_tables() as store:
+        widths = store(memberships.groupBy("group").agg((F.count("*") > ORDINARY_WIDTH).alias("wide")))
+        marked = store(lookup_join(memberships.select("group", "member"), widths, ["group"]))
+        pool = F.array(*[F.bit_xor(F.when(F.col("wide"), F.xxhash64(F.lit(half), "group"))) for half in (0, 1)])
+        members = store(marked.groupBy("member").agg(F.when(F.some("wide"), pool).alias("pool")))
+        marked = store(lookup_join(marked, members, ["member"]))
+        pooled = members.dropna()
+        sizes = store(pooled.groupBy("pool").agg(F.count("*").alias("companions")))
+
+        in_wide = store(marked.where("wide").select("group", "pool").distinct())
+        meeting = _both_ways(pairs_in_tiles(in_wide, ["group"], store)).select("a.pool", "b.pool")
+        meeting = store(meeting.union(sizes.select("pool", "pool")).toDF("own_pool", "pool"))
+        reached = lookup_join(meeting, sizes, ["pool"]).groupBy(F.col("own_pool").alias("pool"))
+        reached = store(reached.agg((F.sum("companions") - 1).alias("companions")))
+
+        near = _both_ways(pairs_in_tiles(marked.where("NOT wide").drop("wide"), ["group"], store))
+        near = store(near.selectExpr("a.member", "a.pool AS own_pool", "b.pool", "1L AS companions"))
+        only_near = lookup_join(near, meeting, meeting.columns, "left_anti")
+        counted = union_all([lookup_join(pooled, reached, ["pool"]), only_near])
+        return materialize(counted.groupBy("member").agg(F.sum("companions").alias("companions")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").distinct().selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
 def frequent_sets(memberships: DataFrame, min_groups: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` members that at least ``min_groups`` groups contain.
 
     Returns the sorted ``members``, their ``support``, and the ``top_support`` of the commonest single one.
-
     Sets grow a member at a time, and only two frequent sets with a common beginning are joined (Agrawal
-    and Srikant, 1994). A set's support in the wide groups is read from the masks. If it occurs in no other
-    group, it is found in the narrowest of them, where just those members take part that have enough wider ones.
+    and Srikant, 1994).
     """
-    marked = materialize(mark_widest(memberships))
-    singles = (
-        marked.groupBy("member")
-        .agg(F.count("*").alias("top_support"), F.bit_or("bit").alias("mask"))
-        .where(F.col("top_support") >= min_groups)
-    )
-    ordinary, groups_as_wide = F.col("bit") == 0, F.expr("bit_count(mask & -bit)")
-    occurrences = (
-        lookup_join(marked, singles, ["member"])
-        .where(ordinary | (groups_as_wide >= min_groups))
-        .withColumn("members", F.array("member"))
-    )
-    levels = []
-    for size in range(2, max_size + 1):
-        candidates = materialize(_extend(occurrences, size))
-        levels.append(
-            candidates.groupBy("members", "top_support", "mask")
-            .agg((F.count_if(ordinary) + F.bit_count("mask")).alias("support"))
-            .where(F.col("support") >= min_groups)
-        )
-        if size < max_size:
-            occurrences = lookup_join(candidates, levels[-1], ["members"], "left_semi")
-    return union_all(levels).drop("mask")
-
-
-def _extend(occurrences: DataFrame, size: int) -> DataFrame:
-    """Within each group, the sets of ``size`` made of two sets that differ in their last member only."""
-    parts = occurrences.select(
+    with working_tables() as store:
+        memberships = store(memberships.select("group", F.array("member").alias("members")))
+        singles = memberships.groupBy("members").agg(F.count("*").alias("top_support"))
+        singles = store(singles.where(F.col("top_support") >= min_groups))
+        occurrences, levels = store(lookup_join(memberships, singles, ["members"])), []
+        for size in range(2, max_size + 1):
+            candidates = store(extend_sets(occurrences, min_groups, store))
+            counted = candidates.groupBy("members", "top_support").agg(F.count("*").alias("support"))
+            levels.append(store(counted.where(F.col("support") >= min_groups)))
+            if size == max_size or levels[-1].isEmpty():
+                break
+            occurrences = store(lookup_join(candidates, levels[-1], ["members"], "left_semi"))
+        return materialize(union_all(levels))
+
+
+def extend_sets(occurrences: DataFrame, min_groups: int, store: Store = materialize) -> DataFrame:
+    """All occurrences of the unions of two sets that differ in their last member only, and may be frequent.
+
+    Two sets that share ``min_groups`` groups share one that is not among the ``min_groups`` - 1 widest of
+    either (Chaudhuri, Ganti and Kaushik, 2006). So no set is paired in its widest groups. They are merely
+    looked up, for the pairs that turn up elsewhere.
+    """
+    measured = lookup_join(occurrences, store(occurrences.groupBy("group").count()), ["group"])
+    place = F.row_number().over(Window.partitionBy("members").orderBy(F.desc("count"), "group"))
+    widest = measured.withColumn("place", place).where(F.col("place") <= min_groups).groupBy("members")
+    widest = store(widest.agg(F.collect_list(F.when(F.col("place") < min_groups, F.col("group"))).alias("widest")))
+
+    narrow = lookup_join(occurrences, widest, ["members"]).where("NOT array_contains(widest, group)")
+    narrow = narrow.selectExpr("members", "top_support", "widest", "group", "slice(members, 1, size(members) - 1) stem")
+    paired = store(pairs_in_tiles(store(narrow), ["group", "stem"], store).drop("stem"))
+
+    # A group among the widest of one set holds that set, so only the other needs to be looked up in it.
+    questions = """inline(concat(
+        transform(a.widest, group -> struct(group, b.members)),
+        transform(array_except(b.widest, a.widest), group -> struct(group, a.members))))"""
+    asked = store(paired.select("a", "b").distinct().selectExpr("a", "b", f"{questions} AS (group, members)"))
+    return union_all([paired, lookup_join(asked, occurrences, ["group", "members"], "left_semi")]).select(
         "group",
-        "bit",
-        F.slice("members", 1, size - 2).alias("common"),
-        F.element_at("members", -1).alias("last"),
-        "top_support",
-        "mask",
-    )
-    return (
-        parts.alias("a")
-        .join(parts.alias("b"), ["group", "common"])
-        .where("a.last < b.last")
-        .select(
-            "group",
-            "a.bit",
-            F.concat("common", F.array("a.last", "b.last")).alias("members"),
-            F.greatest("a.top_support", "b.top_support").alias("top_support"),
-            F.expr("a.mask & b.mask").alias("mask"),
-        )
+        F.array_union("a.members", "b.members").alias("members"),
+        F.greatest("a.top_support", "b.top_support").alias("top_support"),
     )

@@ -2,100 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from supplytrace.operators.skew import lookup_join
-from supplytrace.scratch import materialize
+from supplytrace.scratch import materialized
 from supplytrace.session import small_frame
 
-# Up to this many variables, one pass reduces the data to a Gram matrix of at most 2 MB.
-GRAM_VARIABLES = 500
+# The most entries of the Gram matrix that may leave the cluster, at some tens of bytes each.
+MAX_ENTRIES = 5_000_000
 MAX_STEPS = 1_000_000
 
 # Gives the sum of squared errors at some coefficients, and half of its gradient there.
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def bounded_least_squares(
-    design: DataFrame, tolerance: float = 1e-5, gram_variables: int = GRAM_VARIABLES
-) -> DataFrame:
+def bounded_least_squares(design: DataFrame, tolerance: float = 1e-5, max_entries: int = MAX_ENTRIES) -> DataFrame:
     """The ``coefficient`` of each ``variable``, with a squared error within ``tolerance`` of the least.
 
     ``design`` has a row per ``observation`` and text ``variable``, with its ``weight`` and the observation's
-    ``target``. An observation's weights are positive and add up to 1. Only the model leaves the cluster:
-    the Gram matrix if it is small, and otherwise one gradient per step.
+    ``target``. An observation's weights are positive and add up to 1. One pass reduces it to a sparse Gram
+    matrix, whose size depends on the variables alone. A model of more than ``max_entries`` is refused.
     """
-    spark = design.sparkSession
-    totals = sorted(design.groupBy("variable").agg(F.sum("weight")).collect())
-    names = [name for name, _ in totals]
-    coefficients = []
-    if names:
-        numbered = lookup_join(design, small_frame(spark, enumerate(names), "slot int, variable string"), ["variable"])
-        objective = _from_gram if len(names) <= gram_variables else _from_passes
-        curvature = np.array([weight for _, weight in totals])
-        coefficients = _minimize(objective(numbered, len(names)), curvature, tolerance).tolist()
-    return small_frame(spark, zip(names, coefficients, strict=True), "variable string, coefficient double")
+    with materialized(_gram_matrix(design)) as stored:
+        if stored.count() > max_entries:
+            raise ValueError(f"More than {max_entries} pairs of variables share an observation")
+        gram = stored.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    names = gram["row"].unique()
+    rows, columns = (pc.index_in(gram[side], names).to_numpy() for side in ("row", "column"))
+    products, with_target, with_square = (gram[f"power_{power}"].to_numpy() for power in range(3))
 
-
-def _from_gram(design: DataFrame, variables: int) -> Objective:
-    gram = _gram_matrix(design, variables + 1)
+    def by_variable(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values, len(names))
 
     def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        extended = np.append(coefficients, -1.0)
-        product = gram @ extended
-        return float(extended @ product), product[:-1]
-
-    return objective
-
-
-def _gram_matrix(design: DataFrame, width: int) -> np.ndarray:
-    """The products of all columns of the design, the target being the last. Each task adds up its own part."""
-
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
-        for batch in batches:
-            slots, weights = batch["slots"], batch["weights"]
-            dense = np.zeros((len(batch), width))
-            dense[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = weights.flatten().to_numpy()
-            dense[:, -1] = batch["target"].to_numpy()
-            products += dense.T @ dense
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
-
-    # An observation has one entry per variable at most, so these lists are shorter than ``width``.
-    observations = (
-        design.groupBy("observation", "target")
-        .agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
-        .select("target", F.col("entries.slot").alias("slots"), F.col("entries.weight").alias("weights"))
+        gradient = by_variable(products * coefficients[columns]) - targets
+        return float(coefficients @ (gradient - targets) + squares), gradient
+
+    # The weights of an observation add up to 1, so summing over the columns leaves the row's own weight.
+    targets, squares = by_variable(with_target), with_square.sum()
+    fitted = zip(names.to_pylist(), _minimize(objective, by_variable(products), tolerance).tolist(), strict=True)
+    return small_frame(design.sparkSession, fitted, "variable string, coefficient double")
+
+
+def _gram_matrix(design: DataFrame) -> DataFrame:
+    """Per two variables that share observations: their weights' product times each power of the target, summed."""
+    # An observation has one entry per variable at most, so no list is longer than the model.
+    entries = F.collect_list(F.struct("variable", "weight")).alias("entries")
+    observations = design.groupBy("observation", "target").agg(entries)
+    product = F.col("one.weight") * F.col("other.weight")
+    return (
+        observations.withColumn("one", F.explode("entries"))
+        .withColumn("other", F.explode("entries"))
+        .groupBy(F.col("one.variable").alias("row"), F.col("other.variable").alias("column"))
+        .agg(*[F.sum(product * F.pow("target", power)).alias(f"power_{power}") for power in range(3)])
     )
-    sums = observations.mapInArrow(partial_gram, "cell long, product double").groupBy("cell").sum("product").toArrow()
-    gram = np.zeros((width, width))
-    gram.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return gram
-
-
-def _from_passes(design: DataFrame, variables: int) -> Objective:
-    design = materialize(design.select("observation", "slot", "weight", "target"))
-    weight, error = F.col("weight"), F.col("error")
-
-    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        values = small_frame(design.sparkSession, enumerate(coefficients.tolist()), "slot int, value double")
-        errors = (
-            lookup_join(design, values, ["slot"])
-            .groupBy("observation")
-            .agg(F.sum(weight * (F.col("value") - F.col("target"))).alias("error"))
-        )
-        sums = lookup_join(design, errors, ["observation"]).groupBy("slot")
-        parts = np.zeros((variables, 2))
-        for slot, *part in sums.agg(F.sum(weight * error * error), F.sum(weight * error)).collect():
-            parts[slot] = part
-        return float(parts[:, 0].sum()), parts[:, 1]
-
-    return objective
 
 
 def _minimize(objective: Objective, curvature: np.ndarray, tolerance: float) -> np.ndarray:

@@ -28,15 +28,17 @@ def pairs_within_one_edit(rows: DataFrame, text: str, record: str, within: str)
     )
 
     # The pairs of a text that many records share are produced in tiles, by as many tasks.
-    tiles = names.select(F.col("name").alias("other"), F.ceil(F.col("records") / TILE_RECORDS).alias("tiles"))
+    tiles = names.select("name", F.ceil(F.col("records") / TILE_RECORDS).alias("tiles"))
+    own_tile, every_tile = F.pmod(F.xxhash64("entry"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    tiled = lookup_join(entries, tiles, ["name"])
+    routes = neighbours.join(tiles, "name").select("name", every_tile.alias("lane"), "other")
     left = (
-        entries.join(neighbours.join(tiles, "other"), "name")
-        .select("other", F.pmod(F.xxhash64("entry"), "tiles").alias("tile"), F.col("entry").alias("a"))
+        tiled.select("name", own_tile.alias("lane"), "entry")
+        .join(routes.join(tiles.withColumnRenamed("name", "other"), "other"), ["name", "lane"])
+        .select("other", own_tile.alias("tile"), F.col("entry").alias("a"))
         .repartition(task_count(rows), "other", "tile")
     )
-    right = lookup_join(entries.withColumnRenamed("name", "other"), tiles, ["other"]).select(
-        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("entry").alias("b")
-    )
+    right = tiled.select(F.col("name").alias("other"), every_tile.alias("tile"), F.col("entry").alias("b"))
     a, b = F.col("a"), F.col("b")
     same_text = a[text] == b[text]
     close = same_text | (F.levenshtein(a[text], b[text], 1) == 1)

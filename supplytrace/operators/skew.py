@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, and sorting and joining in spite of them.
 
 A key is *hot* if it holds more than one task's fair share of a table. Hot keys are found in a sample
-whose size does not depend on the table. The sample decides only how work is divided, never a result.
+whose size follows the tasks, not the table. The sample decides only how work is divided, never a result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Row, functions as F
 
 SAMPLES_PER_SHARE = 64
 MIN_SHARES = 8
-MAX_SHARES = 2048
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -32,14 +31,14 @@ def sample_shares(rows: DataFrame) -> list[Row]:
     count = rows.count()
     if count <= SAMPLES_PER_SHARE:
         return []
-    shares = min(max(task_count(rows), MIN_SHARES), MAX_SHARES)
+    shares = max(task_count(rows), MIN_SHARES)
     return rows.sample(min(1.0, SAMPLES_PER_SHARE * shares / count), seed=0).collect()
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list[int]:
-    """The values of a :func:`key_hash` that are hot in ``rows``; never more than ``MAX_SHARES``."""
+    """The values of a :func:`key_hash` that are hot in ``rows``; never more than there are tasks."""
     seen = Counter(value for (value,) in sample_shares(rows.select(key)))
-    return [value for value, times in seen.most_common(MAX_SHARES) if times > SAMPLES_PER_SHARE]
+    return [value for value, times in seen.most_common(task_count(rows)) if times > SAMPLES_PER_SHARE]
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,7 +75,7 @@ def lookup_join(
     """Join ``facts`` to a ``lookup`` of any size that has at most one row per key.
 
     Spark broadcasts a small lookup by itself. With a larger one, the facts of hot keys stay where they
-    are and get their lookup rows by a broadcast of at most ``MAX_SHARES`` rows, and only the others are
+    are and get their lookup rows by a broadcast of at most one row per task, and only the others are
     shuffled. Adaptive execution cannot do this job: it does not split a join whose other side comes
     straight out of an aggregation.
 

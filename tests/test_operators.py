@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplytrace.operators.graphs import connected_components
-from supplytrace.operators.groups import MASK_BITS, count_companions, frequent_sets
-from supplytrace.operators.least_squares import GRAM_VARIABLES, bounded_least_squares
+from supplytrace.operators.groups import count_companions, extend_sets, frequent_sets, pairs_in_tiles
+from supplytrace.operators.least_squares import bounded_least_squares
 from supplytrace.operators.medians import doubled_median
 from supplytrace.operators.ordering import Ordering, following, previous, row_number, running_total
 from supplytrace.operators.proximity import as_of_join, flag_answered
@@ -159,9 +159,10 @@ def memberships(spark, baskets):
     return small_frame(spark, rows, "group long, member long")
 
 
-@pytest.mark.parametrize("mask_bits", [2, MASK_BITS])
-def test_companions_equal_those_of_all_pairs(large_spark, baskets, monkeypatch, mask_bits):
-    monkeypatch.setattr("supplytrace.operators.groups.MASK_BITS", mask_bits)
+@pytest.mark.parametrize("ordinary_width", [2, 16])
+def test_companions_equal_those_of_all_pairs(large_spark, baskets, monkeypatch, ordinary_width):
+    monkeypatch.setattr("supplytrace.operators.groups.ORDINARY_WIDTH", ordinary_width)
+    monkeypatch.setattr("supplytrace.operators.groups.TILE_WIDTH", 5)
     companions = defaultdict(set)
     for members in baskets:
         for member in members:
@@ -181,6 +182,25 @@ def test_frequent_sets_equal_those_of_all_subsets(large_spark, baskets):
     assert_same_rows(rows_of(found, "members", "support", "top_support"), wanted)
 
 
+def test_the_pairs_of_one_wide_group_are_made_by_all_tasks(large_spark):
+    session = large_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pairs = pairs_in_tiles(memberships(session, [range(1000)]), ["group"])
+    by_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 1000 * 999 // 2 and max(by_task) < sum(by_task) / 4
+
+
+def test_two_hundred_wide_groups_give_few_candidates(spark):
+    # Each of 7,800 members is in five of 200 groups, and no two are in the same five.
+    places = [[(at + step * turn) % 200 for turn in (0, 1, 2, 3, 5)] for at in range(200) for step in range(1, 40)]
+    rows = [(group, member) for member, own in enumerate(places) for group in own]
+    notes = small_frame(spark, rows, "group long, member long")
+    candidates = extend_sets(notes.selectExpr("group", "array(member) AS members", "5L AS top_support"), min_groups=5)
+    assert candidates.count() < 200 * 195 * 194 // 2 / 5
+    assert frequent_sets(notes, min_groups=5, max_size=4).isEmpty()
+
+
 @pytest.mark.slow
 def test_a_set_that_only_huge_groups_hold_is_found_without_pairing_their_members(spark):
     # Each member of the crowd is in three of nine huge groups, and in two that hold nothing else.
@@ -218,16 +238,17 @@ def test_surplus_rows_are_the_difference_of_two_multisets(spark):
     assert Counter(rows_of(found)) == Counter(left) - Counter(right)
 
 
-@pytest.mark.parametrize("gram_variables", [GRAM_VARIABLES, 0], ids=["one pass", "a pass per step"])
-def test_bounded_least_squares_is_as_good_as_a_fine_grid(spark, gram_variables):
+def test_bounded_least_squares_is_as_good_as_a_fine_grid(spark):
     random = np.random.default_rng(0)
     weights = random.dirichlet([0.2, 0.2, 0.2], 60)
     targets = weights @ [-0.3, 0.4, 1.2] + random.normal(0, 0.1, 60)
     rows = [(row, f"v{slot}", weight, targets[row]) for (row, slot), weight in np.ndenumerate(weights)]
     design = small_frame(spark, rows, "observation long, variable string, weight double, target double")
-    fitted = np.array([value for _, value in sorted(rows_of(bounded_least_squares(design, 1e-3, gram_variables)))])
+    fitted = np.array([value for _, value in sorted(rows_of(bounded_least_squares(design, 1e-3)))])
 
     grid = np.array(list(product(np.linspace(0, 1, 41), repeat=3)))
     best = ((grid @ weights.T - targets) ** 2).sum(axis=1).min()
     assert fitted.min() >= 0 and fitted.max() <= 1
     assert ((weights @ fitted - targets) ** 2).sum() <= 1.001 * best
+    with pytest.raises(ValueError, match="pairs of variables"):
+        bounded_least_squares(design, max_entries=8)
