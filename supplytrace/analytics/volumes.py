@@ -12,12 +12,6 @@ from supplytrace.schema import ROW_KEY, STAGES, Stage
 from supplytrace.scratch import materialize
 from supplytrace.sources.dataset import Dataset
 
-# A frequent-items sketch of this size is off by less than 0.03 % of the rows it has seen.
-SKETCH_ITEMS = 12_000
-
-# The most sketches of one table that reach the final merge.
-SKETCH_MERGERS = 1000
-
 
 def party_shares(current: DataFrame, stages: Sequence[Stage]) -> DataFrame:
     """Monthly events, quantity, share and rank per counterparty. Case and outer spaces do not matter."""
@@ -43,39 +37,23 @@ def counterparty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_shares(Dataset(spark, data_dir).current(*stages), stages)
 
 
-def heavy_items(rows: DataFrame, items: int, sketch_items: int = SKETCH_ITEMS) -> DataFrame:
-    """Per ``table_name``, the item codes with the most rows, from one pass of a fixed-size sketch.
+def heavy_items(rows: DataFrame, items: int) -> DataFrame:
+    """Per ``table_name``, the item codes with the most rows.
 
-    The tasks' sketches are merged in two steps, so that no task receives all of them. A sketch names only
-    codes that stand out from its own error; a table in which too few do is counted exactly instead.
+    Each task counts its own rows by code before the shuffle, so exact counts cost no more than a sketch would.
     """
-    sketch = F.call_function("approx_top_k_accumulate", F.col("insumo_codigo"), F.lit(sketch_items))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(sketch_items))
-    tables = materialize(
-        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("table_name", "merger")
-        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
-        .groupBy("table_name")
-        .agg(F.sum("rows").alias("table_rows"), merged.alias("sketch"))
-        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(items)))
-        .drop("sketch")
-    )
-    too_even = [name for (name,) in tables.where(F.size("leaders") < items).select("table_name").collect()]
-    needs_counting = F.col("table_name").isin(too_even)
-    estimated = tables.where(~needs_counting).select("table_name", F.inline("leaders").alias("insumo_codigo", "count"))
-    counted = rows.where(needs_counting).groupBy("table_name", "insumo_codigo").count()
+    counts = materialize(rows.groupBy("table_name", "insumo_codigo").count())
     commonest_first = Window.partitionBy("table_name").orderBy(F.desc("count"), "insumo_codigo")
     return (
-        estimated.unionByName(counted)
-        .withColumn("position", F.row_number().over(commonest_first))
+        counts.withColumn("position", F.row_number().over(commonest_first))
         .where(F.col("position") <= items)
-        .join(tables.select("table_name", "table_rows"), "table_name")
+        .join(counts.groupBy("table_name").agg(F.sum("count").alias("table_rows")), "table_name")
         .select("table_name", "position", "insumo_codigo", F.col("count").alias("estimated_rows"), "table_rows")
     )
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str, items: int = 20) -> DataFrame:
-    """Find the twenty items that dominate each raw table, with estimated row counts."""
+    """Find the twenty items that dominate each raw table, with their row counts."""
     return heavy_items(Dataset(spark, data_dir).history(), items)
 
 
@@ -86,7 +64,7 @@ def stratified_sample(current: DataFrame, size: int, seed: int) -> DataFrame:
     depend on the order of the input, and lets each task discard all but ``size`` rows before the shuffle.
     """
     stratum = ["table_name", "periodo"]
-    rows = current.select("table_name", period(), "id", "insumo_codigo", "cantidad")
+    rows = materialize(current.select("table_name", period(), "id", "insumo_codigo", "cantidad"))
     members = Window.partitionBy(*stratum)
     lottery = F.row_number().over(members.orderBy(F.xxhash64(F.lit(seed), *ROW_KEY), "id"))
     drawn = rows.withColumn("ticket", lottery).where(F.col("ticket") <= size)

@@ -16,15 +16,15 @@ from supplytrace.sources.dataset import Dataset
 def duplicate_lines(raw_billing: DataFrame) -> DataFrame:
     """Current billing lines that repeat the invoice, item, date and quantity of a line with a smaller id."""
     line = ["nro_factura", "insumo_codigo", "fecha", "cantidad"]
-    invoiced = F.col("nro_factura") != ""
-    lines = latest_version(raw_billing).where(invoiced).withColumn("cantidad", exact()).select("id", *line)
+    invoiced = latest_version(raw_billing).where(F.col("nro_factura") != "")
+    lines = materialize(invoiced.withColumn("cantidad", exact()).select("id", *line))
     repeated = (
         lines.groupBy(*line)
         .agg(F.min("id").alias("original_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return (
-        lookup_join(lines, repeated, line, like=raw_billing.where(invoiced))
+        lookup_join(lines, repeated, line)
         .where("id <> original_id")
         .withColumn("cantidad", F.col("cantidad").cast("double"))
         .select("id", "original_id", *line, "group_size")

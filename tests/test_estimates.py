@@ -73,7 +73,7 @@ def test_heavy_items_are_the_commonest(spark, data_dir):
 
 
 @pytest.mark.slow
-def test_heavy_items_stay_accurate_with_more_codes_than_the_sketch_holds(spark):
+def test_heavy_items_stay_accurate_over_a_long_tail(spark):
     numbers = spark.range(300_000, numPartitions=3)
     tables = {
         "long tail": numbers.selectExpr("string(if(id % 3 = 0, int(sqrt(id % 5000)), id)) AS insumo_codigo"),
