@@ -75,6 +75,18 @@ def test_a_capture_stamps_all_rows_with_one_time(spark, url):
     assert len(times) == 3 and len(set(times)) == 1
 
 
+def test_a_jvm_outside_utc_is_refused(spark, url):
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        for read in (SourceDatabase(url).read, SourceDatabase(url).read_for_counting):
+            with pytest.raises(ValueError, match="Asia/Tokyo"):
+                read(spark, BILLING)
+    finally:
+        zones.setDefault(own)
+
+
 def test_connection_settings_are_not_printed():
     # The login is made up for the test.
     assert "hunter" not in repr(SourceDatabase("jdbc:x://hunter@host", {"password": "hunter"}))
