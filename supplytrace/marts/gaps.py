@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import period
-from supplytrace.functions.quantities import TOLERANCE, as_doubles, total
-from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, PURCHASES, STAGES, Stage
+from supplytrace.functions.quantities import TOLERANCE, TOTAL, as_doubles, total
+from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, ITEM_MONTH, PURCHASES, STAGES, Stage
 
 QUANTITIES = tuple(stage.quantity for stage in STAGES)
 
@@ -24,6 +24,11 @@ def stage_sums(stages: Sequence[Stage], quantity: Column | str = "cantidad", tab
     return [total(quantity, F.col(table) == stage.name).alias(stage.quantity) for stage in stages]
 
 
+def summed_totals() -> list[Column]:
+    """The sum of each stage's column of totals, for adding up parts that :func:`stage_sums` made."""
+    return [F.sum(name).cast(TOTAL).alias(name) for name in QUANTITIES]
+
+
 def item_month_totals(current: DataFrame, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """The decimal total of each stage per item and month, from stacked current rows."""
     return current.groupBy("insumo_codigo", period()).agg(*stage_sums(stages))
@@ -56,13 +61,22 @@ def gap_reason(prefix: str = "qty", tolerance: float = TOLERANCE) -> Column:
     )
 
 
+def gap_figures(current: DataFrame) -> DataFrame:
+    """The totals and reasons of the gap mart without its item names, from stacked current rows."""
+    return as_doubles(item_month_totals(current).withColumn("motivo", gap_reason()))
+
+
 def build_gaps(events: DataFrame) -> DataFrame:
     """One row per item and month that has an event. Nothing carries over between months.
 
-    Of an item's spellings the smallest is shown, so that a rebuild shows the same one.
+    Of an item's spellings the smallest is shown, so that a rebuild shows the same one. Spark must sort to
+    find the smallest text, so the events are first summed per spelling in a hash table.
     """
-    totals = events.groupBy("insumo_codigo", period()).agg(
-        F.min("insumo_nombre").alias("insumo_nombre"), *stage_sums(STAGES, table="origen_tabla")
+    spellings = events.groupBy("insumo_codigo", period(), "insumo_nombre")
+    totals = (
+        spellings.agg(*stage_sums(STAGES, table="origen_tabla"))
+        .groupBy(*ITEM_MONTH)
+        .agg(F.min("insumo_nombre").alias("insumo_nombre"), *summed_totals())
     )
     columns = ("insumo_codigo", "insumo_nombre", "periodo", *QUANTITIES)
     return as_doubles(totals.select(*columns, *stage_deltas(), gap_reason().alias("motivo")))

@@ -50,20 +50,20 @@ class Marts:
         """A mart as last published, with its build time ``_built_at``."""
         return self.tables[name].read()
 
-    def publish(self, name: str, rows: DataFrame) -> int:
+    def publish(self, name: str, rows: DataFrame, **note: object) -> int:
         """Replace one mart and return its row count."""
-        return self.tables[name].publish(rows.withColumn("_built_at", F.lit(datetime.now(timezone.utc))))
+        return self.tables[name].publish(rows.withColumn("_built_at", F.lit(datetime.now(timezone.utc))), **note)
 
     def rebuild(self, raws: Mapping[Stage, DataFrame], privacy: Privacy = PLAIN_CHARTS) -> dict[str, int]:
         """Publish all three marts and return their row counts. Each is built from the stored one before."""
         return {
-            EVENT_MART: self.publish(EVENT_MART, build_events(raws, privacy)),
+            EVENT_MART: self.publish(EVENT_MART, build_events(raws, privacy), pseudonyms=privacy.pseudonymize),
             GAP_MART: self.publish(GAP_MART, build_gaps(self.read(EVENT_MART))),
             INDICATOR_MART: self.publish(INDICATOR_MART, build_indicators(self.read(GAP_MART))),
         }
 
     def offer_to_sql(self, database: str | None = None) -> None:
-        """Name the marts, and nothing else, in SQL. The names follow every later publish of this warehouse.
+        """Name the marts, and nothing else, in SQL. The names follow the publishes of all later runs.
 
         They are views of this session or, given an existing ``database``, views that all its users see.
         """

@@ -6,18 +6,19 @@ of wherever that one stood. The totals count their rows, so an item-month goes w
 
 from __future__ import annotations
 
+from collections.abc import Callable, Set
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType
 
-from supplytrace.functions.dates import from_micros, period, utc
+from supplytrace.functions.dates import period, utc
 from supplytrace.functions.quantities import TOTAL, as_doubles
-from supplytrace.marts.gaps import QUANTITIES, stage_sums
-from supplytrace.operators.tables import union_all
+from supplytrace.marts.gaps import QUANTITIES, stage_sums, summed_totals
+from supplytrace.operators.tables import stack, union_all
 from supplytrace.operators.versions import VERSION_ORDER, latest_version, latest_version_of
 from supplytrace.schema import ITEM_MONTH, ROW_KEY, STAGES, TEXT, WHOLE, extended, fields
-from supplytrace.scratch import materialize
+from supplytrace.scratch import working_tables
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.table import StoredTable
 from supplytrace.sources.warehouse import Warehouse
@@ -29,6 +30,11 @@ TOTALS_SCHEMA = fields(insumo_codigo=TEXT, periodo=DateType(), **dict.fromkeys(Q
 VERSION_COLUMNS = (*VERSION_ORDER, "insumo_codigo", "fecha", "cantidad")
 
 
+def first_totals(current: DataFrame) -> DataFrame:
+    """The totals of versions that replace none, one per row."""
+    return current.groupBy("insumo_codigo", period()).agg(*stage_sums(STAGES), F.count("*").alias("events"))
+
+
 def adjustments(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """What new versions add to and take from each item-month, in quantity per stage and in ``events``.
 
@@ -50,9 +56,8 @@ def adjustments(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def add_up(parts: DataFrame, *extra: Column) -> DataFrame:
-    """The sum of totals and adjustments per item-month that still has events, with any ``extra`` aggregates."""
-    quantities = [F.sum(name).cast(TOTAL).alias(name) for name in QUANTITIES]
-    return parts.groupBy(*ITEM_MONTH).agg(*quantities, F.sum("events").alias("events"), *extra).where("events > 0")
+    """The sum of totals and adjustments per item-month, with any ``extra`` aggregates."""
+    return parts.groupBy(*ITEM_MONTH).agg(*summed_totals(), F.sum("events").alias("events"), *extra)
 
 
 def apply_adjustments(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def apply_adjustments(totals: DataFrame, changes: DataFrame) -> DataFrame:
     moves_quantity = F.greatest(*[F.col(name) != 0 for name in QUANTITIES])
     parts = union_all([totals.withColumn("stored", F.lit(True)), changes.withColumn("moved", moves_quantity)])
     action = F.when(F.count("stored") == 0, "inserted").when(F.some("moved"), "updated").otherwise("unchanged")
-    return add_up(parts, action.alias("action"))
+    return add_up(parts, action.alias("action")).where("events > 0")
 
 
 def stored_totals(warehouse: Warehouse) -> StoredTable:
@@ -68,29 +73,40 @@ def stored_totals(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("item_month_totals", extended(TOTALS_SCHEMA, action=TEXT))
 
 
-def refresh_totals(totals: StoredTable, history: DataFrame) -> bool:
-    """Bring stored totals up to date with a stacked raw history, and say whether anything was new.
+def refresh_totals(totals: StoredTable, parts: Set[str], read: Callable[[Set[str]], DataFrame]) -> bool:
+    """Bring stored totals up to date with a raw history, and say whether anything had changed.
 
-    The totals note the newest ingest they include, in the same commit as their rows. Run this between
-    loads, when no batch is half appended.
+    The history consists of named ``parts`` that never change, and ``read`` stacks the rows of some of them.
+    The totals note the parts they include, in the same commit as their rows, so a part counts once and
+    whatever its rows' stamps. If an included part is gone, as after a compaction, all are added up afresh.
     """
-    included = totals.note().get("included_up_to")
-    is_new = F.lit(True) if included is None else F.col("_ingested_at") > from_micros(included)
-    (newest,) = history.where(is_new).agg(F.unix_micros(F.max("_ingested_at"))).first()
-    if newest is None:
+    included, stored = set(totals.note().get("parts", ())), totals.read()
+    if included == parts:
         return False
-    arrived = latest_version(history.where(is_new), ROW_KEY).select(*ROW_KEY, *VERSION_COLUMNS)
-    if included is not None:
-        # Once Spark knows how few ids a refresh brings, it finds their old versions without shuffling raw.
-        arrived = materialize(arrived)
-    changes = adjustments(history.where(~is_new), arrived)
-    totals.publish(apply_adjustments(totals.read(), changes), included_up_to=newest)
+    if not included <= parts:
+        included, stored = set(), stored.limit(0)
+    arrived = latest_version(read(parts - included), ROW_KEY).select(*ROW_KEY, *VERSION_COLUMNS)
+    with working_tables() as store:
+        changes = adjustments(read(included), store(arrived)) if included else first_totals(arrived)
+        totals.publish(apply_adjustments(stored, changes), parts=sorted(parts))
     return True
 
 
+def refresh_from_raw(warehouse: Warehouse) -> bool:
+    """Refresh a warehouse's totals from the files that were written to raw since the last time."""
+    writes = {stage: warehouse.raw(stage).writes() for stage in STAGES}
+
+    def read(parts: Set[str]) -> DataFrame:
+        files = {stage: [file for part in parts & own.keys() for file in own[part]] for stage, own in writes.items()}
+        return stack({stage: warehouse.raw(stage).read_files(own) for stage, own in files.items()})
+
+    return refresh_totals(stored_totals(warehouse), set().union(*writes.values()), read)
+
+
 def gap_incremental_refresh(spark: SparkSession, data_dir: str, stored_before: datetime = utc(2026, 3, 1)) -> DataFrame:
     """Store the item-month totals as of an earlier time, merge in the loads since, and return the result."""
     history, totals = Dataset(spark, data_dir).history(), stored_totals(Warehouse.scratch(spark))
-    refresh_totals(totals, history.where(F.col("_ingested_at") < stored_before))
-    action = F.col("action") if refresh_totals(totals, history) else F.lit("unchanged")
-    return as_doubles(totals.read().select(*ITEM_MONTH, *QUANTITIES, action.alias("action")))
+    loads = {"earlier": F.col("_ingested_at") < stored_before, "later": F.col("_ingested_at") >= stored_before}
+    for present in ({"earlier"}, {"earlier", "later"}):
+        refresh_totals(totals, present, lambda parts: union_all(history.where(loads[part]) for part in parts))
+    return as_doubles(totals.read().select(*ITEM_MONTH, *QUANTITIES, "action"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.quantities import total
 from supplytrace.marts.events import build_events
-from supplytrace.marts.gaps import build_gaps, month_totals
+from supplytrace.marts.gaps import gap_figures, month_totals
 from supplytrace.marts.indicators import build_indicators
 from supplytrace.operators.calendars import slice_rows
 from supplytrace.operators.tables import union_all
@@ -28,7 +28,7 @@ def list_gaps(gaps: DataFrame) -> DataFrame:
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reason and the delivered and recorded quantity of every item and month."""
-    return list_gaps(build_gaps(build_events(Dataset(spark, data_dir).raws())))
+    return list_gaps(gap_figures(Dataset(spark, data_dir).current()))
 
 
 def count_by_reason(gaps: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def count_by_reason(gaps: DataFrame) -> DataFrame:
 
 def gaps_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the item-months of each gap reason."""
-    return count_by_reason(build_gaps(build_events(Dataset(spark, data_dir).raws())))
+    return count_by_reason(gap_figures(Dataset(spark, data_dir).current()))
 
 
 def list_indicators(indicators: DataFrame) -> DataFrame:

@@ -62,6 +62,17 @@ def disagreeing_months(marts: Marts) -> DataFrame:
     return agreeing.where(F.col("count") != len(versions)).select("periodo").distinct()
 
 
+def storage_faults(marts: Marts) -> list[str]:
+    """The builds that someone should remove: unfinished ones, and those that undo a switch to pseudonyms."""
+    events = marts.tables[EVENT_MART]
+    unfinished = [path for table in marts.tables.values() for path in table.unfinished_versions()]
+    replaced = events.replaced_versions() if events.note().get("pseudonyms") else []
+    return [
+        *(f"The build {path} is unfinished" for path in unfinished),
+        *(f"The old build {old.path} holds plain chart numbers" for old in replaced if not old.note.get("pseudonyms")),
+    ]
+
+
 def find_faults(warehouse: Warehouse, expected: Mapping[str, int]) -> list[str]:
     """Everything wrong with a warehouse's row counts, its archive and its marts, a sentence for each."""
     sizes, marts = check_sizes(warehouse, expected), Marts(warehouse)
@@ -71,7 +82,7 @@ def find_faults(warehouse: Warehouse, expected: Mapping[str, int]) -> list[str]:
         faults.append(f"{batches} batches of raw.{table} are not fully archived")
     if all(table.note() for table in marts.tables.values()) and (months := disagreeing_months(marts).count()):
         faults.append(f"The marts disagree on {months} months")
-    return faults
+    return faults + storage_faults(marts)
 
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

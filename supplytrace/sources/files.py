@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from posixpath import basename, dirname
@@ -140,7 +140,9 @@ class Commits:
         while self._failed:
             self._files.discard(self._failed.pop())
 
-    def discard_own(self, keep: int) -> None:
-        """Remove the commits made through this object, except for the ``keep`` newest."""
-        while len(self._written) > keep:
-            self._files.discard(self._written.pop(0))
+    def discard_own(self, keep: int, needed: Container[str] = ()) -> None:
+        """Remove the commits made through this object, except for the ``keep`` newest and the ``needed`` paths."""
+        for path in self._written[:-keep]:
+            if path not in needed:
+                self._files.discard(path)
+                self._written.remove(path)

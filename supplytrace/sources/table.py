@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegerType, StructType
@@ -13,13 +18,16 @@ from supplytrace.functions.dates import month_number
 from supplytrace.operators.skew import sort_evenly
 from supplytrace.schema import TableSpec, extended
 from supplytrace.session import small_frame
-from supplytrace.sources.files import Commits, Files
+from supplytrace.sources.files import Commit, Commits, Files
 
 log = logging.getLogger(__name__)
 
 FILE_ROWS = 5_000_000
 RAW_MONTH = "raw_month"
 
+# Spark names all files of one write after one random id.
+WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 def parquet_writer(rows: DataFrame, file_rows: int = FILE_ROWS) -> DataFrameWriter:
     """A writer of zstd files of bounded size that never replaces what a folder already holds."""
@@ -94,7 +102,7 @@ class StoredTable:
         self._inherited = inherited
         self._versions = Commits(spark, path)
         self._before_first_publish = f"{path}/initial"
-        self._views: set[str] = set()
+        self._files = Files(spark, path)
         # Two Spark jobs that append to one folder at the same time would share its staging area.
         self._appending = Lock()
 
@@ -116,7 +124,7 @@ class StoredTable:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         inherited = small_frame(self.spark, [], self._schema) if self._inherited is None else self._inherited
         rows = self._layout.with_month(inherited)
-        if Files(self.spark, self.path).exists(self._before_first_publish):
+        if self._files.exists(self._before_first_publish):
             rows = rows.unionByName(self._read_folder(self._before_first_publish, self._schema))
         return rows
 
@@ -125,11 +133,43 @@ class StoredTable:
         rows = self.scan()
         return self._layout.without_month(rows) if self._schema is None else rows.select(*self._schema.names)
 
+    def writes(self) -> dict[str, list[str]]:
+        """The current files by the write that made them. A write that has lost files changes its name."""
+        files = defaultdict(list)
+        for file in self.scan().inputFiles():
+            files[found[1] if (found := WRITE_ID.search(file)) else file].append(file)
+        return {f"{write}/{len(own)}": own for write, own in files.items()}
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files of :meth:`writes`."""
+        if not files:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*files)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the current version. Nothing that is stored changes."""
         with self._appending:
             self._layout.write(rows, self.location())
 
+    def append_month(self, rows: DataFrame, month: int, expected: int) -> None:
+        """Add the ``expected`` number of rows to one month, such as 202603, so that they appear all at once.
+
+        The month's folder is built aside, counted, and moved into place. One that it replaces is left over.
+        """
+        name, attempt = f"{self._layout.month_column}={month}", uuid4().hex
+        folder = f"{self.location()}/{name}"
+        present = self.read_files(self._files.matching(folder))
+        incoming = self._files.create_folder(f"{self.path}/month-{attempt}-incoming")
+        try:
+            self._layout.write(present.unionByName(rows), incoming)
+            if (added := self._read_folder(incoming, self._schema).count() - present.count()) != expected:
+                raise OSError(f"{added} rows instead of {expected} were written for {name}")
+            if self._files.exists(folder):
+                self._files.move(folder, f"{self.path}/month-{attempt}-replaced")
+            self._files.move(f"{incoming}/{name}", folder)
+        finally:
+            self._files.discard(incoming)
+
     def publish(self, rows: DataFrame, **note: object) -> int:
         """Replace the table atomically and return its row count. If the write fails, nothing changes.
 
@@ -142,25 +182,41 @@ class StoredTable:
             self._layout.write(rows, version.path)
             count = self._read_folder(version.path, schema).count()
             version.note.update(note, schema=schema.jsonValue(), rows=count)
-        for view in self._views:
-            self._define_view(view)
+        self._move_views()
         self._versions.discard_own(keep=2)
         log.info("Published %d rows at %s", count, self.path)
         return count
 
     def offer_as(self, view: str) -> None:
-        """Name the published table in SQL, and move the name along with every later :meth:`publish`.
+        """Name the published table in SQL. The name is stored with it, so any later run's publish moves it along.
 
-        A plain name is a view of this session. A name such as ``marts.gaps`` is kept in the catalog.
+        A plain name is a view of the publishing session. One such as ``marts.gaps`` is kept in the catalog.
         """
         self._define_view(view)
-        self._views.add(view)
+        if not self._files.exists(record := f"{self.path}/names/{view}.view"):
+            self._files.write_text(record, "")
+
+    def replaced_versions(self) -> list[Commit]:
+        """The versions that are still stored although a newer one was published."""
+        return list(self._versions.newest_first())[1:]
+
+    def unfinished_versions(self) -> list[str]:
+        """The folders of publishes that are under way, or whose process was killed."""
+        return self._versions.unfinished()
 
     def leftovers(self) -> list[str]:
         """Folders of earlier runs that no reader uses any more, for whoever looks after the storage."""
-        versions = list(self._versions.paths().values())
-        initial = Files(self.spark, self.path).matching(self._before_first_publish)
-        return [*initial, *versions][:-2] + self._versions.unfinished()
+        versions = [*self._files.matching(self._before_first_publish), *self._versions.paths().values()]
+        return [*versions[:-2], *self.unfinished_versions(), *self._files.matching(f"{self.path}/month-*")]
+
+    def _move_views(self) -> None:
+        for record in self._files.matching(f"{self.path}/names/*.view"):
+            view = basename(record).removesuffix(".view")
+            database = view.rpartition(".")[0]
+            if database and not self.spark.catalog.databaseExists(database):
+                log.warning("The view %s is not in this session's catalog, and still names an older version", view)
+            else:
+                self._define_view(view)
 
     def _define_view(self, view: str) -> None:
         rows = self.read()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from supplytrace.functions.quantities import as_doubles
 from supplytrace.marts.gaps import QUANTITIES, gap_reason
-from supplytrace.marts.refresh import TOTALS_SCHEMA, VERSION_COLUMNS, add_up, adjustments
+from supplytrace.marts.refresh import TOTALS_SCHEMA, VERSION_COLUMNS, add_up, adjustments, first_totals
 from supplytrace.operators.tables import stack
 from supplytrace.operators.versions import latest_version
 from supplytrace.schema import DELIVERIES, ITEM_MONTH, ROW_KEY, TEXT, WHOLE, Stage, fields
@@ -29,13 +29,14 @@ class LiveGapMart:
 
     A streaming sum would count a corrected row twice. So the job also remembers where each row's
     quantity stands, and takes it out of there when a newer version comes. A portion writes only its own
-    versions and the item-months that they touch.
+    versions and the item-months that they touch. The versions are stored by id, and it reads just the pages
+    that hold its own ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY):
         newest = partial(latest_version, keys=ROW_KEY)
         self._folder = folder
-        self._versions = PortionLog(spark, f"{folder}/versions", VERSIONS_SCHEMA, newest, merge_every)
+        self._versions = PortionLog(spark, f"{folder}/versions", VERSIONS_SCHEMA, newest, merge_every, ROW_KEY)
         self._totals = PortionLog(spark, f"{folder}/totals", TOTALS_SCHEMA, add_up, merge_every)
 
     def start(self, raws: Mapping[Stage, DataFrame], every: str | None = None) -> StreamingQuery:
@@ -45,11 +46,14 @@ class LiveGapMart:
     def apply(self, versions: DataFrame, number: int) -> None:
         """Apply one portion. Both logs take a portion once, so applying it again changes nothing."""
         self._versions.add(latest_version(versions, ROW_KEY), number)
-        self._totals.add(adjustments(self._versions.entries(before=number), self._versions.portion(number)), number)
+        arrived = self._versions.portion(number)
+        changes = adjustments(self._versions.entries(before=number), arrived) if number else first_totals(arrived)
+        self._totals.add(changes, number)
 
     def read(self) -> DataFrame:
         """The complete mart as of the last applied portion."""
-        return as_doubles(self._totals.read().select(*ITEM_MONTH, *QUANTITIES, gap_reason().alias("motivo")))
+        totals = self._totals.read().where("events > 0")
+        return as_doubles(totals.select(*ITEM_MONTH, *QUANTITIES, gap_reason().alias("motivo")))
 
 
 def stream_gap_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from supplytrace.operators.versions import latest_version, newest_row
+from supplytrace.operators.versions import latest_version
 from supplytrace.schema import BILLING, CLINICAL, DELIVERIES, TableSpec
 from supplytrace.scratch import scratch_path
 from supplytrace.sources.dataset import Dataset
@@ -50,20 +50,21 @@ def stream_archive_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 class CurrentRows:
     """Keeps the current row of every id as versions arrive in any order.
 
-    No state expires, since a correction of any age must still be applied.
+    The stream itself holds no state. Its log keeps each id for good, so a correction of any age applies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        newest = partial(latest_version, keys=[spec.key], order=spec.version_order)
         self._folder = folder
-        self._spec = spec
-        self._table = PortionLog(spark, f"{folder}/current", spec.raw_schema, newest)
+        self._newest = partial(latest_version, keys=[spec.key], order=spec.version_order)
+        self._table = PortionLog(spark, f"{folder}/current", spec.raw_schema, self._newest)
 
     def start(self, versions: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw rows. Each portion stores the current rows of the ids that it touches."""
-        newest = newest_row(self._spec.raw_schema.names, self._spec.version_order)
-        current = versions.groupBy(self._spec.key).agg(newest.alias("row")).select("row.*")
-        return for_each_portion(current, self._table.add, self._folder, every)
+        """Follow a stream of raw rows."""
+        return for_each_portion(versions, self.apply, self._folder, every)
+
+    def apply(self, versions: DataFrame, number: int) -> None:
+        """Store one portion's newest row of each id."""
+        self._table.add(self._newest(versions), number)
 
     def read(self) -> DataFrame:
         """One row per id, as of the last complete portion."""

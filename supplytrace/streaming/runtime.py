@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from supplytrace.session import prepare, small_frame
 from supplytrace.sources.files import Commits
-from supplytrace.sources.table import parquet_writer
+from supplytrace.sources.table import Layout, parquet_writer
 
 # State that never expires grows with the table, so it is kept on disk rather than on the heap.
 # These apply only where the session has made no choice of its own.
@@ -60,8 +60,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class PortionLog:
     """A stored table that takes each portion of a stream exactly once, in a folder of its own.
 
-    If later rows supersede earlier ones, ``merge`` resolves them when the table is read. A portion then
-    costs only its own rows, and after every ``merge_every`` portions the merged table is stored afresh.
+    If later rows supersede earlier ones, ``merge`` resolves them when the table is read, so a portion costs
+    only its own rows. After every ``merge_every`` portions, those become one *run*, together with the runs
+    before them that are no longer. The folders, and the times that a row is rewritten, thus grow only with
+    the logarithm of the number of portions. Files are sorted by ``sort_by``.
     """
 
     def __init__(
@@ -69,15 +71,17 @@ class PortionLog:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
+        sort_by: tuple[str, ...] = (),
     ):
         self._spark = prepare(spark)
         self._schema = schema
         self._merge = merge
         self._merge_every = merge_every
+        self._sort_by = sort_by
         self._portions = Commits(spark, f"{path}/portions")
-        self._merged = Commits(spark, f"{path}/merged")
+        self._runs = Commits(spark, f"{path}/merged")
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store a portion, unless it is stored already."""
@@ -86,13 +90,10 @@ class PortionLog:
             rows.write.format("noop").mode("append").save()
             return
         with self._portions.writing(number) as portion:
-            parquet_writer(rows).parquet(portion.path)
-        if self._merge and len(self._folders()) > self._merge_every:
-            with self._merged.writing(number) as merged:
-                parquet_writer(self.read()).parquet(merged.path)
-            # What the merged table replaces stays until the next merge, for queries that are still reading it.
-            self._merged.discard_own(keep=2)
-            self._portions.discard_own(keep=self._merge_every + 1)
+            parquet_writer(rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).parquet(portion.path)
+        ends = self._run_ends()
+        if number - max(ends, default=-1) > self._merge_every:
+            self._write_run(ends, number)
 
     def portion(self, number: int) -> DataFrame:
         """The stored rows of one recent portion."""
@@ -104,14 +105,30 @@ class PortionLog:
 
     def read(self) -> DataFrame:
         """The table as of its last complete portion."""
-        return self._merge(self.entries()) if self._merge else self.entries()
+        return self._merge(self.entries())
+
+    def _write_run(self, ends: Sequence[int], number: int) -> None:
+        edges = [-1, *ends]
+        while len(edges) > 1 and edges[-1] - edges[-2] <= number - edges[-1]:
+            edges.pop()
+        folders = self._folders()
+        with self._runs.writing(number) as run:
+            Layout(self._sort_by).write(self._merge(self._read(folders[len(edges) - 1 :])), run.path)
+            run.note.update(follows=edges[1:])
+        # What the run replaces stays until the next one, for queries that are still reading it.
+        self._runs.discard_own(keep=1, needed=folders)
+        self._portions.discard_own(keep=1, needed=folders)
+
+    def _run_ends(self, before: float = math.inf) -> list[int]:
+        """The last portion of each run that counts, oldest first."""
+        newest = next((run for run in self._runs.newest_first() if run.number < before), None)
+        return [*newest.note.get("follows", ()), newest.number] if newest else []
 
     def _folders(self, before: float = math.inf) -> list[str]:
-        """The newest merged table, if there is one, and the portions since."""
-        merged = {number: path for number, path in self._merged.paths().items() if number < before}
-        newest = max(merged, default=-1)
-        since = [path for number, path in self._portions.paths().items() if newest < number < before]
-        return [merged[newest], *since] if merged else since
+        """The runs that count, and the portions since."""
+        ends, runs = self._run_ends(before), self._runs.paths()
+        since = [path for number, path in self._portions.paths().items() if max(ends, default=-1) < number < before]
+        return [*(runs[end] for end in ends), *since]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

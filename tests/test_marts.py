@@ -14,10 +14,11 @@ from supplytrace.ingest.watermarks import pending_rows
 from supplytrace.marts.events import build_events
 from supplytrace.marts.gaps import build_gaps
 from supplytrace.marts.indicators import build_indicators
-from supplytrace.marts.refresh import refresh_totals, stored_totals
+from supplytrace.marts.refresh import refresh_from_raw, stored_totals
 from supplytrace.marts.reports import gap_report
-from supplytrace.operators.tables import stack
-from supplytrace.schema import BILLING, QUANTITY, STAGES
+from supplytrace.recovery.backups import Backups
+from supplytrace.recovery.compaction import compact
+from supplytrace.schema import BILLING, DELIVERIES, QUANTITY, STAGES
 from supplytrace.sources.dataset import Dataset
 from tests.building import day, frame, hour
 from tests.comparing import plan_of, rows_of
@@ -117,16 +118,33 @@ def test_a_refresh_moves_a_corrected_row_and_applies_it_once(spark, warehouse):
         {"id": 3, "cantidad": 99, "updated_at": hour(-1), "_ingested_at": hour(3)},
         {"id": 4, "insumo_codigo": "MASK", "_ingested_at": hour(3)},
     ]
-    totals, history = stored_totals(warehouse), stack(raws(spark, entrega=first + later))
-    assert refresh_totals(totals, stack(raws(spark, entrega=first)))
-    assert refresh_totals(totals, history) and not refresh_totals(totals, history)
-    assert sorted(rows_of(totals.read(), "insumo_codigo", "qty_entrega", "action")) == [
+    for records in (first, later):
+        warehouse.raw(DELIVERIES).append(frame(spark, DELIVERIES.raw_schema, records))
+        assert refresh_from_raw(warehouse) and not refresh_from_raw(warehouse)
+    assert sorted(rows_of(stored_totals(warehouse).read(), "insumo_codigo", "qty_entrega", "action")) == [
         ("MASK", 1, "inserted"),
         ("SWAB", 2, "updated"),
         ("TAPE", 1, "unchanged"),
     ]
 
 
+def test_a_refresh_counts_restored_rows_with_old_stamps_and_survives_a_compaction(spark, warehouse, tmp_path):
+    rows = frame(spark, DELIVERIES.raw_schema, [{"fecha": day(40), "cantidad": 5}, {"_ingested_at": hour(9)}])
+    raw, backups = warehouse.raw(DELIVERIES), Backups(spark, str(tmp_path / "vault"), DELIVERIES)
+    backups.take_full(rows)
+    raw.append(rows.where("id = 2"))
+    refresh_from_raw(warehouse)
+    for change in (lambda: backups.restore_month(raw, 202602), lambda: compact(raw)):
+        change()
+        assert refresh_from_raw(warehouse)
+        assert sorted(rows_of(stored_totals(warehouse).read(), "periodo", "qty_entrega")) == [(day(0), 1), (day(31), 5)]
+
+
+def test_events_enter_the_gap_mart_through_a_hash_table(spark, sample_dir):
+    tree = plan_of(build_gaps(build_events(Dataset(spark, sample_dir).raws()))).partition("Union")[0]
+    assert re.findall(r"\w+Aggregate|Sort\b", tree)[-1] == "HashAggregate"
+
+
 def test_versions_are_thinned_before_the_shuffle_and_unused_columns_stay_unread(spark, sample_dir):
     plan = plan_of(gap_report(spark, sample_dir))
     assert "row_number(), 1, Partial" in plan

@@ -77,15 +77,27 @@ def test_a_folder_made_by_someone_else_can_be_neither_claimed_nor_removed(spark,
 
 
 @pytest.mark.parametrize("view", ["offered", "default.offered_to_all"])
-def test_a_view_follows_each_publish(spark, table, rows, view):
+def test_a_view_follows_the_publish_of_a_later_run(spark, table, rows, view):
     table.publish(rows.where("id = 0"))
     table.offer_as(view)
     assert spark.table(view).dtypes == rows.dtypes and spark.table(view).isEmpty()
-    table.publish(rows)
+    StoredTable(spark, table.path, layout=BY_MONTH).publish(rows)
     reader = spark.newSession() if "." in view else spark
     assert_same_rows(rows_of(reader.table(view)), rows_of(rows))
 
 
+def test_rows_added_to_a_month_appear_only_if_all_were_written(spark, warehouse):
+    raw, rows = warehouse.raw(DELIVERIES), frame(spark, DELIVERIES.raw_schema, [{}, {}, {}, {"fecha": day(40)}])
+    raw.append(rows.where("id IN (1, 4)"))
+    other_month = data_files(f"{raw.location()}/raw_month=202602")
+    with pytest.raises(OSError, match="1 rows instead of 2"):
+        raw.append_month(rows.where("id = 2"), 202601, expected=2)
+    assert raw.read().count() == 2 and raw.leftovers() == []
+    raw.append_month(rows.where("id IN (2, 3)"), 202601, expected=2)
+    assert_same_rows(rows_of(raw.read()), rows_of(rows))
+    assert data_files(f"{raw.location()}/raw_month=202602") == other_month and len(raw.leftovers()) == 1
+
+
 def test_a_filter_on_the_month_skips_folders(table, rows):
     table.publish(rows)
     assert re.search(r"PartitionFilters: .*202602", plan_of(table.scan().where("month = 202602")))

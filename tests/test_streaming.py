@@ -109,6 +109,14 @@ def test_a_long_stream_keeps_few_folders(spark, tmp_path):
     assert len(list(tmp_path.glob("*/v*"))) == 5
 
 
+def test_a_log_that_only_grows_is_compacted_without_rewriting_its_oldest_rows(spark, tmp_path):
+    log = PortionLog(spark, str(tmp_path), fields(id=WHOLE), merge_every=1)
+    for number in range(14):
+        log.add(spark.range(number, number + 1, numPartitions=1), number)
+    assert sorted(rows_of(log.read())) == [(number,) for number in range(14)]
+    assert sorted(int(path.name[1:11]) for path in tmp_path.glob("*/v*")) == [7, 11, 12, 13, 13]
+
+
 def test_the_stock_feed_remembers_states_between_portions(spark, tmp_path):
     states = [[(0, "free"), (1, "free")], [(2, None), (3, "")], [(3, ""), (4, "")], [(5, "free")]]
     for number in (0, 1, 1, 2, 3):
