@@ -1,14 +1,15 @@
-"""What is on hand: the balance that purchases and deliveries imply, and the times a shelf was empty."""
+"""What is on hand: the balance that movements imply, empty shelves, and the stock that nothing explains."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from supplytrace.functions.dates import seconds_between
-from supplytrace.functions.quantities import as_doubles, ratio
+from supplytrace.functions.dates import from_micros, seconds_between
+from supplytrace.functions.quantities import as_doubles, ratio, total
 from supplytrace.marts.gaps import stage_sums
 from supplytrace.operators.ordering import Ordering, following
-from supplytrace.schema import DELIVERIES, PURCHASES, STOCK
+from supplytrace.operators.tables import union_all
+from supplytrace.schema import CLINICAL, DELIVERIES, PURCHASES, STOCK
 from supplytrace.sources.dataset import Dataset
 
 RECENT_DAYS = 28
@@ -70,3 +71,51 @@ def empty_spells(captures: DataFrame) -> DataFrame:
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the captures of the stock table, find the spells in which a position had nothing on hand."""
     return empty_spells(Dataset(spark, data_dir).source(STOCK))
+
+
+def stock_flows(captures: DataFrame, current: DataFrame) -> DataFrame:
+    """Per item and period between two months' last captures: its stock at both ends, and what moved in between.
+
+    ``unexplained`` is what was there or delivered, but was neither recorded nor is still there. It is the part
+    of a gap that stock on the shelves cannot account for. Only items that are in both captures are listed.
+    """
+    months = captures.groupBy(F.date_trunc("month", "captured_at")).agg(F.max("captured_at").alias("at"))
+    closes = [from_micros(at) for (at,) in sorted(months.select(F.unix_micros("at")).collect())]
+    instants = F.lit(closes).cast("array<timestamp>")
+
+    # A capture closes one period and opens the next. A period has the number, from 1, of the one that opens it.
+    closing = captures.where(F.col("captured_at").isin(closes) & F.col("insumo_codigo").isNotNull())
+    counted = closing.select("id", "captured_at", "insumo_codigo", "cantidad").distinct()
+    number = F.array_position(instants, F.col("captured_at"))
+    ends = F.explode(F.create_map(F.lit("opening"), number, F.lit("closing"), number - 1)).alias("part", "period")
+    moved = current.select(
+        "insumo_codigo",
+        "cantidad",
+        F.when(F.col("table_name") == DELIVERIES.name, "delivered").otherwise("recorded").alias("part"),
+        F.size(F.filter(instants.cast("array<date>"), lambda day: day <= F.col("fecha"))).alias("period"),
+    )
+    parts = ("opening", "delivered", "recorded", "closing")
+    periods = (
+        union_all([counted.select("insumo_codigo", "cantidad", ends), moved])
+        .groupBy("insumo_codigo", F.col("period").cast("int").alias("period"))
+        .agg(
+            *[total(where=F.col("part") == part).alias(part) for part in parts],
+            F.count_if(F.col("cantidad").isNull()).alias("unknown_rows"),
+            F.expr("some(part = 'opening') AND some(part = 'closing')").alias("in_both"),
+        )
+    )
+    flows = periods.where("in_both").select(
+        "insumo_codigo",
+        F.get(instants, F.col("period") - 1).alias("opened_at"),
+        F.get(instants, "period").alias("closed_at"),
+        *parts,
+        F.expr("opening + delivered - recorded - closing").alias("unexplained"),
+        "unknown_rows",
+    )
+    return as_doubles(flows)
+
+
+def stock_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold deliveries and clinical use against the captured stock, to find the quantity that nothing explains."""
+    data = Dataset(spark, data_dir)
+    return stock_flows(data.source(STOCK), data.current(DELIVERIES, CLINICAL))
