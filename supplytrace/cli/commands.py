@@ -16,17 +16,21 @@ from supplytrace.ingest.backfill import load_export
 from supplytrace.ingest.incremental import LoadOptions, Source, catch_up, connect, connect_all
 from supplytrace.ingest.repair import repair_table
 from supplytrace.ingest.retries import Retries
-from supplytrace.ingest.snapshots import append_changes, change_history, load_snapshots
+from supplytrace.ingest.snapshots import append_changes, load_snapshots
 from supplytrace.ingest.watermarks import rewind
 from supplytrace.marts.publishing import Marts
+from supplytrace.marts.refresh import refresh_from_raw
 from supplytrace.plans.nightly import run_nightly
 from supplytrace.plans.verification import find_faults
 from supplytrace.quality.monitoring import freshness
 from supplytrace.recovery.backups import Backups
 from supplytrace.recovery.compaction import compact
 from supplytrace.recovery.drills import replay_drill, restore_drill
+from supplytrace.recovery.offsite import OffsiteCopy
 from supplytrace.recovery.replay import replay_archive, replay_day
-from supplytrace.schema import DELIVERIES, STAGES, STOCK, Stage
+from supplytrace.recovery.retention import plan_retention
+from supplytrace.recovery.vault import Vault
+from supplytrace.schema import DELIVERIES, HISTORIES, STAGES, STOCK, Stage, TableSpec
 from supplytrace.sources.database import SourceDatabase
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
@@ -41,7 +45,7 @@ def nightly(spark: SparkSession, options: Namespace) -> bool:
     warehouse, database = Warehouse(spark, options.warehouse), _source_database(options)
     loading = _load_options(options, lookback=options.lookback)
     counted = {stage: partial(database.read_for_counting, spark, stage) for stage in STAGES} if database else None
-    report = run_nightly(warehouse, _sources(spark, options, STAGES), privacy, loading, counted)
+    report = run_nightly(warehouse, _sources(spark, options, STAGES), privacy, loading, counted, options.gate)
     if report.succeeded and options.database:
         Marts(warehouse).offer_to_sql(options.database)
     print(report)
@@ -51,21 +55,21 @@ def nightly(spark: SparkSession, options: Namespace) -> bool:
 def catch_up_tables(spark: SparkSession, options: Namespace) -> None:
     """Load a long history in separately committed spans."""
     warehouse = Warehouse(spark, options.warehouse)
-    for stage, source in _sources(spark, options, _stages(options)).items():
+    for stage, source in _sources(spark, options, _chosen(options)).items():
         for load in catch_up(warehouse, stage, source, _load_options(options, span=options.span)):
             print(load)
 
 
 def rewind_tables(spark: SparkSession, options: Namespace) -> None:
     """Set watermarks back, so that the next load reads everything since once more."""
-    for stage in _stages(options):
+    for stage in _chosen(options):
         rewind(Warehouse(spark, options.warehouse), stage, options.to)
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Load the rows behind the watermark that raw lacks or has wrong."""
     warehouse = Warehouse(spark, options.warehouse)
-    for stage, source in _sources(spark, options, _stages(options)).items():
+    for stage, source in _sources(spark, options, _chosen(options)).items():
         print(repair_table(warehouse, stage, connect(source)))
 
 
@@ -83,7 +87,12 @@ def capture(spark: SparkSession, options: Namespace) -> None:
     if options.full:
         load_snapshots(warehouse, STOCK, captures)
     else:
-        append_changes(change_history(warehouse, STOCK), STOCK, captures)
+        append_changes(warehouse, STOCK, captures)
+
+
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Bring the stored item-month totals up to date with what raw has gained."""
+    print("The totals were refreshed." if refresh_from_raw(Warehouse(spark, options.warehouse)) else "Nothing is new.")
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +103,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 
 def verify(spark: SparkSession, options: Namespace) -> bool:
-    """Check that every table has rows, that raw is fully archived, and that the marts agree."""
+    """Check that all tables have rows, raw is archived, the marts agree, and no harmful build is left over."""
     faults = find_faults(Warehouse(spark, options.warehouse), {table: int(rows) for table, rows in options.expect})
     print("\n".join(faults) or "The warehouse is in order.")
     return not faults
@@ -122,45 +131,73 @@ def run_job(spark: SparkSession, options: Namespace) -> None:
 
 def compact_tables(spark: SparkSession, options: Namespace) -> None:
     """Rewrite raw histories into sorted files of bounded size."""
-    for stage in _stages(options):
-        rows = compact(Warehouse(spark, options.warehouse).raw(stage))
-        print(f"{stage}: compacted {rows} rows")
+    for spec in _chosen(options, HISTORIES):
+        rows = compact(Warehouse(spark, options.warehouse).raw(spec))
+        print(f"{spec}: compacted {rows} rows")
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Rebuild raw histories from the archive, or add what they lack of one ingest day."""
     warehouse, target = Warehouse(spark, options.warehouse), Warehouse(spark, options.into)
-    for stage in _stages(options):
+    for spec in _chosen(options, HISTORIES):
         if options.day:
-            replay_day(warehouse.archive(stage), target.raw(stage), options.day)
+            replay_day(warehouse.archive(spec), target.raw(spec), options.day)
         else:
-            rows = replay_archive(warehouse.archive(stage), target.raw(stage))
-            print(f"{stage}: replayed {rows} rows")
+            rows = replay_archive(warehouse.archive(spec), target.raw(spec))
+            print(f"{spec}: replayed {rows} rows")
 
 
 def back_up(spark: SparkSession, options: Namespace) -> None:
-    """Back up raw histories, in full or since the last backup."""
-    for stage in _stages(options):
-        backups = Backups(spark, options.vault, stage)
-        take = backups.take_full if options.full else backups.take_increment
-        take(Warehouse(spark, options.warehouse).raw(stage).read())
+    """Back up all histories and logs, in full or since the last backup."""
+    Vault(spark, options.vault).take(Warehouse(spark, options.warehouse), options.full)
+
+
+def list_backups(spark: SparkSession, options: Namespace) -> bool:
+    """Say which backups to keep and which have expired, and fail if one is overdue. Nothing is removed."""
+    plan = plan_retention(Vault(spark, options.vault).catalog(), datetime.now(timezone.utc), chained=True)
+    overdue = dict.fromkeys(map(str, HISTORIES), True)
+    for backup in plan.orderBy("table_name", "taken_at").toLocalIterator():
+        print(backup.status, backup.kind, backup.folder)
+        overdue[backup.table_name] = backup.next_overdue
+    for table in filter(overdue.get, overdue):
+        print(f"{table}: a backup is overdue")
+    return not any(overdue.values())
 
 
 def restore(spark: SparkSession, options: Namespace) -> None:
-    """Replace raw histories by their newest backups, or add what they lack of one month."""
-    for stage in _stages(options):
-        backups, raw = Backups(spark, options.vault, stage), Warehouse(spark, options.warehouse).raw(stage)
+    """Replace histories by their backups and later archived rows, or add what they lack of one month."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for spec in _chosen(options, HISTORIES):
+        backups, archive = Backups(spark, options.vault, spec), warehouse.archive(spec) if options.archive else None
         if options.month:
-            backups.restore_month(raw, options.month)
+            print(f"{spec}: {backups.restore_month(warehouse.raw(spec), options.month, archive)}")
+        else:
+            print(f"{spec}: {backups.restore(warehouse, archive)}")
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Bring back a lost warehouse from its backups, its archive and the sources."""
+    warehouse, archived = Warehouse(spark, options.warehouse), Warehouse(spark, options.archive_of or options.warehouse)
+    sources = _sources(spark, options, STAGES)
+    print(Vault(spark, options.vault).recover(warehouse, archived, sources, _load_options(options)))
+
+
+def sync_offsite(spark: SparkSession, options: Namespace) -> None:
+    """Send new, changed and damaged batches to an encrypted copy of the archive, or fetch that copy back."""
+    warehouse, passphrase = Warehouse(spark, options.warehouse), os.environ.get("OFFSITE_PASSPHRASE", "")
+    copies = {spec: OffsiteCopy(spark, options.site, spec, passphrase) for spec in _chosen(options, HISTORIES)}
+    for spec, copy in copies.items():
+        if options.fetch:
+            print(f"{spec}: fetched {warehouse.archive(spec).write_batches(copy.read()).count()} rows")
         else:
-            rows = backups.restore(raw)
-            print(f"{stage}: restored {rows} rows")
+            actions = copy.sync(warehouse.archive(spec)).groupBy("action").count().collect()
+            print(f"{spec}: {', '.join(f'{batches} {action}' for action, batches in sorted(actions)) or 'no batches'}")
 
 
 def drill(spark: SparkSession, options: Namespace) -> bool:
     """Restore one month and replay one day into scratch tables, compare both with raw, and time them."""
     warehouse, results = Warehouse(spark, options.warehouse), []
-    for stage in _stages(options):
+    for stage in _chosen(options):
         results.append(restore_drill(warehouse, stage, Backups(spark, options.vault, stage), options.month))
         results.append(replay_drill(warehouse, stage, options.day))
     print(*results, sep="\n")
@@ -170,7 +207,7 @@ def drill(spark: SparkSession, options: Namespace) -> bool:
 def leftovers(spark: SparkSession, options: Namespace) -> None:
     """List the folders of earlier runs that are no longer read. Nothing is removed."""
     warehouse = Warehouse(spark, options.warehouse)
-    for table in (*map(warehouse.raw, STAGES), *Marts(warehouse).tables.values()):
+    for table in (*map(warehouse.raw, HISTORIES), *Marts(warehouse).tables.values()):
         for folder in table.leftovers():
             print(folder)
 
@@ -182,8 +219,8 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.show, truncate=40)
 
 
-def _stages(options: Namespace) -> list[Stage]:
-    return [stage for stage in STAGES if not options.table or stage.name in options.table]
+def _chosen(options: Namespace, tables: Sequence[TableSpec] = STAGES) -> list[TableSpec]:
+    return [spec for spec in tables if not options.table or spec.name in options.table]
 
 
 def _load_options(options: Namespace, **window: timedelta) -> LoadOptions:

@@ -1,20 +1,21 @@
 """Operate a warehouse from a shell or a scheduler. The exit status is 1 if a check fails.
 
-Secrets come from the environment: PSEUDONYMIZE and PSEUDONYM_PEPPER for chart numbers, and
-SOURCE_USER and SOURCE_PASSWORD for a source database.
+Secrets come from the environment: PSEUDONYMIZE and PSEUDONYM_PEPPER for chart numbers,
+SOURCE_USER and SOURCE_PASSWORD for a source database, and OFFSITE_PASSPHRASE for the off-site copy.
 """
 
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Sequence
 from datetime import date
 
 from supplytrace.cli import commands
 from supplytrace.cli.options import add_job_options, duration, instant
 from supplytrace.jobs import all_jobs
-from supplytrace.schema import STAGES
+from supplytrace.plans.nightly import Gate
+from supplytrace.schema import HISTORIES, STAGES
 from supplytrace.scratch import clear_scratch
 from supplytrace.session import open_session
 from supplytrace.sources.database import FETCH_ROWS
@@ -33,9 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands and their options."""
-    warehouse, tables, source, live, vault, result = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, tables, histories, source, live, vault, result = (ArgumentParser(add_help=False) for _ in range(7))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     tables.add_argument("--table", action="append", choices=list(map(str, STAGES)), help="default: all four")
+    histories.add_argument("--table", action="append", choices=list(map(str, HISTORIES)), help="default: all")
     source.add_argument("--source", required=True, help="a JDBC URL, or a folder of Parquet tables")
     source.add_argument("--readers", type=int, default=8, help="parallel connections per table")
     source.add_argument("--fetch-rows", type=int, default=FETCH_ROWS, help="rows per database fetch")
@@ -57,6 +59,7 @@ def build_parser() -> ArgumentParser:
     nightly = add("nightly", commands.nightly, warehouse, source, live)
     nightly.add_argument("--lookback", type=duration, default="0s", help="overlap behind the watermark, such as 72h")
     nightly.add_argument("--database", help="database of the catalog in which to offer the marts as views")
+    nightly.add_argument("--gate", type=Gate, choices=list(Gate), default=Gate.COUNTS, help="how raw is checked")
     catch_up = add("catch-up", commands.catch_up_tables, warehouse, source, live, tables)
     catch_up.add_argument("--span", type=duration, default="90d", help="change time covered by one load")
     add("rewind", commands.rewind_tables, warehouse, tables).add_argument("--to", type=instant, required=True)
@@ -64,6 +67,7 @@ def build_parser() -> ArgumentParser:
     backfill = add("backfill", commands.backfill, warehouse)
     backfill.add_argument("--data", required=True, help="folder that holds the export and the catalog")
     add("capture", commands.capture, warehouse, source).add_argument("--full", action="store_true")
+    add("refresh", commands.refresh, warehouse)
     follow = add("follow", commands.follow, warehouse)
     follow.add_argument("--into", required=True, help="folder of the live mart and its checkpoint")
     follow.add_argument("--every", help="an interval such as '5 minutes'; default: catch up and stop")
@@ -73,13 +77,20 @@ def build_parser() -> ArgumentParser:
     add("freshness", commands.check_freshness, warehouse, source)
     add("sql", commands.query_marts, warehouse, result).add_argument("query")
 
-    add("compact", commands.compact_tables, warehouse, tables)
-    replay = add("replay", commands.replay, warehouse, tables)
+    add("compact", commands.compact_tables, warehouse, histories)
+    replay = add("replay", commands.replay, warehouse, histories)
     replay.add_argument("--into", required=True, help="the warehouse to write: the same one, or another")
     replay.add_argument("--day", type=date.fromisoformat, help="an ingest day, such as 2026-03-31")
-    add("backup", commands.back_up, warehouse, vault, tables).add_argument("--full", action="store_true")
-    restore = add("restore", commands.restore, warehouse, vault, tables)
+    add("backup", commands.back_up, warehouse, vault).add_argument("--full", action="store_true")
+    add("backups", commands.list_backups, vault)
+    restore = add("restore", commands.restore, warehouse, vault, histories)
     restore.add_argument("--month", type=int, help="a business month, such as 202603")
+    restore.add_argument("--archive", action=BooleanOptionalAction, default=True, help="replay the later batches")
+    recover = add("recover", commands.recover, warehouse, vault, source, live)
+    recover.add_argument("--archive-of", help="the warehouse folder that holds the archive; default: --warehouse")
+    offsite = add("offsite", commands.sync_offsite, warehouse, histories)
+    offsite.add_argument("--site", required=True, help="folder of the encrypted copy")
+    offsite.add_argument("--fetch", action="store_true", help="fill an empty archive from the copy instead")
     drill = add("drill", commands.drill, warehouse, vault, tables)
     drill.add_argument("--month", type=int, required=True, help="the business month to restore")
     drill.add_argument("--day", type=date.fromisoformat, required=True, help="the ingest day to replay")

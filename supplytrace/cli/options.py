@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
@@ -31,6 +31,7 @@ def duration(text: str) -> timedelta:
 
 # How an option is read, by the annotation of its parameter.
 READERS = {
+    bool: {"action": BooleanOptionalAction},
     int: {"type": int},
     str: {},
     date: {"type": date.fromisoformat},

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import from_micros, micros
 from supplytrace.ingest.retries import NO_RETRIES, IncompleteExtract, Retries
-from supplytrace.ingest.watermarks import commit_watermark, load_position
+from supplytrace.ingest.watermarks import commit_watermark, next_ingest_time, stored_watermark
 from supplytrace.schema import TableSpec
 from supplytrace.session import in_parallel
 from supplytrace.sources.archive import Batch
@@ -110,12 +110,13 @@ def catch_up(warehouse: Warehouse, spec: TableSpec, source: Source, options: Loa
 def land_delta(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
     """Archive the delta and append it to raw, leaving the watermark to :func:`commit_load`."""
     rows = connect(source)
-    watermark, ingested_at = load_position(warehouse, spec)
+    watermark = stored_watermark(warehouse, spec)
     in_delta = _delta_range(rows, spec, watermark, options)
     if in_delta is None:
         return Load(spec, watermark, watermark)
     read_again = (lambda: connect(source).where(in_delta)) if options.recheck else None
-    return land_batch(warehouse, spec, rows.where(in_delta), Batch(ingested_at), watermark, read_again)
+    batch = Batch(next_ingest_time(warehouse, spec))
+    return land_batch(warehouse, spec, rows.where(in_delta), batch, watermark, read_again)
 
 
 def land_batch(

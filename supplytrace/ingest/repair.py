@@ -6,14 +6,16 @@ night from then on. A repair loads exactly such rows, where a rewind would load
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.ingest.incremental import Load, commit_load, land_batch
 from supplytrace.ingest.outcomes import load_effects
-from supplytrace.ingest.watermarks import load_position
+from supplytrace.ingest.watermarks import next_ingest_time, stored_watermark
 from supplytrace.operators.tables import conform
 from supplytrace.operators.versions import latest_version
-from supplytrace.schema import STAGES, TableSpec
+from supplytrace.schema import TableSpec
 from supplytrace.scratch import materialize
 from supplytrace.session import in_parallel
 from supplytrace.sources.archive import Batch
@@ -27,7 +29,7 @@ def repair_table(warehouse: Warehouse, spec: TableSpec, source: DataFrame) -> Lo
     A row whose change time is older than raw's is left out, since it could never become the current one.
     The watermark stays where it is, and a second repair loads nothing.
     """
-    watermark, ingested_at = load_position(warehouse, spec)
+    watermark = stored_watermark(warehouse, spec)
     row, stored, cursor = F.struct(*spec.columns), F.col("stored"), F.col(spec.cursor)
     current = latest_version(warehouse.raw(spec).read(), [spec.key], spec.version_order)
     wrong = materialize(
@@ -38,14 +40,19 @@ def repair_table(warehouse: Warehouse, spec: TableSpec, source: DataFrame) -> Lo
     )
     if wrong.isEmpty():
         return Load(spec, watermark, watermark)
-    load = land_batch(warehouse, spec, wrong, Batch(ingested_at), watermark)
+    load = land_batch(warehouse, spec, wrong, Batch(next_ingest_time(warehouse, spec)), watermark)
     commit_load(warehouse, load)
     return load
 
 
+def repair_tables(warehouse: Warehouse, sources: Mapping[TableSpec, DataFrame]) -> list[Load]:
+    """Repair several tables side by side."""
+    repairs = in_parallel(warehouse.spark, lambda spec: repair_table(warehouse, spec, sources[spec]), sources)
+    return list(repairs.values())
+
+
 def raw_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the four raw tables on a working copy, and list each row that was added or corrected."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.working_copy(data)
-    loads = in_parallel(spark, lambda stage: repair_table(warehouse, stage, data.source(stage)), STAGES)
-    return load_effects(warehouse, list(loads.values())).drop("in_overlap")
+    return load_effects(warehouse, repair_tables(warehouse, data.sources())).drop("in_overlap")

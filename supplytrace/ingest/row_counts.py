@@ -52,8 +52,7 @@ def newest_counts(counts: DataFrame, entries: int) -> DataFrame:
     return counts.orderBy(*newest_first).limit(entries).select(position.alias("position"), "*")
 
 
-def recent_row_counts(spark: SparkSession, data_dir: str, entries: int = 10) -> DataFrame:
-    """Show the ten newest row counts: the recorded ones if there are any, otherwise those that raw implies."""
+def recent_row_counts(spark: SparkSession, data_dir: str, entries: int = 10, recorded: bool = False) -> DataFrame:
+    """Show the ten newest row counts: those that raw implies, or on request those that a warehouse recorded."""
     data = Dataset(spark, data_dir)
-    recorded = data.row_counts()
-    return newest_counts(counts_from_raw(data.history()) if recorded is None else recorded, entries)
+    return newest_counts(data.row_counts() if recorded else counts_from_raw(data.history()), entries)

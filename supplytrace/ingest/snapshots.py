@@ -15,9 +15,9 @@ from supplytrace.functions.dates import from_micros
 from supplytrace.functions.quantities import total
 from supplytrace.operators.ordering import Ordering, previous, row_number
 from supplytrace.operators.skew import lookup_join
-from supplytrace.operators.tables import union_all
+from supplytrace.operators.tables import conform, union_all
 from supplytrace.operators.versions import content_changes, latest_version
-from supplytrace.schema import STOCK, WHOLE, TableSpec, extended
+from supplytrace.schema import STOCK, TableSpec
 from supplytrace.scratch import materialize
 from supplytrace.sources.archive import Batch
 from supplytrace.sources.dataset import Dataset
@@ -28,19 +28,19 @@ from supplytrace.sources.warehouse import Warehouse
 RETENTION = {"daily": ("day", 7), "weekly": ("week", 4), "monthly": ("month", 6)}
 
 
-def change_history(warehouse: Warehouse, spec: TableSpec) -> StoredTable:
-    """The table that :func:`append_changes` fills: the captured columns and a ``version`` per key."""
-    return warehouse.table(f"{spec.name}_changes", extended(spec.schema, version=WHOLE))
+def change_history(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """What :func:`append_changes` has stored: the captured columns and a ``version`` per key."""
+    return conform(warehouse.raw(spec.changes).read(), spec.changes.schema)
 
 
-def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -> None:
-    """Append the captured rows that are new, or whose content differs from their key's row before.
+def append_changes(warehouse: Warehouse, spec: TableSpec, captures: DataFrame) -> None:
+    """Archive, then append to raw, the captured rows that are new or differ from their key's row before.
 
     ``captures`` may hold several captures. A return to older content is a change too. Rows that are not
     newer than their key's stored version are skipped, so loading a capture twice adds nothing.
     """
     key, captured_at = spec.key, spec.cursor
-    stored = latest_version(history.read(), [key], ["version"])
+    stored = latest_version(change_history(warehouse, spec), [key], ["version"])
     reached = stored.select(key, F.col(captured_at).alias("stored_at"), F.col("version").alias("stored_version"))
     fresh = lookup_join(captures.select(*spec.columns), reached, [key], "left").where(
         F.col("stored_at").isNull() | (F.col(captured_at) > F.col("stored_at"))
@@ -52,18 +52,19 @@ def append_changes(history: StoredTable, spec: TableSpec, captures: DataFrame) -
 
     numbered = Ordering.measure(captures, [key], [captured_at]).per_group(union_all([fresh, stored]), new_changes)
     version = F.zeroifnull("stored_version") + F.col("number")
-    history.append(numbered.select(*spec.columns, version.alias("version")))
+    changes, batch = numbered.select(*spec.columns, version.alias("version")), Batch(datetime.now(timezone.utc))
+    warehouse.raw(spec.changes).append(warehouse.archive(spec.changes).write_batch(changes, batch))
 
 
 def stock_hash_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the stock captures to a history of changes: first the backlog, then the newest capture."""
     captures = Dataset(spark, data_dir).source(STOCK)
-    history = change_history(Warehouse.scratch(spark), STOCK)
+    warehouse = Warehouse.scratch(spark)
     (newest,) = captures.agg(F.unix_micros(F.max("captured_at"))).first()
     if newest is not None:
-        append_changes(history, STOCK, captures.where(F.col("captured_at") < from_micros(newest)))
-        append_changes(history, STOCK, captures.where(F.col("captured_at") == from_micros(newest)))
-    return history.read()
+        append_changes(warehouse, STOCK, captures.where(F.col("captured_at") < from_micros(newest)))
+        append_changes(warehouse, STOCK, captures.where(F.col("captured_at") == from_micros(newest)))
+    return change_history(warehouse, STOCK)
 
 
 class SnapshotBatches(Batch):

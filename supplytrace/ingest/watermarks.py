@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.functions.dates import EPOCH, MICROSECOND, from_micros
-from supplytrace.operators.tables import conform, union_all
+from supplytrace.operators.tables import conform
 from supplytrace.schema import STATE_SCHEMA, TableSpec
 from supplytrace.session import small_frame
 from supplytrace.sources.archive import Batch
@@ -35,25 +35,23 @@ def watermarks(state: DataFrame, specs: Iterable[TableSpec]) -> dict[TableSpec,
     return marks | {spec: mark for spec, (mark, _) in newest_state(state, marks).items()}
 
 
-def load_position(warehouse: Warehouse, spec: TableSpec) -> tuple[datetime, datetime]:
-    """The stored watermark, and the ingest time for a new batch.
+def stored_watermark(warehouse: Warehouse, spec: TableSpec) -> datetime:
+    """The watermark of one table, read from the state log alone."""
+    return watermarks(warehouse.state.read(), [spec])[spec]
+
+
+def next_ingest_time(warehouse: Warehouse, spec: TableSpec) -> datetime:
+    """The ingest time for a new batch. Ask only once there is something to write.
 
     That time decides between versions and between state rows, so it must come after all stored ones
-    even if this machine's clock is behind. File statistics answer the question for raw without a scan.
+    even if this machine's clock is behind. File statistics answer the question without a scan.
     """
     now = datetime.now(timezone.utc)
-    logged = warehouse.state.read().where(F.col("table_name") == spec.name)
-    ahead = warehouse.raw(spec).read().where(F.col("_ingested_at") >= now).select("_ingested_at")
-    mark, newest = (
-        union_all([logged, ahead])
-        .agg(
-            F.unix_micros(F.max_by("watermark", "last_ingested_at")),
-            F.unix_micros(F.max(F.coalesce("last_ingested_at", "_ingested_at"))),
-        )
-        .first()
-    )
-    watermark = EPOCH if mark is None else from_micros(mark)
-    return watermark, now if newest is None else max(now, from_micros(newest) + MICROSECOND)
+    logged = warehouse.state.read().where(F.col("table_name") == spec.name).select("last_ingested_at")
+    stamps = warehouse.raw(spec).read().select("_ingested_at").union(logged)
+    ahead = stamps.where(F.col("_ingested_at") >= now).select(F.unix_micros("_ingested_at").alias("at"))
+    newest = ahead.orderBy(F.desc("at")).first()
+    return from_micros(newest.at) + MICROSECOND if newest else now
 
 
 def commit_watermark(warehouse: Warehouse, spec: TableSpec, watermark: datetime, batch: Batch, rows: int) -> None:
@@ -64,10 +62,18 @@ def commit_watermark(warehouse: Warehouse, spec: TableSpec, watermark: datetime,
 
 def rewind(warehouse: Warehouse, spec: TableSpec, to: datetime) -> None:
     """Set a table's watermark back, so that the next load reads everything after ``to`` once more."""
-    watermark, logged_at = load_position(warehouse, spec)
+    watermark = stored_watermark(warehouse, spec)
     if to > watermark:
         raise ValueError(f"{spec} is loaded up to {watermark.isoformat()}; a later watermark would skip rows")
-    commit_watermark(warehouse, spec, to, Batch(logged_at, id=""), rows=0)
+    commit_watermark(warehouse, spec, to, Batch(next_ingest_time(warehouse, spec), id=""), rows=0)
+
+
+def forget_loads(warehouse: Warehouse, spec: TableSpec, after: datetime | None) -> None:
+    """Rewind to the watermark that a table had at the ingest time ``after``, or with None to the very start."""
+    state = warehouse.state.read()
+    earlier = watermarks(state.where(F.col("last_ingested_at") <= after), [spec])[spec]
+    if earlier < watermarks(state, [spec])[spec]:
+        rewind(warehouse, spec, earlier)
 
 
 def loaded_parts(

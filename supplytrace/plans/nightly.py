@@ -8,18 +8,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 
 from supplytrace.functions.privacy import PLAIN_CHARTS, Privacy
 from supplytrace.ingest.incremental import PLAIN_LOAD, Load, LoadOptions, Source, connect_all, ingest_tables
+from supplytrace.ingest.repair import repair_tables
 from supplytrace.ingest.retries import NO_RETRIES, Retries
 from supplytrace.ingest.row_counts import record_row_counts
 from supplytrace.marts.events import build_events
 from supplytrace.marts.gaps import build_gaps
 from supplytrace.marts.indicators import build_indicators
 from supplytrace.marts.publishing import GAP_MART, INDICATOR_MART, Marts
-from supplytrace.quality.gate import ERROR, WARN, CountCheck, check_counts, marts_allowed
+from supplytrace.quality.gate import ERROR, WARN, Check, check_counts, marts_allowed
+from supplytrace.quality.reconciliation import check_keys
 from supplytrace.schema import Stage
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
@@ -29,13 +32,26 @@ log = logging.getLogger(__name__)
 LOG_LEVELS = {ERROR: logging.ERROR, WARN: logging.WARNING, None: logging.INFO}
 
 
+class Gate(StrEnum):
+    """How raw is checked before the marts are built.
+
+    ``COUNTS`` is the cheapest, but a deleted id can hide a lost one from it. ``IDS`` compares id by id.
+    ``REPAIR`` does so too, then loads every row that raw lacks or has wrong, and checks again.
+    """
+
+    COUNTS = auto()
+    IDS = auto()
+    REPAIR = auto()
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run did. It holds names and counts only, so it may be sent to an outside monitor."""
 
-    checks: Sequence[CountCheck]
+    checks: Sequence[Check]
     published: Mapping[str, int]
     loads: Sequence[Load] = ()
+    repairs: Sequence[Load] = ()
 
     @property
     def succeeded(self) -> bool:
@@ -44,23 +60,32 @@ class RunReport:
 
     def __str__(self) -> str:
         lines = [str(load) for load in self.loads]
+        lines += [f"{repair.spec}: repaired {repair.rows} rows" for repair in self.repairs]
         lines += [f"{check.severity} {check}" for check in self.checks if check.severity]
         lines += [f"{mart}: published {rows} rows" for mart, rows in self.published.items()]
         return "\n".join([*lines, "The run succeeded." if self.succeeded else "The run failed."])
 
 
+def check_raw(warehouse: Warehouse, sources: Mapping[Stage, Source], gate: Gate, retries: Retries) -> Sequence[Check]:
+    """Check all raw tables against their sources, and log the verdicts."""
+    raws, state = warehouse.raws(), warehouse.state.read()
+    compare = check_counts if gate == Gate.COUNTS else check_keys
+    checks, _ = retries.run("check raw", lambda: compare(connect_all(sources), raws, state))
+    for check in checks:
+        log.log(LOG_LEVELS[check.severity], "%s", check)
+    return checks
+
+
 def rebuild_if_complete(
     warehouse: Warehouse,
     sources: Mapping[Stage, Source],
     privacy: Privacy = PLAIN_CHARTS,
     retries: Retries = NO_RETRIES,
+    gate: Gate = Gate.COUNTS,
 ) -> RunReport:
-    """Check all raw tables against their sources, and rebuild the marts only if none has lost rows."""
-    raws, state = warehouse.raws(), warehouse.state.read()
-    checks, _ = retries.run("check raw", lambda: check_counts(connect_all(sources), raws, state))
-    for check in checks:
-        log.log(LOG_LEVELS[check.severity], "%s", check)
-    return RunReport(checks, Marts(warehouse).rebuild(raws, privacy) if marts_allowed(checks) else {})
+    """Check all raw tables, and rebuild the marts only if none has lost rows."""
+    checks = check_raw(warehouse, sources, gate, retries)
+    return RunReport(checks, Marts(warehouse).rebuild(warehouse.raws(), privacy) if marts_allowed(checks) else {})
 
 
 def run_nightly(
@@ -69,15 +94,20 @@ def run_nightly(
     privacy: Privacy = PLAIN_CHARTS,
     options: LoadOptions = PLAIN_LOAD,
     for_counting: Mapping[Stage, Source] | None = None,
+    gate: Gate = Gate.COUNTS,
 ) -> RunReport:
     """Run all steps. The marts are rebuilt even if nothing was loaded, so changed logic takes effect.
 
     ``for_counting`` may give the same sources in a form that is cheaper to count, as a database offers.
     """
-    counted = for_counting or sources
-    options.retries.run("count the sources", lambda: record_row_counts(warehouse, connect_all(counted)))
+    counted, retries, repairs = for_counting or sources, options.retries, []
+    retries.run("count the sources", lambda: record_row_counts(warehouse, connect_all(counted)))
     loads = ingest_tables(warehouse, sources, options)
-    return replace(rebuild_if_complete(warehouse, counted, privacy, options.retries), loads=loads)
+    if gate == Gate.REPAIR:
+        check_raw(warehouse, sources, gate, retries)
+        repairs, _ = retries.run("repair raw", lambda: repair_tables(warehouse, connect_all(sources)))
+    report = rebuild_if_complete(warehouse, counted if gate == Gate.COUNTS else sources, privacy, retries, gate)
+    return replace(report, loads=loads, repairs=repairs)
 
 
 def nightly_ingest_and_marts(spark: SparkSession, data_dir: str) -> DataFrame:

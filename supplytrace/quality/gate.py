@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,14 @@ ERROR = "ERROR"
 WARN = "WARN"
 
 
+class Check(Protocol):
+    """The verdict on one table."""
+
+    @property
+    def severity(self) -> str | None:
+        """``ERROR``, ``WARN``, or None if all is well."""
+
+
 @dataclass(frozen=True)
 class CountCheck:
     """The source's rows up to the watermark against the distinct ids of the raw history."""
@@ -53,7 +62,7 @@ def check_counts(
 ) -> list[CountCheck]:
     """Check every table. Distinct ids are counted exactly, since an estimate would raise false alarms.
 
-    A lost id and a deleted one cancel out here; ``reconcile_keys`` tells them apart.
+    A lost id and a deleted one cancel out here; ``check_keys`` tells them apart.
     """
     marks = watermarks(state, sources)
     at_source = dict(count_rows(loaded_parts(sources, marks)).collect())
@@ -61,7 +70,7 @@ def check_counts(
     return [CountCheck(spec.name, mark, at_source[spec.name], in_raw[spec.name]) for spec, mark in marks.items()]
 
 
-def marts_allowed(checks: Sequence[CountCheck]) -> bool:
+def marts_allowed(checks: Sequence[Check]) -> bool:
     """Whether the marts may be rebuilt: one error on any table stops all of them."""
     return all(check.severity != ERROR for check in checks)
 

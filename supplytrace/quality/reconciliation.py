@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -45,6 +46,33 @@ def key_findings(
     )
 
 
+@dataclass(frozen=True)
+class KeyCheck:
+    """How many ids of one table raw lacks, and how many it keeps that the source has deleted."""
+
+    table_name: str
+    missing: int = 0
+    deleted: int = 0
+
+    @property
+    def severity(self) -> str | None:
+        """A missing id is an error however many were deleted, which is only a warning."""
+        if self.missing:
+            return ERROR
+        return WARN if self.deleted else None
+
+    def __str__(self) -> str:
+        return f"{self.table_name}: raw lacks {self.missing} source ids and keeps {self.deleted} deleted ones"
+
+
+def check_keys(sources: Mapping[Stage, DataFrame], raws: Mapping[Stage, DataFrame], state: DataFrame) -> list[KeyCheck]:
+    """The blocking check by id. Unlike a comparison of counts it reads every id of the sources."""
+    findings = key_findings(sources, stack({stage: raws[stage] for stage in sources}), watermarks(state, sources))
+    counted = findings.groupBy("table_name").agg(*[F.count_if(F.col("severity") == each) for each in (ERROR, WARN)])
+    counts = {name: figures for name, *figures in counted.collect()}
+    return [KeyCheck(stage.name, *counts.get(stage.name, ())) for stage in sources]
+
+
 def reconcile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exact ids that raw misses and that the source has deleted."""
     data = Dataset(spark, data_dir)

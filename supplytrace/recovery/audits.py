@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from supplytrace.functions.dates import period
-from supplytrace.operators.tables import count_on_each_side
+from supplytrace.functions.quantities import total
+from supplytrace.operators.tables import conform, count_on_each_side
+from supplytrace.schema import TableSpec
 from supplytrace.sources.archive import Archive
 
 
@@ -42,3 +44,27 @@ def compare_restore(raw: DataFrame, restored: DataFrame) -> DataFrame:
             F.every(excess == 0).alias("identical"),
         )
     )
+
+
+def contents() -> list[Column]:
+    """The aggregates that identify a part of a raw history: its rows, its ids and its quantity."""
+    return [
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        total().cast("double").alias("cantidad"),
+    ]
+
+
+def describe_months(history: DataFrame) -> DataFrame:
+    """The :func:`contents` of each table and business month of stacked raw histories."""
+    return history.groupBy("table_name", period()).agg(*contents())
+
+
+def lost_versions(spec: TableSpec, original: DataFrame, recovered: DataFrame) -> DataFrame:
+    """One row: the ``distinct_ids`` of a recovered history, and the original's ``lost_versions``, which it lacks."""
+    versions = count_on_each_side(conform(original, spec.schema), conform(recovered, spec.schema))
+    is_lost = F.col("right_rows") == 0
+    return versions.agg(
+        F.count_distinct(F.when(~is_lost, F.col(spec.key))).alias("distinct_ids"),
+        F.count_if(is_lost).alias("lost_versions"),
+    )

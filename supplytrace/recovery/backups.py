@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import from_micros, period, utc
-from supplytrace.functions.quantities import total
+from supplytrace.ingest.watermarks import forget_loads
 from supplytrace.operators.tables import stack, surplus_rows, union_all
+from supplytrace.recovery.audits import describe_months
 from supplytrace.schema import STAGES, Stage, TableSpec
-from supplytrace.scratch import scratch_path
+from supplytrace.scratch import materialized, scratch_path
 from supplytrace.session import in_parallel
+from supplytrace.sources.archive import Archive
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.files import Commit, Commits
 from supplytrace.sources.table import RAW_MONTH, StoredTable, raw_layout
 from supplytrace.sources.warehouse import Warehouse
 
 
+class Restored(NamedTuple):
+    """How many rows came back from where."""
+
+    from_full: int = 0
+    from_increment: int = 0
+    from_archive: int = 0
+
+    def __str__(self) -> str:
+        return f"restored {self.from_full + self.from_increment} rows, replayed {self.from_archive}"
+
+
 class Backups:
     """The backups of one raw table under ``root``: full copies, each followed by its increments.
 
@@ -45,21 +59,48 @@ class Backups:
         ends = [backup.note["newest"] for backup in self._chain()]
         return max((from_micros(end) for end in ends if end is not None), default=None)
 
-    def read(self) -> DataFrame:
-        """The rows of the chain. ``in_full`` tells those of its full backup from those of the increments."""
-        return union_all(
-            self._read(backup.path).withColumn("in_full", F.lit(backup.note["full"])) for backup in self._chain()
-        )
-
-    def restore(self, target: StoredTable) -> int:
-        """Replace ``target`` by the backed-up table, and return its row count. No row is shuffled."""
-        return target.publish(self.read().drop("in_full"))
-
-    def restore_month(self, target: StoredTable, month: int) -> None:
-        """Append what ``target`` lacks of one month, such as 202603. Only that month's files are read."""
+    def catalog(self) -> DataFrame:
+        """Every backup there is: ``taken_at``, ``kind``, the ``base_at`` of its full backup, and its ``folder``."""
+        entries, base_at = [], None
+        for backup in reversed(list(self._taken.newest_first())):
+            taken_at, full = datetime.fromisoformat(backup.note["taken_at"]), backup.note["full"]
+            base_at = taken_at if full else base_at
+            entries.append((taken_at, "full" if full else "incremental", base_at, backup.path))
+        return small_frame(self._spark, entries, "taken_at timestamp, kind string, base_at timestamp, folder string")
+
+    def read(self, archive: Archive | None = None) -> DataFrame:
+        """The rows of the chain, and the later ones of an ``archive``. ``origin`` names a field of ``Restored``."""
+        parts = [(self._read(each.path), "full" if each.note["full"] else "increment") for each in self._chain()]
+        if archive:
+            parts.append((self._layout.with_month(archive.read_after(self.reach())), "archive"))
+        return union_all(rows.withColumn("origin", F.lit(f"from_{origin}")) for rows, origin in parts)
+
+    def restore(self, warehouse: Warehouse, archive: Archive | None = None) -> Restored:
+        """Replace the warehouse's raw table by :meth:`read`. No row is shuffled.
+
+        First the watermark goes back to where it stood at the backup. The next load then fetches whatever
+        changed since, even if the archive has gaps or is not given.
+        """
+        rows = self.read(archive)
+        forget_loads(warehouse, self._spec, after=self.reach())
+        warehouse.raw(self._spec).publish(rows.drop("origin"))
+        return _count_by_origin(rows)
+
+    def restore_month(self, target: StoredTable, month: int, archive: Archive | None = None) -> Restored:
+        """Add what ``target`` lacks of one month, such as 202603, all at once. Other months are not touched."""
         in_month, columns = F.col(RAW_MONTH) == month, self._spec.raw_schema.names
-        saved, present = (rows.where(in_month).select(*columns) for rows in (self.read(), target.scan()))
-        target.append(surplus_rows(saved, present))
+        saved, present = (rows.where(in_month).select(*columns) for rows in (self.read(archive), target.scan()))
+        full = self._chain()[-1].note["newest"]
+        origin = (
+            F.when(F.unix_micros("_ingested_at") <= full, "from_full")
+            .when(F.col("_ingested_at") <= self.reach(), "from_increment")
+            .otherwise("from_archive")
+        )
+        with materialized(surplus_rows(saved, present)) as missing:
+            restored = _count_by_origin(missing.withColumn("origin", origin))
+            if sum(restored):
+                target.append_month(missing, month, expected=sum(restored))
+        return restored
 
     def _chain(self) -> list[Commit]:
         """The newest full backup and the increments after it."""
@@ -74,12 +115,16 @@ class Backups:
         with self._taken.writing() as backup:
             self._layout.write(rows, backup.path)
             (newest,) = self._read(backup.path).agg(F.unix_micros(F.max("_ingested_at"))).first()
-            backup.note.update(full=full, newest=newest)
+            backup.note.update(full=full, newest=newest, taken_at=datetime.now(timezone.utc).isoformat())
 
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._layout.stored_schema(self._spec.raw_schema)).parquet(path)
 
 
+def _count_by_origin(rows: DataFrame) -> Restored:
+    return Restored(**dict(rows.groupBy("origin").count().collect()))
+
+
 def raw_backup_and_restore(spark: SparkSession, data_dir: str, full_at: datetime = utc(2026, 3, 22)) -> DataFrame:
     """Back up raw in full as of ``full_at`` and incrementally since, restore both, and count by month."""
     data, restored = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -89,21 +134,16 @@ def raw_backup_and_restore(spark: SparkSession, data_dir: str, full_at: datetime
         backups, raw = Backups(spark, vault, stage), data.raw(stage)
         backups.take_full(raw.where(F.col("_ingested_at") < full_at))
         backups.take_increment(raw)
-        backups.restore(restored.raw(stage))
+        backups.restore(restored)
         return backups.read()
 
+    in_full = F.col("origin") == "from_full"
     saved = (
         stack(in_parallel(spark, back_up_and_restore, STAGES))
         .groupBy("table_name", period())
-        .agg(F.count_if("in_full").alias("full_rows"), F.count_if(~F.col("in_full")).alias("incremental_rows"))
+        .agg(F.count_if(in_full).alias("full_rows"), F.count_if(~in_full).alias("incremental_rows"))
     )
-    recovered = (
-        stack(restored.raws())
-        .groupBy("table_name", period())
-        .agg(
-            F.count("*").alias("restored_rows"),
-            F.count_distinct("id").alias("restored_ids"),
-            total().cast("double").alias("restored_cantidad"),
-        )
+    recovered = describe_months(stack(restored.raws())).toDF(
+        "table_name", "periodo", "restored_rows", "restored_ids", "restored_cantidad"
     )
     return saved.join(recovered, ["table_name", "periodo"], "full").fillna(0)

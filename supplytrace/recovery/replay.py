@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import on_day
 from supplytrace.operators.tables import surplus_rows
+from supplytrace.recovery.audits import audit_archive
 from supplytrace.schema import DELIVERIES
 from supplytrace.sources.archive import Archive
 from supplytrace.sources.dataset import Dataset
@@ -19,8 +20,11 @@ def replay_archive(archive: Archive, raw: StoredTable) -> int:
     """Replace ``raw`` by the content of the archive, and return the row count.
 
     The table appears all at once, so a replay that is started again doubles nothing. Each row's files
-    also record the ``archive_month`` folder that it came from.
+    also record the ``archive_month`` folder that it came from. A replay that would lose rows, as from a
+    mistyped or incomplete archive, is refused.
     """
+    if unarchived := audit_archive(archive, raw.read()).where("archive_rows < raw_rows").count():
+        raise ValueError(f"{archive.path} lacks rows of {unarchived} batches of {raw.path}, which stays as it is")
     month_folder = F.regexp_extract("archive_file", r"/(\d{4}/\d{2})/\d{4}-\d{2}-\d{2}_", 1)
     return raw.publish(archive.scan().withColumn("archive_month", month_folder).drop("archive_file"))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql.types import (
     DataType,
@@ -75,6 +76,11 @@ class TableSpec:
         stored = {f.name: DoubleType() if f.dataType == QUANTITY else f.dataType for f in self.schema}
         return fields(**stored, _ingested_at=INSTANT, _batch_id=TEXT)
 
+    @cached_property
+    def changes(self) -> TableSpec:
+        """For a table that is captured whole: the table of just its changed rows, with a ``version`` per key."""
+        return replace(self, name=f"{self.name}_changes", schema=extended(self.schema, version=WHOLE))
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Stage(TableSpec):
@@ -155,6 +161,9 @@ STOCK = TableSpec(
     date="captured_at",
 )
 
+# Every table that has an archive and a raw history.
+HISTORIES = (*STAGES, STOCK, STOCK.changes)
+
 CATALOG_SCHEMA = fields(codigo=TEXT, nombre=TEXT, unidad=TEXT, familia=TEXT)
 EXPORT_SCHEMA = fields(**{name: WHOLE if name == "id" else TEXT for name in DELIVERIES.columns})
 STATE_SCHEMA = fields(

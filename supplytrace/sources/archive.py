@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -96,6 +97,19 @@ class Archive:
         """All archived rows, or those ingested on ``day``, in the columns of the raw history."""
         return self.scan(day).drop("archive_file")
 
+    def read_after(self, instant: datetime | None) -> DataFrame:
+        """The rows ingested after an instant, or with None all. Earlier days' folders are not opened.
+
+        An archive that does not exist is an error here, lest a mistyped path pass for one without rows.
+        """
+        if not self._files.exists(self._root):
+            raise FileNotFoundError(f"There is no archive at {self._root}")
+        if instant is None:
+            return self.read()
+        batches = self._files.matching(f"{self.path}/*/*/*")
+        recent = self._scan([folder for folder in batches if basename(folder) >= instant.date().isoformat()])
+        return recent.where(F.col("_ingested_at") > instant).drop("archive_file")
+
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that :meth:`writing_batch` stored for one batch."""
         return self._scan([self._folder(batch.ingested_at.date(), batch.id)]).drop("archive_file")

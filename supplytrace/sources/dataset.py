@@ -56,10 +56,9 @@ class Dataset:
         """The log of committed loads."""
         return self._read("ingest_state", STATE_SCHEMA)
 
-    def row_counts(self) -> DataFrame | None:
-        """The recorded row counts of the sources, if the folder has any."""
-        recorded = self._files.matching(f"{self.folder}/source_row_counts{{,.parquet}}")
-        return self._read("source_row_counts", ROW_COUNT_SCHEMA) if recorded else None
+    def row_counts(self) -> DataFrame:
+        """The recorded row counts of the sources."""
+        return self._read("source_row_counts", ROW_COUNT_SCHEMA)
 
     def catalog(self) -> DataFrame:
         """The item catalog, with its key named ``insumo_codigo`` as in the other tables."""

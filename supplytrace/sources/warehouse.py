@@ -64,6 +64,10 @@ class Warehouse:
         """The row count of every source table at every run."""
         return self._table("source_row_counts", ROW_COUNT_SCHEMA)
 
+    def logs(self) -> dict[str, StoredTable]:
+        """The two small tables that record what the loads did, by name."""
+        return {"source_row_counts": self.row_counts, "ingest_state": self.state}
+
     def table(self, name: str, schema: StructType | None = None, layout: Layout = UNORDERED) -> StoredTable:
         """Any other table kept in the warehouse, such as a mart or a quarantine."""
         return self._table(name, schema, layout)

@@ -66,10 +66,11 @@ def test_checks_set_the_exit_status(root, source, tmp_path, capsys):
 def test_a_table_can_be_backed_up_rehearsed_restored_and_replayed(spark, root, tmp_path, capsys):
     (loaded_at,) = rows_of(Dataset(spark, root).raw(PURCHASES), "_ingested_at")[0]
     vault, other = tmp_path / "vault", tmp_path / "other"
+    assert run(f"backups --vault {vault}") == 1
+    assert run(f"backup --warehouse {root} --vault {vault} --full") == run(f"backups --vault {vault}") == 0
     for line in (
-        f"backup --warehouse {root} --vault {vault} --full",
         f"drill --warehouse {root} --vault {vault} --month 202607 --day {loaded_at.date()}",
-        f"restore --warehouse {other} --vault {vault}",
+        f"restore --warehouse {other} --vault {vault} --no-archive",
         f"replay --warehouse {root} --into {other}",
         f"compact --warehouse {other}",
     ):
@@ -79,6 +80,14 @@ def test_a_table_can_be_backed_up_rehearsed_restored_and_replayed(spark, root, t
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_the_archive_can_be_sent_off_site_and_fetched_back(root, warehouse, tmp_path, monkeypatch, capsys):
+    # The passphrase is made up for the test.
+    monkeypatch.setenv("OFFSITE_PASSPHRASE", "made-up-passphrase")
+    run(f"offsite --warehouse {root} --site {tmp_path}/site --table compras")
+    run(f"offsite --warehouse {warehouse.root} --site {tmp_path}/site --table compras --fetch")
+    assert capsys.readouterr().out.splitlines() == ["compras: 1 sent", "compras: fetched 30 rows"]
+
+
 def test_history_can_be_caught_up_rewound_repaired_and_backfilled(spark, source, tmp_path, capsys):
     run(f"catch-up --warehouse {tmp_path} --source {source} --table compras --span 30d")
     run(f"rewind --warehouse {tmp_path} --table compras --to 2026-08-01")
@@ -94,7 +103,7 @@ def test_history_can_be_caught_up_rewound_repaired_and_backfilled(spark, source,
 
 def test_the_stock_can_be_captured(source, warehouse):
     run(f"capture --warehouse {warehouse.root} --source {source}")
-    assert change_history(warehouse, STOCK).read().count() == 1
+    assert change_history(warehouse, STOCK).count() == 1
 
 
 def test_following_the_archive_gives_the_published_gap_mart(spark, root, tmp_path):
@@ -105,7 +114,7 @@ def test_following_the_archive_gives_the_published_gap_mart(spark, root, tmp_pat
 
 def test_a_job_runs_on_a_warehouse_with_its_parameters_as_options(spark, root, tmp_path):
     run(f"job event_slice --data {root} --output {tmp_path}/slice --stages compra --last 2026-07-06 --units", "")
-    run(f"job recent_row_counts --data {root} --output {tmp_path}/counts --entries 1")
+    run(f"job recent_row_counts --data {root} --output {tmp_path}/counts --entries 1 --recorded")
     assert spark.read.parquet(f"{tmp_path}/slice").count() == len(ITEMS)
     assert rows_of(spark.read.parquet(f"{tmp_path}/counts"), "table_name", "row_count") == [("compras", 30)]
 

@@ -102,6 +102,13 @@ def test_a_batch_is_the_newest_even_if_the_clock_is_behind(spark, warehouse, sou
     assert ingest_table(warehouse, DELIVERIES, source(0)).batch.ingested_at > future
 
 
+def test_an_empty_load_opens_no_raw_file(warehouse, source):
+    ingest_table(warehouse, DELIVERIES, source(0))
+    for path in data_files(warehouse.raw(DELIVERIES).path):
+        path.write_bytes(b"deliberately unreadable")
+    assert ingest_table(warehouse, DELIVERIES, source(0)).batch is None
+
+
 def test_a_lookback_recovers_a_late_row_and_never_lowers_the_watermark(warehouse, source):
     ingest_table(warehouse, DELIVERIES, source(10))
     load = ingest_table(warehouse, DELIVERIES, source(7, 8, 9), LoadOptions(lookback=timedelta(hours=2)))

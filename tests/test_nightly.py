@@ -3,20 +3,22 @@
 import shutil
 from datetime import timedelta
 from itertools import cycle
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from supplytrace.functions.dates import utc
+from supplytrace.functions.privacy import Privacy
 from supplytrace.ingest.incremental import LoadOptions
 from supplytrace.ingest.repair import repair_table
 from supplytrace.ingest.retries import Retries
 from supplytrace.marts.gaps import QUANTITIES
 from supplytrace.marts.publishing import EVENT_MART, GAP_MART, INDICATOR_MART, LAYOUTS, Marts
 from supplytrace.marts.reports import control_total, count_by_reason, count_by_stage, list_indicators
-from supplytrace.plans.nightly import rebuild_if_complete, run_nightly
-from supplytrace.plans.verification import disagreeing_months, find_faults
-from supplytrace.quality.gate import WARN
+from supplytrace.plans.nightly import Gate, rebuild_if_complete, run_nightly
+from supplytrace.plans.verification import disagreeing_months, find_faults, storage_faults
+from supplytrace.quality.gate import WARN, check_counts
 from supplytrace.schema import BILLING, DELIVERIES, PURCHASES
 from supplytrace.sources.warehouse import Warehouse
 from tests.building import crash, frame
@@ -160,3 +162,31 @@ def test_verification_names_every_fault(spark, warehouse):
     sizes, unarchived = find_faults(warehouse, {"raw.compras": 2, "raw.facturacion": 0})
     assert sizes.endswith("in raw.entregas_farmacia, raw.hc_registros, marts." + ", marts.".join(MART_SIZES))
     assert unarchived == "1 batches of raw.compras are not fully archived"
+
+
+def test_a_lost_id_that_a_deleted_one_hides_blocks_the_marts_until_it_is_repaired(spark, loaded):
+    tables = clinic_tables()
+    tables[PURCHASES][-1] = tables[PURCHASES][-1] | {"id": 10**6}
+    sources = as_sources(spark, tables)
+    assert not any(check.severity for check in check_counts(sources, loaded.raws(), loaded.state.read()))
+
+    blocked = rebuild_if_complete(loaded, sources, gate=Gate.IDS)
+    assert not blocked.published and "ERROR compras: raw lacks 1 source ids and keeps 1 deleted ones" in str(blocked)
+    mended = run_nightly(loaded, sources, gate=Gate.REPAIR)
+    assert mended.published[EVENT_MART] == 125 and [repair.rows for repair in mended.repairs] == [1, 0, 0, 0]
+    assert [check.severity for check in mended.checks] == [WARN, None, None, None]
+
+
+def test_names_in_sql_give_only_pseudonyms_after_another_run_has_switched_to_them(spark, loaded):
+    spark.sql("CREATE DATABASE IF NOT EXISTS dashboards")
+    for database in (None, "dashboards"):
+        Marts(loaded).offer_to_sql(database)
+    later = Warehouse(spark, loaded.root)
+    # The pepper is made up for the test.
+    Marts(later).rebuild(later.raws(), Privacy(pseudonymize=True, pepper="made-up-pepper"))
+    for name in (EVENT_MART, f"dashboards.{EVENT_MART}"):
+        assert set(rows_of(spark.sql(f"SELECT length(paciente_ref) FROM {name} WHERE stage = 'hc'"))) == {(64,)}
+
+    Path(Marts(later).tables[GAP_MART].path, "v0000000009-killed").mkdir()
+    unfinished, plain = storage_faults(Marts(later))
+    assert unfinished.endswith("killed is unfinished") and plain.endswith("holds plain chart numbers")

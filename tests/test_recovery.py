@@ -51,6 +51,12 @@ def test_a_replay_that_is_run_twice_doubles_nothing(raw, archived, warehouse):
     assert_same_rows(rows_of(warehouse.raw(DELIVERIES).read()), rows_of(raw))
 
 
+def test_a_replay_from_an_absent_archive_leaves_raw_alone(raw, archived, warehouse):
+    with pytest.raises(ValueError, match="lacks rows"):
+        replay_archive(warehouse.archive(DELIVERIES), archived.raw(DELIVERIES))
+    assert archived.raw(DELIVERIES).read().count() == raw.count()
+
+
 def test_one_day_is_replayed_alone_and_only_as_far_as_it_is_missing(raw, archived, warehouse):
     that_day, target = raw.where(on_day("_ingested_at", day(0))), warehouse.raw(DELIVERIES)
     target.append(that_day.where("id > 50").distinct())
@@ -84,7 +90,7 @@ def test_the_archive_audit_gives_each_batch_its_status(spark, warehouse):
 
 def test_a_restore_brings_back_every_row_once(raw, backups, warehouse):
     target = warehouse.raw(DELIVERIES)
-    assert backups.restore(target) == raw.count()
+    assert sum(backups.restore(warehouse)) == raw.count()
     assert_same_rows(rows_of(target.read()), rows_of(raw))
     assert_files_sorted(target.location(), "id", "_ingested_at")
 

@@ -19,17 +19,18 @@ def captures(spark, *records):
 
 def test_only_changes_are_appended_and_a_return_to_old_content_is_one(spark, warehouse):
     here, moving = {"sector": "A", "asignado_a": None}, {"sector": None, "asignado_a": "A"}
+    append_changes(warehouse, STOCK, captures(spark, (0, here), (0, here), (1, here), (2, moving)))
+    append_changes(warehouse, STOCK, captures(spark, (3, moving), (4, here)))
     history = change_history(warehouse, STOCK)
-    append_changes(history, STOCK, captures(spark, (0, here), (0, here), (1, here), (2, moving)))
-    append_changes(history, STOCK, captures(spark, (3, moving), (4, here)))
-    assert sorted(rows_of(history.read(), "version", "captured_at")) == [(1, hour(0)), (2, hour(2)), (3, hour(4))]
+    assert_same_rows(rows_of(warehouse.archive(STOCK.changes).read()), rows_of(warehouse.raw(STOCK.changes).read()))
+    assert sorted(rows_of(history, "version", "captured_at")) == [(1, hour(0)), (2, hour(2)), (3, hour(4))]
 
 
 def test_loading_captures_again_appends_nothing(spark, warehouse):
-    history, rows = change_history(warehouse, STOCK), captures(spark, (0, {"estado": None}), (1, {"estado": ""}))
-    append_changes(history, STOCK, rows)
-    append_changes(history, STOCK, rows)
-    assert history.read().count() == 2
+    rows = captures(spark, (0, {"estado": None}), (1, {"estado": ""}))
+    append_changes(warehouse, STOCK, rows)
+    append_changes(warehouse, STOCK, rows)
+    assert change_history(warehouse, STOCK).count() == 2
 
 
 def test_each_snapshot_is_a_batch_of_its_own_and_earlier_ones_stay(spark, warehouse):
