@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from supplytrace.llm.block_network import BlockNetwork
 from supplytrace.llm.html_blocks import VECTOR_SIZE, Block, block_vectors, read_blocks
 from supplytrace.llm.html_examples import training_examples
-from supplytrace.llm.rows import draw, select, unwrap, utf8, wrap
+from supplytrace.llm.rows import OVERSAMPLING, draw, select, unwrap, utf8, wrap
 from supplytrace.llm.workers import map_column
 
 LONGEST_SAMPLED_PAGE = 1 << 18
@@ -36,7 +36,8 @@ class ArticleModel:
         content. That bounds what training collects. Without any text to learn from, the model keeps every block.
         """
         bodies = select(pages, body=utf8(html_column)).where(F.length("body") <= LONGEST_SAMPLED_PAGE)
-        drawn = bodies.where(draw("body") * pages.count() < 2 * sample_pages).distinct()
+        (different,) = bodies.agg(F.approx_count_distinct("body")).first()
+        drawn = bodies.where(draw("body") * different < OVERSAMPLING * sample_pages).distinct()
         sample = drawn.orderBy(draw("body")).limit(sample_pages).toArrow()["body"]
         examples = training_examples(_blocks_by_page(sample), layouts, Random(0))
         examples = [(block_vectors(blocks), np.array(labels)) for blocks, labels in examples if blocks]

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from supplytrace.llm.arrays import bytes_of
 from supplytrace.llm.byte_network import ByteNetwork, cut_windows
-from supplytrace.llm.rows import column, draw, select, share, text_or_empty, unwrap, utf8, wrap
+from supplytrace.llm.rows import OVERSAMPLING, column, draw, select, share, text_or_empty, unwrap, utf8, wrap
 from supplytrace.llm.workers import map_column
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 EXCERPT_BYTES = 1024
-# So many times a language's quota is drawn, since copies and texts without letters fall away.
-OVERSAMPLING = 2
 
 
 @dataclass(frozen=True)
@@ -83,18 +81,16 @@ class LanguageModel:
 def _excerpts(documents: DataFrame, label_column: str, text_column: str, limit: int) -> pa.Table:
     """At most ``limit`` rows of ``label`` and ``excerpt``, in an order that partitioning does not change."""
     rows = select(documents, label=column(label_column).cast("string"), text=text_or_empty(text_column))
-    rows = rows.where("label IS NOT NULL")
-    counts = rows.groupBy("label").count().take(limit + 1)
+    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(LETTER)).withColumn("lot", draw("text"))
+    counts = rows.groupBy("label").agg(F.approx_count_distinct("lot")).take(limit + 1)
     if len(counts) > limit:
         raise ValueError(f"There are more languages than the {limit} documents to learn them from.")
+    quota = limit // max(len(counts), 1)
+    chances = F.create_map(*(F.lit(each) for label, count in counts for each in (label, OVERSAMPLING * quota / count)))
     body = F.col("text").cast("binary")
     start = share(F.greatest(F.length(body) - EXCERPT_BYTES + 1, F.lit(1)), "text").cast("int")
-    excerpt = body.substr(start + 1, F.lit(EXCERPT_BYTES))
-    quota = limit // max(len(counts), 1)
-    chance = F.create_map(*(F.lit(value) for label, count in counts for value in (label, OVERSAMPLING * quota / count)))
-    chance = chance.cast("map<string, double>")[F.col("label")]
-    drawn = rows.where((draw("text") < chance) & F.col("text").rlike(LETTER))
-    drawn = select(drawn, label=F.col("label"), lot=draw("text"), excerpt=excerpt).distinct()
+    drawn = rows.where(F.col("lot") < chances.cast("map<string, double>")[F.col("label")])
+    drawn = drawn.select("label", "lot", body.substr(start + 1, F.lit(EXCERPT_BYTES)).alias("excerpt")).distinct()
     number = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     chosen = drawn.withColumn("number", number).where(F.col("number") <= quota)
     return chosen.toArrow().sort_by([("label", "ascending"), ("number", "ascending")])

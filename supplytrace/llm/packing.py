@@ -1,6 +1,6 @@
 """Packing a corpus into training sequences of one length, with little padding and few cuts.
 
-Documents are dealt by id into shards, which also mixes their sources. A task tokenizes a shard's documents as
+Documents are dealt by hash into shards, which also mixes their sources. A task tokenizes a shard's documents as
 they stream by, in a fixed order, and packs them by :mod:`fill_levels`. It holds only the windows that are open.
 """
 
@@ -47,8 +47,8 @@ def pack_documents(
     spark = documents.sparkSession
     tokenizer = spark.sparkContext.broadcast(BatchTokenizer(Files(spark, tokenizer_path).read_bytes(tokenizer_path)))
     shards = documents.count() // shard_documents + 1
-    identity, text = column(id_column), text_or_empty(text_column)
-    rows = select(documents, shard=share(shards, identity), lot=F.xxhash64(identity, text), id=identity, text=text)
+    rows = select(documents, id=column(id_column), text=F.make_valid_utf8(text_or_empty(text_column)))
+    rows = rows.withColumn("lot", F.xxhash64("id", "text")).withColumn("shard", share(shards, "lot"))
     packer = _ShardPacker(tokenizer, end_id, sequence_length, tolerated_gap)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {PIECE_SCHEMA}"
     return map_groups(rows, ["shard"], packer.pieces, schema, ["lot", "id"]).withColumnRenamed("id", id_column)

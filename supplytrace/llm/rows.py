@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 # The columns that tell a document from all others, even where ids are null or repeated.
 ROW_KEY = ("key_a", "key_b")
 
+# A sample is cut from so many times its size in drawn rows, so that chance does not leave it short.
+OVERSAMPLING = 2
+
 
 def column(name: str) -> Column:
     """The column of this exact name, even if the name holds dots."""
