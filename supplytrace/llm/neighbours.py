@@ -20,6 +20,7 @@ from supplytrace.scratch import materialize
 
 MATCH_SCHEMA = "query_id long, neighbour_id long, score double"
 TILE = ("length", "shard", "block")
+QUERIES_PER_SEARCH = 1024
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -67,7 +68,7 @@ class NeighbourIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         confidence: float = 0.95,
-        block_rows: int = 1 << 10,
+        block_rows: int = 1 << 14,
     ) -> DataFrame:
         """Per query its ``k`` best: ``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact ``score``.
 
@@ -78,11 +79,13 @@ class NeighbourIndex:
         """
 
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not len(block) or not len(shard):
-                return fields.empty_table()
-            ids, vectors = _ids_and_vectors(block)
-            matches, _ = ProjectedTree.from_bytes(shard["tree"][0].as_py()).search(ids, vectors, k, confidence)
-            return pa.table([ids[matches.query], matches.id, matches.score], schema=fields)
+            found = []
+            for tree in map(ProjectedTree.from_bytes, shard["tree"].to_pylist()):
+                for start in range(0, len(block), QUERIES_PER_SEARCH):
+                    ids, vectors = _ids_and_vectors(block.slice(start, QUERIES_PER_SEARCH))
+                    matches, _ = tree.search(ids, vectors, k, confidence)
+                    found.append(pa.record_batch([ids[matches.query], matches.id, matches.score], fields))
+            return pa.Table.from_batches(found, fields)
 
         fields, blocks = arrow_schema(MATCH_SCHEMA), queries.count() // block_rows + 1
         asked = usable_vectors(queries, id_column, vector_column).withColumn("block", share(blocks, "id"))
