@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplytrace.functions.dates import period
-from supplytrace.operators.tables import union_all
 from supplytrace.schema import CLINICAL
 from supplytrace.scratch import working_tables
 from supplytrace.session import small_frame

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from supplytrace.operators.skew import fits_broadcast, lookup_join
+from supplytrace.operators.skew import fits_broadcast
 
 FILTER_WORDS = 1 << 18
 FILTER_BITS_PER_KEY = 3
@@ -19,15 +19,17 @@ COLLECTED_BUCKETS = 1 << 14
 PUSHED_RANGES = 128
 
 
-def rows_of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys are in ``wanted``, which has one row per key. The first key is a whole number.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``wanted`` and few others, without a shuffle. The first key is an integer.
 
     Its ranges reach the scan, which skips the other files and pages if they are sorted by it. What is read is
-    then thinned where it lies, so that a shuffle carries little more than the result.
+    thinned by the keys themselves if Spark can broadcast them, and otherwise by :func:`likely_in`.
     """
+    wanted = wanted.select(*keys)
     in_range = rows.where(in_ranges(keys[0], covering_ranges(wanted, keys[0])))
-    thinned = in_range if fits_broadcast(wanted.select(*keys)) else likely_in(in_range, wanted, keys)
-    return lookup_join(thinned, wanted.select(*keys), keys, "left_semi")
+    if fits_broadcast(wanted):
+        return in_range.join(wanted, list(keys), "left_semi")
+    return likely_in(in_range, wanted, keys)
 
 
 def covering_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:

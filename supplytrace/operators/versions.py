@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from supplytrace.operators.ordering import Ordering, previous
-from supplytrace.operators.pruning import rows_of_keys
+from supplytrace.operators.pruning import narrow_to_keys
 
 # A later change wins. Between rows with the same change time, the later load wins.
 VERSION_ORDER = ("updated_at", "_ingested_at")
@@ -33,8 +33,11 @@ def newest_row(columns: Sequence[str], order: Sequence[str] = VERSION_ORDER) ->
 def latest_version_of(
     history: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER
 ) -> DataFrame:
-    """The latest version of just the keys in ``wanted``, at a cost that follows those and not the history."""
-    return latest_version(rows_of_keys(history, wanted, keys), keys, order)
+    """The latest version of every key in ``wanted``, at a cost that follows those and not the history.
+
+    A few other keys may come along, so join the result to ``wanted``.
+    """
+    return latest_version(narrow_to_keys(history, wanted, keys), keys, order)
 
 
 def content_changes(versions: DataFrame, ordering: Ordering, content: Sequence[str]) -> DataFrame:

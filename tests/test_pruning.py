@@ -4,7 +4,8 @@ from random import Random
 
 import pytest
 
-from supplytrace.operators.pruning import PUSHED_RANGES, covering_ranges, likely_in, rows_of_keys
+from supplytrace.operators.pruning import PUSHED_RANGES, covering_ranges, likely_in
+from supplytrace.operators.versions import latest_version_of
 from supplytrace.session import small_frame
 from supplytrace.sources.table import Layout
 from tests.comparing import rows_of, rows_through
@@ -30,7 +31,8 @@ def test_ten_times_the_history_is_neither_read_nor_shuffled(large_spark, tmp_pat
     for size in (10_000, 100_000):
         Layout(("id",), file_rows=1_000).write(large_spark.range(size), str(tmp_path / str(size)))
         history = large_spark.read.parquet(str(tmp_path / str(size)))
-        found = rows_of_keys(history, small_frame(large_spark, [(each,) for each in ids], "id long"), ["id"])
+        wanted = small_frame(large_spark, [(each,) for each in ids], "id long")
+        found = latest_version_of(history.selectExpr("id", "id % 2 AS at"), wanted, ["id"], ["at"])
         assert sorted(row.id for row in found.collect()) == ids
         figures.append((rows_through(found, "Scan parquet", "numOutputRows"), rows_through(found, "Exchange")))
     assert all(0 < read <= 4_000 and shuffled <= 20 for read, shuffled in figures), figures
