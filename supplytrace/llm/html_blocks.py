@@ -30,12 +30,13 @@ UNSHOWN_TAGS = "script style title noscript template textarea select iframe svg"
 SELF_ENDING_TAGS = frozenset("li dd dt td th tr".split())
 
 # Tags, and words in attributes, by which authors mark the article and what surrounds it.
-ARTICLE_MARKS = "article main .article .content .entry .main .post .story".split()
+STORY_MARKS = "article main .article .entry .post .story".split()
+ARTICLE_MARKS = [*STORY_MARKS, ".content", ".main"]
 HEADER_MARKS = "header .header".split()
 SURROUNDING_MARKS = (
     "aside button dialog footer form label nav .ad .ads .advert .advertisement .alert .banner .breadcrumb "
     ".breadcrumbs .comment .comments .complementary .consent .contentinfo .cookie .cookies .copyright .discussion "
-    ".foot .footer .gdpr .login .masthead .menu .modal .nav .navbar .navigation .newsletter .notice .pager "
+    ".foot .footer .gdpr .hidden .login .masthead .menu .modal .nav .navbar .navigation .newsletter .notice .pager "
     ".pagination .popup .promo .related .replies .reply .search .share .side .sidebar .signup .social .sponsor "
     ".sponsored .subscribe .toolbar .topbar .widget"
 ).split()
@@ -56,6 +57,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Class names such as "has-sidebar" describe a layout or a topic, not the element that bears them.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PAIR_HASHES = (mix(np.arange(1 << 16, dtype=np.uint64)) >> 56).astype(np.uint8)
 
@@ -66,6 +69,8 @@ def path_of(names: Iterable[str]) -> int:
 
 
 ARTICLE, HEADER, SURROUNDING = map(path_of, (ARTICLE_MARKS, HEADER_MARKS, SURROUNDING_MARKS))
+# Whole pages are often wrapped in a form, or in an element named after a sidebar. These tags undo such marks.
+OVERRULED = {"main": SURROUNDING | HEADER, "article": path_of(["form"])}
 
 
 class Block(NamedTuple):
@@ -110,10 +115,8 @@ class _OpenElements:
         for unclosed in ("p", tag if tag in SELF_ENDING_TAGS else "head"):
             if self.tags[-1] == unclosed:
                 self.close(unclosed)
-        # Wrappers are often named after a sidebar that they also hold. The main element overrules them.
-        inherited = self.paths[-1] & ~(SURROUNDING | HEADER) if tag == "main" else self.paths[-1]
         self.tags.append(tag)
-        self.paths.append(inherited | _element_path(tag, attributes))
+        self.paths.append(self.paths[-1] & ~OVERRULED.get(tag, 0) | _element_path(tag, attributes))
         self._counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -125,7 +128,7 @@ class _OpenElements:
 
 @lru_cache(maxsize=4096)
 def _element_path(tag: str, attributes: str) -> int:
-    names = "" if tag in ("html", "body", "main") else " ".join(_NAMING.findall(attributes))
+    names = "" if tag in ("html", "body", "main") else _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
     return path_of([tag, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))])
 
 

@@ -17,6 +17,7 @@ from supplytrace.llm.html_blocks import (
     ARTICLE_MARKS,
     HEADER,
     HEADER_MARKS,
+    STORY_MARKS,
     SURROUNDING,
     SURROUNDING_MARKS,
     Block,
@@ -28,6 +29,8 @@ from supplytrace.llm.html_blocks import (
 BLOCKS_PER_EXAMPLE = 48
 # The marks that an example loses, drawn evenly from this list.
 LOST_MARKS = (0, 0, 0, ARTICLE, ARTICLE, ARTICLE | HEADER | SURROUNDING)
+# Per layout, so many pages are added that hold nothing but their text.
+BARE_SHARE = 0.2
 
 
 class Example(NamedTuple):
@@ -38,22 +41,26 @@ class Example(NamedTuple):
 
 
 def is_marked_as_article(path: int) -> bool:
-    """What a block's markup says. A header counts only inside an ``article`` element, where it holds the title."""
-    is_page_header = path & HEADER and not path & path_of(["article"])
+    """What a block's markup says. A header counts only inside the story itself, where it holds the title."""
+    is_page_header = path & HEADER and not path & path_of(STORY_MARKS)
     return bool(path & ARTICLE) and not path & SURROUNDING and not is_page_header
 
 
 def training_examples(pages: Sequence[Sequence[Block]], layouts: int, random: Random) -> Iterator[Example]:
     """One example per page that marks its article, and so many more made from the texts of all pages."""
     texts = [block.text for blocks in pages for block in blocks]
-    arranged = (read_blocks(_Layout(texts, random).page()) for _ in range(layouts if texts else 0))
-    for blocks in (*pages, *arranged):
+    if not texts:
+        return
+    layout = _Layout(texts, random)
+    for blocks in (*pages, *(read_blocks(layout.page()) for _ in range(layouts))):
         half = BLOCKS_PER_EXAMPLE // 2
         blocks = [*blocks[:half], *blocks[half:][-half:]]
         labels = [is_marked_as_article(block.path) for block in blocks]
         if any(labels) or all(block.path & (SURROUNDING | HEADER) for block in blocks):
             lost = random.choice(LOST_MARKS) if any(labels) else 0
             yield Example([block._replace(path=block.path & ~lost) for block in blocks], labels)
+    for blocks in (read_blocks(layout.bare_page()) for _ in range(int(layouts * BARE_SHARE))):
+        yield Example(blocks, [True] * len(blocks))
 
 
 class _Layout:
@@ -69,7 +76,12 @@ class _Layout:
         if self._random.random() < 0.3:
             middle = self._marked(ARTICLE_MARKS, middle)
         body = banner + self._surroundings(0, 2) + middle + self._surroundings(0, 2)
-        return f"<html><body>{self._wrapped(self._maybe(0.95, body) or article)}</body></html>"
+        return self._maybe(0.8, "<html><body>") + self._wrapped(self._maybe(0.95, body) or article)
+
+    def bare_page(self) -> str:
+        title = self._maybe(0.4, self._element("h1 h2", self._phrase()))
+        body = self._wrapped(title + "".join(self._content() for _ in self._times(0, 4)) or self._paragraph())
+        return self._maybe(0.5, "<html><body>") + body
 
     def _article(self) -> str:
         title = self._element("h1 h1 h2", self._phrase())
@@ -77,7 +89,7 @@ class _Layout:
         parts.insert(self._random.randint(0, len(parts)), self._maybe(0.4, self._surroundings(1, 1)))
         body = self._wrapped("".join(parts)) + self._maybe(0.2, self._surroundings(1, 1))
         if self._random.random() < 0.15:
-            return f"<article>{self._marked(HEADER_MARKS, title)}{body}</article>"
+            return self._marked(STORY_MARKS, self._marked(HEADER_MARKS, title) + body)
         return self._maybe(0.85, title) + body
 
     def _content(self) -> str:

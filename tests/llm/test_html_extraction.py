@@ -20,6 +20,8 @@ LAYOUTS = {
     "classes only": """<div id="cookieNotice"><p>{long}</p></div><div class="top-menu">{menu}</div>
         <div class="entry-content">{article}</div><div class="sidebar"><p>{long}</p></div>""",
     "unmarked article": "<div class=navbar>{menu}</div><div class=x1>{article}</div><div id=footer>{long}</div>",
+    "wrapped in a form": "<form><div class=has-sidebar><article>{article}</article><aside>{long}</aside></div></form>",
+    "nothing else": "{article}",
     "no marks": "<div>{menu}</div><div>{article}</div><div>{menu}</div>",
 }
 
@@ -70,6 +72,11 @@ def test_empty_repeated_and_very_long_pages_each_get_their_row(session, model):
     assert rows_of(found, "page_id", "text") == [(None, ""), (1, ""), (2, ""), (3, article), (3, article)]
 
 
+def test_a_page_without_any_structure_is_all_article(session, model):
+    found = model.extract(documents(session, [(1, "Just some text"), (2, "<p>Just some text</p>")], PAGES))
+    assert rows_of(found, "text") == [("Just some text",)] * 2
+
+
 def test_a_model_without_examples_keeps_every_block(session):
     empty = documents(session, [], PAGES)
     untrained = ArticleModel.fit(empty)
