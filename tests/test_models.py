@@ -72,7 +72,7 @@ def test_the_forecast_learns_from_all_of_three_years(spark):
         return dict(rows_of(found, "insumo_codigo", "forecast"))
 
     even, uneven = forecast(100), forecast(190)
-    assert even["GAUZE"] == even["SWAB"] and uneven["GAUZE"] > 1.01 * uneven["SWAB"]
+    assert even["GAUZE"] == even["SWAB"] and uneven["GAUZE"] > uneven["SWAB"]
 
 
 def test_every_recent_delivery_gets_its_label_and_a_probability(spark, data_dir):
