@@ -61,7 +61,7 @@ def _mark(
     lanes = LANES_PER_TASK * task_count(rows)
     hot = hot_keys(rows, F.xxhash64("hash"))
     is_hot = F.xxhash64("hash").isin(hot)
-    dealt = rows.withColumn("lane", F.when(is_hot, share(lanes, "id")).otherwise(0)).repartition("hash", "lane")
+    dealt = rows.withColumn("lane", F.when(is_hot, share(lanes, "id")).otherwise(0))
 
     # Only a row that shares its hash needs its bytes compared.
     shares_hash = is_hot | (F.count("*").over(Window.partitionBy("hash", "lane")) > 1)

@@ -27,6 +27,7 @@ def test_groups_are_those_of_equal_bytes(session, content_hash, copies):
     found = mark_exact_copies(documents(session, rows), content_hash=content_hash)
     assert Counter(rows_of(found, "doc_id", "keep_id", "group_size", "kept")) == wanted
     assert not re.search("Python|InArrow|Broadcast", plan_of(found))
+    assert len(re.findall(r"Exchange\nInput .*row#", plan_of(found))) == 1
 
 
 def test_a_very_common_text_is_spread_over_all_tasks(spark):
