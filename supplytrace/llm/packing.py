@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, functions as F
 from supplytrace.llm.fill_levels import FillLevels, Piece, Window
 from supplytrace.llm.rows import column, select, share, text_or_empty
 from supplytrace.llm.tokenizing import ID_TYPE, BatchTokenizer
-from supplytrace.llm.workers import PORTION_BYTES, batches_of, map_groups
+from supplytrace.llm.workers import batches_of, map_groups
 from supplytrace.sources.files import Files
 
 PIECE_SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SEQUENCE_BITS = 32
+BATCH_CHARACTERS = 8 << 20
 
 
 def pack_documents(
@@ -83,7 +84,7 @@ class _ShardPacker:
 
     def _windows(self, documents: Iterable) -> Iterator[Window]:
         levels, end = FillLevels(self.sequence_length), np.array([self.end_id], ID_TYPE)
-        for batch in batches_of(documents, lambda document: len(document.text), PORTION_BYTES):
+        for batch in batches_of(documents, lambda document: len(document.text), BATCH_CHARACTERS):
             ids, offsets = self.tokenizer.value.encode([document.text for document in batch])
             for document, own in zip(batch, np.split(ids, offsets[1:-1])):
                 yield from levels.add(Piece((document.id, len(own) + 1), 0, np.concatenate((own, end))))

@@ -1,9 +1,17 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word tokenized once where that gives the same ids."""
+"""Token ids from a ``tokenizers`` file, several times faster than by whole texts where the tokenizer allows.
+
+Many tokenizers drop white space and never merge across letters, digits and marks. A text's ids are then those
+of its *parts*, and each distinct part needs to be tokenized only once. Whether a tokenizer is of that kind is
+tried against the tokenizer itself; any other gets the whole texts.
+"""
 
 from __future__ import annotations
 
+import re
+import struct
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,52 +21,98 @@ from tokenizers import Tokenizer
 from supplytrace.llm.arrays import binary_array, bytes_of
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
-WORDS_PER_CALL = 1024
-# Words and white space of many kinds, on which a tokenizer shows whether it looks beyond single words.
-PROBE = " It's 12.5\tÉté,\n\n(x)\x0b'll\x0cΣ ́a\r\n漢字  end. "
+CACHED_PARTS = 690_000
+LONGEST_CACHED_PART = 40
+
+# The Latin, Greek and Cyrillic letters that stay letters in lower case, and the marks that never join a letter.
+LETTERS = "".join(letter for letter in map(chr, [*range(0x250), *range(0x386, 0x482)]) if letter.lower().isalpha())
+MARKS = '.,;:!?#$%&()*+-/=@"'
+PROBES = (
+    " It's 12.5\tÉté,\n\n(x)\x0b'll\x0cΣ ́a\r\n漢字  end. ",
+    LETTERS,
+    *map("".join, product(["Thinking", "2048", MARKS, *MARKS], ["theThe", "10", MARKS, *MARKS])),
+)
+
+# Kinds of bytes, chosen so that two neighbours belong to different parts exactly if their sum is in _PARTING.
+_OTHER, _LETTER, _MARK, _DIGIT = 0, 1, 3, 7
+_PARTING = np.isin(np.arange(256), [_LETTER + _MARK, _LETTER + _DIGIT, _MARK + _DIGIT, _DIGIT + _DIGIT]).tobytes()
+_ASCII_KINDS = dict.fromkeys(LETTERS[:52], _LETTER) | dict.fromkeys(MARKS, _MARK) | dict.fromkeys("0123456789", _DIGIT)
+_KINDS = bytes(_ASCII_KINDS.get(chr(byte), _OTHER) for byte in range(256))
+_TWO_BYTE_LETTERS = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in LETTERS])
+_ONLY_LETTERS = re.compile(f"[{LETTERS}]+")
 
 
 class BatchTokenizer:
-    """A tokenizer that can be broadcast. Each worker loads it once, and remembers a bounded number of words."""
+    """A tokenizer that can be broadcast. Each worker loads it once."""
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added special tokens, and the offsets of the texts."""
-        if not self._works_by_word:
-            encoded = [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts]
-            data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
-            return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        by_text = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        words = by_text.flatten().dictionary_encode()
-        data, offsets = bytes_of(self._encode_words(words.dictionary).take(words.indices))
-        return data.view(ID_TYPE), offsets[by_text.offsets.to_numpy()] // ID_TYPE.itemsize
+        data, offsets = self._by_parts(texts) if self.works_by_parts else self._by_texts(texts)
+        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+    @cached_property
+    def works_by_parts(self) -> bool:
+        """Whether both ways give the same ids for the ``PROBES`` and for the tokenizer's own special tokens."""
+        special = [f"x{token.content}x" for token in self._ids.tokenizer.get_added_tokens_decoder().values()]
+        return all(map(np.array_equal, self._by_parts([*PROBES, *special]), self._by_texts([*PROBES, *special])))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_buffer(self._definition)
+    def _ids(self) -> _PartIds:
+        return _PartIds(Tokenizer.from_buffer(self._definition))
+
+    def _by_texts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        return bytes_of(pa.array(map(self._ids.encode, texts), pa.large_binary()))
+
+    def _by_parts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        by_text = _split_into_parts(*bytes_of(pa.array(texts, pa.large_string())))
+        parts, ids = by_text.flatten().dictionary_encode(), self._ids
+        encoded = pa.array([ids[part] for part in parts.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary())
+        data, offsets = bytes_of(encoded.take(parts.indices))
+        return data, offsets[by_text.offsets.to_numpy()]
+
+
+def _split_into_parts(data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    kinds = np.frombuffer(bytearray(data).translate(_KINDS), np.uint8)
+    leads = np.flatnonzero(data >= 0xC0)
+    leads = leads[_TWO_BYTE_LETTERS[data[leads].astype(np.uint16) << 8 | data[leads + 1]]]
+    kinds[leads] = kinds[leads + 1] = _LETTER
+    cuts = 1 + np.flatnonzero(np.frombuffer((kinds[:-1] + kinds[1:]).tobytes().translate(_PARTING), bool))
+    spaced = binary_array(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return pc.ascii_split_whitespace(spaced.view(pa.large_string()))
+
+
+class _PartIds(dict):
+    """The packed ids of any part. The first ``CACHED_PARTS`` are remembered, and the common ones come first."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
+        self.tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
 
-    @cached_property
-    def _works_by_word(self) -> bool:
-        return self._ids(PROBE) == [number for word in PROBE.split() for number in self._ids(word)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            new = unknown[start : start + WORDS_PER_CALL]
-            tokens = self._tokenizer.encode(words[new].tolist(), is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            encoded[new] = binary_array(np.array(tokens.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
-            self._known.update(islice(zip(words[new], encoded[new]), CACHED_WORDS - len(self._known)))
-        return pa.array(encoded, pa.large_binary())
+    def encode(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, part: str) -> bytes:
+        if _ONLY_LETTERS.fullmatch(part):
+            # Going straight to the tokenizer's model takes a third of the time.
+            ids = _packed([token.id for token in self._model.tokenize(part.translate(self._spelling))])
+        else:
+            ids = self.encode(part)
+        if len(self) < CACHED_PARTS and len(part) <= LONGEST_CACHED_PART:
+            self[part] = ids
+        return ids
+
+    def _spell(self, text: str) -> str:
+        """A text as the tokenizer hands it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

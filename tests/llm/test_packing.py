@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from supplytrace.llm.fill_levels import FillLevels, Piece
 from supplytrace.llm.packing import assemble_sequences, pack_documents
-from supplytrace.llm.tokenizing import BatchTokenizer
+from supplytrace.llm.tokenizing import LETTERS, BatchTokenizer
 from tests.comparing import records_of, rows_of
 from tests.llm import plainly
 from tests.llm.corpora import documents, prose
@@ -40,10 +40,13 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_the_tokenizers_own_whether_or_not_it_works_by_word(tokenizer_dir, name):
+def test_ids_are_the_tokenizers_own_whether_or_not_it_works_by_parts(tokenizer_dir, name):
     file = Path(tokenizer_dir, name)
     ours, theirs = BatchTokenizer(file.read_bytes()), Tokenizer.from_file(str(file))
-    for texts in (ODD_TEXTS, ODD_TEXTS, [""]):
+    assert ours.works_by_parts == name.startswith("word")
+    random, alphabet = Random(0), LETTERS + "the  ing.,!'s1-×\u0301" * 40
+    jumbles = ["".join(random.choices(alphabet, k=200)) for _ in range(300)]
+    for texts in (ODD_TEXTS, ODD_TEXTS + jumbles, [""]):
         ids, offsets = ours.encode(texts)
         wanted = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == wanted
