@@ -16,7 +16,9 @@ from supplytrace.llm.learning import Weights, descend, random_weights, sigmoid
 
 EMBEDDING_SIZE = 24
 STATE_SIZE = 12
-SEQUENCES_PER_BATCH = 24
+SEQUENCES_PER_BATCH = 48
+# Keeps the network from learning single examples by their words.
+WEIGHT_DECAY = 0.1
 _DIRECTIONS = np.arange(2)[:, None]
 
 
@@ -59,7 +61,7 @@ class BlockNetwork:
             vectors, labels = zip(*(examples[at] for at in random.integers(len(examples), size=SEQUENCES_PER_BATCH)))
             return self.gradients(np.concatenate(vectors), np.array(list(map(len, labels))), np.concatenate(labels))
 
-        descend(self.weights, next_gradients, steps, rate=0.03)
+        descend(self.weights, next_gradients, steps, rate=0.02, decay=WEIGHT_DECAY)
 
     def probabilities(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of yes for each element of sequences with these lengths."""

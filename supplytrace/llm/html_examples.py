@@ -17,6 +17,7 @@ from supplytrace.llm.html_blocks import (
     ARTICLE_MARKS,
     HEADER,
     HEADER_MARKS,
+    PLAIN_TAGS,
     STORY_MARKS,
     SURROUNDING,
     SURROUNDING_MARKS,
@@ -28,9 +29,11 @@ from supplytrace.llm.html_blocks import (
 # Of a longer page, training sees the beginning and the end.
 BLOCKS_PER_EXAMPLE = 48
 # The marks that an example loses, drawn evenly from this list.
-LOST_MARKS = (0, 0, 0, ARTICLE, ARTICLE, ARTICLE | HEADER | SURROUNDING)
+LOST_MARKS = (0, 0, ARTICLE, ARTICLE | HEADER | SURROUNDING)
 # Per layout, so many pages are added that hold nothing but their text.
 BARE_SHARE = 0.2
+PHRASE_WORDS = 10
+TEXT_TAGS = path_of(set(PLAIN_TAGS) - {"div", "section"})
 
 
 class Example(NamedTuple):
@@ -56,13 +59,28 @@ def training_examples(pages: Sequence[Sequence[Block]], layouts: int, random: Ra
         half = BLOCKS_PER_EXAMPLE // 2
         blocks = [*blocks[:half], *blocks[half:][-half:]]
         labels = [is_marked_as_article(block.path) for block in blocks]
-        if any(labels) or all(block.path & (SURROUNDING | HEADER) for block in blocks):
-            lost = random.choice(LOST_MARKS) if any(labels) else 0
-            yield Example([block._replace(path=block.path & ~lost) for block in blocks], labels)
+        if any(labels):
+            yield _without_marks(Example(blocks, labels), random.choice(LOST_MARKS))
+        elif all(block.path & (SURROUNDING | HEADER) for block in blocks):
+            yield Example(blocks, labels)
     for blocks in (read_blocks(layout.bare_page()) for _ in range(int(layouts * BARE_SHARE))):
         yield Example(blocks, [True] * len(blocks))
 
 
+def _without_marks(example: Example, marks: int) -> Example:
+    """The example without these marks, and without the blocks that nothing else tells from an article's."""
+    kept = [
+        (block._replace(path=block.path & ~marks), label)
+        for block, label in zip(*example, strict=True)
+        if label or not marks & SURROUNDING or block.link_share > 0.5 or _is_loose_phrase(block)
+    ]
+    return Example(*map(list, zip(*kept, strict=True)))
+
+
+def _is_loose_phrase(block: Block) -> bool:
+    return block.text.count(" ") < PHRASE_WORDS and not block.path & TEXT_TAGS
+
+
 class _Layout:
     """Draws one page of random structure."""
 
@@ -80,8 +98,9 @@ class _Layout:
 
     def bare_page(self) -> str:
         title = self._maybe(0.4, self._element("h1 h2", self._phrase()))
-        body = self._wrapped(title + "".join(self._content() for _ in self._times(0, 4)) or self._paragraph())
-        return self._maybe(0.5, "<html><body>") + body
+        structured = self._maybe(0.7, title + "".join(self._content() for _ in self._times(1, 4)))
+        loose = self._random.choice((self._paragraph(), self._phrase()))
+        return self._maybe(0.5, "<html><body>") + self._wrapped(structured or loose)
 
     def _article(self) -> str:
         title = self._element("h1 h1 h2", self._phrase())
@@ -133,7 +152,7 @@ class _Layout:
     def _paragraph(self) -> str:
         return escape(self._random.choice(self._texts))
 
-    def _phrase(self, longest: int = 10) -> str:
+    def _phrase(self, longest: int = PHRASE_WORDS) -> str:
         return " ".join(self._paragraph().split(maxsplit=longest)[: self._random.randint(1, longest)])
 
     def _link(self) -> str:

@@ -28,7 +28,7 @@ class ArticleModel:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, html_column: str = "html", sample_pages: int = 400, layouts: int = 1600, steps: int = 500
+        cls, pages: DataFrame, html_column: str = "html", sample_pages: int = 400, layouts: int = 2400, steps: int = 500
     ) -> ArticleModel:
         """Learn from the markup of a sample, and from so many random ``layouts`` (see :mod:`html_examples`).
 

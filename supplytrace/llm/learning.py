@@ -29,12 +29,13 @@ def random_weights(random: np.random.Generator, scale: float, *shape: int) -> np
     return random.normal(0, scale, shape).astype(np.float32)
 
 
-def descend(weights: Weights, next_gradients: Callable[[], Weights], steps: int, rate: float) -> None:
-    """Change ``weights`` in place by Adam, at a rate that falls evenly to nothing."""
+def descend(weights: Weights, next_gradients: Callable[[], Weights], steps: int, rate: float, decay: float = 0) -> None:
+    """Change ``weights`` in place by Adam, at a rate that falls evenly to nothing, and shrink them by ``decay``."""
     means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
+        pace = rate * (1 - (step - 1) / steps)
+        size = pace * (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
         for name, gradient in next_gradients().items():
             means[name] += (1 - MEAN_DECAY) * (gradient - means[name])
             squares[name] += (1 - SQUARE_DECAY) * (gradient**2 - squares[name])
-            weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8)
+            weights[name] -= size * means[name] / (np.sqrt(squares[name]) + 1e-8) + pace * decay * weights[name]
