@@ -16,6 +16,8 @@ from supplytrace.llm.workers import map_column
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 EXCERPT_BYTES = 1024
+# What a window counts that is equally likely in all languages, and one that clearly favours some.
+WINDOW_WEIGHTS = (1e-4, 0.25)
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ class LanguageModel:
         return cls(tuple(languages) or (UNDETERMINED,), network)
 
     def predict(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and its ``score``: the mean probability over all bytes of the text, from 0 to 1.
+        """Add ``lang_pred`` and its ``score``: the mean probability over all windows of the text, from 0 to 1.
 
+        A window that tells no languages apart hardly counts, so numbers and boilerplate dilute nothing.
         A text that is null or has no letter gets ``und`` and the score 0. Each row is judged by its text alone.
         """
         spark, result = documents.sparkSession, "struct<lang: string, score: double>"
@@ -71,8 +74,10 @@ class LanguageModel:
 
     def _guess(self, bodies: pa.Array) -> pa.Array:
         windows = cut_windows(*bytes_of(bodies))
+        probabilities = self.network.probabilities(windows.data)
+        decisiveness = np.clip((probabilities**2).sum(axis=1) - 1 / len(self.languages), *WINDOW_WEIGHTS)
         votes = np.zeros((len(bodies), len(self.languages)))
-        np.add.at(votes, windows.text, self.network.probabilities(windows.data) * windows.length[:, None])
+        np.add.at(votes, windows.text, probabilities * (windows.length * decisiveness)[:, None])
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
         languages = pa.array(self.languages).take(votes.argmax(axis=1))
         return pa.StructArray.from_arrays([languages, scores], ["lang", "score"])

@@ -34,6 +34,15 @@ def test_the_whole_of_a_long_text_counts(session, model):
     assert guess == "bb" and 0.8 < score < 0.95
 
 
+def test_a_long_passage_that_all_languages_share_neither_decides_nor_lowers_the_score(session):
+    passage = " ".join(f"notice {number}" for number in range(150))
+    rows = labelled(2, [*SYLLABLES] * 100)
+    rows = [(key, f"{text} {passage}" if key % 2 and len(text) > 100 else text, lang) for key, text, lang in rows]
+    given = documents(session, rows, LABELLED)
+    found = rows_of(LanguageModel.fit(given, steps=150).predict(given), "lang", "lang_pred", "score")
+    assert all(lang == guess and score > 0.6 for lang, guess, score in found)
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(session, model):
     given = documents(session, [(1, None), (2, ""), (3, "12 ½ !\n"), *[(None, "жало прёв")] * 2])
     assert rows_of(model.predict(given).where("doc_id > 0"), "lang_pred", "score") == [("und", 0)] * 3
