@@ -92,10 +92,12 @@ def map_groups(
     work: Callable[[Iterator[Iterator[tuple]]], Iterator[tuple]],
     schema: str,
     order: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """The tuples that ``work`` yields when each task streams its groups to it, as named tuples in ``order``.
 
     Unlike ``applyInArrow`` this costs next to nothing per group, which matters when most hold two rows.
+    A few large groups that the first key numbers are better dealt in turn, to a given number of ``tasks``.
     """
     prepare_workers(rows.sparkSession)
     fields, names = arrow_schema(schema), rows.columns
@@ -111,7 +113,8 @@ def map_groups(
         while ready := list(islice(results, ROWS_PER_STEP)):
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*ready), fields)], fields)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(by_group, schema)
+    dealt = rows.repartitionById(tasks, F.col(keys[0]).cast("int")) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(by_group, schema)
 
 
 def _values(column: pa.Array) -> Sequence:
