@@ -23,15 +23,19 @@ from supplytrace.sources.files import Commit, Commits, Files
 log = logging.getLogger(__name__)
 
 FILE_ROWS = 5_000_000
+# A page is the least that a reader can skip, so tables in which single keys are looked up get small ones.
+PAGE_ROWS = 20_000
+LOOKUP_PAGE_ROWS = 1_000
 RAW_MONTH = "raw_month"
 
 # Spark names all files of one write after one random id.
 WRITE_ID = re.compile(r"/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
-def parquet_writer(rows: DataFrame, file_rows: int = FILE_ROWS) -> DataFrameWriter:
+def parquet_writer(rows: DataFrame, file_rows: int = FILE_ROWS, page_rows: int = PAGE_ROWS) -> DataFrameWriter:
     """A writer of zstd files of bounded size that never replaces what a folder already holds."""
-    return rows.write.mode("append").options(compression="zstd", maxRecordsPerFile=file_rows)
+    writer = rows.write.mode("append").options(compression="zstd", maxRecordsPerFile=file_rows)
+    return writer.option("parquet.page.row.count.limit", page_rows)
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,7 @@ class Layout:
     month_of: str | None = None
     month_column: str = "month"
     file_rows: int = FILE_ROWS
+    page_rows: int = PAGE_ROWS
 
     def stored_schema(self, schema: StructType) -> StructType:
         """``schema`` with the partition column."""
@@ -67,7 +72,7 @@ class Layout:
             rows = rows.sortWithinPartitions(*order)
         elif order:
             rows = sort_evenly(self.with_month(rows), order)
-        writer = parquet_writer(rows, self.file_rows)
+        writer = parquet_writer(rows, self.file_rows, self.page_rows)
         (writer.partitionBy(*folders) if folders else writer).parquet(path)
 
 
@@ -76,7 +81,7 @@ UNORDERED = Layout()
 
 def raw_layout(spec: TableSpec, file_rows: int = FILE_ROWS) -> Layout:
     """The layout of a raw history: by business month, with the versions of a row next to each other."""
-    return Layout((spec.key, "_ingested_at"), spec.date, RAW_MONTH, file_rows)
+    return Layout((spec.key, "_ingested_at"), spec.date, RAW_MONTH, file_rows, LOOKUP_PAGE_ROWS)
 
 
 class StoredTable:

@@ -16,12 +16,14 @@ from supplytrace.operators.versions import latest_version
 from supplytrace.schema import DELIVERIES, ITEM_MONTH, ROW_KEY, TEXT, WHOLE, Stage, fields
 from supplytrace.scratch import scratch_path
 from supplytrace.sources.dataset import Dataset
+from supplytrace.sources.table import LOOKUP_PAGE_ROWS, Layout
 from supplytrace.streaming.playback import play_back
 from supplytrace.streaming.runtime import MERGE_EVERY, PortionLog, for_each_portion
 
 VERSIONS_SCHEMA = fields(
     table_name=TEXT, id=WHOLE, **{name: DELIVERIES.raw_schema[name].dataType for name in VERSION_COLUMNS}
 )
+BY_ID = Layout(ROW_KEY, page_rows=LOOKUP_PAGE_ROWS)
 
 
 class LiveGapMart:
@@ -36,7 +38,7 @@ class LiveGapMart:
     def __init__(self, spark: SparkSession, folder: str, merge_every: int = MERGE_EVERY):
         newest = partial(latest_version, keys=ROW_KEY)
         self._folder = folder
-        self._versions = PortionLog(spark, f"{folder}/versions", VERSIONS_SCHEMA, newest, merge_every, ROW_KEY)
+        self._versions = PortionLog(spark, f"{folder}/versions", VERSIONS_SCHEMA, newest, merge_every, BY_ID)
         self._totals = PortionLog(spark, f"{folder}/totals", TOTALS_SCHEMA, add_up, merge_every)
 
     def start(self, raws: Mapping[Stage, DataFrame], every: str | None = None) -> StreamingQuery:

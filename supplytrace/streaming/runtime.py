@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from supplytrace.session import prepare, small_frame
 from supplytrace.sources.files import Commits
-from supplytrace.sources.table import Layout, parquet_writer
+from supplytrace.sources.table import UNORDERED, Layout, parquet_writer
 
 # State that never expires grows with the table, so it is kept on disk rather than on the heap.
 # These apply only where the session has made no choice of its own.
@@ -63,7 +63,7 @@ class PortionLog:
     If later rows supersede earlier ones, ``merge`` resolves them when the table is read, so a portion costs
     only its own rows. After every ``merge_every`` portions, those become one *run*, together with the runs
     before them that are no longer. The folders, and the times that a row is rewritten, thus grow only with
-    the logarithm of the number of portions. Files are sorted by ``sort_by``.
+    the logarithm of the number of portions. Files are sorted as ``layout`` says.
     """
 
     def __init__(
@@ -73,13 +73,13 @@ class PortionLog:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         merge_every: int = MERGE_EVERY,
-        sort_by: tuple[str, ...] = (),
+        layout: Layout = UNORDERED,
     ):
         self._spark = prepare(spark)
         self._schema = schema
         self._merge = merge
         self._merge_every = merge_every
-        self._sort_by = sort_by
+        self._layout = layout
         self._portions = Commits(spark, f"{path}/portions")
         self._runs = Commits(spark, f"{path}/merged")
 
@@ -90,7 +90,8 @@ class PortionLog:
             rows.write.format("noop").mode("append").save()
             return
         with self._portions.writing(number) as portion:
-            parquet_writer(rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).parquet(portion.path)
+            ordered = rows.sortWithinPartitions(*self._layout.sort_by) if self._layout.sort_by else rows
+            parquet_writer(ordered, page_rows=self._layout.page_rows).parquet(portion.path)
         ends = self._run_ends()
         if number - max(ends, default=-1) > self._merge_every:
             self._write_run(ends, number)
@@ -113,7 +114,7 @@ class PortionLog:
             edges.pop()
         folders = self._folders()
         with self._runs.writing(number) as run:
-            Layout(self._sort_by).write(self._merge(self._read(folders[len(edges) - 1 :])), run.path)
+            self._layout.write(self._merge(self._read(folders[len(edges) - 1 :])), run.path)
             run.note.update(follows=edges[1:])
         # What the run replaces stays until the next one, for queries that are still reading it.
         self._runs.discard_own(keep=1, needed=folders)

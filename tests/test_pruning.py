@@ -3,12 +3,16 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from supplytrace.marts.refresh import adjustments
 from supplytrace.operators.pruning import PUSHED_RANGES, covering_ranges, likely_in
-from supplytrace.operators.versions import latest_version_of
+from supplytrace.schema import DELIVERIES
 from supplytrace.session import small_frame
-from supplytrace.sources.table import Layout
-from tests.comparing import rows_of, rows_through
+from supplytrace.streaming.gaps import BY_ID, VERSIONS_SCHEMA
+from supplytrace.streaming.runtime import PortionLog
+from tests.building import frame, hour
+from tests.comparing import records_of, rows_of, rows_through
 
 
 @pytest.mark.parametrize("count", [0, 1, 100, 20_000])
@@ -27,12 +31,16 @@ def test_the_filter_passes_all_wanted_keys_and_few_others(spark):
 
 
 def test_ten_times_the_history_is_neither_read_nor_shuffled(large_spark, tmp_path):
-    ids, figures = [5, 700, 9_000, 9_001], []
-    for size in (10_000, 100_000):
-        Layout(("id",), file_rows=1_000).write(large_spark.range(size), str(tmp_path / str(size)))
-        history = large_spark.read.parquet(str(tmp_path / str(size)))
-        wanted = small_frame(large_spark, [(each,) for each in ids], "id long")
-        found = latest_version_of(history.selectExpr("id", "id % 2 AS at"), wanted, ["id"], ["at"])
-        assert sorted(row.id for row in found.collect()) == ids
-        figures.append((rows_through(found, "Scan parquet", "numOutputRows"), rows_through(found, "Exchange")))
-    assert all(0 < read <= 4_000 and shuffled <= 20 for read, shuffled in figures), figures
+    version = frame(large_spark, VERSIONS_SCHEMA, [{"table_name": DELIVERIES.name}]).drop("id")
+    arrived = version.selectExpr("explode(array(5L, 700L, 41000L, 99000L)) AS id", "*").withColumns(
+        {"cantidad": F.lit(3.0), "updated_at": F.lit(hour(1))}
+    )
+    figures = []
+    for size in (100_000, 1_000_000):
+        log = PortionLog(large_spark, str(tmp_path / str(size)), VERSIONS_SCHEMA, layout=BY_ID)
+        constants = {name: F.lit(value) for name, value in records_of(version)[0].items()}
+        log.add(large_spark.range(size).repartition(2, "id").withColumns(constants), 0)
+        changes = adjustments(log.entries(), arrived)
+        assert [(row.qty_entrega, row.events) for row in changes.collect()] == [(8, 0)]
+        figures.append((rows_through(changes, "Scan parquet", "numOutputRows"), rows_through(changes, "Exchange")))
+    assert all(0 < read <= 8_000 and shuffled <= 30 for read, shuffled in figures), figures
