@@ -18,7 +18,6 @@ from supplytrace.llm.fill_levels import FillLevels, Piece, Window
 from supplytrace.llm.rows import column, select, share, text_or_empty
 from supplytrace.llm.tokenizing import ID_TYPE, BatchTokenizer
 from supplytrace.llm.workers import batches_of, map_groups
-from supplytrace.operators.skew import task_count
 from supplytrace.sources.files import Files
 
 PIECE_SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -53,7 +52,7 @@ def pack_documents(
     rows = rows.withColumn("lot", F.xxhash64("id", "text")).withColumn("shard", share(shards, "lot"))
     packer = _ShardPacker(tokenizer, end_id, sequence_length, tolerated_gap)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {PIECE_SCHEMA}"
-    pieces = map_groups(rows, ["shard"], packer.pieces, schema, ["lot", "id"], tasks=min(shards, task_count(rows)))
+    pieces = map_groups(rows, ["shard"], packer.pieces, schema, ["lot", "id"], numbered=shards)
     return pieces.withColumnRenamed("id", id_column)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from supplytrace.llm.arrays import offsets_of, run_starts
+from supplytrace.operators.skew import task_count
 
 PORTION_BYTES = 4 << 20
 ROWS_PER_STEP = 1024
@@ -92,12 +93,12 @@ def map_groups(
     work: Callable[[Iterator[Iterator[tuple]]], Iterator[tuple]],
     schema: str,
     order: Sequence[str] = (),
-    tasks: int | None = None,
+    numbered: int | None = None,
 ) -> DataFrame:
     """The tuples that ``work`` yields when each task streams its groups to it, as named tuples in ``order``.
 
     Unlike ``applyInArrow`` this costs next to nothing per group, which matters when most hold two rows.
-    A few large groups that the first key numbers are better dealt in turn, to a given number of ``tasks``.
+    If the first key has ``numbered`` so many large groups from 0, they are dealt to the tasks in turn.
     """
     prepare_workers(rows.sparkSession)
     fields, names = arrow_schema(schema), rows.columns
@@ -113,7 +114,11 @@ def map_groups(
         while ready := list(islice(results, ROWS_PER_STEP)):
             yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*ready), fields)], fields)
 
-    dealt = rows.repartitionById(tasks, F.col(keys[0]).cast("int")) if tasks else rows.repartition(*keys)
+    # The work is far greater than its bytes suggest, so adaptive execution must not merge the tasks.
+    if numbered:
+        dealt = rows.repartitionById(min(numbered, task_count(rows)), F.col(keys[0]).cast("int"))
+    else:
+        dealt = rows.repartition(task_count(rows), *keys)
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(by_group, schema)
 
 
