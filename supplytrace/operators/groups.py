@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from supplytrace.operators.skew import lookup_join
+from supplytrace.operators.skew import lookup_join, task_count
 from supplytrace.operators.tables import union_all
 from supplytrace.scratch import Store, materialize, working_tables
 
@@ -29,7 +29,10 @@ def pairs_in_tiles(rows: DataFrame, keys: Sequence[str], store: Store = material
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = dealt.select(*keys, F.col("block").alias("across"), every_block.alias("down"), own.alias("a"))
     right = dealt.select(*keys, every_block.alias("across"), F.col("block").alias("down"), own.alias("b"))
-    return left.join(right, [*keys, "across", "down"]).where("a < b").select(*keys, "a", "b")
+    # With a stated number of tasks, adaptive execution does not merge tiles because their input is small.
+    tile = [*keys, "across", "down"]
+    left, right = (side.repartition(task_count(rows), *tile) for side in (left, right))
+    return left.join(right, tile).where("a < b").select(*keys, "a", "b")
 
 
 def count_companions(memberships: DataFrame) -> DataFrame:

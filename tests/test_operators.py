@@ -182,11 +182,8 @@ def test_frequent_sets_equal_those_of_all_subsets(large_spark, baskets):
     assert_same_rows(rows_of(found, "members", "support", "top_support"), wanted)
 
 
-def test_the_pairs_of_one_wide_group_are_made_by_all_tasks(large_spark):
-    session = large_spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pairs = pairs_in_tiles(memberships(session, [range(1000)]), ["group"])
+def test_the_pairs_of_one_wide_group_are_made_by_all_tasks(spark):
+    pairs = pairs_in_tiles(memberships(spark, [range(1000)]), ["group"])
     by_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(by_task) == 1000 * 999 // 2 and max(by_task) < sum(by_task) / 4
 
