@@ -63,11 +63,22 @@ def likely_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     It goes before an exact join, to spare that join most of its shuffle. What is broadcast is a Bloom filter
     of at most ``FILTER_WORDS`` 64-bit words. Beyond some ten million keys it lets most rows pass.
     """
+    return rows.join(*_bloom_filter(rows, wanted, keys), "left_semi")
+
+
+def sparse_left_join(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that reads ``rows`` twice, but shuffles only those that are :func:`likely_in` ``few``."""
+    words, passes = _bloom_filter(rows, few, keys)
+    matched = rows.join(words, passes, "left_semi").join(few, list(keys), "left")
+    return matched.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition under which one of ``rows`` passes it."""
     typed = [F.col(name).cast(rows.schema[name].dataType) for name in keys]
     word = F.pmod(F.xxhash64(*typed), F.lit(FILTER_WORDS))
     places = [F.pmod(F.xxhash64(F.lit(number), *typed), F.lit(64)) for number in range(FILTER_BITS_PER_KEY)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
-    passes = (word == F.col("filter_word")) & (mask.bitwiseAND(F.col("filter_bits")) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return F.broadcast(words), (word == F.col("filter_word")) & (mask.bitwiseAND(F.col("filter_bits")) == mask)
