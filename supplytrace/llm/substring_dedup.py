@@ -29,7 +29,7 @@ from supplytrace.llm.bwt import repeated_ranges
 from supplytrace.llm.rows import ROW_KEY, column, one_per_key, row_key, select, unwrap, utf8, wrap
 from supplytrace.llm.spans import merge_spans, without_spans
 from supplytrace.llm.workers import batches_of, map_groups, map_texts
-from supplytrace.operators.pruning import likely_in
+from supplytrace.operators.pruning import likely_in, sparse_left_join
 from supplytrace.operators.skew import lookup_join
 from supplytrace.scratch import Store, materialize, working_tables
 
@@ -66,7 +66,7 @@ def find_repeats(
     with working_tables() as store:
         covered = _Search(width, merge_bytes, store).covered_ranges(texts, anchor_lengths)
         spans = materialize(_spans_by(covered, ROW_KEY))
-    return unwrap(wrap(documents, **key).join(spans, list(ROW_KEY), "left"), spans=F.coalesce("spans", F.array()))
+    return unwrap(sparse_left_join(wrap(documents, **key), spans, ROW_KEY), spans=F.coalesce("spans", F.array()))
 
 
 def remove_repeats(
