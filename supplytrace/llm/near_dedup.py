@@ -2,9 +2,11 @@
 
 Documents with the same set become one node. Then two sweeps go over the buckets of the bands:
 
-1. Every member meets its bucket's first one. That connects most of a group of near copies in linear work.
-2. A bucket that still spans several components has all pairs across them screened, in tiles of bounded size.
-   Pairs within one component are never formed, since they could change nothing.
+1. Every member meets its bucket's *first* one, which has the smallest set and so adds least to what they share.
+   That connects most of a group of near copies in linear work.
+2. A bucket that still spans several components has the pairs across them screened, in tiles of bounded size.
+   Pairs within one component are never formed, since they could change nothing. A crowded bucket first loses
+   the members that are proven to have no link in it (see :mod:`near_crowds`).
 
 No bucket is capped, so the components are those of all true links that share a band.
 """
@@ -22,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from supplytrace.llm.arrays import list_array
 from supplytrace.llm.near_cells import ANY_BAND, Comparison
+from supplytrace.llm.near_crowds import linkable_members
 from supplytrace.llm.rows import ROW_KEY, column, numbers_below, one_per_key, row_key, select, share, unwrap, utf8, wrap
 from supplytrace.llm.sketches import Sketching, shingle_set
 from supplytrace.llm.workers import map_groups, map_texts
@@ -31,6 +34,8 @@ from supplytrace.operators.skew import lookup_join
 from supplytrace.scratch import Store, materialize, working_tables
 
 SIGNATURE_SCHEMA = "key_a long, key_b long, id long, n_shingles long, digest binary, sketch binary, buckets array<long>"
+# Beyond so many blocks outside a bucket's largest component, counting shingles costs less than filling tiles.
+CROWDED_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,7 @@ def _sign(texts: pa.RecordBatch, comparison: Comparison) -> list:
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     """One numbered ``node`` per set, with its smallest id and the key of one text that has it."""
-    example = F.min(F.struct(*ROW_KEY, "sketch", "buckets")).alias("example")
+    example = F.min(F.struct(*ROW_KEY, "n_shingles", "sketch", "buckets")).alias("example")
     sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), example)
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "id", "example.*")
 
@@ -117,15 +122,18 @@ class _Linker:
 
         alone = F.col("node").alias("component")
         first = self._connect(self._seats_beside_first(members), sketches, bodies)
-        second = self._connect(self._seats_in_tiles(_relabel(members.select("*", alone), first)), sketches, bodies)
+        members = self.store(_relabel(members.select("bucket", "band", "node", "n_shingles", alone), first))
+        second = self._connect(self._seats_in_tiles(self._contenders(members, bodies)), sketches, bodies)
         return _relabel(self.store(_relabel(candidates.select("node", alone), first)), second)
 
     def _bucket_members(self, nodes: DataFrame) -> DataFrame:
         """The nodes of all buckets that hold several, with the bucket's band, size and first node."""
-        entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-        shared = self.store(buckets.where("size > 1"))
-        return self.store(lookup_join(self.store(likely_in(entries, shared, ["bucket"])), shared, ["bucket"]))
+        entries = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+        shared = self.store(entries.groupBy("bucket").count().where("count > 1"))
+        entries = self.store(likely_in(entries, shared, ["bucket"]))
+        smallest = F.min(F.struct("n_shingles", "node"))["node"]
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), smallest.alias("first"))
+        return self.store(lookup_join(entries, self.store(buckets.where("size > 1")), ["bucket"]))
 
     def _seats_beside_first(self, members: DataFrame) -> DataFrame:
         cell = F.xxhash64("bucket", share(F.ceil(F.col("size") / self.block_size), "node"))
@@ -135,16 +143,28 @@ class _Linker:
             "cell", f"{ANY_BAND} AS band", "node", "node AS component", "side = 0 AS left", "side = 1 AS right"
         )
 
-    def _seats_in_tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each open bucket into blocks, its largest component apart, and pair all but that one's blocks."""
-        members = self.store(members.select("bucket", "band", "node", "component"))
+    def _contenders(self, members: DataFrame, bodies: DataFrame) -> DataFrame:
+        """The members that may still gain a link, with the columns of :meth:`_open_buckets`."""
+        buckets, crowded = self._open_buckets(members), F.col("other_blocks") > CROWDED_BLOCKS
+        in_small = lookup_join(members, buckets.where(~crowded), ["bucket"])
+        if buckets.where(crowded).isEmpty():
+            return in_small
+        crowd = self.store(lookup_join(members, buckets.where(crowded), ["bucket"], "left_semi"))
+        crowd = self.store(linkable_members(crowd, bodies, self.comparison, self.store))
+        return in_small.unionByName(lookup_join(crowd, self._open_buckets(crowd), ["bucket"]))
+
+    def _open_buckets(self, members: DataFrame) -> DataFrame:
+        """The buckets that span several components: the largest as ``main``, its blocks and those of the others."""
         parts = members.groupBy("bucket", "component").count()
         buckets = parts.groupBy("bucket").agg(
             F.max(F.struct("count", "component"))["component"].alias("main"),
             F.ceil(F.max("count") / self.block_size).alias("main_blocks"),
             F.ceil((F.sum("count") - F.max("count")) / self.block_size).alias("other_blocks"),
         )
-        members = lookup_join(members, self.store(buckets.where("other_blocks > 0")), ["bucket"])
+        return self.store(buckets.where("other_blocks > 0"))
+
+    def _seats_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Cut each open bucket into blocks, its largest component apart, and pair all but that one's blocks."""
         in_main, main_blocks, other_blocks = F.expr("component = main"), F.col("main_blocks"), F.col("other_blocks")
         own = F.when(in_main, other_blocks + share(main_blocks, "node")).otherwise(share(other_blocks, "node"))
         facing = numbers_below(F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks))

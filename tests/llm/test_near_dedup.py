@@ -1,13 +1,18 @@
 """Groups of near copies against a comparison of all pairs."""
 
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import numpy as np
 import pytest
 
+from supplytrace.llm.near_cells import Comparison
+from supplytrace.llm.near_crowds import linkable_members
 from supplytrace.llm.near_dedup import NearCopies
 from supplytrace.llm.sketches import Sketching, differing_bits
+from supplytrace.scratch import materialize
+from supplytrace.session import small_frame
 from tests.comparing import rows_of
 from tests.llm import plainly
 from tests.llm.corpora import documents, prose, words
@@ -47,6 +52,33 @@ def test_components_equal_those_of_all_pairs(session):
     assert sorted(rows_of(NearCopies(block_size=8).components(documents(session, rows)))) == sorted(wanted)
 
 
+def test_no_link_is_lost_among_pages_of_one_template(session):
+    random = Random(1)
+    template = words(random, 100)
+    pages = [template + words(random, random.randint(12, 30), "bb") for _ in range(150)]
+    pages += [variant(random, page, random.randint(2, 4)) for page in pages[:40]]
+    rows = list(enumerate(map(" ".join, pages)))
+    found = NearCopies(block_size=2).components(documents(session, rows))
+    assert dict(rows_of(found, "doc_id", "component_id")) == plainly.components(rows)
+
+
+@pytest.mark.parametrize(
+    ("own_words", "threshold", "linkable"),
+    [([10, 10, 11, 40], "0.75", [0, 1]), ([11] * 50, "0.75", []), ([10, 10, 11], "0.7499999999999999", [0, 1])],
+    ids=["at the threshold", "just below it", "many digits"],
+)
+def test_a_crowd_keeps_only_members_with_few_enough_own_shingles(spark, own_words, threshold, linkable):
+    template = [f"t{number}" for number in range(64)]
+    rows = [
+        (0, node, node, 60 + count, " ".join([*template, *(f"{node}.{at}" for at in range(count))]).encode())
+        for node, count in enumerate(own_words)
+    ]
+    given = small_frame(spark, rows, "bucket long, node long, component long, n_shingles long, body binary")
+    comparison = Comparison(Fraction(threshold), 5, Sketching())
+    kept = linkable_members(given.drop("body"), given.select("node", "body"), comparison, materialize)
+    assert sorted(node for (node,) in rows_of(kept, "node")) == linkable
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other, third = (prose(Random(seed), 60) for seed in range(3))
     rows = [(1, one), (1, one), (2, f"{one} more"), (None, one), (2, other), (None, third), (5, None), (6, None)]
