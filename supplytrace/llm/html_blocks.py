@@ -1,7 +1,8 @@
 """Cutting a web page into its leaves of text, and describing each by its tag path and its words.
 
 A *path* is a set of features, held as the bits of an integer: the tags around a block, and the words in their
-``class``, ``id`` and ``role``. The scanner forgives what browsers forgive, such as tags that are never closed.
+``class``, ``id`` and ``role``. An element that an attribute or its style hides counts as named "hidden".
+The scanner forgives what browsers forgive, such as tags that are never closed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ VOID_TAGS = frozenset("area base col embed hr input link meta param source track
 UNSHOWN_TAGS = "script style title noscript template textarea select iframe svg".split()
 # Tags that end where the next of their kind begins.
 SELF_ENDING_TAGS = frozenset("li dd dt td th tr".split())
+# The ARIA roles that make any element act as one of these tags.
+ROLE_TAGS = {"alertdialog": "dialog", "button": "button", "dialog": "dialog", "form": "form", "menubar": "nav"}
 
 # Tags, and words in attributes, by which authors mark the article and what surrounds it.
 STORY_MARKS = "article main .article .entry .post .story".split()
@@ -56,7 +59,8 @@ _TOKEN = re.compile(
     |<[^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 # Class names such as "has-sidebar" describe a layout or a topic, not the element that bears them.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -128,8 +132,14 @@ class _OpenElements:
 
 @lru_cache(maxsize=4096)
 def _element_path(tag: str, attributes: str) -> int:
-    names = "" if tag in ("html", "body", "main") else _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
-    return path_of([tag, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))])
+    if tag in ("html", "body", "main"):
+        return path_of([tag])
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        names += " hidden"
+    acts_as = ROLE_TAGS.get(values.get("role", "").lower(), tag)
+    return path_of([acts_as, *(f".{word.lower()}" for word in _NAME_WORD.findall(names))])
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:

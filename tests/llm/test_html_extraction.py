@@ -21,6 +21,8 @@ LAYOUTS = {
         <div class="entry-content">{article}</div><div class="sidebar"><p>{long}</p></div>""",
     "unmarked article": "<div class=navbar>{menu}</div><div class=x1>{article}</div><div id=footer>{long}</div>",
     "wrapped in a form": "<form><div class=has-sidebar><article>{article}</article><aside>{long}</aside></div></form>",
+    "hidden parts": """<div role="dialog"><p>{long}</p></div><article title="a hidden id=ad" style="overflow:hidden">
+        {article}<div hidden>{long}</div><div style="color:red; DISPLAY: none"><p>{long}</p></div></article>""",
     "nothing else": "{article}",
     "no marks": "<div>{menu}</div><div>{article}</div><div>{menu}</div>",
 }
