@@ -31,7 +31,7 @@ from supplytrace.recovery.replay import replay_archive, replay_day
 from supplytrace.recovery.retention import plan_retention
 from supplytrace.recovery.vault import Vault
 from supplytrace.schema import DELIVERIES, HISTORIES, STAGES, STOCK, Stage, TableSpec
-from supplytrace.sources.database import SourceDatabase
+from supplytrace.sources.database import DatabaseTable, SourceDatabase
 from supplytrace.sources.dataset import Dataset
 from supplytrace.sources.warehouse import Warehouse
 from supplytrace.streaming.gaps import LiveGapMart
@@ -237,5 +237,7 @@ def _source_database(options: Namespace) -> SourceDatabase | None:
 
 def _sources(spark: SparkSession, options: Namespace, stages: Sequence[Stage]) -> dict[Stage, Source]:
     database = _source_database(options)
-    read = partial(database.read, spark) if database else Dataset(spark, options.source).source
+    if database:
+        return {stage: DatabaseTable(spark, database, stage) for stage in stages}
+    read = Dataset(spark, options.source).source
     return {stage: partial(read, stage) for stage in stages}

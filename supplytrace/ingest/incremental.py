@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from supplytrace.functions.dates import from_micros, micros
 from supplytrace.ingest.retries import NO_RETRIES, IncompleteExtract, Retries
@@ -20,6 +20,7 @@ from supplytrace.ingest.watermarks import commit_watermark, next_ingest_time, st
 from supplytrace.schema import TableSpec
 from supplytrace.session import in_parallel
 from supplytrace.sources.archive import Batch
+from supplytrace.sources.database import DatabaseTable
 from supplytrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -109,14 +110,14 @@ def catch_up(warehouse: Warehouse, spec: TableSpec, source: Source, options: Loa
 
 def land_delta(warehouse: Warehouse, spec: TableSpec, source: Source, options: LoadOptions = PLAIN_LOAD) -> Load:
     """Archive the delta and append it to raw, leaving the watermark to :func:`commit_load`."""
-    rows = connect(source)
+    table = source if isinstance(source, DatabaseTable) else connect(source)
     watermark = stored_watermark(warehouse, spec)
-    in_delta = _delta_range(rows, spec, watermark, options)
-    if in_delta is None:
+    period = _delta_period(table, spec, watermark, options)
+    if period is None:
         return Load(spec, watermark, watermark)
-    read_again = (lambda: connect(source).where(in_delta)) if options.recheck else None
+    read_again = partial(_changes, source, spec, *period) if options.recheck else None
     batch = Batch(next_ingest_time(warehouse, spec))
-    return land_batch(warehouse, spec, rows.where(in_delta), batch, watermark, read_again)
+    return land_batch(warehouse, spec, _changes(table, spec, *period), batch, watermark, read_again)
 
 
 def land_batch(
@@ -147,19 +148,29 @@ def commit_load(warehouse: Warehouse, load: Load) -> None:
     log.info("%s", load)
 
 
-def _delta_range(source: DataFrame, spec: TableSpec, watermark: datetime, options: LoadOptions) -> Column | None:
-    """The condition on the cursor that selects this load's rows, or None if there are none.
+def _changes(source: Source, spec: TableSpec, after: datetime, until: datetime) -> DataFrame:
+    if isinstance(source, DatabaseTable):
+        return source.changes(after, until)
+    cursor = F.col(spec.cursor).cast("timestamp")
+    return connect(source).where((cursor > after) & (cursor <= until))
+
+
+def _delta_period(
+    source: DataFrame | DatabaseTable, spec: TableSpec, watermark: datetime, options: LoadOptions
+) -> tuple[datetime, datetime] | None:
+    """The change times after which and up to which this load reads, or None if there are no rows.
 
     Its end is fixed before anything is read, because parallel readers share no snapshot. With an open end,
     a slow reader could see a change newer than one that a fast reader missed, and the watermark would
     pass the missed row for good.
     """
-    cursor = F.col(spec.cursor).cast("timestamp")
-    pending = cursor > watermark - options.lookback
+    rows = source.for_counting() if isinstance(source, DatabaseTable) else source
+    cursor, after = F.col(spec.cursor).cast("timestamp"), watermark - options.lookback
+    pending = cursor > after
     if options.settle:
         pending &= cursor <= datetime.now(timezone.utc) - options.settle
-    oldest, newest = source.where(pending).agg(F.unix_micros(F.min(cursor)), F.unix_micros(F.max(cursor))).first()
+    oldest, newest = rows.where(pending).agg(F.unix_micros(F.min(cursor)), F.unix_micros(F.max(cursor))).first()
     if newest is None:
         return None
     end = min(newest, oldest + micros(options.span) - 1) if options.span else newest
-    return pending & (cursor <= from_micros(end))
+    return after, from_micros(end)

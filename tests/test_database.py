@@ -1,6 +1,5 @@
 """Extracts over JDBC, from a Derby database that lives in the memory of Spark's own process."""
 
-from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -11,7 +10,7 @@ from supplytrace.ingest.incremental import LIVE_LOAD, ingest_table
 from supplytrace.ingest.watermarks import loaded_parts, pending_rows
 from supplytrace.operators.tables import count_rows
 from supplytrace.schema import BILLING, STATE_SCHEMA, STOCK
-from supplytrace.sources.database import FETCH_ROWS, SourceDatabase
+from supplytrace.sources.database import FETCH_ROWS, DatabaseTable, SourceDatabase, even_ranges
 from tests.building import frame, hour
 from tests.clinic import as_sources, clinic_tables
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -22,6 +21,9 @@ LINES = [
     for place, (number, name) in enumerate([(-(2**63), ""), (-3, "pad  "), (0, 'ñ\n"x"'), (2**63 - 1, "y" * 40_000)])
 ]
 
+# One change an hour, and in the middle a bulk update of as many rows again.
+STEADY_AND_BURST = [{"updated_at": hour(at)} for at in [*range(64), *[31.5] * 64]]
+
 
 @pytest.fixture(scope="module")
 def url(spark):
@@ -29,6 +31,7 @@ def url(spark):
     address = f"jdbc:derby:memory:{uuid4().hex}"
     tables = as_sources(spark, clinic_tables()) | {
         "lines": frame(spark, BILLING.schema, LINES),
+        "bursts": frame(spark, BILLING.schema, STEADY_AND_BURST),
         STOCK: frame(spark, STOCK.schema, [{"captured_at": hour(0)}] * 3).drop("captured_at"),
     }
     for name, rows in tables.items():
@@ -51,8 +54,25 @@ def test_the_database_applies_the_watermark(spark, url):
     assert sorted(rows_of(delta, "id")) == [(0,), (2**63 - 1,)]
 
 
+@pytest.mark.parametrize("readers", [1, 3, 8])
+@pytest.mark.parametrize(("first", "last"), [(0, 3), (1, 2), (3, 3)])
+def test_changes_exclude_their_start_and_include_their_end(spark, url, readers, first, last):
+    table = DatabaseTable(spark, SourceDatabase(url, readers=readers), BILLING, "lines")
+    changes = table.changes(LINES[first]["updated_at"], LINES[last]["updated_at"])
+    assert_same_rows(rows_of(changes), rows_of(frame(spark, BILLING.schema, LINES[first + 1 : last + 1])))
+
+
+def test_readers_get_even_ranges_of_time_and_share_only_a_burst(spark, url):
+    table = DatabaseTable(spark, SourceDatabase(url), BILLING, "bursts")
+    ranges = even_ranges(table.for_counting().selectExpr("updated_at AS at"), hour(-1000), hour(1000), 8)
+    assert [start < hour(31.5) <= end for start, end, readers in ranges if readers > 1] == [True]
+    shares = table.changes(hour(-1000), hour(1000)).selectExpr("spark_partition_id() AS reader").groupBy("reader")
+    sizes = [size for _, size in rows_of(shares.count())]
+    assert (len(sizes), sum(sizes)) == (8, 128) and max(sizes) <= 32
+
+
 def test_a_database_can_feed_the_incremental_load(spark, url, warehouse):
-    load = ingest_table(warehouse, BILLING, partial(SourceDatabase(url).read, spark, BILLING, "lines"), LIVE_LOAD)
+    load = ingest_table(warehouse, BILLING, DatabaseTable(spark, SourceDatabase(url), BILLING, "lines"), LIVE_LOAD)
     assert (load.rows, load.watermark) == (4, LINES[-1]["updated_at"])
 
 
