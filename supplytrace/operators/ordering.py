@@ -18,7 +18,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 from pyspark.sql.types import ArrayType, DateType, TimestampType
 
-from supplytrace.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_shares, task_count
+from supplytrace.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_shares, task_count, tasks_for
 
 # Blocks are dealt out to tasks by hash, which evens out only if a task gets several of them.
 SAMPLES_PER_BLOCK = SAMPLES_PER_SHARE // 4
@@ -93,6 +93,7 @@ class Ordering:
     order: Sequence[str]
     is_hot: Column | None = None
     block: Column | None = None
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
@@ -103,16 +104,18 @@ class Ordering:
         group = key_hash(rows, keys)
         point = [group.alias("_group"), *[_portable(rows, name).alias(name) for name in order]]
         points, cuts = rows.select(*point), []
-        for _, sampled in groupby(sorted(sample_shares(points)), key=lambda row: row["_group"]):
+        count = points.count()
+        tasks = tasks_for(rows, count)
+        for _, sampled in groupby(sorted(sample_shares(points, count)), key=lambda row: row["_group"]):
             members = [row.asDict() for row in sampled]
             if len(members) > SAMPLES_PER_SHARE:
                 cuts += members[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
         if not cuts:
-            return cls(keys, order)
+            return cls(keys, order, tasks=tasks)
         cut_points = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(points.schema))
         is_hot = group.isin(sorted({cut["_group"] for cut in cuts}))
         block = F.when(is_hot, _count_up_to(cut_points, len(cuts), F.struct(*point))).otherwise(0)
-        return cls(keys, order, is_hot, block)
+        return cls(keys, order, is_hot, block, tasks)
 
     @property
     def splits_groups(self) -> bool:
@@ -123,13 +126,19 @@ class Ordering:
         """Apply several ``steps`` that stay within a group, to the ordinary and the hot groups apart.
 
         Ordinary groups are shuffled by their keys once, after which no window or grouping moves them again.
+        The number of their tasks follows the measured rows, so a larger table needs no more memory in each.
         Only the rows of hot groups pay for being aggregated early and cut into blocks.
         """
-        plain = Ordering(self.keys, self.order)
+        # The measured table may be smaller than these rows, so they get no fewer tasks than the session would give.
+        tasks = self.tasks and max(self.tasks, task_count(rows))
+
+        def ordinary(groups: DataFrame) -> DataFrame:
+            dealt = groups.repartition(tasks, *self.keys) if tasks else groups.repartition(*self.keys)
+            return steps(dealt, Ordering(self.keys, self.order))
+
         if not self.splits_groups:
-            return steps(rows.repartition(*self.keys), plain)
-        ordinary = steps(rows.where(~self.is_hot).repartition(*self.keys), plain)
-        return ordinary.unionByName(steps(rows.where(self.is_hot), self))
+            return ordinary(rows)
+        return ordinary(rows.where(~self.is_hot)).unionByName(steps(rows.where(self.is_hot), self))
 
     def annotate(self, rows: DataFrame, **wanted: Accumulation) -> DataFrame:
         """Add one column per accumulation, named by its keyword."""

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, functions as F
 
 SAMPLES_PER_SHARE = 64
 MIN_SHARES = 8
+# The rows that one task should sort or group. In memory each takes up to about a kilobyte.
+TASK_ROWS = 500_000
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -26,9 +29,22 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def sample_shares(rows: DataFrame) -> list[Row]:
-    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one task's share of ``rows``."""
-    count = rows.count()
+def tasks_for(rows: DataFrame, count: int) -> int | None:
+    """Enough tasks for ``count`` rows to come to ``TASK_ROWS`` each at most, or None if Spark may choose.
+
+    Unless a shuffle states its number of tasks, adaptive execution merges them by their compressed bytes.
+    Rows that compress well then arrive by the million, and need many times that space in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(count / TASK_ROWS), cores) if count > TASK_ROWS else None
+
+
+def sample_shares(rows: DataFrame, count: int | None = None) -> list[Row]:
+    """A sample in which every ``SAMPLES_PER_SHARE`` rows stand for one task's share of ``rows``.
+
+    The rows are counted first, unless their ``count`` is given.
+    """
+    count = rows.count() if count is None else count
     if count <= SAMPLES_PER_SHARE:
         return []
     shares = max(task_count(rows), MIN_SHARES)

@@ -71,6 +71,21 @@ def test_steps_within_ordinary_groups_share_one_shuffle_and_hot_groups_lose_no_r
     assert plan_of(Ordering(["key"], ["place"]).per_group(rows, count_distinct_places)).count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("hot_rows", [0, 5000], ids=["even", "with a hot group"])
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_a_larger_table_puts_no_more_ordinary_rows_into_one_task(spark, monkeypatch, count, hot_rows):
+    monkeypatch.setattr("supplytrace.operators.skew.TASK_ROWS", 500)
+    rows = spark.range(-hot_rows, count).selectExpr("if(id < 0, -1, id div 2) AS key", "id AS place")
+    by_place = Ordering.measure(rows, ["key"], ["place"])
+    assert by_place.splits_groups == bool(hot_rows)
+
+    numbered = by_place.per_group(rows, lambda groups, ordering: ordering.annotate(groups, number=row_number()))
+    found = rows_of(numbered.select("place", "number", F.spark_partition_id()))
+    wanted = [(place, place % 2 + 1 if place >= 0 else place + hot_rows + 1) for place in range(-hot_rows, count)]
+    assert sorted((place, number) for place, number, _ in found) == wanted
+    assert max(Counter(task for place, _, task in found if place >= 0).values()) < 1.5 * 500
+
+
 def test_no_block_holds_much_more_than_one_tasks_share(spark):
     rows = small_frame(spark, skewed_rows(20_000), SKEWED)
     blocks = rows.groupBy("key", Ordering.measure(rows, ["key"], ["place"]).block).count()
