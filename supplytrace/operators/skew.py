@@ -65,13 +65,14 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if hot_keys(rows, key_hash(rows, keys)) else rows.repartition(*keys)
 
 
-def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sort_evenly(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The rows in order, cut into ranges of about equal size however common some values are.
 
     Rows that are equal in all ``columns`` are told apart by the task that they come from, so that even the
-    copies of a single row are shared out.
+    copies of a single row are shared out. There is a range for each of ``tasks``, or as many as Spark chooses.
     """
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*columns, "_origin")
+    marked, order = rows.withColumn("_origin", F.spark_partition_id()), [*columns, "_origin"]
+    ranges = marked.repartitionByRange(tasks, *order) if tasks else marked.repartitionByRange(*order)
     return ranges.drop("_origin").sortWithinPartitions(*columns)
 
 

@@ -13,9 +13,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
-from supplytrace.operators.skew import lookup_join
+from supplytrace.operators.skew import lookup_join, sort_evenly, tasks_for
 from supplytrace.operators.tables import conform
-from supplytrace.schema import TEXT, TableSpec, fields
+from supplytrace.schema import TEXT, TableSpec, extended, fields
 from supplytrace.scratch import materialize
 from supplytrace.session import prepare, small_frame
 from supplytrace.sources.archive import Archive
@@ -63,12 +63,13 @@ class OffsiteCopy:
             .join(_checksums(self.read(), "found"), "_batch_id", "left")
             .withColumn("folder", _folder())
             .join(held, "folder", "left")
-            .select("_batch_id", action.alias("action"))
+            .select("_batch_id", action.alias("action"), F.col("wanted")[0].cast("long").alias("row_count"))
         )
         due = plan.where("action <> 'skipped'")
-        if not due.isEmpty():
-            self._send(lookup_join(rows, due, ["_batch_id"], "left_semi"))
-        return plan.withColumnRenamed("_batch_id", "batch_id")
+        (count,) = due.agg(F.sum("row_count")).first()
+        if count:
+            self._send(lookup_join(rows, due, ["_batch_id"], "left_semi"), count)
+        return plan.select(F.col("_batch_id").alias("batch_id"), "action")
 
     def read(self) -> DataFrame:
         """The decrypted rows, in the columns of the raw history. Damaged ones are left out until the next sync."""
@@ -84,11 +85,14 @@ class OffsiteCopy:
         paths = (path for sync in self._syncs.paths().values() for path in self._files.matching(f"{sync}/folder=*"))
         return {path.rpartition("=")[2]: path for path in paths}
 
-    def _send(self, rows: DataFrame) -> None:
-        plain = conform(rows.hint("rebalance", "_batch_id"), self._sealed_schema())
-        sealed = F.aes_encrypt(F.to_json(F.struct("*")), self._key.scalar())
+    def _send(self, rows: DataFrame, count: int) -> None:
+        """Rows are sorted by folder before they are sealed, so the larger sealed ones go straight to their files."""
+        ordered = sort_evenly(rows.withColumn("folder", _folder()), ["folder", self._spec.key], tasks_for(rows, count))
+        schema = self._sealed_schema()
+        plain = conform(ordered, extended(schema, folder=TEXT))
+        sealed = F.aes_encrypt(F.to_json(F.struct(*schema.names)), self._key.scalar())
         with self._syncs.writing() as sync:
-            writer = parquet_writer(plain.select(_folder().alias("folder"), sealed.alias("sealed")))
+            writer = parquet_writer(plain.select("folder", sealed.alias("sealed")))
             writer.partitionBy("folder").parquet(sync.path, compression="none")
             sync.note.update(self._note)
 

@@ -1,5 +1,6 @@
 """Backups of a whole warehouse, the way back from them, their retention, and the encrypted off-site copy."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -123,3 +124,18 @@ def test_a_sync_sends_only_new_grown_and_damaged_batches(spark, warehouse, tmp_p
     files = data_files(tmp_path / "site")
     assert set(rows_of(copy.sync(archive), "action")) == {("skipped",)} and data_files(tmp_path / "site") == files
     assert_same_rows(rows_of(copy.read()), rows_of(archive.read()))
+
+
+@pytest.mark.parametrize("count", [2000, 8000])
+def test_a_larger_archive_gives_no_task_more_rows_to_seal(spark, monkeypatch, warehouse, tmp_path, count):
+    monkeypatch.setattr("supplytrace.operators.skew.TASK_ROWS", 500)
+    records = [{"_batch_id": "first" if number % 2 else f"night-{number % 10}"} for number in range(count)]
+    archive, copy = warehouse.archive(PURCHASES), OffsiteCopy(spark, str(tmp_path / "site"), PURCHASES, PASSPHRASE)
+    archived = archive.write_batches(frame(spark, PURCHASES.raw_schema, records))
+    copy.sync(archive)
+
+    by_task = Counter()
+    for file in data_files(tmp_path / "site"):
+        by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(by_task.values()) < 1.5 * 500
+    assert_same_rows(rows_of(copy.read()), rows_of(archived))
