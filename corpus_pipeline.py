@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from supplytrace.llm.exact_dedup import drop_exact_copies
 from supplytrace.llm.language import LanguageModel
 from supplytrace.llm.near_dedup import NearCopies
-from supplytrace.llm.queries import packing_plan, read_table
+from supplytrace.llm.queries import PASSAGE_WORDS, packing_plan, read_table
 from supplytrace.llm.substring_dedup import remove_repeats
 from supplytrace.scratch import materialize, working_tables
 
@@ -34,8 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, recount ``n_chars``, and drop what has no text left."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
+    """Cut out every 400 bytes or 50 words that occur twice, recount ``n_chars``, and drop what has no text left."""
+    kept = remove_repeats(docs, words=PASSAGE_WORDS)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Cutting texts into passages such that equal windows lie in passages with equal anchors.
 
 A window's *anchor* is the least hash among its substrings of a fixed length (winnowing: Schleimer, Wilkerson
-and Aiken, 2003). It depends on the window's bytes alone. A *passage* covers a run of successive windows
+and Aiken, 2003). It depends on the window's symbols alone. A *passage* covers a run of successive windows
 with one anchor, so every window of a text starts in exactly one passage, and lies wholly inside it.
 """
 
@@ -30,7 +30,7 @@ class Passages(NamedTuple):
 
 
 def cut_passages(data: np.ndarray, offsets: np.ndarray, width: int, anchor_length: int) -> Passages:
-    """The passages of the texts that lie end to end in ``data``, for windows of ``width`` bytes."""
+    """The passages of the texts that lie end to end in ``data``, for windows of ``width`` bytes or word hashes."""
     moves, anchors = _anchor_moves(data, width, anchor_length)
     starts = np.sort(np.concatenate((moves, offsets[:-1][np.diff(offsets) >= width])))
     text = np.searchsorted(offsets, starts, "right") - 1
@@ -65,8 +65,8 @@ def _anchor_moves(data: np.ndarray, width: int, anchor_length: int) -> tuple[np.
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    size = 8 if length >= 8 else 1
-    words = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=1).astype(np.uint64)
+    size = 8 // data.itemsize if length >= 8 else 1
+    words = np.ndarray(len(data) - size + 1, f"<u{size * data.itemsize}", data, strides=data.itemsize).astype(np.uint64)
     return _widen(words * GOLDEN, size, length, lambda left, right: ((left ^ (left >> 29)) + right * 3) * GOLDEN)
 
 

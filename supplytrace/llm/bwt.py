@@ -14,10 +14,12 @@ import numpy as np
 
 from supplytrace.llm.arrays import latest, offsets_of, owners, run_starts, stable_order
 
-# A byte is the symbol one above its value. END closes each shard and matches nothing, not even another END.
+# A shard is bytes, or an array of small numbers that stand for something longer, such as words.
+Shard = bytes | np.ndarray
+
+# A value is the symbol one above it. END closes each shard and matches nothing, not even another END.
 END = 0
-SYMBOL_BITS = 9
-FIRST_SORT_DEPTH = 5
+FIRST_SORT_BITS = 45
 
 
 class Transforms(NamedTuple):
@@ -35,22 +37,24 @@ class Merged(NamedTuple):
     common: np.ndarray
 
 
-def transform(shards: Sequence[bytes]) -> Transforms:
+def transform(shards: Sequence[Shard]) -> Transforms:
     """The transform of every shard by itself."""
     sizes = np.array([len(shard) + 1 for shard in shards])
     offsets, shard = offsets_of(sizes), owners(sizes)
-    text = np.frombuffer(b"\0".join([*shards, b""]), np.uint8).astype(np.uint16) + 1
-    text[offsets[1:] - 1] = END
+    values = np.concatenate(list(map(memoryview, shards)))
+    symbols = values.astype(np.min_scalar_type(int(values.max(initial=0)) + 1)) + 1
+    text = np.insert(symbols, np.cumsum(sizes - 1), END)
     suffixes = _sort_within_shards(text, shard)
     return Transforms(shard, suffixes - offsets[shard], text[suffixes - 1])
 
 
 def _sort_within_shards(text: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Prefix doubling, in which only suffixes that are still tied are sorted again."""
-    size, depth = len(text), FIRST_SORT_DEPTH
+    bits = int(text.max(initial=1)).bit_length()
+    size, depth = len(text), FIRST_SORT_BITS // bits
     keys, padded = shard, np.pad(text, (0, depth))
     for ahead in range(depth):
-        keys = keys << SYMBOL_BITS | padded[ahead : ahead + size]
+        keys = keys << bits | padded[ahead : ahead + size]
     suffixes, places, rank = np.arange(size), np.arange(size), np.empty(size, np.int64)
     while len(places):
         order = np.argsort(keys)
@@ -70,14 +74,14 @@ def merge(parts: Transforms, groups: np.ndarray, depth: int) -> Merged:
     ``parts.symbol[interleave]`` is their merged transform. Common prefixes are counted up to ``depth``.
     """
     size = len(parts.symbol)
-    by_symbol = stable_order(parts.shard << SYMBOL_BITS | parts.symbol)
+    by_symbol = _order_within(parts.shard, parts.symbol)
     first_symbol = parts.symbol[by_symbol]
     one_longer = np.empty(size, np.int64)
     one_longer[by_symbol] = np.arange(size)
 
-    keys = groups[parts.shard] << SYMBOL_BITS | first_symbol
-    interleave = stable_order(keys)
-    opens = run_starts(keys[interleave]) | (first_symbol[interleave] == END)
+    group = groups[parts.shard]
+    interleave = _order_within(group, first_symbol)
+    opens = run_starts(group) | run_starts(first_symbol[interleave]) | (first_symbol[interleave] == END)
     common = np.where(opens, 0, depth)
     # Rows that no pass has parted yet form a block, which is named by its first place.
     block = np.empty(size, np.int64)
@@ -102,6 +106,12 @@ def merge(parts: Transforms, groups: np.ndarray, depth: int) -> Merged:
     return Merged(interleave, common)
 
 
+def _order_within(group: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """A stable order by group and then symbol, however large the alphabet is."""
+    by_symbol = np.argsort(symbol, kind="stable")
+    return by_symbol[stable_order(group[by_symbol])]
+
+
 def _members_of_split_blocks(opens: np.ndarray, splits: np.ndarray) -> np.ndarray:
     number = np.cumsum(opens)
     is_split = np.zeros(number[-1] + 1, bool)
@@ -110,9 +120,9 @@ def _members_of_split_blocks(opens: np.ndarray, splits: np.ndarray) -> np.ndarra
 
 
 def repeated_ranges(
-    shards: Sequence[bytes], copies: np.ndarray, groups: np.ndarray, width: int
+    shards: Sequence[Shard], copies: np.ndarray, groups: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard, start and end of the byte ranges that repeated windows of ``width`` bytes cover.
+    """The shard, start and end of the ranges that repeated windows of ``width`` symbols cover.
 
     A window is repeated if it occurs twice in its group, where every shard counts ``copies`` times. The
     ranges are in order and may overlap.

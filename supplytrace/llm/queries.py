@@ -27,6 +27,8 @@ from supplytrace.llm.substring_dedup import find_repeats
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# So many words in a row are a copied passage, though they often have fewer than 400 bytes.
+PASSAGE_WORDS = 50
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str, *columns: str) -> DataFrame:

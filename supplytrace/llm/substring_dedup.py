@@ -9,6 +9,9 @@ search falls apart by anchor without losing a match:
    by interleave refinement (see :mod:`bwt`), which yields the intervals of repeated windows.
 4. An anchor with more text than one merge should hold is cut again by longer anchors, in the end by the
    whole window. No merge is therefore large, whatever the corpus repeats.
+
+Windows are counted in bytes or in words (see :mod:`symbols`). Both units go through these steps together,
+so a search in both reads and shuffles the texts no more often than a search in one.
 """
 
 from __future__ import annotations
@@ -16,27 +19,31 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh3_128_digest
 
 from supplytrace.llm.anchors import cut_passages
-from supplytrace.llm.arrays import bytes_of, owners
+from supplytrace.llm.arrays import list_array, offsets_of, owners
 from supplytrace.llm.bwt import repeated_ranges
 from supplytrace.llm.rows import ROW_KEY, column, one_per_key, row_key, select, unwrap, utf8, wrap
 from supplytrace.llm.spans import merge_spans, without_spans
-from supplytrace.llm.workers import batches_of, map_groups, map_texts
+from supplytrace.llm.symbols import UNITS, Words
+from supplytrace.llm.workers import batches_of, map_column, map_groups, map_texts
 from supplytrace.operators.pruning import likely_in, sparse_left_join
 from supplytrace.operators.skew import lookup_join
 from supplytrace.scratch import Store, materialize, working_tables
 
 DIGEST = ("digest_a", "digest_b")
 CUT_SCHEMA = (
-    "key_a long, key_b long, copies long, start int, length int, anchor long, recurs int, digest_a long, digest_b long"
+    "key_a long, key_b long, copies long, unit int, start int, length int, start_byte int, end_byte int, "
+    "anchor long, recurs int, digest_a long, digest_b long"
 )
+SPANS_TYPE = "array<struct<start: int, end: int>>"
 # The lengths of anchors as shares of the window, from the first cut to the last.
 ANCHOR_SHARES = (1 / 4, 7 / 8, 63 / 64, 1)
 # Small anchors are merged side by side until they hold this many bytes together.
@@ -49,6 +56,7 @@ def find_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     merge_bytes: int = BATCH_BYTES,
+    words: int | None = None,
 ) -> DataFrame:
     """Add ``spans``: the maximal byte ranges covered by ``width``-byte strings that also start somewhere else.
 
@@ -56,113 +64,160 @@ def find_repeats(
     crosses the end of a text. All occurrences are marked, the first one too. Every row is a document whatever
     its id, so a repeated row repeats its whole text. Spans are in order, and ``end`` is exclusive.
 
+    With ``words``, also add ``word_spans``: the byte ranges covered by repeated runs of so many whole words,
+    however few bytes they have and whatever ASCII white space parts them. ``spans`` stay as they are.
+
     ``merge_bytes`` bounds the text in one merge. It divides the work and never changes the result.
     """
     if width < 1:
         raise ValueError("The width must be at least one byte.")
+    if words is not None and words < 1:
+        raise ValueError("A passage must have at least one word.")
     key = row_key(id_column, text_column)
     texts = select(documents, **key, copies=F.lit(1).cast("long"), body=utf8(text_column))
-    anchor_lengths = sorted({max(1, int(width * part)) for part in ANCHOR_SHARES})
+    widths = {"spans": width, "in_words": words} if words else {"spans": width}
+    levels = sorted({tuple(max(1, int(size * part)) for size in widths.values()) for part in ANCHOR_SHARES})
     with working_tables() as store:
-        covered = _Search(width, merge_bytes, store).covered_ranges(texts, anchor_lengths)
-        spans = materialize(_spans_by(covered, ROW_KEY))
-    return unwrap(sparse_left_join(wrap(documents, **key), spans, ROW_KEY), spans=F.coalesce("spans", F.array()))
+        search = _Search(tuple(widths.values()), merge_bytes, store)
+        covered = search.covered_ranges(texts.withColumn("unit", F.lit(None).cast("int")), levels)
+        kinds = {name: F.col("unit") == unit for unit, name in enumerate(widths)}
+        spans = materialize(_spans_by(covered, ROW_KEY, **kinds))
+    rows = sparse_left_join(wrap(documents, **key), spans, ROW_KEY)
+    results = {"spans": F.coalesce("spans", F.array())}
+    if words:
+        body, in_words = F.col("row")[text_column].cast("string").cast("binary"), F.coalesce("in_words", F.array())
+        results["word_spans"] = map_column(documents.sparkSession, _word_spans_in_bytes, SPANS_TYPE, body, in_words)
+    return unwrap(rows, **results)
 
 
 def remove_repeats(
-    documents: DataFrame, width: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    width: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int | None = None,
 ) -> DataFrame:
     """The same rows and columns, with the spans of :func:`find_repeats` cut out of the texts.
 
+    With ``words`` its word spans go too. Both kinds are judged on the input, not on what the other leaves.
     A character that a span covers in part goes whole, so texts stay valid. A null text stays null.
     """
     rows = wrap(documents, id=column(id_column), text=column(text_column).cast("string"))
+    rows = find_repeats(rows, width, "id", words=words)
+    if words:
+        rows = rows.withColumn("spans", merge_spans(F.concat("spans", "word_spans")))
     kept = without_spans(F.col("text").cast("binary"), F.col("spans"), whole_characters=True).cast("string")
-    rows = find_repeats(rows, width, "id").withColumn("text", F.when(F.col("text").isNotNull(), kept))
+    rows = rows.withColumn("text", F.when(F.col("text").isNotNull(), kept))
     return select(rows, **{name: F.col("row")[name] for name in documents.columns} | {text_column: F.col("text")})
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The settings of one search, and the place for its working tables."""
+    """The settings of one search, and the place for its working tables. It has a width for each unit it uses."""
 
-    width: int
+    widths: tuple[int, ...]
     merge_bytes: int
     store: Store
 
-    def covered_ranges(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """The key, start and end of the ranges that repeated windows cover in ``texts`` (key, copies, body)."""
-        anchor_length, *longer = anchor_lengths
-        cuts = self._cuts_with_shared_anchors(texts, anchor_length)
+    def covered_ranges(self, texts: DataFrame, levels: Sequence[tuple[int, ...]]) -> DataFrame:
+        """The key, unit, start and end of the ranges that repeated windows cover in ``texts``.
+
+        A text has a key, copies, a body and a unit, or null for all. A level has an anchor length for each unit.
+        """
+        anchor_lengths, *longer = levels
+        cuts = self._cuts_with_shared_anchors(texts, anchor_lengths)
         passages = self._distinct_passages(cuts)
         shards = self.store(_with_bodies(passages.where("undecided"), texts))
 
         too_large = (F.col("anchor_bytes") > self.merge_bytes) & F.lit(bool(longer))
         found = self._merge(shards.where(~too_large))
         if not shards.where(too_large).isEmpty():
-            as_texts = shards.where(too_large).select(*DIGEST, "copies", "body").toDF(*texts.columns)
-            found = found.union(self.covered_ranges(as_texts, longer))
+            as_texts = shards.where(too_large).select(*DIGEST, "copies", "body", "unit").toDF(*texts.columns)
+            found = found.union(self.covered_ranges(as_texts, longer).drop("unit"))
         found = found.union(passages.where("copies > 1").select(*DIGEST, F.lit(0), "length"))
 
-        by_passage = self.store(_spans_by(found, DIGEST))
-        placed = lookup_join(cuts, by_passage, DIGEST).select(*ROW_KEY, "start", F.explode("spans").alias("inside"))
-        return placed.selectExpr(*ROW_KEY, "start + inside.start AS start", "start + inside.end AS end")
+        by_passage = self.store(_spans_by(found, DIGEST, spans=F.lit(True)))
+        placed = lookup_join(cuts.select(*ROW_KEY, "unit", "start", *DIGEST), by_passage, DIGEST)
+        placed = placed.select(*ROW_KEY, "unit", "start", F.explode("spans").alias("inside"))
+        return placed.selectExpr(*ROW_KEY, "unit", "start + inside.start AS start", "start + inside.end AS end")
 
-    def _cuts_with_shared_anchors(self, texts: DataFrame, anchor_length: int) -> DataFrame:
+    def _cuts_with_shared_anchors(self, texts: DataFrame, anchor_lengths: tuple[int, ...]) -> DataFrame:
+        cut = partial(_cut, widths=self.widths, anchor_lengths=anchor_lengths)
         with working_tables() as store:
-            cuts = store(map_texts(texts, partial(_cut, width=self.width, anchor_length=anchor_length), CUT_SCHEMA))
+            cuts = store(map_texts(texts, cut, CUT_SCHEMA))
             shared = cuts.groupBy("anchor").agg(F.expr("sum(copies + recurs) AS uses")).where("uses > 1")
             return self.store(likely_in(cuts, shared, ["anchor"]))
 
     def _distinct_passages(self, cuts: DataFrame) -> DataFrame:
         """One row per passage. Its anchor is ``undecided`` if a passage that occurs once may share windows."""
         passages = self.store(
-            cuts.groupBy("anchor", *DIGEST, "length", "recurs").agg(
-                F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "start")).alias("source")
+            cuts.groupBy("unit", "anchor", *DIGEST, "length", "recurs").agg(
+                F.sum("copies").alias("copies"), F.min(F.struct(*ROW_KEY, "start_byte", "end_byte")).alias("source")
             )
         )
         anchors = passages.groupBy("anchor").agg(
-            F.sum("length").alias("anchor_bytes"), F.expr("sum(copies + recurs) > 1 AND min(copies) = 1 AS undecided")
+            F.expr("sum(source.end_byte - source.start_byte) AS anchor_bytes"),
+            F.expr("sum(copies + recurs) > 1 AND min(copies) = 1 AS undecided"),
         )
         return self.store(lookup_join(passages, anchors, ["anchor"]))
 
     def _merge(self, shards: DataFrame) -> DataFrame:
         schema = "digest_a long, digest_b long, start int, end int"
-        return map_groups(shards, ["anchor"], partial(_merge_anchors, width=self.width), schema)
+        return map_groups(shards, ["unit", "anchor"], partial(_merge_anchors, widths=self.widths), schema)
 
 
-def _spans_by(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    collected = ranges.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return collected.withColumn("spans", merge_spans(F.col("spans")))
+def _spans_by(ranges: DataFrame, keys: Sequence[str], **kinds: Column) -> DataFrame:
+    """Per key, under the name of each of ``kinds``, the merged ranges that meet its condition."""
+    sets = [F.collect_set(F.when(wanted, F.struct("start", "end"))).alias(name) for name, wanted in kinds.items()]
+    return ranges.groupBy(*keys).agg(*sets).withColumns({name: merge_spans(F.col(name)) for name in kinds})
 
 
 def _with_bodies(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the bytes of each passage from one text that holds it."""
-    fields = ["anchor", "anchor_bytes", *DIGEST, "copies"]
-    orders = passages.select("source.*", *fields, "length")
-    fetched = one_per_key(likely_in(texts.drop("copies"), orders, ROW_KEY)).join(orders, list(ROW_KEY))
-    return fetched.select(*fields, F.expr("substring(body, start + 1, length) AS body"))
+    fields = ["unit", "anchor", "anchor_bytes", *DIGEST, "copies"]
+    orders = passages.select("source.*", *fields)
+    fetched = one_per_key(likely_in(texts.drop("copies", "unit"), orders, ROW_KEY)).join(orders, list(ROW_KEY))
+    return fetched.select(*fields, F.expr("substring(body, start_byte + 1, end_byte - start_byte) AS body"))
+
+
+def _cut(texts: pa.RecordBatch, widths: Sequence[int], anchor_lengths: Sequence[int]) -> list:
+    by_unit = (texts.filter(pc.equal(texts["unit"], unit).fill_null(True)) for unit in range(len(widths)))
+    cuts = [_cut_in(unit, own, widths[unit], anchor_lengths[unit]) for unit, own in enumerate(by_unit) if len(own)]
+    return [np.concatenate(values) for values in zip(*cuts)]
 
 
-def _cut(texts: pa.RecordBatch, width: int, anchor_length: int) -> list:
-    data, offsets = bytes_of(texts["body"])
-    cuts = cut_passages(data, offsets, width, anchor_length)
-    view, starts = memoryview(data), offsets[cuts.text] + cuts.start
-    digests = [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), (starts + cuts.length).tolist())]
+def _cut_in(unit: int, texts: pa.RecordBatch, width: int, anchor_length: int) -> list:
+    bodies = UNITS[unit](texts["body"])
+    cuts = cut_passages(bodies.symbols, bodies.offsets, width, anchor_length)
+    view, starts = memoryview(bodies.symbols), bodies.offsets[cuts.text] + cuts.start
+    places = zip(starts.tolist(), (starts + cuts.length).tolist())
+    # With the unit as its seed, a digest names a passage among those of all units.
+    digests = [xxh3_128_digest(view[start:end], unit) for start, end in places]
     return [
-        *(texts[name].take(cuts.text) for name in (*ROW_KEY, "copies")),
+        *(texts[name].to_numpy()[cuts.text] for name in (*ROW_KEY, "copies")),
+        np.full(len(starts), unit),
         cuts.start,
         cuts.length,
+        *bodies.in_bytes(cuts.text, cuts.start, cuts.start + cuts.length),
         cuts.anchor,
         cuts.recurs.astype(np.int32),
         *np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T,
     ]
 
 
-def _merge_anchors(anchors: Iterable[Iterable], width: int) -> Iterator[tuple]:
-    for batch in batches_of(map(list, anchors), lambda shards: shards[0].anchor_bytes, BATCH_BYTES):
-        shards = list(chain.from_iterable(batch))
-        copies = np.array([shard.copies for shard in shards])
-        found = repeated_ranges([shard.body for shard in shards], copies, owners(list(map(len, batch))), width)
-        for number, start, end in zip(*(values.tolist() for values in found)):
-            yield shards[number].digest_a, shards[number].digest_b, start, end
+def _merge_anchors(anchors: Iterable[Iterable], widths: Sequence[int]) -> Iterator[tuple]:
+    for unit, own in groupby(map(list, anchors), lambda shards: shards[0].unit):
+        for batch in batches_of(own, lambda shards: shards[0].anchor_bytes, BATCH_BYTES):
+            shards = list(chain.from_iterable(batch))
+            copies = np.array([shard.copies for shard in shards])
+            bodies = UNITS[unit](pa.array([shard.body for shard in shards], pa.large_binary()))
+            found = repeated_ranges(bodies.numbered(), copies, owners(list(map(len, batch))), widths[unit])
+            for number, start, end in zip(*(values.tolist() for values in found)):
+                yield shards[number].digest_a, shards[number].digest_b, start, end
+
+
+def _word_spans_in_bytes(bodies: pa.Array, spans: pa.Array) -> pa.Array:
+    counts = pc.list_value_length(spans).to_numpy()
+    edges = Words(bodies).in_bytes(owners(counts), *(edge.to_numpy() for edge in spans.flatten().flatten()))
+    in_bytes = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
+    return list_array(in_bytes, offsets_of(counts))

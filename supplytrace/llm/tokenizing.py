@@ -19,10 +19,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from supplytrace.llm.arrays import binary_array, bytes_of
+from supplytrace.llm.workers import batches_of
 
 ID_TYPE = np.dtype("<u4")
 CACHED_PARTS = 690_000
 LONGEST_CACHED_PART = 40
+# Splitting texts into parts takes many times their size in memory, so it is done in steps.
+CHARACTERS_PER_STEP = 1 << 20
 
 # The Latin, Greek and Cyrillic letters that stay letters in lower case, and the marks that never join a letter.
 LETTERS = "".join(letter for letter in map(chr, [*range(0x250), *range(0x386, 0x482)]) if letter.lower().isalpha())
@@ -50,7 +53,9 @@ class BatchTokenizer:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without added special tokens, and the offsets of the texts."""
-        data, offsets = self._by_parts(texts) if self.works_by_parts else self._by_texts(texts)
+        encode = self._by_parts if self.works_by_parts else self._by_texts
+        steps = [binary_array(*encode(step)) for step in batches_of(texts, len, CHARACTERS_PER_STEP)]
+        data, offsets = bytes_of(pa.chunked_array(steps, pa.large_binary()).combine_chunks())
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     @cached_property

@@ -42,6 +42,22 @@ def repeated_spans(bodies, width):
     return result
 
 
+def repeated_word_spans(bodies, size):
+    """Per byte string: the byte ranges of the maximal runs of words that lie in ``size`` words which occur twice."""
+    texts = [body.split() for body in bodies]
+    windows = [[hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)] for words in texts]
+    counts = Counter(window for own in windows for window in own)
+    result = []
+    for body, own in zip(bodies, windows):
+        words = list(re.finditer(rb"\S+", body))
+        covered = bytearray(len(words))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + size] = b"x" * size
+        result.append([(words[run.start()].start(), words[run.end() - 1].end()) for run in re.finditer(b"x+", covered)])
+    return result
+
+
 def shingles(text, size=5):
     words = re.findall(f"[^{SPACE}]+", lower(text))
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} if words else set()

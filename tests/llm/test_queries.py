@@ -90,6 +90,16 @@ def test_the_pipeline_packs_what_its_stages_leave(spark, tokenizer_dir, tmp_path
     plainly.check_packing(records_of(corpus_pipeline.run(spark, str(tmp_path))), tokens, 4096)
 
 
+def test_the_pipeline_cuts_repeated_passages_of_many_short_words(spark):
+    # The words are made up for the test. Both runs have far fewer than 400 bytes.
+    passage, phrase = (" ".join(f"{letter}{at}" for at in range(count)) for letter, count in (("a", 50), ("b", 49)))
+    texts = [f"one {passage} two", "drei\n" + passage.replace(" ", "\n"), passage, f"{phrase} five", f"{phrase} six"]
+    given = documents(spark, [(key, text, None, None, None) for key, text in enumerate(texts)], COLUMNS)
+    left = {0: "one  two", 1: "drei\n", 3: texts[3], 4: texts[4]}
+    found = rows_of(corpus_pipeline.cut_repeats(spark, given, ""), "doc_id", "text", "n_chars")
+    assert sorted(found) == [(key, text, len(text)) for key, text in left.items()]
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2], ids=["empty", "nulls"])
 def test_every_stage_takes_odd_input_and_keeps_its_columns(spark, rows):
     given = materialize(documents(spark, rows, COLUMNS))

@@ -11,11 +11,11 @@ from hypothesis import given, settings, strategies as st
 
 from supplytrace.llm.anchors import STEP, cut_passages
 from supplytrace.llm.arrays import offsets_of
-from supplytrace.llm.bwt import merge, transform
+from supplytrace.llm.bwt import merge, repeated_ranges, transform
 from supplytrace.llm.substring_dedup import find_repeats, remove_repeats
 from tests.comparing import rows_of
 from tests.llm import plainly
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, words
 
 SHARDS = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=30).map(bytes), min_size=1, max_size=5)
 
@@ -60,6 +60,40 @@ def test_spans_equal_those_of_counting_all_windows(session, merge_bytes):
     )
 
 
+@pytest.mark.parametrize("merge_bytes", [1 << 17, 300], ids=["one cut", "cut again"])
+def test_word_spans_equal_those_of_counting_all_runs_of_words(spark, merge_bytes):
+    random = Random(0)
+    shared, own = words(random, 30, "cc"), prose(random, 12)
+
+    def spaced(run):
+        return "".join(word + random.choice([*plainly.SPACE, " \r\n"]) for word in run)
+
+    texts = [f"{prose(random, 9)} {spaced(shared[random.randrange(25) :])}{prose(random, 9, 'bb')}" for _ in range(30)]
+    texts += [f"{own} | {own}", "z " * 7, "y " * 8, "x " * 9, spaced(["hé"] * 3000), prose(random, 2 * STEP)]
+    texts += [None, "", " \n", "a b c d e f g h", " a b c d e f g h\n", "a b c d", "e f g h", "aa b c d e f g h"]
+    rows = [*enumerate(texts), *[(99, prose(random, 9))] * 2, (99, prose(random, 9)), (None, spaced(shared))]
+    found = find_repeats(documents(spark, rows), 1 << 20, merge_bytes=merge_bytes, words=8)
+    found = rows_of(found, "doc_id", "text", "word_spans")
+    wanted = plainly.repeated_word_spans([(text or "").encode() for _, text in rows], 8)
+    assert Counter((*row, *(tuple(span.values()) for span in spans)) for *row, spans in found) == Counter(
+        (*row, *spans) for row, spans in zip(rows, wanted)
+    )
+
+
+def test_a_merge_tells_apart_more_symbols_than_two_bytes_hold():
+    shards = [np.arange(70_000), np.arange(65_530, 65_545), np.array([3, 4 + 256, 5, 6 + 65_536, 7])]
+    found = repeated_ranges(shards, np.ones(3, np.int64), np.zeros(3, np.int64), 3)
+    assert list(zip(*found)) == [(0, 65_530, 65_545), (1, 0, 15)]
+
+
+def test_removal_judges_bytes_and_words_on_the_same_input(spark):
+    texts = ["1 a b long-shared-word 2", "3\ta\tb\tlong-shared-word\t4", None, "<long-shared-word>", "a b clean"]
+    given = documents(spark, enumerate(texts))
+    cut = remove_repeats(given, width=12, words=3)
+    assert cut.dtypes == given.dtypes
+    assert sorted(rows_of(cut, "doc_id", "text")) == list(enumerate(["1  2", "3\t\t4", None, "<>", "a b clean"]))
+
+
 def test_removal_takes_whole_characters_and_keeps_all_columns(spark):
     given = documents(spark, [(1, "aä-shared-é1"), (2, "bĤ-shared-è2"), (3, None), (4, "clean")])
     cut = remove_repeats(given, width=6)
