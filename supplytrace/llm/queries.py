@@ -65,14 +65,19 @@ def nearest_neighbours(spark: SparkSession, corpus_dir: str, k: int = 20, query_
 
 
 def repeated_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document, the bytes that lie in 400-byte strings which occur more than once in the corpus."""
-    spans, body = F.col("spans"), utf8("text")
-    return find_repeats(read_table(spark, corpus_dir, "documents", "doc_id", "text")).select(
+    """Per document, the bytes that lie in 400-byte strings which occur more than once in the corpus.
+
+    The last two columns count apart from those what lies in repeated passages of 50 words or more.
+    """
+    spans, passages, body = F.col("spans"), F.col("word_spans"), utf8("text")
+    return find_repeats(read_table(spark, corpus_dir, "documents", "doc_id", "text"), words=PASSAGE_WORDS).select(
         "doc_id",
         F.length(body).cast("long").alias("n_bytes"),
         covered_length(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(without_spans(body, spans), 256).alias("kept_sha256"),
+        F.size(passages).cast("long").alias("n_repeated_passages"),
+        covered_length(passages).alias("n_passage_bytes"),
     )
 
 

@@ -42,14 +42,26 @@ def test_neighbours(spark, corpus_dir):
 
 def test_repeated_substrings(spark, corpus_dir, corpus):
     bodies, wanted = [row["text"].encode() for row in corpus.values()], []
-    for key, body, spans in zip(corpus, bodies, plainly.repeated_spans(bodies, 400)):
+    repeats = plainly.repeated_spans(bodies, 400), plainly.repeated_word_spans(bodies, 50)
+    for key, body, spans, passages in zip(corpus, bodies, *repeats):
         kept = bytearray(body)
         for start, end in reversed(spans):
             del kept[start:end]
-        wanted.append((key, len(body), len(body) - len(kept), len(spans), sha256(kept).hexdigest()))
+        by_words = len(passages), sum(end - start for start, end in passages)
+        wanted.append((key, len(body), len(body) - len(kept), len(spans), sha256(kept).hexdigest(), *by_words))
     assert sorted(rows_of(queries.repeated_substrings(spark, corpus_dir))) == sorted(wanted)
 
 
+def test_a_repeated_passage_of_short_words_is_reported_beside_the_removed_bytes(spark, tmp_path):
+    # The words are made up for the test.
+    passage = " ".join(f"é{at}" for at in range(51))
+    rows = [(1, f"one {passage} two"), (2, f"{passage} drei"), (3, "clean"), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    found = rows_of(found, "doc_id", "n_removed", "n_repeated_passages", "n_passage_bytes")
+    assert sorted(found) == [(1, 0, 1, 244), (2, 0, 1, 244), (3, 0, 0, 0), (4, 0, 0, 0)]
+
+
 def test_held_out_languages(spark, corpus_dir, corpus):
     found = dict(rows_of(queries.document_languages(spark, corpus_dir).where("held_out"), "doc_id", "lang_pred"))
     assert found.keys() == {key for key in corpus if crc32(str(key).encode()) % 4 == 2}
